@@ -40,7 +40,7 @@ def file_report(lines: DataFrame) -> DataFrame:
         "file_name",
         "status.id",
         F.col("status.id").isNull().alias("is_unusable"),
-        parse_feed_date(F.col("status.created_at")).alias("created_at"),
+        F.when(F.col("status.id").isNotNull(), parse_feed_date(F.col("status.created_at"))).alias("created_at"),
         F.struct(*FEED_ORDER, F.col("status.retweeted_status").isNotNull().alias("is_retweet")).alias("occurrence"),
     )
     # One parse feeds both the totals per file and the first occurrence per id, whose rows have no file_name.

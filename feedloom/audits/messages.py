@@ -17,7 +17,7 @@ from feedloom.schemas import ARRIVAL_ORDER, LINK_COLUMNS, topic_named
 def preview(messages: DataFrame, topic: str, size: int = 20) -> DataFrame:
     """A topic's first ``size`` valid messages, whole, as indented JSON."""
 
-    @F.udf("string")
+    @F.udf("string", useArrow=True)
     def indent(text: str) -> str:
         pretty = json.dumps(json.loads(text), indent=2, ensure_ascii=False)
         # Half of a surrogate pair has no UTF-8 form, so it goes back to being an escape.

@@ -1,0 +1,181 @@
+"""What each subcommand does. A function's parameters are the command's flags, and its docstring is its help."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedloom.analytics.volume import stored_window_counts
+from feedloom.audits import messages as audits
+from feedloom.feed.split import backfill_tables, publish_feed, start_publishing
+from feedloom.maintenance.archive import DailyArchive
+from feedloom.maintenance.compact import compact_table
+from feedloom.maintenance.copy import copy_new_rows, copy_table
+from feedloom.maintenance.merge import merge_new_records
+from feedloom.maintenance.republish import republish_table
+from feedloom.plans.catalog import plan_named
+from feedloom.schemas import TOPICS, topic_named
+from feedloom.sources.brokers import Broker
+from feedloom.sources.feed_files import read_feed_files, watch_feed_files
+from feedloom.sources.tables import Warehouse
+from feedloom.streaming.alerts import start_alerts
+from feedloom.streaming.bounded import start_closed_counts, start_horizon_dedupe
+from feedloom.streaming.counts import start_counts
+from feedloom.streaming.ingest import start_ingest, start_ingest_all
+from feedloom.streaming.matching import start_matching
+from feedloom.streaming.runner import Run, follow
+from feedloom.streaming.sessions import start_sessions
+from feedloom.streaming.tail import start_tail
+
+_ROWS_SHOWN = 50
+
+
+def split(
+    spark: SparkSession,
+    feed: str,
+    broker: Broker,
+    tables: Warehouse,
+    checkpoint: str | None = None,
+    interval: str | None = None,
+) -> None:
+    """Publish feed files as user, tweet and retweet messages; with a checkpoint, only the files not yet published."""
+    if checkpoint:
+        follow(start_publishing(watch_feed_files(spark, feed), broker, tables, Run(checkpoint, interval)))
+    elif interval:
+        raise ValueError("watching for new files needs a checkpoint")
+    else:
+        publish_feed(read_feed_files(spark, feed), broker, tables)
+
+
+def backfill(spark: SparkSession, feed: str, tables: Warehouse) -> None:
+    """Fill the users, tweet and retweet tables straight from feed files."""
+    backfill_tables(read_feed_files(spark, feed), tables)
+
+
+def ingest(
+    broker: Broker, tables: Warehouse, checkpoint: str, topic: str | None = None, interval: str | None = None
+) -> None:
+    """Stream a topic, or all three, into its table with each id once."""
+    run = Run(checkpoint, interval)
+    if topic:
+        follow(start_ingest(broker.subscribe([topic]), topic, tables, run))
+    else:
+        follow(start_ingest_all(broker.subscribe(TOPICS), tables, run))
+
+
+def count(
+    topic: str,
+    broker: Broker,
+    tables: Warehouse,
+    checkpoint: str,
+    interval: str | None = None,
+    minutes: int = 15,
+    slide_minutes: int | None = None,
+) -> None:
+    """Stream a topic's running counts per window of creation time into table TOPIC_window."""
+    length, slide = timedelta(minutes=minutes), timedelta(minutes=slide_minutes or minutes)
+    follow(start_counts(broker.subscribe([topic]), topic, tables, Run(checkpoint, interval), length, slide))
+
+
+def count_closed(
+    topic: str, broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None, wait_minutes: int = 10
+) -> None:
+    """Stream each 15-minute count once, after a wait for late messages, into table TOPIC_closed_window."""
+    run, wait = Run(checkpoint, interval), timedelta(minutes=wait_minutes)
+    follow(start_closed_counts(broker.subscribe([topic]), topic, tables, run, wait))
+
+
+def dedupe(
+    topic: str, broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None, wait_minutes: int = 60
+) -> None:
+    """Stream a topic into table TOPIC_passed, dropping repeats but remembering each id only for a while."""
+    run, horizon = Run(checkpoint, interval), timedelta(minutes=wait_minutes)
+    follow(start_horizon_dedupe(broker.subscribe([topic]), topic, tables, run, horizon))
+
+
+def sessions(broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+    """Stream retweets into each account's sessions of activity."""
+    follow(start_sessions(broker.subscribe(["retweet"]), tables, Run(checkpoint, interval)))
+
+
+def alerts(broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+    """Stream an alert into table viral_alert whenever an original's retweets reach a milestone."""
+    follow(start_alerts(broker.subscribe(["retweet"]), tables, Run(checkpoint, interval)))
+
+
+def match(broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+    """Stream the retweets that follow their original within a day into table retweet_match."""
+    retweets, tweets = broker.subscribe(["retweet"]), broker.subscribe(["tweet"])
+    follow(start_matching(retweets, tweets, tables, Run(checkpoint, interval)))
+
+
+def tail(name: str, broker: Broker, checkpoint: str, interval: str | None = None) -> None:
+    """Print the raw messages of any topic as they arrive."""
+    follow(start_tail(broker.subscribe([name]), name, Run(checkpoint, interval), truncate="false"))
+
+
+def preview(topic: str, broker: Broker, size: int = 20) -> None:
+    """Print a topic's first valid messages as indented JSON."""
+    for message in audits.preview(broker.read([topic]), topic, size).orderBy("position").take(size):
+        print(message.pretty)
+
+
+def check(topic: str, broker: Broker, output: str | None = None) -> None:
+    """Report the messages of a topic that do not parse, with their content."""
+    _deliver(audits.parse_failures(audits.check_parsing(broker.read([topic]), topic)), output)
+
+
+def copy(topic: str, tables: Warehouse, to: Warehouse | None = None, mode: str = "append") -> None:
+    """Copy a topic's table to TOPIC_copy."""
+    if mode == "incremental":
+        copy_new_rows(tables, topic, to or tables)
+    else:
+        copy_table(tables, topic, to or tables, replace=mode == "replace")
+
+
+def count_stored(topic: str, tables: Warehouse, output: str | None = None) -> None:
+    """Count the rows of a topic's table per 15 minutes of creation time."""
+    _deliver(stored_window_counts(tables, [topic]).orderBy("window_start", ascending=False), output)
+
+
+def compact(topic: str, tables: Warehouse, to: Warehouse | None = None) -> None:
+    """Rewrite a topic's table with one row per id."""
+    compact_table(tables, topic, to or tables)
+
+
+def merge(topic: str, broker: Broker, tables: Warehouse) -> None:
+    """Insert the ids that a topic retains and its table lacks."""
+    merge_new_records(broker.read([topic]), topic, tables)
+
+
+def republish(topic: str, tables: Warehouse, broker: Broker) -> None:
+    """Publish a topic's table as messages again."""
+    republish_table(tables, topic, broker)
+
+
+def archive(spark: SparkSession, topic: str, tables: Warehouse, output: str, load_no: int) -> None:
+    """Add the rows of a topic's table to an archive with one folder per day of creation."""
+    DailyArchive(spark, output, topic).load(tables.table(topic_named(topic).table).read(), load_no)
+
+
+def report(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+    """Run one of the ready-made plans over a dataset folder."""
+    _deliver(plan_named(name)(spark, data), output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    """Write all rows to a new Parquet folder, or without one print the first screenful."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_ROWS_SHOWN, truncate=False)
+
+
+_FEED_COMMANDS = (split, backfill)
+_STREAM_COMMANDS = (ingest, count, count_closed, dedupe, sessions, alerts, match, tail)
+_BATCH_COMMANDS = (preview, check, copy, count_stored, compact, merge, republish, archive, report)
+
+COMMANDS = {
+    command.__name__.replace("_", "-"): command for command in (*_FEED_COMMANDS, *_STREAM_COMMANDS, *_BATCH_COMMANDS)
+}

@@ -19,40 +19,43 @@ from feedloom.operators.skew import HotKeys, lookup
 
 _CATEGORY_SLOTS = 256
 
+# Traits of a text, and the pattern that shows each.
+_TEXT_TRAITS = {"is_reply": "^@", "has_mention": "@", "has_hashtag": "#", "has_link": "://"}
+_MEASURES = ["log_length", *_TEXT_TRAITS, "has_profile", "verified", *PROFILE_COUNTERS]
+
 
 def labelled_tweets(tweets: DataFrame, retweets: DataFrame, users: DataFrame) -> DataFrame:
     """Each dated tweet's ``id``, ``created_at``, model inputs and whether it ``was_retweeted``."""
-    text = F.coalesce("text", F.lit(""))
-    of_text = {
-        "log_length": F.log1p(F.length(text)),
-        "is_reply": text.startswith("@"),
-        "has_mention": text.contains("@"),
-        "has_hashtag": text.contains("#"),
-        "has_link": text.contains("://"),
-    }
+    of_text = {trait: F.col("text").rlike(pattern) for trait, pattern in _TEXT_TRAITS.items()}
+    of_text["log_length"] = F.log1p(F.length("text"))
     # Texts are reduced to their traits before the shuffle.
     described = first_stored(tweets.withColumns(of_text), "created_at", "user_id", "lang", *of_text)
-    retweeted = retweets.select(F.col("original_id").alias("id"), F.lit(True).alias("was_retweeted")).distinct()
+    retweeted = retweets.select(F.col("original_id").alias("id")).distinct().withColumn("was_retweeted", F.lit(True))
     labelled = described.where(F.col("created_at").isNotNull()).join(retweeted, "id", "left")
 
-    profiles = first_stored(users, "verified", *PROFILE_COUNTERS).withColumnRenamed("id", "user_id")
-    authors = profiles.withColumn("has_profile", F.lit(True))
-    measures = [*map(F.col, [*of_text, "has_profile", "verified"]), *map(log_count, PROFILE_COUNTERS)]
+    authors = first_stored(users).select(
+        F.col("id").alias("user_id"),
+        F.lit(True).alias("has_profile"),
+        "verified",
+        *(log_count(counter).alias(counter) for counter in PROFILE_COUNTERS),
+    )
     return lookup(labelled, authors, "user_id", hot=HotKeys.of(tweets, "user_id")).select(
         "id",
         "created_at",
         F.col("was_retweeted").isNotNull().alias("was_retweeted"),
         "lang",
         period_of_day("created_at", HOUR).cast("string").alias("hour"),
-        array_to_vector(F.array(*map(_number_or_zero, measures))).alias("measures"),
+        *(F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in _MEASURES),
     )
 
 
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to rows of ``labelled_tweets`` and save it to a new folder."""
+    if examples.isEmpty():
+        raise ValueError("there are no tweets to learn from")
     stages = [
         FeatureHasher(inputCols=["lang", "hour"], outputCol="categories", numFeatures=_CATEGORY_SLOTS),
-        VectorAssembler(inputCols=["measures", "categories"], outputCol="features"),
+        VectorAssembler(inputCols=[*_MEASURES, "categories"], outputCol="features"),
         LogisticRegression(family="binomial", regParam=0.001, maxIter=30, tol=1e-4),
     ]
     Pipeline(stages=stages).fit(examples.withColumn("label", F.col("was_retweeted").cast("double"))).save(model_path)
@@ -62,7 +65,3 @@ def score(examples: DataFrame, model_path: str) -> DataFrame:
     """``id``, ``was_retweeted`` and the saved model's ``probability`` for rows of ``labelled_tweets``."""
     scored = PipelineModel.load(model_path).transform(examples)
     return scored.select("id", "was_retweeted", vector_to_array(F.col("probability"))[1].alias("probability"))
-
-
-def _number_or_zero(value: Column) -> Column:
-    return F.coalesce(value.cast("double"), F.lit(0.0))

@@ -28,7 +28,7 @@ def ask(folder: str, statement: str) -> pa.Table:
         for name in EXTRACTS:
             path = Path(folder) / f"{name}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def ask_rows(folder: str, statement: str) -> list[tuple]:
