@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from feedloom.functions.documents import exactly
 from feedloom.graph.forest import find_roots
 from feedloom.operators.dedupe import first_per_key
-from feedloom.operators.skew import HotKeys, lookup
+from feedloom.operators.skew import HotKeys, lookup, materialize_keyed
 from feedloom.operators.statuses import HASHTAG_MEMBERS, hashtags, statuses
 from feedloom.schemas import FEED_ORDER, ID_ONLY, Columns, struct_of
-from feedloom.sources.scratch import materialize
 
 _INTERACTION_MEMBERS = {
     "user": ID_ONLY,
@@ -45,11 +44,12 @@ def hashtag_affinity(lines: DataFrame, min_statuses: int = 2) -> DataFrame:
     """
     tagged = _first_statuses(lines, HASHTAG_MEMBERS, tags=hashtags(F.col("status"))).where(F.size("tags") > 0)
     sets = tagged.groupBy("tags").agg(F.min("id").alias("set_id"), F.count("*").alias("statuses"))
-    uses = materialize(sets.select("set_id", "statuses", F.posexplode("tags").alias("place", "hashtag")))
+    each_tag = F.posexplode("tags").alias("place", "hashtag")
+    uses, popular = materialize_keyed(sets.select("set_id", "statuses", each_tag), "hashtag")
     with_any = uses.where(F.col("place") == 0).agg(F.sum("statuses")).scalar()
 
     totals = uses.groupBy("hashtag").agg(F.sum("statuses").alias("total")).where(F.col("total") >= min_statuses)
-    frequent = lookup(uses, totals, "hashtag", "inner").groupBy("set_id", "statuses")
+    frequent = lookup(uses, totals, "hashtag", "inner", popular).groupBy("set_id", "statuses")
     pairs = (
         frequent.agg(F.sort_array(F.collect_list(F.struct("hashtag", "total"))).alias("tags"))
         .select("statuses", "tags", F.posexplode("tags").alias("place", "a"))
@@ -78,8 +78,8 @@ def threads(lines: DataFrame) -> DataFrame:
         parent=F.when(answered < F.col("status.id"), answered),
         is_post=F.col("status.retweeted_status").isNull(),
     )
-    posts = materialize(firsts.where("is_post").select(F.col("id").alias("node"), "parent"))
-    replies = find_roots(lookup(posts.dropna(), posts.select(F.col("node").alias("parent")), "parent", "inner"))
+    posts, much_answered = materialize_keyed(firsts.where("is_post").selectExpr("id AS node", "parent"), "parent")
+    replies = find_roots(lookup(posts.dropna(), posts.selectExpr("node AS parent"), "parent", "inner", much_answered))
 
     placed = posts.join(replies, "node", "left").select(
         "node", F.coalesce("root", "node").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth")

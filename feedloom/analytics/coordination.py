@@ -1,23 +1,26 @@
 """Pairs of accounts that repeatedly retweet the same originals within seconds of each other.
 
 Pairing everyone who retweets a viral original at the same moment is quadratic, and nearly all such pairs are
-chance. A prefix filter (Chaudhuri, Ganti and Kaushik, 2006) avoids it and loses no pair. Order all originals by
-how crowded they are. If two accounts coincide on ``k`` originals, the least crowded of those is not among either
-account's ``k - 1`` most crowded ones. So each account sets these aside, candidates are found on the rest, and only
-the candidates are then checked on what was set aside.
+chance. Two filters avoid it and lose no pair.
+
+1. A retweet with no other account's near it in time cannot coincide with any, and is left out.
+2. A prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Order all originals by how crowded they are. If two accounts
+   coincide on ``k`` originals, the least crowded of those is not among either account's ``k - 1`` most crowded ones.
+   So each account sets these aside, candidates are found on the rest, and only the candidates are then checked on
+   what was set aside.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import micros, period_number
 from feedloom.operators.dedupe import first_stored
 from feedloom.operators.ranking import top_per_group
-from feedloom.operators.skew import lookup
+from feedloom.operators.skew import lookup, materialize_keyed
 from feedloom.sources.scratch import materialize
 
 _MEETING = ["quiet_id", "busy_id", "original_id"]
@@ -27,10 +30,9 @@ def coordinated_pairs(
     retweets: DataFrame, within: timedelta = timedelta(seconds=10), min_originals: int = 3
 ) -> DataFrame:
     """Every pair of accounts whose retweets were at most ``within`` apart on ``min_originals`` originals or more."""
-    visits = materialize(_visits(retweets, within))
-    accounts = _accounts(visits, min_originals)
-    probes = lookup(visits, accounts, "user_id", "inner").where(~F.array_contains("set_aside", F.col("original_id")))
-    found = materialize(_meetings(materialize(probes), within))
+    visits, busy_accounts = materialize_keyed(_accompanied_visits(retweets, within), "user_id")
+    informed = lookup(visits.drop("crowding"), _accounts(visits, min_originals), "user_id", "inner", busy_accounts)
+    found = materialize(_meetings(informed.where("NOT array_contains(set_aside, original_id)"), within))
 
     meetings = found.select(*_MEETING).unionByName(_meetings_on_set_aside(found, visits, within))
     pairs = meetings.groupBy(
@@ -39,22 +41,34 @@ def coordinated_pairs(
     return pairs.agg(F.count_distinct("original_id").alias("originals")).where(F.col("originals") >= min_originals)
 
 
-def _visits(retweets: DataFrame, within: timedelta) -> DataFrame:
-    """An account's retweets of an original in one slot of time, as their span. Only adjacent slots can meet."""
+def _accompanied_visits(retweets: DataFrame, within: timedelta) -> DataFrame:
+    """An account's retweets of an original in one slot of time, as their ``span``, if anyone may have met them.
+
+    Only visits in the same or adjacent slots can meet. ``crowding`` tells how many pairs the original would give.
+    """
+    dated = first_stored(retweets, "user_id", "original_id", "created_at").dropna().drop("id")
+    events, hot = materialize_keyed(_in_cells(dated.withColumn("slot", period_number("created_at", within))), "cell")
+    crowds = events.groupBy("original_id", "slot").agg(
+        F.count("*").alias("size"), (F.min("user_id") != F.max("user_id")).alias("is_shared")
+    )
+    # However popular an original is, it has one row here for each slot of its lifetime at most.
+    original = Window.partitionBy("original_id").orderBy("slot")
+    slot, lifetime = F.col("slot"), original.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_neighbour = (F.lag(slot).over(original) == slot - 1) | (F.lead(slot).over(original) == slot + 1)
+    judged = crowds.withColumns({"has_neighbour": has_neighbour, "crowding": F.sum(F.pow("size", 2)).over(lifetime)})
+    lively = _in_cells(judged.where("is_shared OR has_neighbour")).select("cell", "crowding")
+
     instant = F.unix_micros("created_at")
     return (
-        first_stored(retweets, "user_id", "original_id", "created_at")
-        .dropna()
-        .groupBy("original_id", period_number("created_at", within).alias("slot"), "user_id")
+        lookup(events, lively, "cell", "inner", hot)
+        .groupBy("original_id", "slot", "user_id", "crowding")
         .agg(F.struct(F.min(instant).alias("first"), F.max(instant).alias("last")).alias("span"))
     )
 
 
 def _accounts(visits: DataFrame, min_originals: int) -> DataFrame:
     """The accounts with enough originals, each with its number of ``visits`` and the originals it has ``set_aside``."""
-    crowds = visits.groupBy("original_id", "slot").count()
-    crowding = crowds.groupBy("original_id").agg(F.sum(F.pow("count", 2)).alias("crowding"))
-    retweeted = lookup(visits.select("user_id", "original_id"), crowding, "original_id").distinct()
+    retweeted = visits.select("user_id", "original_id", "crowding").distinct()
     most_crowded = top_per_group(retweeted, ["user_id"], [F.desc("crowding"), "original_id"], min_originals)
     aside = F.collect_list(F.when(F.col("position") < min_originals, F.col("original_id")))
     eligible = most_crowded.groupBy("user_id").agg(aside.alias("set_aside"), F.count("*").alias("originals"))
@@ -63,32 +77,42 @@ def _accounts(visits: DataFrame, min_originals: int) -> DataFrame:
 
 
 def _meetings(probes: DataFrame, within: timedelta) -> DataFrame:
-    """The coincidences among ``probes``, with the less active account first, and what either has set aside."""
-    quiet, busy = _with_adjacent_slots(probes).alias("quiet"), probes.alias("busy")
-    in_order = F.struct("quiet.visits", "quiet.user_id") < F.struct("busy.visits", "busy.user_id")
-    met = quiet.join(busy, ["original_id", "slot"]).where(in_order & _meet("quiet.span", "busy.span", within))
-    return met.select(
-        F.col("quiet.user_id").alias("quiet_id"),
-        F.col("busy.user_id").alias("busy_id"),
+    """The coincidences among ``probes``, with the less active account first, and what either has set aside.
+
+    A crowd that is still large is compared in pieces, by many tasks.
+    """
+    probes, hot = materialize_keyed(_in_cells(probes), "cell")
+    account = F.struct("visits", "user_id", "span", "set_aside")
+    quiet = probes.select("cell", "original_id", account.alias("quiet"))
+    busy = _in_cells(_with_adjacent_slots(probes)).select("cell", account.alias("busy"))
+    in_order = F.expr("(quiet.visits, quiet.user_id) < (busy.visits, busy.user_id)")
+    met = lookup(quiet, busy, "cell", "inner", hot).where(in_order & _meet("quiet.span", "busy.span", within))
+    return met.selectExpr(
+        "quiet.user_id AS quiet_id",
+        "busy.user_id AS busy_id",
         "original_id",
-        F.array_union("quiet.set_aside", "busy.set_aside").alias("set_aside"),
+        "array_union(quiet.set_aside, busy.set_aside) AS set_aside",
     )
 
 
 def _meetings_on_set_aside(candidates: DataFrame, visits: DataFrame, within: timedelta) -> DataFrame:
     """Walk the quieter account's visits and look up the busier one's by slot, so that a bot's are never multiplied."""
     questions = candidates.select("quiet_id", "busy_id", F.explode("set_aside").alias("original_id")).distinct()
-    quiet = visits.withColumnsRenamed({"user_id": "quiet_id", "span": "quiet_span"})
-    busy = visits.withColumnsRenamed({"user_id": "busy_id", "span": "busy_span"})
+    quiet = visits.selectExpr("user_id AS quiet_id", "original_id", "slot", "span AS quiet_span")
+    busy = visits.selectExpr("user_id AS busy_id", "original_id", "slot", "span AS busy_span")
     walked = _with_adjacent_slots(questions.join(quiet, ["quiet_id", "original_id"]))
     met = walked.join(busy, ["busy_id", "original_id", "slot"]).where(_meet("quiet_span", "busy_span", within))
     return met.select(*_MEETING)
 
 
+def _in_cells(rows: DataFrame) -> DataFrame:
+    """Add ``cell``, which names an original and a slot in one key."""
+    return rows.withColumn("cell", F.concat_ws(":", "original_id", "slot"))
+
+
 def _with_adjacent_slots(visits: DataFrame) -> DataFrame:
-    return visits.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+    return visits.withColumn("slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
 
 
 def _meet(one: str, other: str, within: timedelta) -> Column:
-    a, b = F.col(one), F.col(other)
-    return F.greatest(a["first"] - b["last"], b["first"] - a["last"]) <= micros(within)
+    return F.expr(f"greatest({one}.first - {other}.last, {other}.first - {one}.last)") <= micros(within)

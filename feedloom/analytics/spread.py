@@ -53,19 +53,30 @@ def enrich(retweets: DataFrame, tweets: DataFrame, users: DataFrame) -> DataFram
 
 
 def spread(retweets: DataFrame, tweets: DataFrame) -> DataFrame:
-    """Per original, its retweets and retweeters, when the first, the middle and the last came, and its first hour's."""
-    rows = materialize(with_originals(retweets, tweets, "user_id", "created_at", posted_at="created_at").drop("id"))
+    """Per original, its retweets and retweeters, when the first, middle and last came, and its first hour's retweets.
+
+    The middle one is the exact lower median, found without holding an original in one task.
+    """
+    rows = first_stored(retweets, "original_id", "user_id", "created_at").where(F.isnotnull("original_id"))
+    is_dated = F.isnotnull("created_at").cast("int")
+    timelines = ordered_groups(rows, "original_id", ["created_at", "id"])
+    counted = timelines.with_running_total("so_far", is_dated).with_total("dated", is_dated).rows
+
+    originals = _renamed(first_stored(tweets), original_id="id", posted_at="created_at")
+    timed = lookup(timelines.rows, originals, "original_id", hot=timelines.hot)
     age = F.unix_micros("created_at") - F.unix_micros("posted_at")
     in_first_hour = F.coalesce((age >= 0) & (age < micros(HOUR)), F.lit(False))
-    totals = rows.where(F.col("original_id").isNotNull()).groupBy("original_id")
-    summary = totals.agg(
-        F.count("*").alias("retweets"),
+    reach = timed.groupBy("original_id").agg(
         F.count_distinct("user_id").alias("retweeters"),
+        F.sum(F.when(F.isnotnull("posted_at"), in_first_hour.cast("int"))).alias("first_hour"),
+    )
+    pace = counted.groupBy("original_id").agg(
+        F.count("*").alias("retweets"),
         F.min("created_at").alias("first_at"),
+        F.expr("min(created_at) FILTER (WHERE so_far * 2 >= dated) AS half_at"),
         F.max("created_at").alias("last_at"),
-        F.sum(F.when(F.col("posted_at").isNotNull(), in_first_hour.cast("int"))).alias("first_hour"),
     )
-    return summary.join(_halfway_times(rows), "original_id", "left").select(
+    return pace.join(reach, "original_id").select(
         "original_id", "retweets", "retweeters", "first_at", "half_at", "last_at", "first_hour"
     )
 
@@ -82,24 +93,13 @@ def audience(retweets: DataFrame, users: DataFrame) -> DataFrame:
     events = union_all([shares, profiles.where(F.col("user_id").isNotNull()).distinct()])
 
     # A profile has no original_id, so it sorts before the retweets that were stored at the same instant.
-    with ordered_groups(events, ["user_id"], ["inserted_at", "original_id"]) as timelines:
-        informed = timelines.with_previous("known", F.col("profile")).rows.where(F.col("original_id").isNotNull())
-        followers = F.col("known.followers_count")
-        totals = informed.groupBy("original_id").agg(
-            F.count("*").alias("retweeters"),
-            F.count_if(followers.isNull()).alias("unknown_retweeters"),
-            F.coalesce(F.sum(followers), F.lit(0)).alias("audience"),
-        )
-        return materialize(totals)
-
-
-def _halfway_times(retweets: DataFrame) -> DataFrame:
-    """The exact lower median of each original's retweet times, found without holding an original in one task."""
-    moments = retweets.groupBy("original_id", "created_at").count().dropna()
-    with ordered_groups(moments, ["original_id"], ["created_at"]) as timelines:
-        counted = timelines.with_running_total("so_far", F.col("count")).with_total("total", F.col("count")).rows
-        second_half = counted.where(F.col("so_far") * 2 >= F.col("total"))
-        return materialize(second_half.groupBy("original_id").agg(F.min("created_at").alias("half_at")))
+    timelines = ordered_groups(events, "user_id", ["inserted_at", "original_id"])
+    informed = timelines.with_previous("known", F.col("profile")).rows.where(F.isnotnull("original_id"))
+    return informed.groupBy("original_id").agg(
+        F.count("*").alias("retweeters"),
+        F.count_if(F.isnull("known.followers_count")).alias("unknown_retweeters"),
+        F.zeroifnull(F.sum("known.followers_count")).alias("audience"),
+    )
 
 
 def _renamed(rows: DataFrame, **columns: str) -> DataFrame:

@@ -20,7 +20,7 @@ from feedloom.sources.tables import Catalog
 def lateness(messages: DataFrame, waits_in_minutes: Sequence[int] = (0, 10, 60, 360, 1440)) -> DataFrame:
     """Per topic and waiting time, how many ids first arrive more than that long after their 15-minute window ends."""
     valid = valid_messages(_of_known_topics(messages), {"created_at": "string"})
-    records = valid.select("topic", *ARRIVAL_ORDER, *flatten(F.col("document"), ["id", "created_at"]))
+    records = valid.select("topic", *ARRIVAL_ORDER, *flatten("document", ["id", "created_at"]))
     firsts = first_per_key(records, ["topic", "id"], ARRIVAL_ORDER).where(F.col("created_at").isNotNull())
 
     overdue = F.unix_micros("arrived_at") - (period_number("created_at", QUARTER_HOUR) + 1) * micros(QUARTER_HOUR)

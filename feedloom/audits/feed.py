@@ -2,31 +2,68 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import parse_feed_date
-from feedloom.functions.documents import json_type
-from feedloom.operators.statuses import parse_lines
+from feedloom.functions.documents import indented
+from feedloom.operators.dedupe import first_per_key
+from feedloom.operators.statuses import parse_lines, statuses
 from feedloom.schemas import FEED_ORDER, ID_ONLY, LINK_COLUMNS
 
-_ANY_OBJECT = "map<string, variant>"
+# The JSON type of each kind of decoded value.
+_JSON_TYPES = {type(None): "null", bool: "boolean", float: "number", str: "string", list: "array", dict: "object"}
+
+
+def first_statuses(lines: DataFrame) -> DataFrame:
+    """Each file's first status, whole, as indented JSON, to see what its collector delivers."""
+    candidates = statuses(lines, {}).select(*FEED_ORDER, "status.id", "line")
+    firsts = first_per_key(candidates, ["file_name"], ["line_no"])
+    return firsts.select(*FEED_ORDER, "id", indented(F.col("line")).alias("pretty"))
 
 
 def member_census(lines: DataFrame) -> DataFrame:
     """How many lines have each member with each JSON type, and the first file that does.
 
     It covers the members of every line that is a JSON object, and those of its ``user`` and ``retweeted_status``.
+    Spark can tell a member's type only by building a variant of it, which takes several times as long as decoding
+    the line in Python. Tasks count whole shapes of objects, of which there are few, before they list the members.
     """
-    objects = parse_lines(lines, dict.fromkeys(LINK_COLUMNS, _ANY_OBJECT)).where(F.col("status").isNotNull())
-    parents = {"status": F.from_json("line", _ANY_OBJECT), **{name: F.col("status")[name] for name in LINK_COLUMNS}}
-    named = F.array(*(F.struct(F.lit(name).alias("parent"), value.alias("members")) for name, value in parents.items()))
-    members = objects.select("file_name", F.inline(named)).select("file_name", "parent", F.explode("members"))
-    per_file = members.groupBy(
-        "parent", F.col("key").alias("member"), json_type(F.col("value")).alias("json_type"), "file_name"
-    ).count()
-    return per_file.groupBy("parent", "member", "json_type").agg(
-        F.sum("count").alias("lines"), F.min("file_name").alias("first_file")
+    # Looking a constant up in an empty table refuses NaN and Infinity, which are not JSON.
+    options = {"parse_int": float, "parse_constant": {}.__getitem__}
+
+    def shapes_in(line: str, decoder: json.JSONDecoder) -> list[tuple]:
+        try:
+            status = decoder.decode(line)
+        except (ValueError, KeyError, RecursionError):
+            return []
+        if not isinstance(status, dict):
+            return []
+        parents = [("status", status), *((name, status.get(name)) for name in LINK_COLUMNS)]
+        return [(name, tuple(of), tuple(map(type, of.values()))) for name, of in parents if isinstance(of, dict)]
+
+    def count_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = json.JSONDecoder(**options)
+        for batch in batches:
+            rows = zip(batch["file_name"].to_pylist(), batch["line"].to_pylist())
+            shapes = Counter((file_name, *shape) for file_name, line in rows for shape in shapes_in(line, decoder))
+            members: Counter[tuple] = Counter()
+            for (file_name, parent, names, kinds), count in shapes.items():
+                members.update({(file_name, parent, name, _JSON_TYPES[kind]): count for name, kind in zip(names, kinds)})
+            if members:
+                texts = [[text.encode(errors="replace").decode() for text in column] for column in zip(*members)]
+                yield pa.record_batch([*texts, list(members.values())], names=[*by_file, "lines"])
+
+    by_file = ["file_name", "parent", "member", "json_type"]
+    schema = "file_name string, parent string, member string, json_type string, lines bigint"
+    counted = lines.select("file_name", "line").mapInArrow(count_members, schema)
+    return counted.groupBy("parent", "member", "json_type").agg(
+        F.sum("lines").alias("lines"), F.min("file_name").alias("first_file")
     )
 
 

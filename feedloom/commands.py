@@ -17,7 +17,7 @@ from feedloom.maintenance.republish import republish_table
 from feedloom.plans.catalog import plan_named
 from feedloom.schemas import TOPICS, topic_named
 from feedloom.sources.brokers import Broker
-from feedloom.sources.feed_files import read_feed_files, watch_feed_files
+from feedloom.sources.feed_files import scan_feed_files, watch_feed_files
 from feedloom.sources.tables import Warehouse
 from feedloom.streaming.alerts import start_alerts
 from feedloom.streaming.bounded import start_closed_counts, start_horizon_dedupe
@@ -45,12 +45,12 @@ def split(
     elif interval:
         raise ValueError("watching for new files needs a checkpoint")
     else:
-        publish_feed(read_feed_files(spark, feed), broker, tables)
+        publish_feed(scan_feed_files(spark, feed), broker, tables)
 
 
 def backfill(spark: SparkSession, feed: str, tables: Warehouse) -> None:
     """Fill the users, tweet and retweet tables straight from feed files."""
-    backfill_tables(read_feed_files(spark, feed), tables)
+    backfill_tables(scan_feed_files(spark, feed), tables)
 
 
 def ingest(

@@ -36,9 +36,9 @@ def full_texts(lines: DataFrame) -> DataFrame:
 
 def append_original_authors(lines: DataFrame, users: Table) -> DataFrame:
     """Append the authors of embedded originals that ``users`` lacks, each as first seen, and return them."""
-    author = F.col("status.retweeted_status.user")
+    author = "status.retweeted_status.user"
     members = {"retweeted_status": struct_of({"user": struct_of(USERS.members)})}
-    authors = statuses(lines, members).where(author["id"].isNotNull())
+    authors = statuses(lines, members).where(F.isnotnull(f"{author}.id"))
     records = authors.select(*FEED_ORDER, *flatten(author, USERS.record_columns, parse_feed_date))
     recovered = materialize(missing_from(users, first_per_key(records, ["id"], FEED_ORDER).drop(*FEED_ORDER)))
     users.append(recovered.withColumn("inserted_at", F.current_timestamp()))
@@ -52,7 +52,7 @@ def refresh_counters(lines: DataFrame, tweets: Table) -> DataFrame:
     """
     original = F.col("status.retweeted_status")
     sightings = statuses(lines, {"retweeted_status": struct_of(TWEET.members)}).where(original["id"].isNotNull())
-    record = F.struct(*flatten(original, TWEET.record_columns, parse_feed_date))
+    record = F.struct(*flatten("status.retweeted_status", TWEET.record_columns, parse_feed_date))
     seen = sightings.groupBy(original["id"].alias("id")).agg(
         F.min_by(record, F.struct(*FEED_ORDER)).alias("first_seen"),
         *(F.max(original[name]).alias(name) for name in _COUNTERS),

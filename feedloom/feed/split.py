@@ -1,61 +1,80 @@
-"""Splitting feed lines into the three topics, or straight into the three tables."""
+"""Splitting feed lines into the three topics, or straight into the three tables.
+
+The jobs take lines from ``scan_feed_files`` or ``watch_feed_files``, or from a table of numbered lines. Each line
+is read and parsed once, however many outputs it feeds.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.maintenance.merge import insert_missing
 from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.messages import encode_record
-from feedloom.operators.statuses import FEED_QUARANTINE, check_lines, faulty_lines, split_records
-from feedloom.operators.stored import union_all
+from feedloom.operators.statuses import FEED_QUARANTINE, faulty_lines, split_lines, topic_rows
 from feedloom.schemas import FEED_ORDER, TOPICS, Topic
-from feedloom.session import cached
+from feedloom.session import run_together
 from feedloom.sources.brokers import Broker
-from feedloom.sources.feed_files import number_lines
+from feedloom.sources.feed_files import numbered
 from feedloom.sources.tables import Table, Warehouse
-from feedloom.streaming.runner import Run, start
+from feedloom.streaming.runner import Run, start_stateless
 
 # What the split knows about a message besides its value. A folder broker keeps these columns.
 LINEAGE_COLUMNS = {"file_name": "string", "line_no": "bigint", "id": "bigint", "created_at": "timestamp"}
 
 
 def publish_feed(lines: DataFrame, broker: Broker, warehouse: Warehouse) -> None:
-    """Publish every record of the numbered ``lines`` to its topic, and put faulty lines in ``feed_quarantine``."""
+    """Publish every record of ``lines`` to its topic, and put faulty lines in ``feed_quarantine``."""
     _publish(lines, broker, warehouse.table(FEED_QUARANTINE))
 
 
-def start_publishing(files: DataFrame, broker: Broker, warehouse: Warehouse, run: Run) -> StreamingQuery:
-    """``publish_feed`` for the stream from ``watch_feed_files``. The checkpoint remembers which files are done."""
+def start_publishing(lines: DataFrame, broker: Broker, warehouse: Warehouse, run: Run) -> StreamingQuery:
+    """``publish_feed`` for a stream of lines. The checkpoint remembers which files are done."""
     quarantine = warehouse.table(FEED_QUARANTINE).create()
-    return start(files, lambda batch: _publish(number_lines(batch.rows), broker, quarantine, batch.load), run)
+    return start_stateless(lines, lambda batch: _publish(batch.rows, broker, quarantine, batch.load), run)
 
 
 def backfill_tables(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Insert the first record of each id in the numbered ``lines`` into its table, unless the table has that id."""
-    with cached(check_lines(lines)) as checked:
-        insert_missing(warehouse.table(FEED_QUARANTINE), faulty_lines(checked))
-        for topic in TOPICS.values():
-            firsts = first_per_key(split_records(checked, topic), ["id"], FEED_ORDER)
-            insert_missing(warehouse.table(topic.table), firsts.withColumn("inserted_at", F.current_timestamp()))
+    """Insert the first record of each id in ``lines`` into its table, unless the table has that id."""
+
+    def insert_firsts(split: DataFrame, topic: Topic) -> None:
+        firsts = first_per_key(topic_rows(split, topic), ["id"], FEED_ORDER)
+        insert_missing(warehouse.table(topic.table), firsts.withColumn("inserted_at", F.current_timestamp()))
+
+    with numbered(split_lines(lines)) as split:
+        run_together(
+            lines.sparkSession,
+            partial(insert_missing, warehouse.table(FEED_QUARANTINE), faulty_lines(split)),
+            *(partial(insert_firsts, split, topic) for topic in TOPICS.values()),
+        )
 
 
 def _publish(lines: DataFrame, broker: Broker, quarantine: Table, load: str | None = None) -> None:
-    with cached(check_lines(lines)) as checked:
-        quarantine.append(faulty_lines(checked), load)
-        broker.publish(union_all(_as_messages(checked, topic) for topic in TOPICS.values()), load)
+    with numbered(split_lines(lines)) as split:
+        run_together(
+            lines.sparkSession,
+            lambda: quarantine.append(faulty_lines(split), load),
+            lambda: broker.publish(_as_messages(split), load),
+        )
+
+
+def _as_messages(split: DataFrame) -> DataFrame:
+    """The records as keyless messages. Each file acts as a partition, with its line numbers as offsets."""
 
+    def message(topic: Topic) -> Column:
+        value = F.when(F.isnotnull(topic.name), encode_record(topic, inside=topic.name)).alias("msg_value")
+        return F.struct(F.lit(topic.name).alias("topic"), f"{topic.name}.id", f"{topic.name}.created_at", value)
 
-def _as_messages(checked: DataFrame, topic: Topic) -> DataFrame:
-    """A topic's records as keyless messages. Each file acts as a partition, with its line numbers as offsets."""
-    return split_records(checked, topic).select(
-        F.lit(topic.name).alias("topic"),
+    messages = split.select(
+        *FEED_ORDER,
         F.xxhash64("file_name").alias("partition_id"),
         F.col("line_no").alias("msg_offset"),
         F.col("file_time").alias("arrived_at"),
         F.lit(None).cast("binary").alias("msg_key"),
-        encode_record(topic).alias("msg_value"),
-        *LINEAGE_COLUMNS,
+        F.inline(F.array(*map(message, TOPICS.values()))),
     )
+    return messages.where(F.isnotnull("id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,19 +57,6 @@ def is_missing(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: null, boolean, number, string, array or object."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(is_missing(value), "null")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
-
-
 def exactly(value: Column, kind: str, path: str = "$") -> Column:
     """What a variant holds at ``path`` if that is a ``string``, ``boolean`` or ``bigint`` as it stands, else null.
 
@@ -77,7 +66,13 @@ def exactly(value: Column, kind: str, path: str = "$") -> Column:
     return F.when(F.schema_of_variant(member) == kind.upper(), member.cast(kind))
 
 
-def encode_object(members: dict[str, Column]) -> Column:
-    """UTF-8 JSON for an object with these members, null ones included."""
-    document = F.struct(*(value.alias(name) for name, value in members.items()))
-    return F.to_json(document, {"ignoreNullFields": "false"}).cast("binary")
+def indented(text: Column) -> Column:
+    """Standard JSON ``text`` laid out over several lines. It runs in Python, so it is meant for a few rows."""
+
+    @F.udf("string", useArrow=True)
+    def indent(compact: str) -> str:
+        pretty = json.dumps(json.loads(compact), indent=2, ensure_ascii=False)
+        # Half of a surrogate pair has no UTF-8 form, so it goes back to being an escape.
+        return pretty.encode(errors="backslashreplace").decode()
+
+    return indent(text)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.graph.edges import contract, undirected, unfold
-from feedloom.operators.skew import HotKeys, lookup
-from feedloom.sources.scratch import materialize
+from feedloom.graph.edges import Grouping, contract, undirected, unfold
+from feedloom.operators.skew import SALT, HotKeys, lookup, materialize_keyed
+from feedloom.session import cached, shuffle_partitions
+from feedloom.sources.scratch import materialize_measuring
+
+log = logging.getLogger(__name__)
 
 
 def find_communities(edges: DataFrame, tolerance: float = 0.01, max_levels: int = 3, max_steps: int = 15) -> DataFrame:
@@ -17,64 +22,71 @@ def find_communities(edges: DataFrame, tolerance: float = 0.01, max_levels: int
     become the nodes of the next level, until a whole level gains less than that. The result is repeatable.
     """
     graph = undirected(edges)
-    levels: list[DataFrame] = []
+    levels: list[Grouping] = []
     for _ in range(max_levels):
-        graph = materialize(graph)
-        groups, gain = _settle(graph, tolerance, max_steps)
-        levels.append(groups)
+        graph, hubs = materialize_keyed(graph, "source")
+        grouping, gain = _settle(graph, hubs, tolerance, max_steps)
+        levels.append(grouping)
         if gain < tolerance:
             break
-        graph = contract(graph, groups)
+        graph = contract(graph, hubs, grouping)
     return unfold(levels)
 
 
-def _settle(graph: DataFrame, tolerance: float, max_steps: int) -> tuple[DataFrame, float]:
+def _settle(graph: DataFrame, hubs: HotKeys, tolerance: float, max_steps: int) -> tuple[Grouping, float]:
     """The best grouping reached from one group per node, and the modularity that it gains."""
+    spark = graph.sparkSession
     degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = materialize(degrees.withColumn("group", F.col("node")))
-    total = members.agg(F.sum("degree")).first()[0]
+    alone, [total] = materialize_measuring(degrees.withColumn("group", F.col("node")), F.sum("degree"))
+    grouping = Grouping(alone, HotKeys(0, {}))
     if not total:
-        return members.select("node", "group"), 0.0
-
-    hot = HotKeys.of(graph, "source")
-    ties = materialize(_ties(graph, members, hot))
-    measured: list[tuple[float, DataFrame]] = []
-    for step in range(max_steps):
-        moved = materialize(_move(ties, members, hot, total, step))
-        measured.append((moved.agg(F.sum("modularity")).first()[0], members))
-        if step and measured[-1][0] - measured[-2][0] < tolerance:
-            break
-        members = moved
+        return grouping, 0.0
+
+    measured: list[tuple[float, Grouping]] = []
+    with cached(_ties(graph, hubs, alone)) as ties:
+        for step in range(max_steps):
+            moves = _choose(_options(ties, hubs, grouping), total, step)
+            moved, [modularity, sizes] = materialize_measuring(moves, F.sum("modularity"), HotKeys.sketch(spark, "group"))
+            log.info("step %d on %d edges: modularity %.4f", step, hubs.rows, modularity)
+            measured.append((modularity, grouping))
+            if step and modularity - measured[-2][0] < tolerance:
+                break
+            grouping = Grouping(moved, HotKeys.from_sketch(spark, sizes))
     modularity, best = max(measured, key=lambda entry: entry[0])
-    return best.select("node", "group"), modularity - measured[0][0]
+    return best, modularity - measured[0][0]
 
 
-def _ties(graph: DataFrame, members: DataFrame, hot: HotKeys) -> DataFrame:
-    """The edges with their source's degree. A weightless loop on each node makes staying one of its options."""
-    degrees = members.select(F.col("node").alias("source"), "degree")
-    loops = degrees.withColumns({"target": F.col("source"), "weight": F.lit(0)})
-    return lookup(graph.where(F.col("source") != F.col("target")), degrees, "source", "inner", hot).unionByName(loops)
+def _ties(graph: DataFrame, hubs: HotKeys, nodes: DataFrame) -> DataFrame:
+    """The edges with their source's degree, partitioned once for all steps.
 
+    A weightless loop on each node makes staying one of its options.
+    """
+    degrees = nodes.selectExpr("node AS source", "degree")
+    loops = degrees.selectExpr("*", "source AS target", "0 AS weight")
+    ties = lookup(graph.where("source <> target"), degrees, "source", "inner", hubs).unionByName(loops)
+    return hubs.scatter(ties, "target").repartition(shuffle_partitions(graph.sparkSession), "target", SALT)
 
-def _move(ties: DataFrame, members: DataFrame, hot: HotKeys, total: int, step: int) -> DataFrame:
-    """Each node's next ``group``, and its part of the ``modularity`` of the grouping that it leaves."""
-    volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
-    neighbours = lookup(members.select(F.col("node").alias("target"), "group"), volumes, "group")
-    options = (
-        lookup(ties, neighbours, "target", "inner", hot)
+
+def _options(ties: DataFrame, hubs: HotKeys, grouping: Grouping) -> DataFrame:
+    """For each node and each group that it touches, the ``weight`` between them and the group's ``volume``."""
+    volumes = grouping.members.groupBy("group").agg(F.sum("degree").alias("volume"))
+    neighbours = lookup(grouping.members.selectExpr("node AS target", "group"), volumes, "group", hot=grouping.hot)
+    return (
+        ties.join(hubs.replicate(neighbours, "target").hint("shuffle_hash"), ["target", SALT])
         .groupBy(F.col("source").alias("node"), "degree", "group", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("source") == F.col("target")).alias("is_own"))
-    )
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    surplus = F.col("weight") - F.col("degree") * (others / total)
-    option = F.struct(surplus.alias("surplus"), "is_own", "volume", "group")
-    choices = options.groupBy("node", "degree").agg(
-        F.max(option).alias("best"), F.max(F.when(F.col("is_own"), option)).alias("own")
+        .agg(F.sum("weight").alias("weight"), F.expr("bool_or(source = target) AS is_own"))
     )
 
+
+def _choose(options: DataFrame, total: int, step: int) -> DataFrame:
+    """Each node's next ``group``, and its part of the ``modularity`` of the grouping that it leaves."""
+    surplus = F.expr(f"weight - degree * ((volume - if(is_own, degree, 0)) / {total}) AS surplus")
+    option = F.struct(surplus, "is_own", "volume", "group")
+    choices = options.groupBy("node", "degree").agg(F.max(option).alias("best"), F.max_by(option, "is_own").alias("own"))
+
     # Two nodes that each moved to the other's group would swap for ever. So a move to a larger group is always
     # made, and a move to a smaller one only on the toss of a coin.
-    upwards = F.struct("best.volume", "best.group") > F.struct("own.volume", "own.group")
+    upwards = F.expr("(best.volume, best.group) > (own.volume, own.group)")
     lucky = F.lit(step > 0) & (F.xxhash64(F.lit(step), "node") > 0)
     group = F.when(upwards | lucky, F.col("best.group")).otherwise(F.col("own.group"))
     return choices.select("node", "degree", group.alias("group"), (F.col("own.surplus") / total).alias("modularity"))

@@ -1,30 +1,65 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated contraction.
+
+Each task merges the nodes that its own edges connect, and names every such group after one of its nodes. A node
+that several tasks saw links their groups, and those links are the next, much smaller graph. No step needs a join,
+and a hub leaves a task as one row however many edges it has there.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.graph.edges import contract, undirected, unfold
-from feedloom.sources.scratch import materialize
+from feedloom.graph.edges import Grouping, both_ways, unfold
+from feedloom.operators.skew import materialize_keyed
+
+# About two million edges, which bounds a task's memory whatever the size of its partition.
+_BATCHES_PER_CHUNK = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, its component's least node as ``group``, and the component's ``size``. Direction does not matter.
+    """``node``, its component's least node as ``group``, and the component's ``size``. Direction does not matter."""
+    levels: list[Grouping] = []
+    while True:
+        sightings, hot = materialize_keyed(_merge_within_tasks(edges, seed=len(levels)), "group")
+        if levels and not hot.rows:
+            return unfold(levels)
+        levels.append(Grouping(sightings.groupBy("node").agg(F.min("group").alias("group")), hot))
+        chosen = F.min("group").over(Window.partitionBy("node"))
+        edges = sightings.select(F.col("group").alias("source"), chosen.alias("target")).where("source <> target")
+
 
-    In each step every node joins whichever of itself and its neighbours comes first in a fresh pseudo-random
-    order. The graph shrinks by a constant factor on average, even if it is one long chain, until no edge is left.
+def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+    """``node`` and ``group`` for each chunk of edges in which a node occurs.
+
+    A group is named after its first node in a fresh pseudo-random order, so that the graph shrinks by a constant
+    factor on average even if it is one long chain (Bögeholz, Brand and Todor, 2020).
     """
-    remaining = materialize(undirected(edges))
-    levels: list[DataFrame] = []
-    while not (levels and remaining.isEmpty()):
-        levels.append(materialize(_first_in_neighbourhood(remaining, seed=len(levels))))
-        remaining = materialize(contract(remaining, levels[-1]).where(F.col("source") != F.col("target")))
-    return unfold(levels)
-
-
-def _first_in_neighbourhood(edges: DataFrame, seed: int) -> DataFrame:
-    source, target = F.col("source"), F.col("target")
-    first_end = F.when(F.xxhash64(F.lit(seed), source) < F.xxhash64(F.lit(seed), target), source).otherwise(target)
-    first = F.min_by(first_end, F.xxhash64(F.lit(seed), first_end))
-    return edges.groupBy(source.alias("node")).agg(first.alias("group"))
+    batches_per_chunk = _BATCHES_PER_CHUNK
+    # Multiplying by an odd number permutes the 64-bit integers.
+    shuffle = np.random.default_rng(seed).integers(2**62) * 2 + 1
+
+    def merge(ends: np.ndarray) -> pa.RecordBatch:
+        _, first_seen, places = np.unique(ends * shuffle, return_index=True, return_inverse=True)
+        root = np.arange(len(first_seen))
+        one, other = places.reshape(2, -1)
+        while (apart := root[one] != root[other]).any():
+            one, other = root[one[apart]], root[other[apart]]
+            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+            while ((above := root[root]) != root).any():
+                root = above
+        nodes = ends[first_seen]
+        return pa.record_batch({"node": nodes, "group": nodes[root]})
+
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_per_chunk)):
+            yield merge(np.concatenate([batch[end].to_numpy() for end in ("source", "target") for batch in chunk]))
+
+    # Rebalancing brings a node's edges together, but still shares a hub's among several tasks.
+    by_node = both_ways(edges.select("source", "target")).hint("rebalance", "source").sortWithinPartitions("source")
+    return by_node.mapInArrow(merge_chunks, "node bigint, group bigint")

@@ -3,48 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.skew import HotKeys, lookup
-from feedloom.sources.scratch import materialize
+from feedloom.operators.skew import HotKeys, lookup, materialize_keyed
+
+
+@dataclass(frozen=True)
+class Grouping:
+    """Each ``node`` with its ``group``, and which groups are too large for one task."""
+
+    members: DataFrame
+    hot: HotKeys
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge, and its reverse with the same further columns."""
+    others = [name for name in edges.columns if name not in ("source", "target")]
+    return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Each linked pair once in either direction, with the weights of both directions summed."""
-    return _summed(edges.unionByName(_reversed(edges)))
+    return _summed(both_ways(edges))
 
 
-def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The undirected graph between the groups that ``groups`` (``node``, ``group``) makes of an undirected graph.
-
-    The edges inside a group become a loop on it.
-    """
-    hot = HotKeys.of(edges, "source")
+def contract(edges: DataFrame, hubs: HotKeys, grouping: Grouping) -> DataFrame:
+    """The graph between the groups of an undirected graph. The edges inside a group become a loop on it."""
     for end in ("source", "target"):
-        labelled = lookup(edges, groups.select(F.col("node").alias(end), "group"), end, "inner", hot)
-        edges = _summed(labelled.withColumn(end, F.col("group")))
+        groups = grouping.members.select(F.col("node").alias(end), "group")
+        edges = _summed(lookup(edges, groups, end, "inner", hubs).withColumn(end, F.col("group")))
     return edges
 
 
-def unfold(levels: Sequence[DataFrame]) -> DataFrame:
+def unfold(levels: Sequence[Grouping]) -> DataFrame:
     """Follow each node through the groupings of successive contractions.
 
     Gives ``node``, its final ``group`` named after the least node in it, and that group's ``size``. A group that
     a later level does not list stays as it is.
     """
-    labels = levels[-1]
+    labels = levels[-1].members.select("node", "group")
     for level in reversed(levels[:-1]):
-        outer = labels.select(F.col("node").alias("group"), F.col("group").alias("outer_group"))
-        labels = lookup(level, outer, "group").select("node", F.coalesce("outer_group", "group").alias("group"))
-    labels = materialize(labels)
+        lifted = lookup(level.members, labels.toDF("group", "outer_group"), "group", hot=level.hot)
+        labels = lifted.select("node", F.coalesce("outer_group", "group").alias("group"))
+    labels, hot = materialize_keyed(labels, "group")
     groups = labels.groupBy("group").agg(F.min("node").alias("least_node"), F.count("*").alias("size"))
-    return lookup(labels, groups, "group").select("node", F.col("least_node").alias("group"), "size")
-
-
-def _reversed(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
+    return lookup(labels, groups, "group", hot=hot).select("node", F.col("least_node").alias("group"), "size")
 
 
 def _summed(edges: DataFrame) -> DataFrame:

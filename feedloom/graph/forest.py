@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.skew import lookup
+from feedloom.operators.skew import HotKeys, lookup, materialize_keyed
 from feedloom.operators.stored import union_all
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize_measuring
 
 
 def find_roots(children: DataFrame) -> DataFrame:
@@ -16,19 +16,19 @@ def find_roots(children: DataFrame) -> DataFrame:
     Each step doubles the distance that a node's pointer spans, so a chain of ``n`` takes about ``log2(n)`` steps,
     and only the nodes that have not reached their root are written again.
     """
-    start = children.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
-    climbing = materialize(start)
-    finished: list[DataFrame] = []
-    while not climbing.isEmpty():
-        pointers = union_all([climbing, *finished]).select(F.col("node").alias("root"), F.struct("*").alias("above"))
-        above = F.col("above")
-        step = lookup(climbing, pointers, "root").select(
+    spark = children.sparkSession
+    start = children.selectExpr("node", "parent AS root", "1 AS depth", "false AS done")
+    climbing, hot = materialize_keyed(start, "root")
+    left, finished = hot.rows, []
+    while left:
+        pointers = union_all([climbing, *finished]).selectExpr("node AS root", "struct(root, depth, done) AS above")
+        step = lookup(climbing, pointers, "root", hot=hot).selectExpr(
             "node",
-            F.coalesce(above["root"], "root").alias("root"),
-            (F.col("depth") + F.coalesce(above["depth"], F.lit(0))).alias("depth"),
-            F.coalesce(above["done"], F.lit(True)).alias("done"),
+            "coalesce(above.root, root) AS root",
+            "depth + coalesce(above.depth, 0) AS depth",
+            "coalesce(above.done, true) AS done",
         )
-        step = materialize(step)
+        step, [left, sketch] = materialize_measuring(step, F.count_if(~F.col("done")), HotKeys.sketch(spark, "root"))
         finished.append(step.where("done"))
-        climbing = step.where(~F.col("done"))
+        climbing, hot = step.where("NOT done"), HotKeys.from_sketch(spark, sketch)
     return union_all([climbing, *finished]).drop("done")

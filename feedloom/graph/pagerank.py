@@ -1,42 +1,47 @@
-"""Weighted PageRank."""
+"""Weighted PageRank.
+
+A score has two parts: the node's ``inflow`` along edges, and a ``common`` part that is the same for all nodes.
+Most accounts are never retweeted and have only the common part, whose effect on each target can be summed once.
+So the steps run on just the nodes that receive anything, and on the edges that leave those.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.skew import SALT, HotKeys, lookup
+from feedloom.operators.skew import SALT, lookup, materialize_keyed
 from feedloom.session import cached, shuffle_partitions
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, materialize_measuring
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``node`` and ``score`` after ``iterations`` steps from equal scores. The scores add up to 1.
 
     A node splits its score over its outgoing edges by weight, or over all nodes if it has none. The edges are
-    salted and partitioned once; each step shuffles only the scores and their partial sums.
+    salted and partitioned once; each step shuffles only the inflows and their partial sums.
     """
-    edges = materialize(edges)
-    nodes = materialize(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
-    size = max(nodes.count(), 1)
-    hot = HotKeys.of(edges, "source")
-    routes = hot.scatter(_shares(edges, nodes, hot), "source")
-
-    scores = nodes.withColumn("score", F.lit(1 / size))
+    edges, hot = materialize_keyed(edges, "source")
+    nodes, [size] = materialize_measuring(_nodes(edges), F.greatest(F.count("*"), F.lit(1)))
+    weighed = lookup(edges, nodes.withColumnRenamed("node", "source"), "source", "inner", hot)
+    shares = materialize(weighed.selectExpr("source", "target AS node", "weight / outgoing AS share", "receives"))
+    from_all = materialize(shares.groupBy("node").agg(F.sum("share").alias("share")))
+    routes = hot.scatter(shares.where("receives").drop("receives"), "source")
+
+    inflows, common = from_all.select("node", F.lit(0.0).alias("inflow")), 1 / size
+    inflow = (damping * F.sum("amount")).alias("inflow")
     with cached(routes.repartition(shuffle_partitions(edges.sparkSession), "source", SALT)) as routes:
         for _ in range(iterations):
-            offers = hot.replicate(scores.withColumnRenamed("node", "source"), "source")
-            sent = routes.join(offers.hint("shuffle_hash"), ["source", SALT]).groupBy(F.col("target").alias("node"))
-            inflows = materialize(sent.agg((damping * F.sum(F.col("share") * F.col("score"))).alias("inflow")))
+            offers = hot.replicate(inflows.withColumnRenamed("node", "source"), "source").hint("shuffle_hash")
+            passed_on = routes.join(offers, ["source", SALT]).selectExpr("node", "share * inflow AS amount")
+            received = passed_on.union(from_all.select("node", F.col("share") * common))
+            inflows, [travelled] = materialize_measuring(received.groupBy("node").agg(inflow), F.sum("inflow"))
             # Whatever did not travel along an edge is shared out equally.
-            travelled = inflows.agg(F.sum("inflow")).scalar()
-            scores = inflows.select("node", (F.col("inflow") + (1 - travelled) / size).alias("score"))
-    return scores
+            common = (1 - (travelled or 0)) / size
+    return nodes.join(inflows, "node", "left").select("node", (F.zeroifnull("inflow") + common).alias("score"))
 
 
-def _shares(edges: DataFrame, nodes: DataFrame, hot: HotKeys) -> DataFrame:
-    """Each edge's share of its source's weight. An empty loop on every node keeps those that receive nothing."""
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    weighted = lookup(edges, totals, "source", "inner", hot)
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    return weighted.select("source", "target", (F.col("weight") / F.col("total")).alias("share")).unionByName(loops)
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node with its ``outgoing`` weight, and whether it ``receives`` along any edge."""
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    return ends.groupBy("node").agg(F.sum("weight").alias("outgoing"), F.bool_or(F.isnull("weight")).alias("receives"))

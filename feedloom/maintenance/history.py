@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from feedloom.operators.messages import topic_records
 from feedloom.operators.ordered import ordered_groups
 from feedloom.schemas import ARRIVAL_ORDER, USERS, TableSpec, pick
-from feedloom.session import cached
-from feedloom.sources.scratch import materialize
 from feedloom.sources.tables import Table, Warehouse
 
 _PROFILE = ("name", "screen_name", "location", "url", "description", "verified")
@@ -33,18 +31,12 @@ def write_profile_history(messages: DataFrame, warehouse: Warehouse) -> Table:
     A version starts with an account's first message and with each that changes its profile; counters are no part
     of the profile. It holds until the next version starts, and the last one has no ``valid_to``.
     """
+    profile = F.struct(*_PROFILE)
+    sightings = ordered_groups(topic_records(messages, USERS, *_PROFILE), "id", ARRIVAL_ORDER)
+    edits = sightings.with_previous("before", profile).rows.where(~profile.eqNullSafe(F.col("before"))).drop("before")
+    numbered = ordered_groups(edits, "id", ARRIVAL_ORDER).with_running_total("version", F.lit(1))
+    versions = numbered.with_next("valid_to", F.col("arrived_at")).rows
+
     history = warehouse.table(PROFILE_HISTORY)
-    with ordered_groups(_edits(messages), ["id"], ARRIVAL_ORDER) as edits:
-        versions = edits.with_running_total("version", F.lit(1)).with_next("valid_to", F.col("arrived_at")).rows
-        history.replace(versions.withColumnRenamed("arrived_at", "valid_from"))
+    history.replace(versions.withColumnRenamed("arrived_at", "valid_from"))
     return history
-
-
-def _edits(messages: DataFrame) -> DataFrame:
-    profile = F.struct(*_PROFILE)
-    with (
-        cached(topic_records(messages, USERS, *_PROFILE)) as records,
-        ordered_groups(records, ["id"], ARRIVAL_ORDER) as sightings,
-    ):
-        compared = sightings.with_previous("before", profile).rows
-        return materialize(compared.where(~profile.eqNullSafe(F.col("before"))).drop("before"))

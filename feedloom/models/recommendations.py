@@ -15,49 +15,53 @@ from pyspark.sql import functions as F
 from feedloom.analytics.network import communities
 from feedloom.operators.ordered import ordered_groups
 from feedloom.operators.ranking import top_per_group
-from feedloom.operators.skew import lookup
+from feedloom.operators.skew import HotKeys, lookup, materialize_keyed
 from feedloom.operators.stored import union_all
 from feedloom.sources.scratch import materialize
 
 _EVERYONE = "everyone"
-_PLACES_PER_REQUEST = 10_000
+_AUTHORS_PER_PAGE = 16
 
 
 def recommend(accounts: DataFrame, links: DataFrame, size: int = 10) -> DataFrame:
     """For each ``user_id`` in ``accounts``, its ``size`` best new authors by ``position``, with their ``score``."""
-    links = materialize(links)
-    known = links.select(F.col("source").alias("user_id"), F.col("target").alias("author_id"))
-    own_community = communities(links).select("user_id", F.col("community_id").cast("string").alias("crowd"))
+    links, busy_accounts = materialize_keyed(links, "source")
+    known = links.selectExpr("source AS user_id", "target AS author_id")
+    own_community = communities(links).selectExpr("user_id", "string(community_id) AS crowd")
     everyone = accounts.select("user_id", F.lit(_EVERYONE).alias("crowd")).dropna().distinct()
-    memberships = materialize(union_all([own_community, everyone]))
-
-    rankings = _rank_authors(known, memberships)
-    places = _places_to_read(memberships, rankings, known, size)
-    offered = lookup(places, rankings.select("place", "author_id", "score"), "place", "inner")
-    candidates = offered.groupBy("user_id", "author_id").agg(F.max("score").alias("score"))
-    new = candidates.where(F.col("user_id") != F.col("author_id")).join(known, ["user_id", "author_id"], "left_anti")
-    best = top_per_group(new, ["user_id"], [F.desc("score"), "author_id"], size)
+    memberships, large_crowds = materialize_keyed(union_all([own_community, everyone]), "crowd")
+
+    fans = lookup(known, memberships, "user_id", "inner", busy_accounts).groupBy("crowd", "author_id").count()
+    pages = materialize(_ranking_pages(fans))
+    requests, popular_pages = materialize_keyed(_requests(memberships, large_crowds, pages, known, size), "page")
+    read = lookup(requests, pages.select("page", "authors"), "page", "inner", popular_pages)
+    offered = read.select("user_id", "members", "depth", F.inline("authors")).where("place <= depth")
+
+    # An author that the account knows comes without a score, which rules out the same author's offers.
+    candidates = union_all([offered.selectExpr("user_id", "author_id", "count / members AS score"), known])
+    scored = candidates.groupBy("user_id", "author_id").agg(
+        F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new")
+    )
+    best = top_per_group(scored.where("is_new AND user_id <> author_id"), ["user_id"], [F.desc("score"), "author_id"], size)
     return best.select("user_id", "position", "author_id", "score")
 
 
-def _rank_authors(known: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Each crowd's authors by falling ``score``, with all rankings laid end to end and numbered by ``place``."""
-    fans = lookup(known, memberships, "user_id", "inner").groupBy("crowd", "author_id").count()
-    sizes = memberships.groupBy("crowd").agg(F.count("*").alias("members"))
-    scored = lookup(materialize(fans), sizes, "crowd").withColumn("score", F.col("count") / F.col("members"))
-    with ordered_groups(scored.withColumn("falling", -F.col("score")), [], ["crowd", "falling", "author_id"]) as ranked:
-        numbered = ranked.with_running_total("place", F.lit(1)).rows
-        return materialize(numbered.select("crowd", "place", "author_id", "score"))
-
-
-def _places_to_read(memberships: DataFrame, rankings: DataFrame, known: DataFrame, size: int) -> DataFrame:
-    """For each account, the leading places of its crowds' rankings: enough to skip itself and all it knows."""
-    extents = rankings.groupBy("crowd").agg(F.min("place").alias("first"), F.max("place").alias("end"))
-    readers = lookup(memberships, extents, "crowd", "inner").join(known.groupBy("user_id").count(), "user_id", "left")
-    last = F.least("end", F.col("first") + size + F.coalesce("count", F.lit(0)))
-    # An account that knows very many authors reads in several requests, which are spread over tasks.
-    requests = readers.select(
-        "user_id", last.alias("last"), F.explode(F.sequence("first", last, F.lit(_PLACES_PER_REQUEST))).alias("start")
-    ).repartition("user_id", "start")
-    places = F.sequence("start", F.least("last", F.col("start") + _PLACES_PER_REQUEST - 1))
-    return materialize(requests.select("user_id", F.explode(places).alias("place")))
+def _ranking_pages(fans: DataFrame) -> DataFrame:
+    """Each crowd's authors by falling ``count`` of fans, with their ``place``, in pages of a fixed length."""
+    by_fans = ordered_groups(fans.withColumn("falling", -F.col("count")), "crowd", ["falling", "author_id"])
+    ranked = by_fans.with_running_total("place", F.lit(1)).rows
+    page = F.concat_ws(":", "crowd", F.ceil(F.col("place") / _AUTHORS_PER_PAGE)).alias("page")
+    return ranked.groupBy("crowd", page).agg(F.collect_list(F.struct("place", "author_id", "count")).alias("authors"))
+
+
+def _requests(memberships: DataFrame, large_crowds: HotKeys, pages: DataFrame, known: DataFrame, size: int) -> DataFrame:
+    """The pages that each account reads of its crowds' rankings, to a ``depth`` that skips itself and all it knows."""
+    lengths = pages.groupBy("crowd").agg(F.count("*").alias("pages"))
+    crowds = memberships.groupBy("crowd").agg(F.count("*").alias("members")).join(lengths, "crowd")
+    readers = lookup(memberships, crowds, "crowd", "inner", large_crowds)
+    informed = readers.join(known.groupBy("user_id").count(), "user_id", "left")
+    depth = F.zeroifnull("count") + size + 1
+    numbers = F.sequence(F.lit(1), F.least("pages", F.ceil(depth / _AUTHORS_PER_PAGE)))
+    return informed.withColumn("number", F.explode(numbers)).select(
+        "user_id", "members", depth.alias("depth"), F.concat_ws(":", "crowd", "number").alias("page")
+    )

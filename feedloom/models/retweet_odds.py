@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +19,14 @@ from feedloom.operators.skew import HotKeys, lookup
 
 _CATEGORY_SLOTS = 256
 
-# Traits of a text, and the pattern that shows each.
-_TEXT_TRAITS = {"is_reply": "^@", "has_mention": "@", "has_hashtag": "#", "has_link": "://"}
+# Traits of a text, and the LIKE pattern that shows each.
+_TEXT_TRAITS = {"is_reply": "@%", "has_mention": "%@%", "has_hashtag": "%#%", "has_link": "%://%"}
 _MEASURES = ["log_length", *_TEXT_TRAITS, "has_profile", "verified", *PROFILE_COUNTERS]
 
 
 def labelled_tweets(tweets: DataFrame, retweets: DataFrame, users: DataFrame) -> DataFrame:
     """Each dated tweet's ``id``, ``created_at``, model inputs and whether it ``was_retweeted``."""
-    of_text = {trait: F.col("text").rlike(pattern) for trait, pattern in _TEXT_TRAITS.items()}
+    of_text = {trait: F.col("text").like(pattern) for trait, pattern in _TEXT_TRAITS.items()}
     of_text["log_length"] = F.log1p(F.length("text"))
     # Texts are reduced to their traits before the shuffle.
     described = first_stored(tweets.withColumns(of_text), "created_at", "user_id", "lang", *of_text)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import format_message_date, parse_message_date
-from feedloom.functions.documents import encode_object, is_blank, once, parse_object
+from feedloom.functions.documents import is_blank, once, parse_object
 from feedloom.schemas import (
     ARRIVAL_ORDER,
     LINK_COLUMNS,
@@ -54,31 +54,33 @@ def topic_records(messages: DataFrame, topic: Topic, *columns: str) -> DataFrame
     names = list(dict.fromkeys(["id", *(columns or topic.record_columns)]))
     members = pick(topic.members, *(_LINKED_MEMBERS.get(name, name) for name in names))
     valid = valid_messages(messages.where(F.col("topic") == topic.name), members)
-    return valid.select(*ARRIVAL_ORDER, *flatten(F.col("document"), names))
+    return valid.select(*ARRIVAL_ORDER, *flatten("document", names))
 
 
 def flatten(
-    document: Column, columns: Iterable[str], parse_date: Callable[[Column], Column] = parse_message_date
-) -> list[Column]:
-    """Record columns from a parsed document: its date becomes an instant and nested objects become their ids."""
+    document: str, columns: Iterable[str], parse_date: Callable[[Column], Column] = parse_message_date
+) -> list[Column | str]:
+    """Record columns from the parsed struct named ``document``: its date as an instant, nested objects as their ids."""
 
-    def value(name: str) -> Column:
+    def value(name: str) -> Column | str:
         if name in _LINKED_MEMBERS:
-            return document[_LINKED_MEMBERS[name]]["id"]
-        return parse_date(document[name]) if name == "created_at" else document[name]
+            return F.col(f"{document}.{_LINKED_MEMBERS[name]}.id").alias(name)
+        member = f"{document}.{name}"
+        return parse_date(F.col(member)).alias(name) if name == "created_at" else member
 
-    return [value(name).alias(name) for name in columns]
+    return [value(name) for name in columns]
 
 
-def encode_record(topic: Topic) -> Column:
-    """The message value for a row with the topic's record columns. Ingesting it gives the record back."""
+def encode_record(topic: Topic, inside: str | None = None) -> Column:
+    """The message value for the topic's record columns, in the row or ``inside`` a struct. It ingests to them again."""
+    prefix = f"{inside}." if inside else ""
 
-    def value(member: str) -> Column:
+    def value(member: str) -> Column | str:
         if member in LINK_COLUMNS:
-            return F.struct(F.col(LINK_COLUMNS[member]).alias("id"))
-        return format_message_date(member) if member == "created_at" else F.col(member)
+            return F.named_struct(F.lit("id"), prefix + LINK_COLUMNS[member]).alias(member)
+        return format_message_date(prefix + member).alias(member) if member == "created_at" else prefix + member
 
-    return encode_object({member: value(member) for member in topic.members})
+    return F.to_json(F.struct(*map(value, topic.members)), {"ignoreNullFields": "false"}).cast("binary")
 
 
 def rejection_reason(document: Column) -> Column:

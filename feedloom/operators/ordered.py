@@ -1,52 +1,54 @@
 """Running totals and neighbouring values within groups that may be too large for one task.
 
-A window partitioned by key sorts a hot key in a single task. Here rows are range-partitioned by key and order
-instead, which cuts a large group into consecutive slices of even size. Windows run inside each slice, and what a
-slice needs from the rest of its group is carried over from per-slice summaries. Only a group that crosses a
-partition boundary needs anything carried, so there are fewer than two carried rows per partition to broadcast.
+A window partitioned by key sorts a hot key in a single task. Here the rows of hot keys are range-partitioned by key
+and order, which cuts each large group into consecutive slices of even size; every other group is one slice. Windows
+run inside each slice, and what a slice needs from the rest of its group is carried over from per-slice summaries.
+Those are broadcast, since their number follows from the number of tasks and not from the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedloom.session import cached, shuffle_partitions
+from feedloom.operators.skew import HotKeys, materialize_keyed
+from feedloom.sources.scratch import materialize
 
 _SLICE = "_slice"
 _SUMMARY = "_summary"
 _CARRIED = "_carried"
 
 
-@contextmanager
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Iterator[OrderedGroups]:
-    """Slice ``rows`` for the length of the block, inside which the result must be written.
-
-    ``keys`` must not be null, and ``order`` must tell all rows of a group apart.
-    """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    # Range bounds come from a random sample. The cache pins one draw for the summaries and the rows alike.
-    with cached(ranged.withColumn(_SLICE, F.spark_partition_id())) as sliced:
-        yield OrderedGroups(sliced, sliced, tuple(keys), tuple(order))
+def ordered_groups(rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGroups:
+    """Slice the groups of ``rows``. ``key`` must not be null, and ``order`` must tell all rows of a group apart."""
+    rows, hot = materialize_keyed(rows, key)
+    whole = rows.withColumn(_SLICE, F.lit(0))
+    if not hot.pieces:
+        return OrderedGroups(hot, whole, None, key, tuple(order))
+    is_hot = hot.holds(key)
+    ranged = rows.where(is_hot).repartitionByRange(sum(hot.pieces.values()), key, *order)
+    # Range bounds come from a random sample. Writing the slices pins one draw for the summaries and the rows alike.
+    cut = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    return OrderedGroups(hot, whole.where(~is_hot).unionByName(cut), cut, key, tuple(order))
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Sliced rows, to which each ``with_`` method adds a column computed from the original columns."""
 
+    hot: HotKeys
     _sliced: DataFrame
-    _extended: DataFrame
-    _keys: tuple[str, ...]
+    _hot_slices: DataFrame | None
+    _key: str
     _order: tuple[str, ...]
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._extended.drop(_SLICE)
+        return self._sliced.drop(_SLICE)
 
     def with_running_total(self, name: str, amount: Column) -> OrderedGroups:
         """Add the sum of a non-null ``amount`` over the group's rows up to and including this one."""
@@ -56,8 +58,7 @@ class OrderedGroups:
 
     def with_total(self, name: str, amount: Column) -> OrderedGroups:
         """Add the sum of ``amount`` over all rows of the group."""
-        group = _whole(self._across_slices())
-        carried = F.when(F.count("*").over(group) > 1, F.sum(_SUMMARY).over(group))
+        carried = F.sum(_SUMMARY).over(_whole(self._across_slices()))
         here = F.sum(amount).over(_whole(self._within_slice()))
         return self._add(name, F.sum(amount), carried, F.coalesce(_CARRIED, here))
 
@@ -75,17 +76,19 @@ class OrderedGroups:
         return self._add(name, F.min_by(value, F.struct(*self._order)), carried, F.coalesce(here, _CARRIED))
 
     def _add(self, name: str, summary: Column, carried: Column, result: Column) -> OrderedGroups:
-        part = [*self._keys, _SLICE]
-        summaries = self._sliced.groupBy(*part).agg(summary.alias(_SUMMARY))
-        carries = summaries.select(*part, carried.alias(_CARRIED)).where(F.col(_CARRIED).isNotNull())
-        extended = self._extended.join(F.broadcast(carries), part, "left").withColumn(name, result).drop(_CARRIED)
-        return replace(self, _extended=extended)
+        if self._hot_slices is None:
+            informed = self._sliced.withColumn(_CARRIED, F.lit(None))
+        else:
+            part = [self._key, _SLICE]
+            summaries = self._hot_slices.groupBy(*part).agg(summary.alias(_SUMMARY))
+            informed = self._sliced.join(F.broadcast(summaries.select(*part, carried.alias(_CARRIED))), part, "left")
+        return replace(self, _sliced=informed.withColumn(name, result).drop(_CARRIED))
 
     def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(_SLICE)
+        return Window.partitionBy(self._key).orderBy(_SLICE)
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
+        return Window.partitionBy(self._key, _SLICE).orderBy(*self._order)
 
 
 def _before(window: WindowSpec) -> WindowSpec:

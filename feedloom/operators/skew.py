@@ -1,15 +1,20 @@
-"""Joins that spread a hot key, such as a viral original, over many tasks."""
+"""Joins that spread a hot key, such as a viral original, over many tasks.
+
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Here one side is nearly
+always an aggregate, so the hot keys are found with a sketch and salted instead.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.session import shuffle_partitions
+from feedloom.sources.scratch import materialize_measuring
 
 SALT = "_salt"
 
@@ -20,22 +25,35 @@ _MIN_ROWS_PER_PIECE = 2000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys whose rows are too many for one task, each with the number of pieces to cut it into.
+    """The keys that hold too many of ``rows`` rows for one task, each with the number of pieces to cut it into.
 
-    The choice affects only how evenly a join is spread, never its result.
+    The choice affects only how evenly work is spread, never its result.
     """
 
+    rows: int
     pieces: Mapping[object, int]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> HotKeys:
         """Find the hot values of a column, null among them, in one pass with a sketch of fixed size."""
-        all_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
-        wanted = min(all_pieces, _MAX_HOT_KEYS)
-        frequent = F.call_function("approx_top_k", F.col(key), F.lit(wanted), F.lit(8 * wanted))
-        total, counts = rows.agg(F.count("*"), frequent).first()
-        piece = max(total / all_pieces, _MIN_ROWS_PER_PIECE)
-        return cls({value: math.ceil(count / piece) for value, count in counts if count > piece})
+        return cls.from_sketch(rows.sparkSession, rows.agg(cls.sketch(rows.sparkSession, key)).first()[0])
+
+    @staticmethod
+    def sketch(spark: SparkSession, key: str) -> Column:
+        """An aggregate for ``from_sketch``: the number of rows, and the most frequent keys with theirs."""
+        wanted = min(shuffle_partitions(spark) * _PIECES_PER_TASK, _MAX_HOT_KEYS)
+        return F.expr(f"struct(count(*), approx_top_k(`{key}`, {wanted}, {8 * wanted}))")
+
+    @classmethod
+    def from_sketch(cls, spark: SparkSession, sketch: tuple[int, Iterable[tuple[object, int]]]) -> HotKeys:
+        """The hot keys according to the value of ``sketch``."""
+        rows, counts = sketch
+        piece = max(rows / (shuffle_partitions(spark) * _PIECES_PER_TASK), _MIN_ROWS_PER_PIECE)
+        return cls(rows, {value: math.ceil(count / piece) for value, count in counts if count > piece})
+
+    def holds(self, key: str) -> Column:
+        """Whether a row's key is hot."""
+        return self._pieces_of(key) > 1
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
         """Give each row one of its key's salts. The salt is a hash of the row, so a retried task repeats it."""
@@ -47,13 +65,19 @@ class HotKeys:
 
     def _pieces_of(self, key: str) -> Column:
         values = [value for value in self.pieces if value is not None]
-        pieces = F.when(F.col(key).isNull(), self.pieces.get(None, 1))
+        pieces = F.when(F.isnull(key), self.pieces.get(None, 1))
         if values:
             table = F.map_from_arrays(F.lit(values), F.lit([self.pieces[value] for value in values]))
             pieces = pieces.when(F.col(key).isin(values), F.element_at(table, F.col(key)))
         return pieces.otherwise(1)
 
 
+def materialize_keyed(rows: DataFrame, key: str) -> tuple[DataFrame, HotKeys]:
+    """Write ``rows`` to scratch, and count them and find the hot values of ``key`` in the same pass."""
+    written, [sketch] = materialize_measuring(rows, HotKeys.sketch(rows.sparkSession, key))
+    return written, HotKeys.from_sketch(rows.sparkSession, sketch)
+
+
 def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
     """Join ``rows`` to ``details``, which has few rows per key, however unevenly ``rows`` is spread over the keys.
 

@@ -51,47 +51,50 @@ def hashtags(status: Column) -> Column:
     return F.sort_array(F.array_distinct(F.filter(texts, lambda text: text != "")))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse lines once for both ``split_records`` and ``faulty_lines``. Only faulty lines keep their text."""
-    checked = parse_lines(lines, _SPLIT_MEMBERS).withColumn("reason", once(_fault(F.col("status"))))
-    return checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Each line with the records that it gives, in a struct column per topic, and the ``reason`` if it is faulty.
 
+    A status gives its author to ``users``. A retweet gives its embedded original to ``tweet`` and itself to
+    ``retweet``; any other status gives itself to ``tweet``. Only faulty lines keep their text.
+    """
 
-def faulty_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that cannot be split or dated in full, with the first reason that applies."""
-    return checked.where(F.col("reason").isNotNull()).select(*FEED_QUARANTINE.columns)
+    def record(document: str, topic: Topic) -> Column:
+        return F.when(F.isnotnull(document), F.struct(*flatten(document, topic.record_columns, parse_feed_date)))
 
+    parts = parse_lines(lines, _SPLIT_MEMBERS).withColumns(
+        {
+            "author": record("status.user", USERS),
+            "post": record("status", RETWEET),
+            "original": record("status.retweeted_status", TWEET),
+        }
+    )
+    post, is_status = F.col("post"), F.isnotnull("post.id")
+    outputs = {
+        USERS.name: F.when(is_status, F.col("author")),
+        TWEET.name: F.when(is_status, F.coalesce("original", post.dropFields("original_id"))),
+        RETWEET.name: F.when(is_status & F.isnotnull("original"), post),
+        "line": F.when(F.isnotnull("reason"), F.col("line")),
+    }
+    return parts.withColumn("reason", once(_fault())).withColumns(outputs).drop("status", "author", "post", "original")
 
-def split_records(checked: DataFrame, topic: Topic) -> DataFrame:
-    """The records that the checked lines give to a topic, each with its line's place and its file's time.
 
-    A status gives its author to ``users``. A retweet gives its embedded original to ``tweet`` and itself to
-    ``retweet``; any other status gives itself to ``tweet``. Records without an integer id are left out.
-    """
-    status = F.col("status")
-    original = status["retweeted_status"]
-    own_post = status.dropFields("retweeted_status").withField("user", F.struct(status["user"]["id"].alias("id")))
-    document = {
-        USERS.name: status["user"],
-        TWEET.name: F.coalesce(original, own_post),
-        RETWEET.name: F.when(original.isNotNull(), status),
-    }[topic.name]
-    given = checked.where(status["id"].isNotNull()).withColumn("document", document)
-    return given.where(F.col("document.id").isNotNull()).select(
-        *FEED_ORDER, "file_time", *flatten(F.col("document"), topic.record_columns, parse_feed_date)
-    )
+def faulty_lines(split: DataFrame) -> DataFrame:
+    """The rows of ``split_lines`` that cannot be split or dated in full, with the first reason that applies."""
+    return split.where(F.isnotnull("reason")).select(*FEED_QUARANTINE.columns)
 
 
-def _fault(status: Column) -> Column:
-    user, original = status["user"], status["retweeted_status"]
+def topic_rows(split: DataFrame, topic: Topic) -> DataFrame:
+    """A topic's records from ``split_lines``, each with its line's place. Those without an integer id are left out."""
+    return split.select(*FEED_ORDER, f"{topic.name}.*").where(F.isnotnull("id"))
 
-    def undated(document: Column) -> Column:
-        return document.isNotNull() & parse_feed_date(document["created_at"]).isNull()
 
+def _fault() -> Column:
+    has_original = F.isnotnull("original")
     return (
-        F.when(status.isNull(), F.when(is_blank(F.col("line")), "blank").otherwise("not_object"))
-        .when(status["id"].isNull(), "bad_id")
-        .when(user["id"].isNull(), "bad_user")
-        .when(original.isNotNull() & original["id"].isNull(), "bad_original")
-        .when(undated(status) | undated(user) | undated(original), "bad_date")
+        F.when(F.isnull("post"), F.when(is_blank(F.col("line")), "blank").otherwise("not_object"))
+        .when(F.isnull("post.id"), "bad_id")
+        .when(F.isnull("author.id"), "bad_user")
+        .when(has_original & F.isnull("original.id"), "bad_original")
+        .when(F.isnull("post.created_at") | F.isnull("author.created_at"), "bad_date")
+        .when(has_original & F.isnull("original.created_at"), "bad_date")
     )

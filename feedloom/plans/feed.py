@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.analytics import conversations
 from feedloom.audits.feed import file_report, member_census
 from feedloom.feed.recover import full_texts
-from feedloom.operators.statuses import FEED_QUARANTINE, check_lines, faulty_lines
+from feedloom.operators.statuses import FEED_QUARANTINE, faulty_lines, split_lines
 from feedloom.plans import sql
 from feedloom.plans.workspace import new_warehouse
 from feedloom.sources.dataset import Dataset
@@ -16,7 +16,7 @@ from feedloom.sources.tables import save
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the lines that cannot be split or dated in full."""
-    faulty = faulty_lines(check_lines(Dataset(spark, data_dir).feed_lines()))
+    faulty = faulty_lines(split_lines(Dataset(spark, data_dir).feed_lines()))
     return save(new_warehouse(spark), FEED_QUARANTINE.name, faulty)
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from feedloom.session import runs_on_one_machine
 from feedloom.sources.files import Folder
 from feedloom.sources.jdbc import JdbcWarehouse
-from feedloom.sources.scratch import runs_on_one_machine, scratch_path
+from feedloom.sources.scratch import scratch_path
 from feedloom.sources.tables import ParquetWarehouse
 from feedloom.streaming.runner import Run
 

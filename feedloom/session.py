@@ -1,12 +1,16 @@
-"""Session settings, and small helpers that scope a setting or a cache to one block of work."""
+"""Session settings, and small helpers that scope a setting, a cache or parallel actions to one block of work."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(app_name: str) -> SparkSession:
     """A session for the command line. Master, memory and parallelism are left to ``spark-submit``."""
@@ -19,9 +23,16 @@ def build_session(app_name: str) -> SparkSession:
     )
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle feeds in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that a shuffle should feed: the session's choice, or in local mode one per core."""
+    if runs_on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
@@ -45,3 +56,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run independent Spark actions side by side, so that a small one does not leave the cluster idle.
+
+    All of them have ended when this returns or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in outcomes:
+        outcome.result()

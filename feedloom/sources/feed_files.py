@@ -1,45 +1,69 @@
 """A folder of JSON-lines files, as numbered lines.
 
 Spark reads a large file as several blocks in several tasks, and knows no line numbers. They are recovered here
-without bringing a file into one task: a first pass counts the lines of each block, and a line's number is its
-place in its block plus the lines of the file's earlier blocks.
+without bringing a file into one task: a line's number is its place in its block plus the lines of the file's
+earlier blocks. Where the blocks start depends on how many cores the cluster has at that moment, so the files are
+scanned once, and both the sizes of the blocks and the lines are taken from that one scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.schemas import FEED_LINE_COLUMNS
+from feedloom.session import cached
 from feedloom.sources.files import Folder
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, materialize_measuring
 
-_MAX_BROADCAST_BLOCKS = 2_000_000
+_BLOCK = ["file_name", "block_start"]
+_MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``. ``file_name`` is the file's path inside the folder."""
-    return number_lines(_in_blocks(spark.read.text(folder, recursiveFileLookup=True), folder))
+    """Every line of every file under ``folder``, with ``FEED_LINE_COLUMNS``, by way of a compressed scratch table."""
+    return _number(materialize(_with_row_ids(scan_feed_files(spark, folder))))
+
+
+def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines under ``folder``, not yet ``numbered``. ``file_name`` is a file's path inside the folder."""
+    return _in_blocks(spark.read.text(folder, recursiveFileLookup=True), folder)
 
 
 def watch_feed_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of the lines of the files that appear under ``folder``, for ``number_lines`` in each micro-batch.
+    """``scan_feed_files`` as a stream of the files that appear under ``folder``.
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
     """
     return _in_blocks(spark.readStream.options(**options).text(folder, recursiveFileLookup=True), folder)
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file, to lines that are still in the order in which they were scanned."""
-    block = ["file_name", "block_start"]
-    rows = scanned.withColumn("row_id", F.monotonically_increasing_id())
-    sizes = rows.groupBy(*block).agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-    shifts = materialize(sizes.select(*block, (last_line_no - F.col("last_row_id")).alias("shift")))
-    if shifts.count() <= _MAX_BROADCAST_BLOCKS:
-        shifts = F.broadcast(shifts)
-    return rows.join(shifts, block).withColumn("line_no", F.col("row_id") + F.col("shift")).select(*FEED_LINE_COLUMNS)
+@contextmanager
+def numbered(lines: DataFrame) -> Iterator[DataFrame]:
+    """Cache scanned lines for the block, and give them ``line_no``, from 1 in each file, unless they have it.
+
+    The lines must be neither filtered nor shuffled, but they may be parsed, which leaves far less to cache.
+    """
+    if "line_no" in lines.columns:
+        with cached(lines) as kept:
+            yield kept
+    else:
+        with cached(_with_row_ids(lines)) as kept:
+            yield _number(kept)
+
+
+def _with_row_ids(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def _number(rows: DataFrame) -> DataFrame:
+    sizes = rows.groupBy(*_BLOCK).agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"))
+    shift = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("last_row_id")
+    shifts, [blocks] = materialize_measuring(sizes.select(*_BLOCK, shift.alias("shift")), F.count("*"))
+    shifted = rows.join(F.broadcast(shifts) if blocks <= _MAX_BROADCAST_BLOCKS else shifts, _BLOCK)
+    return shifted.withColumn("line_no", F.col("row_id") + F.col("shift")).drop("block_start", "row_id", "shift")
 
 
 def _in_blocks(text: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,7 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._store = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -25,6 +25,10 @@ class Folder:
         """The path from the root of the store, without scheme and host."""
         return self._store.makeQualified(self._handle).toUri().getPath()
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a local disk or a network mount, rather than on HDFS or an object store."""
+        return self._store.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._store.exists(self._handle)
@@ -40,16 +44,20 @@ class Folder:
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
     @contextmanager
-    def staging(self) -> Iterator[Folder]:
-        """A new place inside this folder that Spark's readers skip, in which to prepare files for ``move_to``.
+    def temporary(self, label: str) -> Iterator[Folder]:
+        """A new folder inside this one for the length of the block.
 
         Its name is drawn here, so all it can hold is the block's own output. What is left of that is removed.
         """
-        staging = self / f"_staging-{uuid4().hex}"
+        made_here = self / f"{label}-{uuid4().hex}"
         try:
-            yield staging
+            yield made_here
         finally:
-            self._store.delete(staging._handle, True)
+            self._store.delete(made_here._handle, True)
+
+    def staging(self) -> AbstractContextManager[Folder]:
+        """A temporary folder that Spark's readers skip, in which to prepare files for ``move_to``."""
+        return self.temporary("_staging")
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder, so that readers of ``target`` see all of its files or none."""

@@ -3,19 +3,34 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from feedloom.session import runs_on_one_machine
+from feedloom.sources.files import Folder
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether the session runs in local mode."""
-    return spark.sparkContext.master.startswith("local")
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/feedloom/{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    """A new, unused path that every executor can reach. It outlives the run unless ``temporary_scratch`` is open."""
+    return f"{_temporary_root.get() or _application_root(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, which goes when it ends. Its results must be written inside it."""
+    with Folder(spark, _application_root(spark)).temporary("work") as folder:
+        token = _temporary_root.set(folder.path)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,12 +45,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list[Any]]:
+    """``materialize``, and the values of aggregates over all rows, which are taken during the write."""
+    observation = Observation()
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    written = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
+    values = observation.get
+    return written, [values[name] for name in named]
+
+
+def _application_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not runs_on_one_machine(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-"))
-    return context.getCheckpointDir()
+    if not root:
+        if not runs_on_one_machine(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/feedloom/{context.applicationId}"

@@ -7,7 +7,6 @@ from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedloom.schemas import TableSpec, schema_of
 from feedloom.sources.files import Folder
@@ -53,7 +52,7 @@ class Warehouse(Protocol):
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """``rows`` with exactly the table's columns and types, in its order."""
-    return rows.select(*(F.col(name).cast(kind) for name, kind in spec.columns.items()))
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in spec.columns.items()))
 
 
 def save(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ def start_alerts(messages: DataFrame, warehouse: Warehouse, run: Run) -> Streami
     alerts = warehouse.table(VIRAL_ALERTS).create()
 
     def write(batch: Batch) -> None:
-        with ordered_groups(_retweets_passing_milestones(batch.rows), ["original_id"], ARRIVAL_ORDER) as retweets:
-            numbered = retweets.with_running_total("place", F.lit(1)).rows
-            reached = numbered.withColumn("milestone", F.col("earlier") + F.col("place"))
-            alerts.append(reached.where(F.col("milestone").isin(MILESTONES)), batch.load)
+        rising = ordered_groups(_retweets_passing_milestones(batch.rows), "original_id", ARRIVAL_ORDER)
+        numbered = rising.with_running_total("place", F.lit(1)).rows
+        reached = numbered.withColumn("milestone", F.col("earlier") + F.col("place"))
+        alerts.append(reached.where(F.col("milestone").isin(MILESTONES)), batch.load)
 
     retweets = new_records(messages, RETWEET, "original_id").dropna().withColumnRenamed("id", "retweet_id")
     single = ["original_id", "retweet_id", *ARRIVAL_ORDER]

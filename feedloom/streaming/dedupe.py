@@ -14,13 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedloom.operators.messages import topic_records
-from feedloom.schemas import ARRIVAL_ORDER, Topic
+from feedloom.schemas import ARRIVAL_ORDER, Topic, schema_of
 from feedloom.session import shuffle_partitions
 
-_BUCKETS_PER_TASK = 16
+# A task holds one bucket in memory at a time, so this part of its share of the micro-batch's distinct keys.
+_BUCKETS_PER_TASK = 8
 
 
 def new_records(messages: DataFrame, topic: Topic, *columns: str) -> DataFrame:
@@ -33,25 +33,36 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return first_in_batch(rows, keys, order).drop("copies").dropDuplicates(list(keys))
 
 
-def first_in_batch(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row by ``order`` in every micro-batch, with the key's number of rows there in ``copies``."""
+def first_in_batch(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals_by: str | None = None
+) -> DataFrame:
+    """Each key's first row by ``order`` in every micro-batch, with the key's number of rows there in ``copies``.
+
+    ``totals_by`` names one of the keys to roll up to: each of its values gets a further row that counts all of
+    its rows in the micro-batch, and is null in the other columns. No other row may be null in all other keys.
+    """
     keys = list(keys)
     sort_keys = [(name, "ascending") for name in order]
     counted = rows.withColumn("copies", F.lit(1).cast("bigint"))
-    arrow_schema = to_arrow_schema(counted.schema)
+    names, schema = counted.columns, schema_of(dict(counted.dtypes))
 
     def keep_first(table: pa.Table) -> pa.Table:
         ranked = pc.sort_indices(table, sort_keys)
         groups = table.select([*keys, "copies"]).take(ranked).append_column("row", ranked)
         firsts = groups.group_by(keys, use_threads=False).aggregate([("row", "first"), ("copies", "sum")])
-        kept = table.take(firsts["row_first"]).drop_columns("copies").append_column("copies", firsts["copies_sum"])
-        return kept.select(arrow_schema.names).cast(arrow_schema)
+        kept = table.take(firsts["row_first"]).drop_columns("copies")
+        return kept.append_column("copies", firsts["copies_sum"]).select(names)
+
+    def with_totals(table: pa.Table) -> pa.Table:
+        totals = table.group_by(totals_by, use_threads=False).aggregate([("copies", "sum")])
+        return pa.concat_tables([table, totals.rename_columns({"copies_sum": "copies"})], promote_options="default")
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from keep_first(pa.table(batch)).to_batches()
+            firsts = keep_first(pa.table(batch))
+            yield from (with_totals(firsts) if totals_by else firsts).to_batches()
 
-    buckets = shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_TASK
-    combined = counted.mapInArrow(combine, counted.schema)
-    bucketed = combined.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    return bucketed.groupBy("bucket").applyInArrow(keep_first, counted.schema)
+    tasks = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.hash(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+    bucketed = counted.mapInArrow(combine, schema).withColumn("bucket", bucket).repartitionById(tasks, "bucket")
+    return bucketed.groupBy("bucket").applyInArrow(keep_first, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.functions.documents import once
 from feedloom.operators.messages import MESSAGE_QUARANTINE, flatten, parse_message, rejection_reason
 from feedloom.schemas import ARRIVAL_ORDER, TOPICS, TableSpec, Topic, topic_named
+from feedloom.session import run_together
 from feedloom.sources.tables import Warehouse
 from feedloom.streaming.dedupe import first_in_batch
 from feedloom.streaming.runner import Batch, Run, start
@@ -19,8 +21,8 @@ _OUTCOMES = ("messages", "rejected", "stored", "repeats")
 
 INGEST_LEDGER = TableSpec(
     "ingest_ledger",
-    {"topic": "string", "batch_id": "bigint", **dict.fromkeys(_OUTCOMES, "bigint")},
-    key=("topic", "batch_id"),
+    {"topic": "string", "batch_id": "bigint", "inserted_at": "timestamp", **dict.fromkeys(_OUTCOMES, "bigint")},
+    key=("topic", "batch_id", "inserted_at"),
 )
 
 
@@ -47,59 +49,62 @@ def _start(messages: DataFrame, topics: Sequence[Topic], warehouse: Warehouse, r
     quarantine = warehouse.table(MESSAGE_QUARANTINE).create()
     ledger = warehouse.table(INGEST_LEDGER).create()
 
-    def write(batch: Batch) -> None:
-        for topic in topics:
-            new = batch.rows.where(_is("record") & (F.col("topic") == topic.name))
-            records = new.select("inserted_at", *flatten(F.col("documents")[topic.name], topic.record_columns))
-            tables[topic.name].append(records, batch.load)
-        quarantine.append(batch.rows.where(_is("reject")), batch.load)
-        ledger.append(_account_for(batch), batch.load)
+    def store(batch: Batch, topic: Topic) -> None:
+        new = batch.rows.where(F.isnotnull("id") & (F.col("topic") == topic.name))
+        records = new.select("inserted_at", *flatten(f"documents.{topic.name}", topic.record_columns))
+        tables[topic.name].append(records, batch.load)
 
-    identity = ["topic", "kind", "id", "tag"]
-    entries = first_in_batch(_entries(messages, topics), identity, ARRIVAL_ORDER)
-    return start(entries.dropDuplicates(identity), write, run)
+    def write(batch: Batch) -> None:
+        run_together(
+            batch.rows.sparkSession,
+            *(partial(store, batch, topic) for topic in topics),
+            lambda: quarantine.append(batch.rows.where(F.isnotnull("reason")), batch.load),
+            lambda: ledger.append(_account_for(batch), batch.load),
+        )
 
+    return start(_without_repeats(_judged(messages, topics)), write, run)
 
-def _entries(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
-    """Two entries per message, so that one read of the stream feeds the tables, the quarantine and the ledger.
 
-    The first is a ``record``, which later copies of its id duplicate, or a ``reject``, which its position keeps
-    apart from all others. The second is a ``tally``: those of a topic and micro-batch fold into one row, which
-    carries the number of messages past the deduplication.
-    """
+def _judged(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
+    """Each message parsed by its topic's schema. It has either an ``id``, or a ``reason`` and its original bytes."""
     documents = F.struct(
         *(F.when(F.col("topic") == topic.name, parse_message(topic.members)).alias(topic.name) for topic in topics)
     )
-    own = (F.col("documents")[topic.name] for topic in topics)
-    document = F.coalesce(*(F.when(parsed.isNotNull(), F.struct(parsed["id"].alias("id"))) for parsed in own))
-    judged = messages.withColumn("documents", once(documents)).withColumn("reason", rejection_reason(document))
-
-    kinds = F.array(F.when(F.col("reason").isNull(), "record").otherwise("reject"), F.lit("tally"))
-    batch_time = F.current_timestamp()
-    return judged.withColumn("kind", F.explode(kinds)).select(
+    paths = [f"documents.{topic.name}" for topic in topics]
+    document = F.coalesce(*(F.when(F.isnotnull(path), F.struct(f"{path}.id")) for path in paths))
+    record_id = document["id"]
+    return messages.withColumn("documents", once(documents)).select(
         "topic",
-        "kind",
         *ARRIVAL_ORDER,
-        "reason",
-        batch_time.alias("inserted_at"),
-        F.when(_is("record"), document["id"]).alias("id"),
-        F.when(_is("record"), F.col("documents")).alias("documents"),
-        F.when(_is("reject"), F.col("msg_value")).alias("msg_value"),
-        F.when(_is("reject"), F.concat_ws(":", "partition_id", "msg_offset"))
-        .when(_is("tally"), F.unix_micros(batch_time).cast("string"))
-        .alias("tag"),
+        "documents",
+        record_id.alias("id"),
+        rejection_reason(document).alias("reason"),
+        F.when(record_id.isNull(), F.col("msg_value")).alias("msg_value"),
     )
 
 
+def _without_repeats(judged: DataFrame) -> DataFrame:
+    """The first message of each id, every rejected message, and per topic and micro-batch a row that counts them all.
+
+    So one read of the stream feeds the tables, the quarantine and the ledger. Rows without an id get past the
+    deduplication by a ``tag`` that no other row has: a rejected message's position, or the micro-batch's time.
+    """
+    identity = ["topic", "id", "tag"]
+    tagged = judged.withColumn("tag", F.when(F.isnull("id"), F.concat_ws(":", "partition_id", "msg_offset")))
+    firsts = first_in_batch(tagged, identity, ARRIVAL_ORDER, totals_by="topic")
+    batch_time = F.current_timestamp()
+    tag = F.when(_is_total(), F.unix_micros(batch_time).cast("string")).otherwise(F.col("tag"))
+    return firsts.withColumns({"tag": tag, "inserted_at": batch_time}).dropDuplicates(identity)
+
+
 def _account_for(batch: Batch) -> DataFrame:
-    counts = batch.rows.groupBy("topic").agg(
-        F.sum(F.when(_is("tally"), F.col("copies"))).alias("messages"),
-        F.count_if(_is("reject")).alias("rejected"),
-        F.count_if(_is("record")).alias("stored"),
+    counts = batch.rows.groupBy("topic", "inserted_at").agg(
+        F.sum(F.when(_is_total(), F.col("copies"))).alias("messages"),
+        F.count("reason").alias("rejected"),
+        F.count("id").alias("stored"),
     )
-    repeats = F.col("messages") - F.col("rejected") - F.col("stored")
-    return counts.withColumns({"repeats": repeats, "batch_id": F.lit(batch.id)})
+    return counts.withColumns({"repeats": F.expr("messages - rejected - stored"), "batch_id": F.lit(batch.id)})
 
 
-def _is(kind: str) -> Column:
-    return F.col("kind") == kind
+def _is_total() -> Column:
+    return F.isnull("id") & F.isnull("reason")

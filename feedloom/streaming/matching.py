@@ -1,4 +1,8 @@
-"""A join of the retweet stream with the tweet stream."""
+"""A join of the retweet stream with the tweet stream.
+
+A stream cannot know in advance which original will go viral. So every retweet is salted, and an original is copied
+only to the salts that its retweets ask for: a viral one reaches every task, and one that nobody retweets reaches none.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.dates import DAY, floor_div, micros
-from feedloom.schemas import RETWEET, TWEET, TableSpec
+from feedloom.operators.messages import topic_records
+from feedloom.schemas import ARRIVAL_ORDER, RETWEET, TWEET, TableSpec
+from feedloom.session import shuffle_partitions
 from feedloom.sources.tables import Warehouse
-from feedloom.streaming.dedupe import new_records
+from feedloom.streaming.dedupe import first_in_batch, new_records
 from feedloom.streaming.runner import Run, start_appending
 
 RETWEET_MATCHES = TableSpec(
@@ -20,31 +26,24 @@ RETWEET_MATCHES = TableSpec(
     key=("id",),
 )
 
+_SALTS_PER_TASK = 4
+
 
 def start_matching(
-    retweet_messages: DataFrame,
-    tweet_messages: DataFrame,
-    warehouse: Warehouse,
-    run: Run,
-    within: timedelta = DAY,
-    salts: int = 8,
+    retweet_messages: DataFrame, tweet_messages: DataFrame, warehouse: Warehouse, run: Run, within: timedelta = DAY
 ) -> StreamingQuery:
     """Append each retweet whose original was created at most ``within`` before it, whichever of the two came first."""
-    retweets = new_records(retweet_messages, RETWEET, "created_at", "user_id", "original_id").select(
-        "id",
-        "original_id",
-        "user_id",
-        F.unix_micros("created_at").alias("retweeted"),
-        F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int").alias("salt"),
+    salts = shuffle_partitions(retweet_messages.sparkSession) * _SALTS_PER_TASK
+    records = topic_records(retweet_messages, RETWEET, "created_at", "user_id", "original_id")
+    salted = first_in_batch(records, ["id"], ARRIVAL_ORDER).select(
+        "id", "original_id", "user_id", "created_at", F.pmod(F.xxhash64("id"), F.lit(salts)).alias("salt")
     )
-    originals = new_records(tweet_messages, TWEET, "created_at", "user_id").select(
-        F.col("id").alias("original_id"),
-        F.col("user_id").alias("author_id"),
-        F.unix_micros("created_at").alias("posted"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-    )
-    delay = F.col("retweeted") - F.col("posted")
-    matches = retweets.join(originals, ["original_id", "salt"]).where(delay.between(0, micros(within)))
-    return start_appending(
-        matches.withColumn("delay_seconds", floor_div(delay, 1_000_000)), warehouse.table(RETWEET_MATCHES), run
+    originals = new_records(tweet_messages, TWEET, "created_at", "user_id").selectExpr(
+        "id AS original_id", "user_id AS author_id", "created_at AS posted_at"
     )
+    copies = salted.select("original_id", "salt").dropDuplicates().join(originals, "original_id")
+
+    delay = F.unix_micros("created_at") - F.unix_micros("posted_at")
+    pairs = salted.dropDuplicates(["id"]).join(copies, ["original_id", "salt"])
+    matches = pairs.where(delay.between(0, micros(within))).withColumn("delay_seconds", floor_div(delay, 1_000_000))
+    return start_appending(matches, warehouse.table(RETWEET_MATCHES), run)

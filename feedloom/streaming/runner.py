@@ -6,11 +6,13 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedloom.session import cached, default_settings
+from feedloom.session import SHUFFLE_PARTITIONS, cached, default_settings, shuffle_partitions
+from feedloom.sources.files import Folder
+from feedloom.sources.scratch import temporary_scratch
 from feedloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -22,6 +24,12 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted folder the default manager is no safer than this one, and starts subprocesses for every rename.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _POLL_SECONDS = 5
 
 
@@ -36,10 +44,14 @@ class Run:
     checkpoint: str
     interval: str | None = None
 
-    def configure(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """``writer`` with this checkpoint and trigger."""
+    def launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start ``writer`` with this checkpoint and trigger. Settings that the session has chosen take precedence."""
+        settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+        if Folder(spark, self.checkpoint).is_mounted():
+            settings |= _MOUNTED_CHECKPOINT_SETTINGS
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with default_settings(spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
 @dataclass(frozen=True)
@@ -54,15 +66,18 @@ class Batch:
 def start(rows: DataFrame, write: Callable[[Batch], None], run: Run, mode: str = "append") -> StreamingQuery:
     """Call ``write`` with every non-empty micro-batch of ``rows``, cached so that it can be written several times."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
+    def write_cached(batch: Batch) -> None:
+        with cached(batch.rows):
             # Counting computes every partition, which the state store needs even when a replay writes nothing.
-            if batch.count():
-                write(Batch(batch, batch_id, f"{stream_id}-{batch_id:010d}"))
+            if batch.rows.count():
+                write(batch)
+
+    return _for_each_batch(rows, write_cached, run, mode)
+
 
-    with default_settings(rows.sparkSession, _STATE_SETTINGS):
-        return run.configure(rows.writeStream).outputMode(mode).foreachBatch(handle).start()
+def start_stateless(rows: DataFrame, write: Callable[[Batch], None], run: Run) -> StreamingQuery:
+    """Call ``write`` with every micro-batch of a stream that keeps no state, and so need not be cached."""
+    return _for_each_batch(rows, write, run, "append")
 
 
 def start_appending(
@@ -81,6 +96,15 @@ def start_appending(
     return start(rows, append, run, mode)
 
 
+def _for_each_batch(rows: DataFrame, write: Callable[[Batch], None], run: Run, mode: str) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with temporary_scratch(batch.sparkSession):
+            write(Batch(batch, batch_id, f"{stream_id}-{batch_id:010d}"))
+
+    return run.launch(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
+
+
 @dataclass
 class Progress:
     """What a stream has done since it was started."""

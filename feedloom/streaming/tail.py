@@ -13,7 +13,7 @@ from feedloom.streaming.runner import Run
 def start_tail(messages: DataFrame, topic: str, run: Run, sink: str = "console", **options: str) -> StreamingQuery:
     """Append each message of any topic to a Spark ``sink``, unparsed, with its key and value decoded as text."""
     decoded = decode_messages(messages.where(F.col("topic") == topic))
-    return run.configure(decoded.writeStream).start(format=sink, outputMode="append", **options)
+    return run.launch(messages.sparkSession, decoded.writeStream.format(sink).outputMode("append").options(**options))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

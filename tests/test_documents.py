@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.functions.documents import exactly, json_type, parse_object
+from feedloom.functions.documents import exactly, parse_object
 from feedloom.operators.messages import topic_records
 from feedloom.schemas import TWEET
 from feedloom.sources.dataset import Dataset
@@ -62,13 +62,11 @@ def test_single_quotes_leave_apostrophes_alone(spark):
 
 
 @pytest.mark.parametrize(
-    ("text", "kind", "integer", "string"),
-    [("7", "number", 7, None), ("7.0", "number", None, None), ('"7"', "string", None, "7"), ("null", "null", None, None)],
+    ("text", "integer", "string"), [("7", 7, None), ("7.0", None, None), ('"7"', None, "7"), ("null", None, None)]
 )
-def test_variants_are_not_coerced(spark, text, kind, integer, string):
+def test_variants_are_not_coerced(spark, text, integer, string):
     value = F.parse_json(F.lit(text))
-    row = spark.range(1).select(json_type(value), exactly(value, "bigint"), exactly(value, "string")).first()
-    assert tuple(row) == (kind, integer, string)
+    assert tuple(spark.range(1).select(exactly(value, "bigint"), exactly(value, "string")).first()) == (integer, string)
 
 
 def test_filters_do_not_repeat_the_parse_and_reach_the_scan(spark, odd_dir, capsys):

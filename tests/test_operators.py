@@ -41,23 +41,25 @@ def test_lookup_equals_a_plain_join(spark, skewed, how):
     assert values(lookup(skewed, details, "key", how)) == values(skewed.join(details, "key", how))
 
 
-@pytest.mark.parametrize("keys", [["key"], ["even_key"], []])
-def test_ordered_groups_equal_plain_windows(skewed, keys):
+@pytest.mark.parametrize(("key", "hot_keys"), [("key", {7}), ("even_key", set()), ("only_key", {"all"})])
+def test_ordered_groups_equal_plain_windows(skewed, key, hot_keys):
     number = F.col("id")
-    rows = skewed.dropna().withColumns({"rare": F.when(number % 25_000 == 3, number), "even_key": number % 500})
-    group = Window.partitionBy(*keys).orderBy("id")
+    keys = {"even_key": number % 500, "only_key": F.lit("all")}
+    rows = skewed.dropna().withColumns({"rare": F.when(number % 25_000 == 3, number), **keys})
+    group = Window.partitionBy(key).orderBy("id")
     expected = rows.withColumns(
         {
             "so_far": F.sum("id").over(group),
-            "total": F.sum("id").over(Window.partitionBy(*keys)),
+            "total": F.sum("id").over(Window.partitionBy(key)),
             "before": F.last("rare", ignorenulls=True).over(group.rowsBetween(Window.unboundedPreceding, -1)),
             "after": F.lead("id").over(group),
         }
     )
-    with ordered_groups(rows, keys, ["id"]) as groups:
-        totalled = groups.with_running_total("so_far", number).with_total("total", number)
-        extended = totalled.with_previous("before", F.col("rare")).with_next("after", number).rows
-        assert values(extended, *expected.columns) == values(expected)
+    groups = ordered_groups(rows, key, ["id"])
+    totalled = groups.with_running_total("so_far", number).with_total("total", number)
+    extended = totalled.with_previous("before", F.col("rare")).with_next("after", number).rows
+    assert set(groups.hot.pieces) == hot_keys
+    assert values(extended, *expected.columns) == values(expected)
 
 
 @pytest.mark.parametrize("block_bits", [0, 3, 18])

@@ -77,11 +77,14 @@ def test_a_partly_written_database_load_is_completed(spark, database):
     assert values(database.table(spec).read(), "id") == [1, 2]
 
 
-def test_database_tables_are_read_in_parallel_ranges(spark, database):
-    table = database.table(TWEET.table.sibling("ranges"))
-    table.append(tweets(spark, None, *range(800)))
+@pytest.mark.parametrize(
+    ("name", "ids"), [("even", range(800)), ("clustered", [*range(30), *range(2**60, 2**60 + 770 * 4096, 4096)])]
+)
+def test_database_tables_are_read_in_parallel_ranges(spark, database, name, ids):
+    table = database.table(TWEET.table.sibling(name))
+    table.append(tweets(spark, None, *ids))
     sizes = values(table.read().groupBy(F.spark_partition_id()).count(), "count")
-    assert len(sizes) > 1 and sum(sizes) == 801 and max(sizes) < 1.2 * min(sizes)
+    assert len(sizes) == 8 and sum(sizes) == 801 and max(sizes) < 1.2 * min(sizes)
 
 
 def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark):
