@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.dates import utc_day
 from feedloom.operators.dedupe import first_stored, last_stored
+from feedloom.operators.messages import topic_records
 from feedloom.operators.stored import all_posts, union_all
+from feedloom.schemas import USERS
 
 
 def activity(users: DataFrame, tweets: DataFrame, retweets: DataFrame) -> DataFrame:
     """What each account posted, retweeted and had retweeted, whether or not its profile is stored."""
-    per_day = all_posts(tweets, retweets, "user_id", "created_at").groupBy("user_id", utc_day("created_at").alias("day"))
-    made = per_day.agg(F.count_if(~F.col("is_retweet")).alias("tweets"), F.count_if("is_retweet").alias("retweets_made"))
+    posts = all_posts(tweets, retweets, "user_id", "created_at")
+    made = posts.groupBy("user_id", utc_day("created_at").alias("day")).agg(
+        F.count_if(~F.col("is_retweet")).alias("tweets"), F.count_if("is_retweet").alias("retweets_made")
+    )
     per_original = first_stored(retweets, "original_id").groupBy(F.col("original_id").alias("id")).count()
     received = first_stored(tweets, "user_id").join(per_original, "id").select("user_id", "count")
     profiled = users.select(F.col("id").alias("user_id"), F.lit(True).alias("has_profile"))
@@ -43,3 +47,24 @@ def cohort_weeks(users: DataFrame, tweets: DataFrame, retweets: DataFrame) -> Da
         .join(sizes, "cohort")
         .withColumn("active_share", F.col("active_accounts") / F.col("cohort_size"))
     )
+
+
+def follower_gains(users: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each account's first and last known number of followers, when they were seen, and how many it ``gained``.
+
+    The table holds an account as it was first ingested, and the users topic shows it again with every status.
+    Counts that were seen at the same instant are taken to have risen.
+    """
+    stored = users.selectExpr("id", "inserted_at AS seen_at", "followers_count")
+    streamed = topic_records(messages, USERS, "followers_count").select("id", "arrived_at", "followers_count")
+    sightings = stored.union(streamed).where("id IS NOT NULL AND followers_count >= 0")
+    sighting = F.struct("seen_at", "followers_count")
+    ends = sightings.groupBy("id").agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+    return ends.selectExpr(
+        "id AS user_id",
+        "first.seen_at AS first_seen_at",
+        "last.seen_at AS last_seen_at",
+        "first.followers_count AS first_followers",
+        "last.followers_count AS last_followers",
+        "last.followers_count - first.followers_count AS gained",
+    )

@@ -26,8 +26,9 @@ def interactions(lines: DataFrame) -> DataFrame:
     def edge(kind: str, target: Column) -> Column:
         return F.struct(target.alias("target_id"), F.lit(kind).alias("kind"))
 
-    mentions = F.transform("status.entities.user_mentions", lambda user: edge("mention", exactly(user, "bigint", "$.id")))
-    of_post = F.array_union(F.array(edge("reply", F.col("status.in_reply_to_user_id"))), F.coalesce(mentions, F.array()))
+    mentioned = F.coalesce("status.entities.user_mentions", F.array())
+    mentions = F.transform(mentioned, lambda user: edge("mention", exactly(user, "bigint", "$.id")))
+    of_post = F.array_union(F.array(edge("reply", F.col("status.in_reply_to_user_id"))), mentions)
     original = F.col("status.retweeted_status")
     edges = F.when(original.isNotNull(), F.array(edge("retweet", original["user"]["id"]))).otherwise(of_post)
 
@@ -36,6 +37,26 @@ def interactions(lines: DataFrame) -> DataFrame:
     return each.groupBy("source_id", "target_id", "kind").agg(F.count("*").alias("statuses"))
 
 
+def client_usage(lines: DataFrame) -> DataFrame:
+    """Per client ``app``, the statuses sent with it, how many of them are retweets, and the accounts that use it.
+
+    A status names its app in ``source``, usually as the text of a link. One that names none counts as ``unknown``.
+    """
+    name = F.trim(F.regexp_replace("status.source", "<[^<>]*>", ""))
+    firsts = _first_statuses(
+        lines,
+        {"source": "string", "user": ID_ONLY, "retweeted_status": ID_ONLY},
+        app=F.coalesce(F.nullif(name, F.lit("")), F.lit("unknown")),
+        user_id=F.col("status.user.id"),
+        is_retweet=F.isnotnull("status.retweeted_status"),
+    )
+    return firsts.groupBy("app").agg(
+        F.count("*").alias("statuses"),
+        F.count_if("is_retweet").alias("retweets"),
+        F.count_distinct("user_id").alias("accounts"),
+    )
+
+
 def hashtag_affinity(lines: DataFrame, min_statuses: int = 2) -> DataFrame:
     """The pairs of hashtags that share ``min_statuses`` statuses or more, and their ``lift`` over chance.
 
@@ -56,11 +77,9 @@ def hashtag_affinity(lines: DataFrame, min_statuses: int = 2) -> DataFrame:
         .select("statuses", "a", F.explode(F.slice("tags", F.col("place") + 2, F.size("tags"))).alias("b"))
     )
     by_chance = F.col("a.total").cast("double") * F.col("b.total") / with_any
-    shared = pairs.select(
-        F.col("a.hashtag").alias("hashtag_a"), F.col("b.hashtag").alias("hashtag_b"), "statuses", by_chance.alias("chance")
-    )
     return (
-        shared.groupBy("hashtag_a", "hashtag_b")
+        pairs.withColumn("chance", by_chance)
+        .groupBy(F.col("a.hashtag").alias("hashtag_a"), F.col("b.hashtag").alias("hashtag_b"))
         .agg(F.sum("statuses").alias("statuses"), (F.sum("statuses") / F.max("chance")).alias("lift"))
         .where(F.col("statuses") >= min_statuses)
     )

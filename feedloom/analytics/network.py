@@ -19,6 +19,15 @@ def retweet_links(retweets: DataFrame, tweets: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("weight"))
 
 
+def mutual_links(links: DataFrame) -> DataFrame:
+    """The pairs of accounts that have each retweeted the other, with the number of retweets in either direction."""
+    pairs = links.groupBy(F.least("source", "target").alias("user_a"), F.greatest("source", "target").alias("user_b"))
+    return pairs.agg(
+        F.expr("sum(weight) FILTER (WHERE source < target) AS by_a"),
+        F.expr("sum(weight) FILTER (WHERE source > target) AS by_b"),
+    ).dropna()
+
+
 def influence(links: DataFrame) -> DataFrame:
     """Each linked account's PageRank: high for those retweeted by accounts that are themselves retweeted."""
     return page_rank(links).toDF("user_id", "score")

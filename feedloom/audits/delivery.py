@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import HOUR, QUARTER_HOUR, floor_time, micros, period_number
@@ -41,6 +41,19 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Each partition's messages and bytes, the messages of its busiest UTC hour, and its ``share`` of its topic's."""
+    hours = messages.groupBy("topic", "partition_id", period_number("arrived_at", HOUR)).agg(
+        F.count("*").alias("in_hour"), F.sum(F.octet_length("msg_value")).alias("bytes")
+    )
+    partitions = hours.groupBy("topic", "partition_id").agg(
+        F.sum("in_hour").alias("messages"),
+        F.zeroifnull(F.sum("bytes")).alias("bytes"),
+        F.max("in_hour").alias("peak_hour_messages"),
+    )
+    return partitions.withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy("topic")))
+
+
 def reconciliation(messages: DataFrame, stored: Catalog) -> DataFrame:
     """Per topic and hour of first arrival, how many ids were published, and how many of them the table holds."""
     valid = valid_messages(_of_known_topics(messages), {})

@@ -14,7 +14,7 @@ from feedloom.functions.dates import parse_feed_date
 from feedloom.functions.documents import indented
 from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.statuses import parse_lines, statuses
-from feedloom.schemas import FEED_ORDER, ID_ONLY, LINK_COLUMNS
+from feedloom.schemas import FEED_ORDER, ID_ONLY, LINK_COLUMNS, schema_of
 
 # The JSON type of each kind of decoded value.
 _JSON_TYPES = {type(None): "null", bool: "boolean", float: "number", str: "string", list: "array", dict: "object"}
@@ -34,13 +34,15 @@ def member_census(lines: DataFrame) -> DataFrame:
     Spark can tell a member's type only by building a variant of it, which takes several times as long as decoding
     the line in Python. Tasks count whole shapes of objects, of which there are few, before they list the members.
     """
-    # Looking a constant up in an empty table refuses NaN and Infinity, which are not JSON.
-    options = {"parse_int": float, "parse_constant": {}.__getitem__}
+    columns = {**dict.fromkeys(["file_name", "parent", "member", "json_type"], "string"), "lines": "bigint"}
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
 
     def shapes_in(line: str, decoder: json.JSONDecoder) -> list[tuple]:
         try:
             status = decoder.decode(line)
-        except (ValueError, KeyError, RecursionError):
+        except (ValueError, RecursionError):
             return []
         if not isinstance(status, dict):
             return []
@@ -48,20 +50,19 @@ def member_census(lines: DataFrame) -> DataFrame:
         return [(name, tuple(of), tuple(map(type, of.values()))) for name, of in parents if isinstance(of, dict)]
 
     def count_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(**options)
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
         for batch in batches:
             rows = zip(batch["file_name"].to_pylist(), batch["line"].to_pylist())
             shapes = Counter((file_name, *shape) for file_name, line in rows for shape in shapes_in(line, decoder))
             members: Counter[tuple] = Counter()
             for (file_name, parent, names, kinds), count in shapes.items():
-                members.update({(file_name, parent, name, _JSON_TYPES[kind]): count for name, kind in zip(names, kinds)})
+                for name, kind in zip(names, kinds):
+                    members[file_name, parent, name, _JSON_TYPES[kind]] += count
             if members:
                 texts = [[text.encode(errors="replace").decode() for text in column] for column in zip(*members)]
-                yield pa.record_batch([*texts, list(members.values())], names=[*by_file, "lines"])
+                yield pa.record_batch([*texts, list(members.values())], names=list(columns))
 
-    by_file = ["file_name", "parent", "member", "json_type"]
-    schema = "file_name string, parent string, member string, json_type string, lines bigint"
-    counted = lines.select("file_name", "line").mapInArrow(count_members, schema)
+    counted = lines.select("file_name", "line").mapInArrow(count_members, schema_of(columns))
     return counted.groupBy("parent", "member", "json_type").agg(
         F.sum("lines").alias("lines"), F.min("file_name").alias("first_file")
     )

@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-import json
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import parse_message_date
-from feedloom.functions.documents import exactly, is_missing, once
+from feedloom.functions.documents import exactly, indented, is_missing, once
 from feedloom.operators.messages import parse_message, utf8_text, valid_messages
 from feedloom.operators.ranking import top_per_group
 from feedloom.schemas import ARRIVAL_ORDER, LINK_COLUMNS, topic_named
+from feedloom.sources.scratch import materialize_measuring
+
+_TRIED_PER_PREVIEWED = 10
 
 
 def preview(messages: DataFrame, topic: str, size: int = 20) -> DataFrame:
-    """A topic's first ``size`` valid messages, whole, as indented JSON."""
-
-    @F.udf("string", useArrow=True)
-    def indent(text: str) -> str:
-        pretty = json.dumps(json.loads(text), indent=2, ensure_ascii=False)
-        # Half of a surrogate pair has no UTF-8 form, so it goes back to being an escape.
-        return pretty.encode(errors="backslashreplace").decode()
-
-    first = valid_messages(messages.where(F.col("topic") == topic), {}).orderBy(*ARRIVAL_ORDER).limit(size)
-    double_quoted = F.get_json_object(utf8_text("msg_value"), "$")
-    return top_per_group(first, ["topic"], ARRIVAL_ORDER, size).select(
-        "topic", "position", "partition_id", "msg_offset", "document.id", indent(double_quoted).alias("pretty")
-    )
+    """A topic's first ``size`` valid messages, whole, as indented JSON.
+
+    The earliest messages are found from arrival times alone. The rest are parsed only if too few of those are valid.
+    """
+
+    def first_valid(rows: DataFrame) -> DataFrame:
+        return valid_messages(rows, {}).orderBy(*ARRIVAL_ORDER).limit(size)
+
+    own = messages.where(F.col("topic") == topic).select("topic", *ARRIVAL_ORDER, "msg_value")
+    cutoff = own.select("arrived_at").orderBy("arrived_at").limit(size * _TRIED_PER_PREVIEWED).agg(F.max("arrived_at"))
+    early, [found] = materialize_measuring(first_valid(own.where(F.col("arrived_at") <= cutoff.scalar())), F.count("*"))
+    first = top_per_group(early if found == size else first_valid(own), ["topic"], ARRIVAL_ORDER, size)
+    pretty = indented(F.get_json_object(utf8_text("msg_value"), "$"))
+    return first.select("topic", "position", "partition_id", "msg_offset", "document.id", pretty.alias("pretty"))
 
 
 def check_parsing(messages: DataFrame, topic: str) -> DataFrame:
@@ -61,22 +66,31 @@ def parse_failures(checked: DataFrame) -> DataFrame:
 def member_quality(messages: DataFrame, topic: str) -> DataFrame:
     """For each declared member, how many of a topic's valid messages lack it, and how many hold something unfit."""
     declared = {name: kind for name, kind in topic_named(topic).members.items() if name != "id"}
+    # Anything parses as text, so text members are kept as variants, which tell what they were.
+    texts = {name: "variant" for name, kind in declared.items() if kind == "string"}
+    typed = [name for name in declared if name not in texts]
 
-    def tally(name: str, kind: str) -> Column:
-        value = F.col("document")[name]
+    def tally(name: str) -> Column:
+        value = F.col(f"document.{name}")
+        missing = is_missing(value) if name in texts else value.isNull() & F.isnull(f"raw.{name}")
         return F.struct(
             F.lit(name).alias("member"),
             F.count("*").alias("messages"),
-            F.count_if(is_missing(value)).alias("missing"),
-            F.count_if(~is_missing(value) & _read_member(value, name, kind).isNull()).alias("unreadable"),
+            F.count_if(missing).alias("missing"),
+            F.count_if(~missing & _read_member(value, name, declared[name]).isNull()).alias("unreadable"),
         )
 
-    valid = valid_messages(messages.where(F.col("topic") == topic), dict.fromkeys(declared, "variant"))
-    tallies = valid.groupBy("topic").agg(F.array(*(tally(*member) for member in declared.items())).alias("members"))
+    # Only a message with a null among its typed members is parsed again, to tell absent values from unfit ones.
+    has_null = reduce(or_, (F.isnull(f"document.{name}") for name in typed))
+    valid = valid_messages(messages.where(F.col("topic") == topic), declared | texts)
+    examined = valid.withColumn("raw", once(F.when(has_null, parse_message(dict.fromkeys(typed, "string")))))
+    tallies = examined.groupBy("topic").agg(F.array(*map(tally, declared)).alias("members"))
     return tallies.select("topic", F.inline("members"))
 
 
 def _read_member(value: Column, name: str, kind: str) -> Column:
     if name in LINK_COLUMNS:
-        return exactly(value, "bigint", "$.id")
+        return value["id"]
+    if kind != "string":
+        return value
     return parse_message_date(exactly(value, kind)) if name == "created_at" else exactly(value, kind)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.dates import QUARTER_HOUR, period_number, start_of_period
+from feedloom.functions.dates import QUARTER_HOUR, period_number, start_of_period, utc_day
 from feedloom.operators.gaps import find_gaps
 from feedloom.operators.stored import union_all
 
@@ -58,6 +58,33 @@ def outages(table: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_copy(table: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per UTC day of insertion, the rows in a table and in its copy, and whether they are the same rows.
+
+    The days are compared by the sum of their rows' hashes, so either side is scanned once and no row is shuffled.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    fingerprint = F.xxhash64(*table.columns, *map(F.isnull, table.columns)).cast("decimal(20, 0)")
+    sides = union_all(
+        rows.select(utc_day("inserted_at").alias("day"), F.lit(sign).alias("sign"), fingerprint.alias("fingerprint"))
+        for rows, sign in ((table, 1), (copy, -1))
+    )
+    return sides.groupBy("day").agg(
+        F.count_if(F.col("sign") > 0).alias("table_rows"),
+        F.count_if(F.col("sign") < 0).alias("copy_rows"),
+        F.expr("sum(sign) = 0 AND sum(sign * fingerprint) = 0").alias("is_equal"),
+    )
+
+
+def lost_totals(log: DataFrame) -> DataFrame:
+    """The entries of a window log whose total fell, which shows that the count job had lost its state."""
+    entries = log.select("topic", "window_start", "batch_id", "count").distinct()
+    # Without the copies that replays left, a window has at most one entry per micro-batch.
+    history = Window.partitionBy("topic", "window_start").orderBy("batch_id")
+    earlier = {"earlier_batch_id": F.lag("batch_id").over(history), "earlier_count": F.lag("count").over(history)}
+    return entries.withColumns(earlier).where("count < earlier_count")
+
+
 def _unmatched(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     per_target = rows.dropna(subset=["id", column]).groupBy(F.col(column).alias("missing_id"))
     wanted = per_target.agg(F.count_distinct("id").alias("referrers"), F.min("inserted_at").alias("first_inserted_at"))

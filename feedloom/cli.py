@@ -7,6 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ from feedloom.schemas import TOPICS
 from feedloom.session import build_session
 from feedloom.sources.brokers import Broker, FolderBroker, KafkaBroker
 from feedloom.sources.jdbc import JdbcWarehouse
+from feedloom.sources.scratch import temporary_scratch
 from feedloom.sources.tables import ParquetWarehouse, Warehouse
 
 PASSWORD_VARIABLE = "FEEDLOOM_JDBC_PASSWORD"
@@ -38,7 +40,8 @@ _FLAGS: dict[str, dict[str, Any]] = {
     "mode": {"choices": ["append", "replace", "incremental"]},
     "size": {"type": int, "help": "number of messages"},
     "load_no": {"type": int, "help": "number to record with the rows that this load adds"},
-    "data": {"help": "dataset folder of Parquet extracts"},
+    "data": {"help": "dataset folder of Parquet extracts, in place of --feed, --broker and --tables"},
+    "day": {"type": date.fromisoformat, "help": "YYYY-MM-DD: the first UTC day that a model predicts"},
     "output": {"help": "folder to write to"},
 }
 
@@ -52,14 +55,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     command = arguments.pop("command")
     spark = spark or build_session(f"feedloom {command}")
     broker_options, jdbc_options = dict(arguments.pop("broker_option", [])), dict(arguments.pop("jdbc_option", []))
-    if "broker" in arguments:
+    if arguments.get("broker"):
         arguments["broker"] = open_broker(spark, arguments["broker"], broker_options)
     for flag in ("tables", "to"):
         if arguments.get(flag):
             arguments[flag] = open_warehouse(spark, arguments[flag], jdbc_options)
     if "spark" in inspect.signature(COMMANDS[command]).parameters:
         arguments["spark"] = spark
-    COMMANDS[command](**arguments)
+    with temporary_scratch(spark):
+        COMMANDS[command](**arguments)
 
 
 def open_broker(spark: SparkSession, address: str, options: dict[str, str]) -> Broker:

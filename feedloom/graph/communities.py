@@ -18,23 +18,27 @@ log = logging.getLogger(__name__)
 def find_communities(edges: DataFrame, tolerance: float = 0.01, max_levels: int = 3, max_steps: int = 15) -> DataFrame:
     """``node``, its community's least node as ``group``, and the community's ``size``. Direction does not matter.
 
-    Nodes move between communities until a step gains less modularity than ``tolerance``. The communities then
-    become the nodes of the next level, until a whole level gains less than that. The result is repeatable.
+    Nodes move between communities until a step raises the modularity by no more than the share ``tolerance``. The
+    communities then become the nodes of the next level, until a whole level gains that little. The result is
+    repeatable.
     """
-    graph = undirected(edges)
+    graph, reached = undirected(edges), 0.0
     levels: list[Grouping] = []
     for _ in range(max_levels):
         graph, hubs = materialize_keyed(graph, "source")
-        grouping, gain = _settle(graph, hubs, tolerance, max_steps)
+        grouping, gain = _settle(graph, hubs, reached, tolerance, max_steps)
         levels.append(grouping)
-        if gain < tolerance:
+        reached += gain
+        if gain <= tolerance * reached:
             break
         graph = contract(graph, hubs, grouping)
     return unfold(levels)
 
 
-def _settle(graph: DataFrame, hubs: HotKeys, tolerance: float, max_steps: int) -> tuple[Grouping, float]:
-    """The best grouping reached from one group per node, and the modularity that it gains."""
+def _settle(
+    graph: DataFrame, hubs: HotKeys, reached: float, tolerance: float, max_steps: int
+) -> tuple[Grouping, float]:
+    """The best grouping found from one group per node, and what it adds to the modularity ``reached`` so far."""
     spark = graph.sparkSession
     degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     alone, [total] = materialize_measuring(degrees.withColumn("group", F.col("node")), F.sum("degree"))
@@ -42,18 +46,19 @@ def _settle(graph: DataFrame, hubs: HotKeys, tolerance: float, max_steps: int) -
     if not total:
         return grouping, 0.0
 
+    measures = [F.sum("modularity"), HotKeys.sketch(spark, "group")]
     measured: list[tuple[float, Grouping]] = []
     with cached(_ties(graph, hubs, alone)) as ties:
         for step in range(max_steps):
             moves = _choose(_options(ties, hubs, grouping), total, step)
-            moved, [modularity, sizes] = materialize_measuring(moves, F.sum("modularity"), HotKeys.sketch(spark, "group"))
-            log.info("step %d on %d edges: modularity %.4f", step, hubs.rows, modularity)
+            moved, [modularity, sizes] = materialize_measuring(moves, *measures)
+            log.info("step %d on %d edges: modularity %.4f", step, hubs.rows, reached + modularity)
             measured.append((modularity, grouping))
-            if step and modularity - measured[-2][0] < tolerance:
+            if step and modularity - measured[-2][0] <= tolerance * (reached + modularity):
                 break
             grouping = Grouping(moved, HotKeys.from_sketch(spark, sizes))
     modularity, best = max(measured, key=lambda entry: entry[0])
-    return best, modularity - measured[0][0]
+    return best, modularity
 
 
 def _ties(graph: DataFrame, hubs: HotKeys, nodes: DataFrame) -> DataFrame:
@@ -79,10 +84,12 @@ def _options(ties: DataFrame, hubs: HotKeys, grouping: Grouping) -> DataFrame:
 
 
 def _choose(options: DataFrame, total: int, step: int) -> DataFrame:
-    """Each node's next ``group``, and its part of the ``modularity`` of the grouping that it leaves."""
+    """Each node's next ``group``, and the ``modularity`` that it adds by being in its present one."""
     surplus = F.expr(f"weight - degree * ((volume - if(is_own, degree, 0)) / {total}) AS surplus")
     option = F.struct(surplus, "is_own", "volume", "group")
-    choices = options.groupBy("node", "degree").agg(F.max(option).alias("best"), F.max_by(option, "is_own").alias("own"))
+    choices = options.groupBy("node", "degree").agg(
+        F.max(option).alias("best"), F.max_by(option, "is_own").alias("own")
+    )
 
     # Two nodes that each moved to the other's group would swap for ever. So a move to a larger group is always
     # made, and a move to a smaller one only on the toss of a coin.

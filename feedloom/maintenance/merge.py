@@ -62,7 +62,7 @@ def seed_profiles(users: DataFrame, warehouse: Warehouse) -> None:
 def upsert_profiles(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace each profile by the account's last valid message if that is newer, and return the changed rows."""
     profiles = warehouse.table(USER_PROFILES).create()
-    newest = last_per_key(topic_records(messages, USERS), ["id"], ARRIVAL_ORDER).withColumnRenamed("arrived_at", "as_of")
-    paired = newest.join(profiles.read().select("id", F.col("as_of").alias("known_as_of")), "id", "left")
-    action = F.when(F.col("known_as_of").isNull(), "inserted").when(F.col("as_of") > F.col("known_as_of"), "updated")
-    return apply_changes(profiles, paired.withColumn("action", action))
+    newest = last_per_key(topic_records(messages, USERS), ["id"], ARRIVAL_ORDER)
+    paired = newest.join(profiles.read().select("id", "as_of"), "id", "left")
+    action = F.when(F.isnull("as_of"), "inserted").when(F.col("arrived_at") > F.col("as_of"), "updated")
+    return apply_changes(profiles, paired.withColumns({"action": action, "as_of": F.col("arrived_at")}))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.maintenance.merge import missing_from
 from feedloom.operators.dedupe import first_per_key, first_stored
 from feedloom.operators.messages import topic_records
+from feedloom.operators.stored import union_all
 from feedloom.operators.windows import count_per_window
 from feedloom.schemas import ARRIVAL_ORDER, WINDOW_COUNT_COLUMNS, TableSpec, topic_named
 from feedloom.sources.tables import Warehouse
@@ -45,6 +46,8 @@ class WindowTotals:
         self._counted.append(missing_from(self._counted, records).withColumn("run_no", run_no))
 
         gains = count_per_window(self._counted.read().where(F.col("run_no") == run_no))
-        parts = before.withColumn("added", F.lit(0)).drop("run_no").unionByName(gains.withColumn("added", F.col("count")))
-        after = parts.groupBy("window_start", "window_end").agg(F.sum("count").alias("count"), F.sum("added").alias("added"))
+        parts = union_all([before.drop("added", "run_no"), gains.withColumn("added", F.col("count"))])
+        after = parts.groupBy("window_start", "window_end").agg(
+            F.sum("count").alias("count"), F.zeroifnull(F.sum("added")).alias("added")
+        )
         self._totals.replace(after.withColumn("run_no", run_no))

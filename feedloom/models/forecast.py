@@ -25,9 +25,10 @@ def forecast_day(table: DataFrame, day: date, history_days: int = 14) -> DataFra
     after ``day`` affects it.
     """
     first = (day - date(1970, 1, 1)) // QUARTER_HOUR
-    counts = first_stored(table, "created_at").groupBy(period_number("created_at", QUARTER_HOUR).alias("number")).count()
-    calendar = table.sparkSession.range(first - history_days * _WINDOWS_PER_DAY, first + _WINDOWS_PER_DAY).toDF("number")
-    windows = materialize(calendar.join(counts, "number", "left").fillna(0))
+    number = period_number("created_at", QUARTER_HOUR).alias("number")
+    counts = first_stored(table, "created_at").groupBy(number).count()
+    calendar = table.sparkSession.range(first - history_days * _WINDOWS_PER_DAY, first + _WINDOWS_PER_DAY)
+    windows = materialize(calendar.toDF("number").join(counts, "number", "left").fillna(0))
     history, target = windows.where(F.col("number") < first), windows.where(F.col("number") >= first)
 
     window_start = start_of_period(F.col("number"), QUARTER_HOUR)

@@ -42,7 +42,8 @@ def recommend(accounts: DataFrame, links: DataFrame, size: int = 10) -> DataFram
     scored = candidates.groupBy("user_id", "author_id").agg(
         F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new")
     )
-    best = top_per_group(scored.where("is_new AND user_id <> author_id"), ["user_id"], [F.desc("score"), "author_id"], size)
+    new = scored.where("is_new AND user_id <> author_id")
+    best = top_per_group(new, ["user_id"], [F.desc("score"), "author_id"], size)
     return best.select("user_id", "position", "author_id", "score")
 
 
@@ -54,7 +55,9 @@ def _ranking_pages(fans: DataFrame) -> DataFrame:
     return ranked.groupBy("crowd", page).agg(F.collect_list(F.struct("place", "author_id", "count")).alias("authors"))
 
 
-def _requests(memberships: DataFrame, large_crowds: HotKeys, pages: DataFrame, known: DataFrame, size: int) -> DataFrame:
+def _requests(
+    memberships: DataFrame, large_crowds: HotKeys, pages: DataFrame, known: DataFrame, size: int
+) -> DataFrame:
     """The pages that each account reads of its crowds' rankings, to a ``depth`` that skips itself and all it knows."""
     lengths = pages.groupBy("crowd").agg(F.count("*").alias("pages"))
     crowds = memberships.groupBy("crowd").agg(F.count("*").alias("members")).join(lengths, "crowd")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.models.profiles import PROFILE_COUNTERS, log_count
 from feedloom.operators.dedupe import last_stored
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, materialize_measuring
 
 _AXES = {f"log_{counter}": counter for counter in PROFILE_COUNTERS}
 
@@ -27,12 +27,12 @@ class Segmentation:
 def segment_accounts(users: DataFrame, segments: int = 8, seed: int = 1) -> Segmentation:
     """Cluster accounts by k-means on the logarithms of their latest counters."""
     logs = (log_count(counter).alias(axis) for axis, counter in _AXES.items())
-    points = materialize(last_stored(users).select("id", *logs))
-    assigned = _assign(points, segments, seed)
+    points, [accounts] = materialize_measuring(last_stored(users).select("id", *logs), F.count("*"))
+    assigned = materialize(_assign(points, segments, seed) if accounts else points.withColumn("segment", F.lit(0)))
 
     # The fitted centres lag one step behind the last assignment, so they are taken anew from the members.
     means = (F.avg(axis).alias(axis) for axis in _AXES)
-    centres = materialize(assigned.groupBy("segment").agg(F.count("*").alias("accounts"), *means))
+    centres = assigned.groupBy("segment").agg(F.count("*").alias("accounts"), *means)
     one_per_segment = F.broadcast(centres.select("segment", F.struct(*_AXES).alias("centre")))
     distance = F.sqrt(sum(F.pow(F.col(axis) - F.col("centre")[axis], 2) for axis in _AXES))
     members = assigned.join(one_per_segment, "segment").select("id", "segment", distance.alias("distance"))
@@ -40,7 +40,6 @@ def segment_accounts(users: DataFrame, segments: int = 8, seed: int = 1) -> Segm
 
 
 def _assign(points: DataFrame, segments: int, seed: int) -> DataFrame:
-    if points.isEmpty():
-        return points.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
-    return KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(vectors).transform(vectors)
+    model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(vectors)
+    return model.transform(vectors).drop("features")

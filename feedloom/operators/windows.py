@@ -23,12 +23,8 @@ def count_per_window(
     Windows tumble unless ``slide`` is given. ``by`` splits the counts further, and ``measures`` adds aggregates.
     """
     window = F.window("created_at", duration(length), duration(slide or length))
-    return with_window_bounds(rows.groupBy(*by, window).agg(F.count("id").alias("count"), *measures))
-
-
-def with_window_bounds(rows: DataFrame) -> DataFrame:
-    """Replace Spark's ``window`` struct by ``window_start`` and ``window_end``."""
-    return rows.withColumns({f"window_{bound}": F.col("window")[bound] for bound in ("start", "end")}).drop("window")
+    counts = rows.groupBy(*by, window).agg(F.count("id").alias("count"), *measures)
+    return counts.selectExpr("* EXCEPT (window)", "window.start AS window_start", "window.end AS window_end")
 
 
 def latest_totals(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Ready-made runs of the jobs over a dataset folder.
+"""Ready-made runs of the jobs, over a dataset folder or over a live deployment.
 
-Every public function here takes ``(spark, data_dir)`` and returns the job's result; what the job writes goes to
-a fresh scratch folder. Where SQL can state the result, a ``<NAME>_SQL`` constant beside the function does so for
-DuckDB, and the tests hold the two against each other.
+Every public function here takes ``(spark, inputs)`` and returns the job's result. The inputs are only read; what
+the job writes goes to a fresh scratch folder. Where SQL can state the result, a ``<NAME>_SQL`` constant beside the
+function does so for DuckDB, and the tests hold the two against each other.
 """

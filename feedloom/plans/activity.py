@@ -8,13 +8,13 @@ from feedloom.analytics import accounts, spread
 from feedloom.analytics.coordination import coordinated_pairs
 from feedloom.plans import sql
 from feedloom.plans.workspace import new_warehouse
-from feedloom.sources.dataset import Dataset
+from feedloom.sources.dataset import Inputs, open_inputs
 from feedloom.sources.tables import save
 
 
-def enrich_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_retweets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The wide table of retweets with their original, its author and the retweeter."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return save(new_warehouse(spark), "retweet_wide", spread.enrich(data.retweets(), data.tweets(), data.users()))
 
 
@@ -28,9 +28,9 @@ LEFT JOIN tweets t ON t.id = r.original_id
 LEFT JOIN users a ON a.id = t.user_id"""
 
 
-def retweet_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def retweet_spread(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How far and how fast each original spread."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return spread.spread(data.retweets(), data.tweets())
 
 
@@ -45,9 +45,9 @@ FROM retweets r LEFT JOIN tweets t ON t.id = original_id
 WHERE original_id IS NOT NULL GROUP BY original_id, t.created_at"""
 
 
-def audience_at_retweet_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_at_retweet_time(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each original's audience, from the follower counts that its retweeters had at the time."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return spread.audience(data.retweets(), data.users())
 
 
@@ -60,9 +60,9 @@ SELECT original_id, count(*) AS retweeters, count(*) - count(followers_count) AS
 FROM shares ASOF LEFT JOIN stored_users u ON u.id = user_id AND u.inserted_at <= shared_at GROUP BY original_id"""
 
 
-def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What each account posted, retweeted and had retweeted."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return accounts.activity(data.users(), data.tweets(), data.retweets())
 
 
@@ -78,9 +78,9 @@ SELECT user_id, bool_or(kind = 'profile') AS has_profile, count(*) FILTER (kind
 FROM events WHERE user_id IS NOT NULL GROUP BY user_id"""
 
 
-def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Weekly activity by month of account creation, to spot waves of new accounts."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return accounts.cohort_weeks(data.users(), data.tweets(), data.retweets())
 
 
@@ -96,9 +96,25 @@ SELECT cohort, date_trunc('week', {sql.day("created_at")})::DATE AS week_start,
 FROM posts JOIN members USING (user_id) WHERE created_at IS NOT NULL GROUP BY cohort, week_start"""
 
 
-def coordinated_retweeters(spark: SparkSession, data_dir: str) -> DataFrame:
+def follower_growth(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The followers that each account gained between its first and last sighting, which the table alone hides."""
+    data = open_inputs(spark, inputs)
+    return accounts.follower_gains(data.users(), data.messages("users"))
+
+
+FOLLOWER_GROWTH_SQL = f"""{sql.WITH_MESSAGES},
+sightings AS (
+    SELECT id, inserted_at AS seen_at, followers_count AS followers FROM stored_users
+    UNION ALL SELECT id, arrived_at, followers_count FROM valid WHERE topic = 'users')
+SELECT id AS user_id, min(seen_at) AS first_seen_at, max(seen_at) AS last_seen_at,
+       first(followers ORDER BY seen_at, followers) AS first_followers,
+       last(followers ORDER BY seen_at, followers) AS last_followers, last_followers - first_followers AS gained
+FROM sightings WHERE id IS NOT NULL AND followers >= 0 GROUP BY id"""
+
+
+def coordinated_retweeters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The pairs of accounts that retweeted three or more of the same originals within ten seconds of each other."""
-    return coordinated_pairs(Dataset(spark, data_dir).retweets())
+    return coordinated_pairs(open_inputs(spark, inputs).retweets())
 
 
 COORDINATED_RETWEETERS_SQL = f"""WITH {sql.STORED}

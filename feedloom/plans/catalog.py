@@ -10,18 +10,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import plans
+from feedloom.sources.dataset import Inputs
 
-Plan = Callable[[SparkSession, str], DataFrame]
+Plan = Callable[[SparkSession, Inputs], DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every public function in this package that takes ``spark`` and ``data_dir``."""
-    modules = (importlib.import_module(f"{plans.__name__}.{name}") for _, name, _ in pkgutil.iter_modules(plans.__path__))
+    """Every public function in this package that takes ``spark`` and ``inputs``."""
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and _is_plan(function)
     }
 
 
@@ -31,3 +33,8 @@ def plan_named(name: str) -> Plan:
     if name not in known:
         raise ValueError(f"unknown plan {name!r}; expected one of {', '.join(sorted(known))}")
     return known[name]
+
+
+def _is_plan(function: Callable) -> bool:
+    is_public = not function.__name__.startswith("_")
+    return is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "inputs"]

@@ -11,7 +11,7 @@ from feedloom.functions.dates import HOUR, QUARTER_HOUR, floor_time
 from feedloom.plans import sql
 from feedloom.plans.workspace import new_run, new_warehouse
 from feedloom.schemas import WINDOW_COUNT_COLUMNS
-from feedloom.sources.dataset import Dataset
+from feedloom.sources.dataset import Inputs, open_inputs
 from feedloom.streaming import counts
 from feedloom.streaming.bounded import closed_windows, start_closed_counts
 from feedloom.streaming.replay import Replay
@@ -20,33 +20,33 @@ from feedloom.streaming.runner import follow
 log = logging.getLogger(__name__)
 
 
-def count_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_users_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The accounts created per 15 minutes, from the users topic."""
-    return _count(spark, data_dir, "users")
+    return _count(spark, inputs, "users")
 
 
 COUNT_USERS_STREAM_SQL = sql.WITH_MESSAGES + sql.window_counts("new_users")
 
 
-def count_tweets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_tweets_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The distinct tweets created per 15 minutes, from the tweet topic."""
-    return _count(spark, data_dir, "tweet")
+    return _count(spark, inputs, "tweet")
 
 
 COUNT_TWEETS_STREAM_SQL = sql.WITH_MESSAGES + sql.window_counts("new_tweets")
 
 
-def count_retweets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_retweets_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The distinct retweets created per 15 minutes, from the retweet topic."""
-    return _count(spark, data_dir, "retweet")
+    return _count(spark, inputs, "retweet")
 
 
 COUNT_RETWEETS_STREAM_SQL = sql.WITH_MESSAGES + sql.window_counts("new_retweets")
 
 
-def count_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_sliding_windows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The retweets of the last hour, advancing every 15 minutes."""
-    return _count(spark, data_dir, "retweet", length=HOUR, slide=QUARTER_HOUR)
+    return _count(spark, inputs, "retweet", length=HOUR, slide=QUARTER_HOUR)
 
 
 COUNT_SLIDING_WINDOWS_SQL = f"""{sql.WITH_MESSAGES},
@@ -56,10 +56,10 @@ SELECT count(*) AS count, {sql.bucket("created_at")} - to_minutes(back) AS windo
 FROM shifted GROUP BY ALL"""
 
 
-def count_change_log(spark: SparkSession, data_dir: str, block: timedelta = timedelta(hours=6)) -> DataFrame:
-    """The log of changed tweet windows when the topic is replayed with one micro-batch per ``block`` of arrival time."""
+def count_change_log(spark: SparkSession, inputs: Inputs, block: timedelta = timedelta(hours=6)) -> DataFrame:
+    """The log of changed tweet windows when the topic is replayed, one micro-batch per ``block`` of arrival time."""
     warehouse = new_warehouse(spark)
-    replay = Replay.by_period(Dataset(spark, data_dir).messages("tweet"), "arrived_at", block)
+    replay = Replay.by_period(open_inputs(spark, inputs).messages("tweet"), "arrived_at", block)
     replay.play(counts.start_counts(replay.stream, "tweet", warehouse, replay.run))
     changes = warehouse.table(counts.window_log("tweet")).read()
     return changes.select(floor_time("last_arrived_at", block).alias("batch_start"), *WINDOW_COUNT_COLUMNS)
@@ -73,10 +73,10 @@ SELECT batch_start, (sum(count) OVER (PARTITION BY window_start ORDER BY batch_s
 FROM gains"""
 
 
-def count_complete_snapshot(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def count_complete_snapshot(spark: SparkSession, inputs: Inputs, batches: int = 3) -> DataFrame:
     """The last full snapshot of window counts when the stored tweet table is replayed in order of insertion."""
     warehouse = new_warehouse(spark)
-    tweets = Dataset(spark, data_dir).tweets().select("id", "created_at", "inserted_at")
+    tweets = open_inputs(spark, inputs).tweets().select("id", "created_at", "inserted_at")
     replay = Replay.in_parts(tweets, "inserted_at", batches)
     replay.play(counts.start_snapshots(replay.stream, "tweet", warehouse, replay.run))
     return warehouse.table(counts.window_snapshot("tweet")).read()
@@ -85,18 +85,18 @@ def count_complete_snapshot(spark: SparkSession, data_dir: str, batches: int = 3
 COUNT_COMPLETE_SNAPSHOT_SQL = sql.window_counts("stored_tweets")
 
 
-def count_closed_windows(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def count_closed_windows(spark: SparkSession, inputs: Inputs, batches: int = 3) -> DataFrame:
     """The retweet windows that close when the topic is replayed with a ten-minute wait for late messages."""
     warehouse = new_warehouse(spark)
-    replay = Replay.in_parts(Dataset(spark, data_dir).messages("retweet"), "arrived_at", batches)
+    replay = Replay.in_parts(open_inputs(spark, inputs).messages("retweet"), "arrived_at", batches)
     progress = replay.play(start_closed_counts(replay.stream, "retweet", warehouse, replay.run))
     log.log(logging.WARNING if progress.late_rows else logging.INFO, "%d retweets dropped as late", progress.late_rows)
     return warehouse.table(closed_windows("retweet")).read()
 
 
-def count_by_author_kind_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_by_author_kind_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Streamed tweets per 15 minutes, by whether the stored users table knows their author as verified."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    data, warehouse = open_inputs(spark, inputs), new_warehouse(spark)
     follow(counts.start_author_kind_counts(data.message_stream(), data.users(), warehouse, new_run(spark)))
     return counts.author_kind_totals(warehouse)
 
@@ -109,7 +109,7 @@ kinds AS (
 {sql.window_counts("kinds", by="author_kind")}"""
 
 
-def _count(spark: SparkSession, data_dir: str, topic: str, **window: timedelta) -> DataFrame:
+def _count(spark: SparkSession, inputs: Inputs, topic: str, **window: timedelta) -> DataFrame:
     warehouse = new_warehouse(spark)
-    follow(counts.start_counts(Dataset(spark, data_dir).message_stream(), topic, warehouse, new_run(spark), **window))
+    follow(counts.start_counts(open_inputs(spark, inputs).message_stream(), topic, warehouse, new_run(spark), **window))
     return counts.current_totals(warehouse.table(counts.window_log(topic)))

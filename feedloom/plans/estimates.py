@@ -9,36 +9,36 @@ from feedloom.operators.bloom import build_filter, probe_filter
 from feedloom.operators.messages import topic_records
 from feedloom.plans.workspace import new_warehouse
 from feedloom.schemas import TWEET
-from feedloom.sources.dataset import Dataset
+from feedloom.sources.dataset import Inputs, open_inputs
 from feedloom.sources.tables import save
 
 
-def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_accounts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated distinct accounts active in each 15-minute window."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return estimates.active_accounts(data.tweets(), data.retweets())
 
 
-def approx_weekly_retweeters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_retweeters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each language's estimated retweeters per day and per rolling week, from a stored table of daily sketches."""
-    sketches = estimates.daily_account_sketches(Dataset(spark, data_dir).retweets())
+    sketches = estimates.daily_account_sketches(open_inputs(spark, inputs).retweets())
     return estimates.daily_and_weekly_accounts(save(new_warehouse(spark), "retweeter_sketch", sketches))
 
 
-def approx_retweet_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_retweet_delay_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per day, the estimated median and tail of the time from a tweet to its retweets."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return estimates.delay_quantiles(data.retweets(), data.tweets())
 
 
-def approx_heavy_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_originals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The originals that take 0.2% or more of all retweets."""
-    return estimates.heavy_originals(Dataset(spark, data_dir).retweets())
+    return estimates.heavy_originals(open_inputs(spark, inputs).retweets())
 
 
-def approx_seen_tweet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_seen_tweet_filter(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each id in the tweet topic, screened against a saved Bloom filter of the stored ids."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     stored_ids = save(new_warehouse(spark), "tweet_id_filter", build_filter(data.tweets(), "id"))
     incoming = topic_records(data.messages(), TWEET, "id").select("id").distinct()
     return probe_filter(incoming, "id", stored_ids, "maybe_stored")

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.analytics import conversations
-from feedloom.audits.feed import file_report, member_census
+from feedloom.audits.feed import file_report, first_statuses, member_census
 from feedloom.feed.recover import full_texts
 from feedloom.operators.statuses import FEED_QUARANTINE, faulty_lines, split_lines
 from feedloom.plans import sql
 from feedloom.plans.workspace import new_warehouse
-from feedloom.sources.dataset import Dataset
+from feedloom.sources.dataset import Inputs, open_inputs
 from feedloom.sources.tables import save
 
 
-def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_feed_lines(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The quarantine table of the lines that cannot be split or dated in full."""
-    faulty = faulty_lines(split_lines(Dataset(spark, data_dir).feed_lines()))
+    faulty = faulty_lines(split_lines(open_inputs(spark, inputs).feed_lines()))
     return save(new_warehouse(spark), FEED_QUARANTINE.name, faulty)
 
 
@@ -35,9 +35,14 @@ SELECT file_name, line_no,
 FROM lines WHERE reason IS NOT NULL"""
 
 
-def feed_member_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_feed_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The first status of each feed file, as indented JSON."""
+    return first_statuses(open_inputs(spark, inputs).feed_lines())
+
+
+def feed_member_census(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which JSON members and types the feed holds, to see schema drift and what the declared members leave out."""
-    return member_census(Dataset(spark, data_dir).feed_lines())
+    return member_census(open_inputs(spark, inputs).feed_lines())
 
 
 FEED_MEMBER_CENSUS_SQL = f"""{sql.WITH_FEED},
@@ -55,9 +60,9 @@ SELECT parent, member,
 FROM members GROUP BY ALL"""
 
 
-def feed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_file_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per feed file, how many lines were posts, retweets, repeats or unusable, and what time they cover."""
-    return file_report(Dataset(spark, data_dir).feed_lines())
+    return file_report(open_inputs(spark, inputs).feed_lines())
 
 
 FEED_FILE_REPORT_SQL = f"""{sql.WITH_FEED},
@@ -70,9 +75,9 @@ FROM feed_lines LEFT JOIN dated d USING (file_name, line_no) LEFT JOIN first_sta
 GROUP BY file_name"""
 
 
-def restore_full_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_full_text(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The uncut text of each tweet in the feed."""
-    return full_texts(Dataset(spark, data_dir).feed_lines())
+    return full_texts(open_inputs(spark, inputs).feed_lines())
 
 
 RESTORE_FULL_TEXT_SQL = f"""{sql.WITH_FEED},
@@ -84,9 +89,9 @@ SELECT id, if(restored, {sql.text("extended_tweet.full_text")}, text) AS full_te
 FROM marked"""
 
 
-def interaction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def interaction_edges(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The edge table of who retweets, answers and mentions whom."""
-    edges = conversations.interactions(Dataset(spark, data_dir).feed_lines())
+    edges = conversations.interactions(open_inputs(spark, inputs).feed_lines())
     return save(new_warehouse(spark), "interaction", edges)
 
 
@@ -102,9 +107,21 @@ SELECT source_id, target_id, kind, count(*) AS statuses
 FROM edges WHERE source_id IS NOT NULL AND target_id IS NOT NULL GROUP BY ALL"""
 
 
-def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_apps(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The apps that statuses are sent with, to see which ones are used by few accounts or only to retweet."""
+    return conversations.client_usage(open_inputs(spark, inputs).feed_lines())
+
+
+CLIENT_APPS_SQL = f"""{sql.WITH_FEED}
+SELECT coalesce(nullif(trim(regexp_replace({sql.text("source")}, '<[^<>]*>', '', 'g'), ' '), ''), 'unknown') AS app,
+       count(*) AS statuses, count(*) FILTER (is_retweet) AS retweets,
+       count(DISTINCT {sql.integer("user.id")}) AS accounts
+FROM first_statuses GROUP BY ALL"""
+
+
+def hashtag_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The hashtags that are used together, and how much more often than by chance."""
-    return conversations.hashtag_affinity(Dataset(spark, data_dir).feed_lines())
+    return conversations.hashtag_affinity(open_inputs(spark, inputs).feed_lines())
 
 
 HASHTAG_PAIRS_SQL = f"""{sql.WITH_FEED},
@@ -115,9 +132,9 @@ FROM counted a JOIN counted b ON a.status_id = b.status_id AND a.hashtag < b.has
 GROUP BY a.hashtag, b.hashtag HAVING count(*) >= 2"""
 
 
-def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_threads(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each post with the first post of its thread, its depth and the thread's size."""
-    return conversations.threads(Dataset(spark, data_dir).feed_lines())
+    return conversations.threads(open_inputs(spark, inputs).feed_lines())
 
 
 REPLY_THREADS_SQL = f"""{sql.WITH_FEED},

@@ -9,7 +9,7 @@ from feedloom.operators.messages import topic_records
 from feedloom.plans import sql
 from feedloom.plans.workspace import new_run, new_warehouse
 from feedloom.schemas import TWEET, topic_named
-from feedloom.sources.dataset import Dataset
+from feedloom.sources.dataset import Inputs, open_inputs
 from feedloom.sources.scratch import scratch_path
 from feedloom.streaming.bounded import passed_records, start_horizon_dedupe
 from feedloom.streaming.ingest import ingest_totals, start_ingest, start_ingest_all
@@ -18,35 +18,35 @@ from feedloom.streaming.runner import follow
 from feedloom.streaming.tail import decode_messages, start_tail
 
 
-def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_users(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The users table, with each account as its first valid message describes it."""
-    return _ingest(spark, data_dir, "users")
+    return _ingest(spark, inputs, "users")
 
 
 INGEST_USERS_SQL = f"{sql.WITH_MESSAGES} SELECT {sql.USER_COLUMNS}, now() AS inserted_at FROM new_users"
 
 
-def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_tweets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The tweet table, with each tweet once although every retweet sends its original again."""
-    return _ingest(spark, data_dir, "tweet")
+    return _ingest(spark, inputs, "tweet")
 
 
 INGEST_TWEETS_SQL = f"{sql.WITH_MESSAGES} SELECT {sql.POST_COLUMNS}, now() AS inserted_at, user_id FROM new_tweets"
 
 
-def ingest_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_retweets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The retweet table, which links each retweet to its account and its original."""
-    return _ingest(spark, data_dir, "retweet")
+    return _ingest(spark, inputs, "retweet")
 
 
 INGEST_RETWEETS_SQL = f"""{sql.WITH_MESSAGES}
 SELECT {sql.POST_COLUMNS}, now() AS inserted_at, user_id, original_id FROM new_retweets"""
 
 
-def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_all_topics(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fill all three tables from one stream, and account per topic for what became of every message."""
     warehouse = new_warehouse(spark)
-    follow(start_ingest_all(Dataset(spark, data_dir).message_stream(), warehouse, new_run(spark)))
+    follow(start_ingest_all(open_inputs(spark, inputs).message_stream(), warehouse, new_run(spark)))
     return ingest_totals(warehouse)
 
 
@@ -56,9 +56,9 @@ SELECT topic, count(*) AS messages, count(*) - count(id) AS rejected, count(DIST
 FROM topic_messages LEFT JOIN valid USING (topic, partition_id, msg_offset) GROUP BY topic"""
 
 
-def tail_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def tail_raw_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every message of the users topic, streamed unparsed to an append-only output."""
-    messages, output = Dataset(spark, data_dir).message_stream(), scratch_path(spark, "tail")
+    messages, output = open_inputs(spark, inputs).message_stream(), scratch_path(spark, "tail")
     follow(start_tail(messages, "users", new_run(spark), sink="parquet", path=output))
     return spark.read.schema(decode_messages(messages).schema).parquet(output)
 
@@ -68,9 +68,9 @@ SELECT partition_id, msg_offset, try(decode(msg_key)) AS key_text, try(decode(ms
 FROM topic_messages WHERE topic = 'users'"""
 
 
-def dedupe_within_horizon(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def dedupe_within_horizon(spark: SparkSession, inputs: Inputs, batches: int = 3) -> DataFrame:
     """Replay the tweet topic through a deduplication that forgets after an hour, and count what passed per id."""
-    messages, warehouse = Dataset(spark, data_dir).messages("tweet"), new_warehouse(spark)
+    messages, warehouse = open_inputs(spark, inputs).messages("tweet"), new_warehouse(spark)
     replay = Replay.in_parts(messages, "arrived_at", batches)
     replay.play(start_horizon_dedupe(replay.stream, "tweet", warehouse, replay.run))
 
@@ -79,7 +79,7 @@ def dedupe_within_horizon(spark: SparkSession, data_dir: str, batches: int = 3)
     return sent.join(passed, "id", "left").fillna({"passed": 0})
 
 
-def _ingest(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+def _ingest(spark: SparkSession, inputs: Inputs, topic: str) -> DataFrame:
     warehouse = new_warehouse(spark)
-    follow(start_ingest(Dataset(spark, data_dir).message_stream(), topic, warehouse, new_run(spark)))
+    follow(start_ingest(open_inputs(spark, inputs).message_stream(), topic, warehouse, new_run(spark)))
     return warehouse.table(topic_named(topic).table).read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.plans import sql
 from feedloom.plans.workspace import new_run, new_warehouse
-from feedloom.sources.dataset import Dataset
+from feedloom.sources.dataset import Inputs, open_inputs
 from feedloom.streaming.alerts import VIRAL_ALERTS, start_alerts
 from feedloom.streaming.matching import RETWEET_MATCHES, start_matching
 from feedloom.streaming.runner import follow
@@ -14,10 +14,10 @@ from feedloom.streaming.sessions import current_sessions, start_sessions
 from feedloom.streaming.trends import current_trends, start_trends
 
 
-def retweet_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def retweet_sessions_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each account's streamed retweets, grouped into sessions by pauses of more than 30 minutes."""
     warehouse = new_warehouse(spark)
-    follow(start_sessions(Dataset(spark, data_dir).message_stream(), warehouse, new_run(spark)))
+    follow(start_sessions(open_inputs(spark, inputs).message_stream(), warehouse, new_run(spark)))
     return current_sessions(warehouse)
 
 
@@ -32,9 +32,9 @@ SELECT user_id, min(created_at) AS first_at, max(created_at) AS last_at, count(*
 FROM numbered GROUP BY user_id, session"""
 
 
-def match_retweets_to_tweets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_retweets_to_tweets_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The streamed retweets that follow a streamed original within a day."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    data, warehouse = open_inputs(spark, inputs), new_warehouse(spark)
     follow(start_matching(data.message_stream(), data.message_stream(), warehouse, new_run(spark)))
     return warehouse.table(RETWEET_MATCHES).read()
 
@@ -46,10 +46,10 @@ FROM new_retweets r JOIN new_tweets t ON t.id = r.original_id
 WHERE r.created_at BETWEEN t.created_at AND t.created_at + INTERVAL 24 HOUR"""
 
 
-def viral_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def viral_alerts_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """An alert for each time that an original's streamed retweets reach 5, 50, 500 and so on."""
     warehouse = new_warehouse(spark)
-    follow(start_alerts(Dataset(spark, data_dir).message_stream(), warehouse, new_run(spark)))
+    follow(start_alerts(open_inputs(spark, inputs).message_stream(), warehouse, new_run(spark)))
     return warehouse.table(VIRAL_ALERTS).read()
 
 
@@ -59,10 +59,10 @@ SELECT original_id, row_number() OVER (PARTITION BY original_id ORDER BY {sql.AR
 FROM new_retweets WHERE original_id IS NOT NULL QUALIFY regexp_full_match(milestone::VARCHAR, '50*')"""
 
 
-def trending_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_hashtags_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each hour's ten most used hashtags in the streamed feed."""
     warehouse = new_warehouse(spark)
-    follow(start_trends(Dataset(spark, data_dir).feed_line_stream(), warehouse, new_run(spark)))
+    follow(start_trends(open_inputs(spark, inputs).feed_line_stream(), warehouse, new_run(spark)))
     return current_trends(warehouse)
 
 

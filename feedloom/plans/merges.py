@@ -13,12 +13,12 @@ from feedloom.maintenance.window_totals import WindowTotals
 from feedloom.plans import sql
 from feedloom.plans.workspace import new_warehouse
 from feedloom.schemas import USERS
-from feedloom.sources.dataset import Dataset
+from feedloom.sources.dataset import Inputs, open_inputs
 
 
-def merge_new_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_new_retweets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The compacted retweet table after inserting the topic's unknown ids, which are marked ``is_new``."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    data, warehouse = open_inputs(spark, inputs), new_warehouse(spark)
     table = compact_table(data, "retweet", warehouse)
     merged = with_actions(table, merge_new_records(data.messages(), "retweet", warehouse))
     return merged.withColumn("is_new", F.col("action") == "inserted").drop("action")
@@ -30,9 +30,9 @@ UNION ALL
 SELECT {sql.POST_COLUMNS}, now(), user_id, original_id, true FROM new_retweets ANTI JOIN retweets USING (id)"""
 
 
-def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_user_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each account's newest profile after upserting the users topic, with the ``action`` taken."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    data, warehouse = open_inputs(spark, inputs), new_warehouse(spark)
     seed_profiles(data.users(), warehouse)
     return with_actions(warehouse.table(USER_PROFILES), upsert_profiles(data.messages(), warehouse))
 
@@ -48,9 +48,9 @@ SELECT DISTINCT ON (id) {sql.USER_COLUMNS}, as_of, action
 FROM versions ORDER BY id, as_of DESC, partition_id DESC NULLS FIRST, msg_offset DESC"""
 
 
-def upsert_tweet_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_tweet_counters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The tweets' counters after refreshing them from the originals embedded in the feed, with the ``action`` taken."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     tweets = compact_table(data, "tweet", new_warehouse(spark))
     refreshed = with_actions(tweets, refresh_counters(data.feed_lines(), tweets))
     return refreshed.select("id", "retweet_count", "favorite_count", "action")
@@ -69,9 +69,9 @@ SELECT id, greatest(t.retweet_count, shares) AS retweet_count, greatest(t.favori
 FROM tweets t FULL JOIN seen USING (id)"""
 
 
-def upsert_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_window_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stored tweets' 15-minute counts after adding the topic's new ids, with how many each window gained."""
-    data, totals = Dataset(spark, data_dir), WindowTotals(new_warehouse(spark), "tweet")
+    data, totals = open_inputs(spark, inputs), WindowTotals(new_warehouse(spark), "tweet")
     totals.add_stored(data.tweets())
     totals.add_messages(data.messages())
     return totals.read()
@@ -86,9 +86,9 @@ SELECT count(*) AS count, {sql.bucket("created_at")} AS window_start, window_sta
 FROM counted WHERE created_at IS NOT NULL GROUP BY ALL"""
 
 
-def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_profile_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every version of each account's profile, with the period in which it held."""
-    return write_profile_history(Dataset(spark, data_dir).messages(), new_warehouse(spark)).read()
+    return write_profile_history(open_inputs(spark, inputs).messages(), new_warehouse(spark)).read()
 
 
 USER_PROFILE_HISTORY_SQL = f"""{sql.WITH_MESSAGES},
@@ -100,9 +100,9 @@ SELECT id, (row_number() OVER account)::INT AS version, {sql.PROFILE},
 FROM edits WINDOW account AS (PARTITION BY id ORDER BY {sql.ARRIVAL})"""
 
 
-def recover_original_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_original_authors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The authors of embedded originals that the users table lacked, as appended to it."""
-    data, users = Dataset(spark, data_dir), new_warehouse(spark).table(USERS.table)
+    data, users = open_inputs(spark, inputs), new_warehouse(spark).table(USERS.table)
     users.append(data.users())
     return append_original_authors(data.feed_lines(), users)
 

@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.audits import delivery
 from feedloom.audits.messages import check_parsing, member_quality, parse_failures, preview
+from feedloom.maintenance.repair import repair_messages
 from feedloom.operators.messages import MESSAGE_QUARANTINE, rejected_messages
 from feedloom.operators.stored import union_all
 from feedloom.plans import sql
 from feedloom.plans.workspace import new_warehouse
 from feedloom.schemas import TOPICS
-from feedloom.sources.dataset import Dataset
+from feedloom.sources.dataset import Inputs, open_inputs
 from feedloom.sources.tables import save
 
 
-def preview_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_topics(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The first 20 valid messages of the tweet topic and of the retweet topic, as indented JSON."""
-    return union_all(preview(Dataset(spark, data_dir).messages(), topic) for topic in ("tweet", "retweet"))
+    return union_all(preview(open_inputs(spark, inputs).messages(), topic) for topic in ("tweet", "retweet"))
 
 
-def check_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_user_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether each users message parses. Those that do not are also written, with their content, to a table."""
     warehouse = new_warehouse(spark)
-    checked = save(warehouse, "users_check", check_parsing(Dataset(spark, data_dir).messages(), "users"))
+    checked = save(warehouse, "users_check", check_parsing(open_inputs(spark, inputs).messages(), "users"))
     save(warehouse, "users_failure", parse_failures(checked))
     return checked.drop("msg_value")
 
@@ -34,9 +35,9 @@ SELECT partition_id, msg_offset,
 FROM parsed WHERE topic = 'users'"""
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The quarantine table of the messages that cannot be ingested."""
-    return save(new_warehouse(spark), MESSAGE_QUARANTINE.name, rejected_messages(Dataset(spark, data_dir).messages()))
+    return save(new_warehouse(spark), MESSAGE_QUARANTINE.name, rejected_messages(open_inputs(spark, inputs).messages()))
 
 
 QUARANTINE_MESSAGES_SQL = rf"""{sql.WITH_MESSAGES}
@@ -50,9 +51,14 @@ SELECT topic, partition_id, msg_offset,
 FROM parsed WHERE reason IS NOT NULL"""
 
 
-def message_member_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_rejected_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The quarantined messages whose fault can be undone, with the valid message that each becomes."""
+    return repair_messages(quarantine_messages(spark, inputs))
+
+
+def message_member_quality(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each declared member of each topic, the values that parsing would silently lose."""
-    return union_all(member_quality(Dataset(spark, data_dir).messages(), topic) for topic in TOPICS)
+    return union_all(member_quality(open_inputs(spark, inputs).messages(), topic) for topic in TOPICS)
 
 
 MESSAGE_MEMBER_QUALITY_SQL = f"""{sql.WITH_MESSAGES},
@@ -77,9 +83,9 @@ SELECT topic, member, count(*) AS messages, count(*) FILTER (kind = 'NULL') AS m
 FROM judged GROUP BY ALL"""
 
 
-def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_lateness(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How much of each topic would be lost with each waiting time for late messages."""
-    return delivery.lateness(Dataset(spark, data_dir).messages())
+    return delivery.lateness(open_inputs(spark, inputs).messages())
 
 
 ARRIVAL_LATENESS_SQL = f"""{sql.WITH_MESSAGES},
@@ -90,9 +96,9 @@ SELECT topic, wait_minutes, count(*) AS ids,
 FROM waits GROUP BY topic, wait_minutes"""
 
 
-def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The offset ranges missing inside each topic partition, as a sign of lost messages."""
-    return delivery.offset_gaps(Dataset(spark, data_dir).messages())
+    return delivery.offset_gaps(open_inputs(spark, inputs).messages())
 
 
 TOPIC_OFFSET_GAPS_SQL = """
@@ -102,9 +108,24 @@ SELECT topic, partition_id,
 FROM topic_messages QUALIFY missing > 0"""
 
 
-def reconcile_topics_with_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_partition_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How evenly each topic's messages are spread over its partitions, to size the topics and their consumers."""
+    return delivery.partition_load(open_inputs(spark, inputs).messages())
+
+
+TOPIC_PARTITION_LOAD_SQL = f"""
+WITH timed AS (
+    SELECT *, count(*) OVER (PARTITION BY topic) AS in_topic,
+           count(*) OVER (PARTITION BY topic, partition_id, {sql.bucket("arrived_at", 60)}) AS in_hour
+    FROM topic_messages)
+SELECT topic, partition_id, count(*) AS messages, coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS bytes,
+       max(in_hour) AS peak_hour_messages, count(*) / max(in_topic) AS share
+FROM timed GROUP BY ALL"""
+
+
+def reconcile_topics_with_tables(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Hour by hour, how many published ids reached their table and how many are still missing."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return delivery.reconciliation(data.messages(), data)
 
 

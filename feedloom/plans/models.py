@@ -13,33 +13,33 @@ from feedloom.models.automation import automation_scores
 from feedloom.models.forecast import forecast_day
 from feedloom.models.segments import segment_accounts
 from feedloom.plans.workspace import new_warehouse
-from feedloom.sources.dataset import Dataset
+from feedloom.sources.dataset import Inputs, open_inputs
 from feedloom.sources.scratch import materialize, scratch_path
 from feedloom.sources.tables import save
 
 
-def forecast_window_counts(spark: SparkSession, data_dir: str, day: date = date(2020, 2, 26)) -> DataFrame:
+def forecast_window_counts(spark: SparkSession, inputs: Inputs, day: date = date(2020, 2, 26)) -> DataFrame:
     """The forecast and actual retweets in each 15 minutes of ``day``."""
-    return forecast_day(Dataset(spark, data_dir).retweets(), day)
+    return forecast_day(open_inputs(spark, inputs).retweets(), day)
 
 
-def predict_retweeted(spark: SparkSession, data_dir: str, day: date = date(2020, 2, 22)) -> DataFrame:
+def predict_retweeted(spark: SparkSession, inputs: Inputs, day: date = date(2020, 2, 22)) -> DataFrame:
     """The probability of being retweeted for each tweet from ``day`` on, by a model trained on the earlier ones."""
-    data, model_path = Dataset(spark, data_dir), scratch_path(spark, "model")
+    data, model_path = open_inputs(spark, inputs), scratch_path(spark, "model")
     examples = materialize(retweet_odds.labelled_tweets(data.tweets(), data.retweets(), data.users()))
     is_past = F.col("created_at") < start_of_day(F.lit(day))
     retweet_odds.train(examples.where(is_past), model_path)
     return retweet_odds.score(examples.where(~is_past), model_path)
 
 
-def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_segments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each account's segment out of eight. The segments' centres and sizes are written to a table."""
-    segmentation = segment_accounts(Dataset(spark, data_dir).users())
+    segmentation = segment_accounts(open_inputs(spark, inputs).users())
     save(new_warehouse(spark), "account_segment", segmentation.segments)
     return segmentation.members
 
 
-def score_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_automated_accounts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How automated each account looks, from 0 to 1, with the signals behind the score."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return automation_scores(data.users(), data.tweets(), data.retweets())

@@ -6,29 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.analytics import network
 from feedloom.models.recommendations import recommend
-from feedloom.sources.dataset import Dataset
+from feedloom.plans import sql
+from feedloom.sources.dataset import FeedData, Inputs, open_inputs
 
 
-def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def mutual_retweeters(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The pairs of accounts that retweet each other, as friends and retweet exchanges do."""
+    return network.mutual_links(_links(open_inputs(spark, inputs)))
+
+
+MUTUAL_RETWEETERS_SQL = f"""WITH {sql.STORED},
+links AS (
+    SELECT r.user_id AS fan, t.user_id AS author, count(*) AS retweets
+    FROM retweets r JOIN tweets t ON t.id = r.original_id GROUP BY ALL)
+SELECT a.fan AS user_a, b.fan AS user_b, a.retweets AS by_a, b.retweets AS by_b
+FROM links a JOIN links b ON b.fan = a.author AND b.author = a.fan WHERE a.fan < b.fan"""
+
+
+def influence_rank(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each account's PageRank after 20 steps."""
-    return network.influence(_links(Dataset(spark, data_dir)))
+    return network.influence(_links(open_inputs(spark, inputs)))
 
 
-def retweet_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def retweet_components(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The groups of accounts connected by retweets, which sets closed circles apart from the main network."""
-    return network.components(_links(Dataset(spark, data_dir)))
+    return network.components(_links(open_inputs(spark, inputs)))
 
 
-def retweet_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def retweet_communities(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The communities of accounts that mostly retweet one another."""
-    return network.communities(_links(Dataset(spark, data_dir)))
+    return network.communities(_links(open_inputs(spark, inputs)))
 
 
-def recommend_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_authors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each account that has posted or retweeted, ten authors that it has not retweeted yet."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return recommend(data.tweets().select("user_id").union(data.retweets().select("user_id")), _links(data))
 
 
-def _links(data: Dataset) -> DataFrame:
+def _links(data: FeedData) -> DataFrame:
     return network.retweet_links(data.retweets(), data.tweets())

@@ -58,7 +58,8 @@ MESSAGE_DATE = rf"""
 
 ARRIVAL = "arrived_at, partition_id, msg_offset"
 PROFILE = "name, screen_name, location, url, description, verified"
-USER_COLUMNS = f"id, {PROFILE}, followers_count, friends_count, listed_count, favourites_count, statuses_count, created_at"
+USER_COUNTERS = "followers_count, friends_count, listed_count, favourites_count, statuses_count"
+USER_COLUMNS = f"id, {PROFILE}, {USER_COUNTERS}, created_at"
 POST_COLUMNS = "id, text, retweet_count, favorite_count, lang, retweeted, created_at"
 
 _TEXTS = ("name", "screen_name", "location", "url", "description", "text", "lang")

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.audits.tables import health, missing_targets, outages
+from feedloom.audits.tables import health, lost_totals, missing_targets, outages
 from feedloom.operators.stored import per_topic
 from feedloom.plans import sql
-from feedloom.sources.dataset import Dataset
+from feedloom.sources.dataset import Inputs, open_inputs
 
 
-def stored_table_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_table_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The damage that restarts, retries and bad messages left in each stored table."""
-    return per_topic(Dataset(spark, data_dir), health)
+    return per_topic(open_inputs(spark, inputs), health)
 
 
 STORED_TABLE_HEALTH_SQL = f"""WITH {sql.ALL_STORED_ROWS},
@@ -23,9 +23,9 @@ SELECT topic, count(*) AS total_rows, count(*) - count(id) AS null_ids, count(*)
 FROM marked GROUP BY topic"""
 
 
-def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def dangling_references(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The accounts and originals that stored rows point to but that were never stored."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return missing_targets(data.users(), data.tweets(), data.retweets())
 
 
@@ -39,9 +39,9 @@ FROM links ANTI JOIN stored_rows s ON s.topic = target AND s.id = missing_id
 WHERE id IS NOT NULL AND missing_id IS NOT NULL GROUP BY ALL"""
 
 
-def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_outages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The periods in which an ingest job stored nothing, to know what to backfill."""
-    return per_topic(Dataset(spark, data_dir), outages)
+    return per_topic(open_inputs(spark, inputs), outages)
 
 
 INGEST_OUTAGES_SQL = f"""WITH {sql.ALL_STORED_ROWS},
@@ -49,3 +49,15 @@ active AS (SELECT DISTINCT topic, {sql.bucket("inserted_at")} AS gap_end FROM st
 SELECT topic, lag(gap_end) OVER (PARTITION BY topic ORDER BY gap_end) + INTERVAL 15 MINUTE AS gap_start, gap_end,
        ((epoch(gap_end) - epoch(gap_start)) / 900)::BIGINT AS windows
 FROM active QUALIFY windows > 0"""
+
+
+def window_log_resets(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The logged totals that fell below an earlier one, to know which windows must be counted again."""
+    return lost_totals(open_inputs(spark, inputs).window_log())
+
+
+WINDOW_LOG_RESETS_SQL = """
+SELECT DISTINCT l.topic, l.window_start, l.batch_id, l.count, e.batch_id AS earlier_batch_id, e.count AS earlier_count
+FROM window_log l ASOF JOIN window_log e
+  ON e.topic = l.topic AND e.window_start = l.window_start AND e.batch_id < l.batch_id
+WHERE l.count < e.count"""

@@ -8,21 +8,21 @@ from feedloom.analytics import volume
 from feedloom.operators.windows import latest_totals
 from feedloom.plans import sql
 from feedloom.plans.workspace import new_warehouse
-from feedloom.sources.dataset import Dataset
+from feedloom.sources.dataset import Inputs, open_inputs
 from feedloom.sources.tables import save
 
 
-def count_stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_stored_windows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rows of each stored table per 15 minutes of creation time."""
-    return volume.stored_window_counts(Dataset(spark, data_dir))
+    return volume.stored_window_counts(open_inputs(spark, inputs))
 
 
 COUNT_STORED_WINDOWS_SQL = f"WITH {sql.ALL_STORED_ROWS} {sql.window_counts('stored_rows', by='topic')}"
 
 
-def window_log_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_log_latest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The table of each window's current count, reduced from the append-only log."""
-    latest = latest_totals(Dataset(spark, data_dir).window_log(), by=["topic"])
+    latest = latest_totals(open_inputs(spark, inputs).window_log(), by=["topic"])
     return save(new_warehouse(spark), "current_window", latest)
 
 
@@ -32,9 +32,9 @@ SELECT DISTINCT ON (topic, window_start) topic, window_start, window_end, count,
 FROM window_log ORDER BY topic, window_start, batch_id DESC"""
 
 
-def window_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The logged 15-minute counts per hour, day and month, with each period's peak."""
-    return volume.roll_up(latest_totals(Dataset(spark, data_dir).window_log(), by=["topic"]))
+    return volume.roll_up(latest_totals(open_inputs(spark, inputs).window_log(), by=["topic"]))
 
 
 WINDOW_ROLLUP_SQL = f"""
@@ -45,9 +45,9 @@ SELECT topic, grain, timezone('UTC', date_trunc(grain, timezone('UTC', window_st
 FROM grains GROUP BY ALL"""
 
 
-def window_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_bursts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The 15-minute retweet counts, flagged where they ran far above the level of the day before."""
-    return volume.bursts(Dataset(spark, data_dir).retweets())
+    return volume.bursts(open_inputs(spark, inputs).retweets())
 
 
 WINDOW_BURSTS_SQL = f"""WITH {sql.STORED}, counts AS ({sql.window_counts("retweets")})
@@ -58,14 +58,15 @@ FROM counts w LEFT JOIN counts e
 GROUP BY w.window_start, w.count"""
 
 
-def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_mix(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each 15-minute window's tweets and retweets by language."""
-    data = Dataset(spark, data_dir)
+    data = open_inputs(spark, inputs)
     return volume.language_shares(data.tweets(), data.retweets())
 
 
 LANGUAGE_MIX_SQL = f"""WITH {sql.STORED},
-posts AS (SELECT created_at, lang, false AS is_retweet FROM tweets UNION ALL SELECT created_at, lang, true FROM retweets),
+posts AS (
+    SELECT created_at, lang, false AS is_retweet FROM tweets UNION ALL SELECT created_at, lang, true FROM retweets),
 counts AS (
     SELECT {sql.bucket("created_at")} AS window_start, coalesce(lang, 'und') AS lang,
            count(*) FILTER (NOT is_retweet) AS tweets, count(*) FILTER (is_retweet) AS retweets
@@ -73,9 +74,9 @@ counts AS (
 SELECT *, (tweets + retweets) / sum(tweets + retweets) OVER (PARTITION BY window_start) AS share FROM counts"""
 
 
-def top_originals_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_originals_per_hour(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ten most retweeted originals of each hour."""
-    return volume.top_originals(Dataset(spark, data_dir).retweets())
+    return volume.top_originals(open_inputs(spark, inputs).retweets())
 
 
 TOP_ORIGINALS_PER_HOUR_SQL = f"""WITH {sql.STORED},

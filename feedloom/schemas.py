@@ -22,6 +22,7 @@ MESSAGE_COLUMNS = {
 ARRIVAL_ORDER = ("arrived_at", "partition_id", "msg_offset")
 
 WINDOW_COUNT_COLUMNS = {"count": "bigint", "window_start": "timestamp", "window_end": "timestamp"}
+WINDOW_LOG_COLUMNS = {"topic": "string", "batch_id": "bigint", **WINDOW_COUNT_COLUMNS}
 
 ID_ONLY = "struct<id: bigint>"
 

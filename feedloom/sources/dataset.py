@@ -1,8 +1,10 @@
-"""A folder of Parquet extracts with one table for each stage of the feed."""
+"""All stages of the feed as one input, and its form as a folder of Parquet extracts."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +14,12 @@ from feedloom.schemas import (
     RETWEET,
     TWEET,
     USERS,
-    WINDOW_COUNT_COLUMNS,
+    WINDOW_LOG_COLUMNS,
     Columns,
     TableSpec,
     schema_of,
 )
+from feedloom.sources.tables import Source
 
 _STORED_TABLES = {USERS.name: "stored_users", TWEET.name: "stored_tweets", RETWEET.name: "stored_retweets"}
 
@@ -39,33 +42,32 @@ class Extract:
         return self.spark.readStream.schema(schema_of(self.columns)).parquet(f"{folder}/{{{name}}}")
 
 
-@dataclass(frozen=True)
-class Dataset:
-    """The extracts ``<root>/<name>.parquet``: raw lines, messages, the three stored tables and a count log."""
-
-    spark: SparkSession
-    root: str
-
-    def table(self, spec: TableSpec) -> Extract:
-        """The stored table of a topic."""
-        return self._extract(_STORED_TABLES[spec.name], spec.columns)
+class FeedData(ABC):
+    """The feed at each of its stages: raw lines, messages, the three stored tables and the logged counts."""
 
+    @abstractmethod
     def feed_lines(self) -> DataFrame:
         """The numbered lines of the raw feed files."""
-        return self._extract("feed_lines", FEED_LINE_COLUMNS).read()
 
+    @abstractmethod
     def feed_line_stream(self) -> DataFrame:
         """``feed_lines`` as a stream."""
-        return self._extract("feed_lines", FEED_LINE_COLUMNS).stream()
 
+    @abstractmethod
     def messages(self, topic: str | None = None) -> DataFrame:
         """The messages of one topic, or of all."""
-        messages = self._extract("topic_messages", MESSAGE_COLUMNS).read()
-        return messages.where(messages["topic"] == topic) if topic else messages
 
+    @abstractmethod
     def message_stream(self) -> DataFrame:
         """The messages of all topics as a stream."""
-        return self._extract("topic_messages", MESSAGE_COLUMNS).stream()
+
+    @abstractmethod
+    def table(self, spec: TableSpec) -> Source:
+        """The stored table of a topic."""
+
+    @abstractmethod
+    def window_log(self) -> DataFrame:
+        """The logged window totals of all topics."""
 
     def users(self) -> DataFrame:
         """The stored users table."""
@@ -79,9 +81,40 @@ class Dataset:
         """The stored retweet table."""
         return self.table(RETWEET.table).read()
 
+
+@dataclass(frozen=True)
+class Dataset(FeedData):
+    """A folder with an extract ``<name>.parquet`` for each stage."""
+
+    spark: SparkSession
+    root: str
+
+    def feed_lines(self) -> DataFrame:
+        return self._extract("feed_lines", FEED_LINE_COLUMNS).read()
+
+    def feed_line_stream(self) -> DataFrame:
+        return self._extract("feed_lines", FEED_LINE_COLUMNS).stream()
+
+    def messages(self, topic: str | None = None) -> DataFrame:
+        messages = self._extract("topic_messages", MESSAGE_COLUMNS).read()
+        return messages.where(messages["topic"] == topic) if topic else messages
+
+    def message_stream(self) -> DataFrame:
+        return self._extract("topic_messages", MESSAGE_COLUMNS).stream()
+
+    def table(self, spec: TableSpec) -> Extract:
+        return self._extract(_STORED_TABLES[spec.name], spec.columns)
+
     def window_log(self) -> DataFrame:
-        """The logged window totals of all topics."""
-        return self._extract("window_log", {"topic": "string", "batch_id": "bigint", **WINDOW_COUNT_COLUMNS}).read()
+        return self._extract("window_log", WINDOW_LOG_COLUMNS).read()
 
     def _extract(self, name: str, columns: Columns) -> Extract:
         return Extract(self.spark, f"{self.root.rstrip('/')}/{name}.parquet", columns)
+
+
+Inputs = str | PathLike | FeedData
+
+
+def open_inputs(spark: SparkSession, inputs: Inputs) -> FeedData:
+    """``inputs`` itself, or the dataset in the folder that it names."""
+    return inputs if isinstance(inputs, FeedData) else Dataset(spark, fspath(inputs))

@@ -85,6 +85,11 @@ class ParquetTable:
         reader = self._folder.spark.read.schema(schema_of(self.spec.columns))
         return reader.parquet(self._generation().path, recursiveFileLookup=True)
 
+    def stream(self) -> DataFrame:
+        """The table's rows, and those of later appends, as a stream. A replacement of the table is not followed."""
+        reader = self._folder.spark.readStream.schema(schema_of(self.spec.columns))
+        return reader.parquet(self._generation().create().path, recursiveFileLookup=True)
+
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         target = self._generation() / f"load={load or uuid4().hex}"
         if not target.exists():

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.functions.dates import HOUR, QUARTER_HOUR, duration, period_number
+from feedloom.functions.dates import HOUR, QUARTER_HOUR, duration, micros, period_number
 from feedloom.operators.messages import topic_records
-from feedloom.operators.windows import with_window_bounds
 from feedloom.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, WINDOW_COUNT_COLUMNS, TableSpec, pick, topic_named
 from feedloom.sources.tables import Warehouse
 from feedloom.streaming.dedupe import first_in_batch
 from feedloom.streaming.runner import Run, start_appending
 
+# Spark's watermark starts at the epoch and would drop anything older at once, so event time is counted from year 1.
+_YEAR_ONE_TO_EPOCH = date(1970, 1, 1) - date.min
+
 
 def closed_windows(topic: str) -> TableSpec:
     """Table ``<topic>_closed_window``, with each window's final count."""
@@ -31,22 +33,22 @@ def passed_records(topic: str) -> TableSpec:
 def start_closed_counts(
     messages: DataFrame, topic: str, warehouse: Warehouse, run: Run, wait: timedelta = timedelta(minutes=10)
 ) -> StreamingQuery:
-    """Append each 15-minute window's number of distinct ids once, when a record created ``wait`` after its end is seen.
+    """Append each 15-minute window's count of distinct ids once, on seeing a record created ``wait`` after its end.
 
-    The window and its ids are then forgotten, and its later records are dropped; ``Progress.late_rows`` counts
-    them. Spark's watermark starts at the epoch, so windows before 1970 are closed from the outset.
+    The window and its ids are then forgotten, and its later records are dropped; ``Progress.late_rows`` counts them.
     """
-    dated = topic_records(messages, topic_named(topic), "created_at").where(F.col("created_at").isNotNull())
+    dated = topic_records(messages, topic_named(topic), "created_at").where(F.isnotnull("created_at"))
     slotted = dated.select(
         "id",
-        "created_at",
+        _shifted("created_at", _YEAR_ONE_TO_EPOCH).alias("event_time"),
         period_number("created_at", QUARTER_HOUR).alias("slot"),
         (-F.unix_micros("created_at")).alias("newest_first"),
     )
     # Of an id's copies in a window the newest is kept, since it is the one that moves the watermark.
-    watched = first_in_batch(slotted, ["id", "slot"], ["newest_first"]).withWatermark("created_at", duration(wait))
-    distinct = watched.select("id", F.window("created_at", duration(QUARTER_HOUR))).dropDuplicates(["id", "window"])
-    counts = with_window_bounds(distinct.groupBy("window").count())
+    watched = first_in_batch(slotted, ["id", "slot"], ["newest_first"]).withWatermark("event_time", duration(wait))
+    distinct = watched.select("id", F.window("event_time", duration(QUARTER_HOUR))).dropDuplicates(["id", "window"])
+    bounds = {f"window_{bound}": _shifted(f"window.{bound}", -_YEAR_ONE_TO_EPOCH) for bound in ("start", "end")}
+    counts = distinct.groupBy("window").count().withColumns(bounds)
     return start_appending(counts, warehouse.table(closed_windows(topic)), run)
 
 
@@ -60,3 +62,7 @@ def start_horizon_dedupe(
     firsts = first_in_batch(topic_records(messages, topic_named(topic)), ["id"], ARRIVAL_ORDER)
     passed = firsts.withWatermark("arrived_at", duration(horizon)).dropDuplicatesWithinWatermark(["id"])
     return start_appending(passed, warehouse.table(passed_records(topic)), run)
+
+
+def _shifted(instant: str, by: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + micros(by))

@@ -14,12 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedloom.operators.messages import topic_records
-from feedloom.schemas import ARRIVAL_ORDER, Topic, schema_of
+from feedloom.schemas import ARRIVAL_ORDER, Topic
 from feedloom.session import shuffle_partitions
 
-# A task holds one bucket in memory at a time, so this part of its share of the micro-batch's distinct keys.
+# A task's share of the micro-batch is cut into buckets, of which it holds one in memory at a time.
 _BUCKETS_PER_TASK = 8
 
 
@@ -44,14 +45,15 @@ def first_in_batch(
     keys = list(keys)
     sort_keys = [(name, "ascending") for name in order]
     counted = rows.withColumn("copies", F.lit(1).cast("bigint"))
-    names, schema = counted.columns, schema_of(dict(counted.dtypes))
+    # Instants reach the kernel in the session's time zone, and must leave it in UTC.
+    schema, arrow_schema = counted.schema, to_arrow_schema(counted.schema)
 
     def keep_first(table: pa.Table) -> pa.Table:
         ranked = pc.sort_indices(table, sort_keys)
         groups = table.select([*keys, "copies"]).take(ranked).append_column("row", ranked)
         firsts = groups.group_by(keys, use_threads=False).aggregate([("row", "first"), ("copies", "sum")])
         kept = table.take(firsts["row_first"]).drop_columns("copies")
-        return kept.append_column("copies", firsts["copies_sum"]).select(names)
+        return kept.append_column("copies", firsts["copies_sum"]).select(arrow_schema.names).cast(arrow_schema)
 
     def with_totals(table: pa.Table) -> pa.Table:
         totals = table.group_by(totals_by, use_threads=False).aggregate([("copies", "sum")])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,10 @@ class Run:
     checkpoint: str
     interval: str | None = None
 
+    def step(self, name: str) -> Run:
+        """The run of one of a job's several streams, with its own checkpoint inside this one."""
+        return replace(self, checkpoint=f"{self.checkpoint.rstrip('/')}/{name}")
+
     def launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer`` with this checkpoint and trigger. Settings that the session has chosen take precedence."""
         settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
@@ -126,13 +130,17 @@ class Progress:
                 self.last_batch_id = batch.batchId
 
 
-def follow(query: StreamingQuery) -> Progress:
-    """Log a stream's micro-batches until it ends, and raise its failure if it has one."""
+def follow(query: StreamingQuery, *feeders: StreamingQuery) -> Progress:
+    """Log a stream's micro-batches until it ends. If it or a stream that feeds it fails, all stop and this raises."""
     progress = Progress()
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             progress.catch_up(query)
+            for feeder in feeders:
+                if failure := feeder.exception():
+                    raise failure
     finally:
-        query.stop()
+        for stream in (query, *feeders):
+            stream.stop()
     progress.catch_up(query)
     return progress

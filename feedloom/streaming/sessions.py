@@ -53,9 +53,7 @@ def current_sessions(warehouse: Warehouse) -> DataFrame:
     timeline = Window.partitionBy("user_id").orderBy("slot")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(timeline))
     marked = slots.withColumn("follows_pause", pause > micros(LONGEST_PAUSE))
-    return (
-        marked.withColumn("session", F.count_if("follows_pause").over(timeline))
-        .groupBy("user_id", "session")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("retweets").alias("retweets"))
-        .drop("session")
-    )
+    sessions = marked.withColumn("session", F.count_if("follows_pause").over(timeline)).groupBy("user_id", "session")
+    return sessions.agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("retweets").alias("retweets")
+    ).drop("session")

@@ -38,7 +38,8 @@ def message(topic: str, value: bytes | int | None, created: float = 0, arrived:
     """A message with a raw value, or with a record that has ``value`` as its id. Times are minutes after noon."""
     if isinstance(value, int):
         value = json.dumps({"id": value, "created_at": f"{at(created):%Y-%m-%d %H:%M:%S.%f}", **members}).encode()
-    return {"topic": topic, "partition_id": 0, "msg_offset": next(_offsets), "arrived_at": at(arrived), "msg_value": value}
+    position = {"topic": topic, "partition_id": 0, "msg_offset": next(_offsets)}
+    return {**position, "arrived_at": at(arrived), "msg_value": value}
 
 
 def messages(spark: SparkSession, *rows: dict) -> DataFrame:
@@ -53,7 +54,7 @@ def status(status_id, author=1, **members) -> dict:
 
 def lines(spark: SparkSession, *contents: dict | str) -> DataFrame:
     """The numbered lines of one feed file."""
-    texts = [content if isinstance(content, str) else json.dumps(content) for content in contents]
+    texts = map(_as_line, contents)
     rows = [{"file_name": "a", "line_no": n, "file_time": NOON, "line": text} for n, text in enumerate(texts, start=1)]
     return frame(spark, FEED_LINE_COLUMNS, rows)
 
@@ -61,7 +62,11 @@ def lines(spark: SparkSession, *contents: dict | str) -> DataFrame:
 def write_feed_file(path: Path, *contents: dict | str) -> None:
     """Write a JSON-lines file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{content if isinstance(content, str) else json.dumps(content)}\n" for content in contents))
+    path.write_text("".join(f"{_as_line(content)}\n" for content in contents))
+
+
+def _as_line(content: dict | str) -> str:
+    return content if isinstance(content, str) else json.dumps(content)
 
 
 def values(rows: DataFrame, *columns: str) -> list:

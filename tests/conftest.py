@@ -11,11 +11,12 @@ from tests.oracle import data_dir
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone has an odd offset and daylight saving time, which no result may depend on."""
+    """A session that refuses accidental cross joins, and has an odd time zone that no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

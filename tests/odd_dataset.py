@@ -97,7 +97,8 @@ class _Maker(random.Random):
 
     def post_members(self, date):
         tags = [self.mostly({"text": tag}, "loose", None, {}) for tag in self.choices(_TAGS, k=self.randrange(5))]
-        mentions = [self.mostly({"id": account}, 5, {"id": "5"}, {"id": 5.0}) for account in self.choices(_ACCOUNTS, k=3)]
+        mentioned = self.choices(_ACCOUNTS, k=3)
+        mentions = [self.mostly({"id": account}, 5, {"id": "5"}, {"id": 5.0}) for account in mentioned]
         return {
             "user": self.mostly(self.document(USERS, _ACCOUNTS, date), None, 5, "someone", []),
             "entities": self.mostly({"hashtags": self.mostly(tags, 5), "user_mentions": mentions}, None, [], {}),
@@ -126,13 +127,14 @@ class _Maker(random.Random):
         document = self.document(topic, ids, self.message_date)
         value = self.text_of(document).encode()
         single_quoted = json.dumps(document).replace("'", "\\'").replace('"', "'").encode()
+        stray_byte = value.replace(b"created", b"cr\xe0ated")
         return {
             "topic": self.mostly(topic.name, topic.name, topic.name.upper(), "scratch"),
             "partition_id": self.randrange(3),
             "msg_offset": number + self.choice([0, 0, 2**18 - 500, 2**40]),
             "arrived_at": datetime(2020, 2, 27, tzinfo=UTC) + timedelta(minutes=30 * self.randrange(-4, 20)),
             "msg_key": self.mostly(None, b"", "clé".encode(), b"\xff"),
-            "msg_value": self.mostly(value, None, single_quoted, value.replace(b"created", b"cr\xe0ated"), b"{'id': None}"),
+            "msg_value": self.mostly(value, None, single_quoted, stray_byte, b"{'id': None}"),
         }
 
     def stored(self, topic, ids, count):
@@ -157,7 +159,8 @@ class _Maker(random.Random):
         for _ in range(count):
             start = self.moment().replace(minute=self.choice([0, 45]), second=0)
             key = {"topic": self.choice(["tweet", "Tweet"]), "batch_id": self.randrange(9), "window_start": start}
-            by_key[tuple(key.values())] = {**key, "count": self.randrange(4), "window_end": start + timedelta(minutes=15)}
+            end = start + timedelta(minutes=15)
+            by_key[tuple(key.values())] = {**key, "count": self.randrange(4), "window_end": end}
         return self.with_copies(by_key.values())
 
     def with_copies(self, rows):

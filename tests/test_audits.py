@@ -2,7 +2,9 @@
 
 from feedloom.audits.feed import member_census
 from feedloom.audits.messages import preview
-from tests.builders import lines, message, messages, values
+from feedloom.audits.tables import compare_with_copy
+from feedloom.schemas import TWEET
+from tests.builders import at, lines, message, messages, stored, values
 
 
 def test_the_census_tells_json_types_apart_and_skips_what_is_no_object(spark):
@@ -25,3 +27,20 @@ def test_a_preview_looks_beyond_a_long_run_of_invalid_messages(spark):
     junk = [message("tweet", b"junk", arrived=minutes) for minutes in range(1, 100)]
     valid = [message("tweet", tweet_id, arrived=minutes) for tweet_id, minutes in [(1, 0), (2, 200), (3, 300)]]
     assert values(preview(messages(spark, *junk, *valid), "tweet", size=2), "position", "id") == [(1, 1), (2, 2)]
+
+
+def test_a_copy_differs_on_just_the_days_whose_rows_do(spark):
+    days = [
+        ([{"id": 1}, {"id": 1}, {}], [{}, {"id": 1}, {"id": 1}], True),
+        ([{"id": 1, "text": "a"}], [{"id": 1, "text": "b"}], False),
+        ([{"id": 1, "text": ""}], [{"id": 1}], False),
+        ([{"retweet_count": 5}], [{"favorite_count": 5}], False),
+        ([{"id": 1}, {"id": 1}], [{"id": 2}, {"id": 2}], False),
+        ([], [{"id": 1}], False),
+    ]
+    table, copy = (
+        stored(spark, TWEET, *({**row, "inserted_at": at(n * 1440)} for n, day in enumerate(days) for row in day[side]))
+        for side in (0, 1)
+    )
+    compared = [row[1:] for row in values(compare_with_copy(table, copy))]
+    assert compared == [(len(in_table), len(in_copy), is_equal) for in_table, in_copy, is_equal in days]

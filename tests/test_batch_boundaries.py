@@ -9,6 +9,7 @@ from feedloom.sources.dataset import Dataset
 from feedloom.streaming.alerts import VIRAL_ALERTS, start_alerts
 from feedloom.streaming.counts import author_kind_totals, start_author_kind_counts
 from feedloom.streaming.ingest import ingest_totals, start_ingest_all
+from feedloom.streaming.matching import RETWEET_MATCHES, start_matching
 from feedloom.streaming.replay import Replay
 from feedloom.streaming.sessions import current_sessions, start_sessions
 from feedloom.streaming.trends import current_trends, start_trends
@@ -38,6 +39,11 @@ def test_sessions(replay, warehouse, odd_dir):
     assert_matches(current_sessions(warehouse), odd_dir, live.RETWEET_SESSIONS_STREAM_SQL)
 
 
+def test_matches(replay, warehouse, odd_dir):
+    replay.play(start_matching(replay.stream, replay.stream, warehouse, replay.run))
+    assert_matches(warehouse.table(RETWEET_MATCHES).read(), odd_dir, live.MATCH_RETWEETS_TO_TWEETS_STREAM_SQL)
+
+
 def test_alerts(replay, warehouse, odd_dir):
     replay.play(start_alerts(replay.stream, warehouse, replay.run))
     assert_matches(warehouse.table(VIRAL_ALERTS).read(), odd_dir, live.VIRAL_ALERTS_STREAM_SQL)

@@ -1,14 +1,20 @@
 import json
+from uuid import uuid4
 
 import pytest
 
 from feedloom.cli import PASSWORD_VARIABLE, main, open_broker, open_warehouse
 from feedloom.commands import COMMANDS
 from feedloom.maintenance.copy import plain_copy
+from feedloom.maintenance.history import PROFILE_HISTORY
+from feedloom.maintenance.merge import USER_PROFILES
+from feedloom.maintenance.window_totals import WindowTotals
 from feedloom.plans.workspace import new_database
 from feedloom.schemas import RETWEET, TWEET
 from feedloom.sources.brokers import KafkaBroker
-from feedloom.streaming.counts import current_totals, window_log
+from feedloom.streaming.bounded import passed_records
+from feedloom.streaming.counts import current_totals, window_log, window_snapshot
+from feedloom.streaming.matching import RETWEET_MATCHES
 from tests.builders import NOON, status, values, write_feed_file
 
 
@@ -19,6 +25,18 @@ def feedloom(spark, tmp_path):
     return lambda line: main(line.replace("~", str(tmp_path)).split(), spark)
 
 
+@pytest.fixture
+def shown(spark, feedloom, tmp_path):
+    """Runs a command line that delivers rows, and gives the values of some of their columns."""
+
+    def run(line, *columns):
+        output = str(tmp_path / uuid4().hex)
+        feedloom(f"{line} --output {output}")
+        return values(spark.read.parquet(output), *columns)
+
+    return run
+
+
 def test_from_feed_files_to_database_tables(spark, feedloom, capsys):
     database = new_database(spark)
     places = f"--broker ~/topics --tables {database.url} --jdbc-option numPartitions=2"
@@ -47,6 +65,73 @@ def test_from_backfill_through_republishing_to_a_second_warehouse(spark, feedloo
     assert (tmp_path / "archive/day=2020-02-27").is_dir()
 
 
+def test_streams_over_topics(feedloom, shown, warehouse):
+    places = f"--broker ~/topics --tables {warehouse.root}"
+    feedloom(f"split --feed ~/feed {places} --checkpoint ~/split")
+    for command in ("ingest", "count-author-kinds", "sessions", "alerts", "match"):
+        feedloom(f"{command} {places} --checkpoint ~/{command}")
+    for command in ("count", "count-closed", "dedupe"):
+        feedloom(f"{command} --topic tweet {places} --checkpoint ~/{command}")
+
+    current = f"current --tables {warehouse.root} --name"
+    assert shown(f"{current} ingest", "topic", "stored") == [("retweet", 1), ("tweet", 2), ("users", 1)]
+    assert shown(f"{current} tweet-counts", "count") == [2]
+    assert shown(f"{current} author-kinds", "author_kind", "count") == [("unknown", 2)]
+    assert shown(f"{current} sessions", "user_id", "retweets") == [(1, 1)]
+    assert values(warehouse.table(RETWEET_MATCHES).read(), "id", "original_id") == [(20, 10)]
+    assert values(warehouse.table(passed_records("tweet")).read(), "id") == [10, 11]
+
+
+def test_streams_over_files_pick_up_where_they_stopped(feedloom, shown, tmp_path):
+    def catch_up():
+        feedloom("count-files --feed ~/feed --tables ~/tables --checkpoint ~/count")
+        feedloom("land --feed ~/feed --tables ~/tables --checkpoint ~/land")
+        feedloom("trends --tables ~/tables --checkpoint ~/trends")
+
+    catch_up()
+    write_feed_file(tmp_path / "feed/b.jsonl", status(11), status(12, entities={"hashtags": [{"text": "Spark"}]}))
+    catch_up()
+    counts = shown("current --name file-counts --tables ~/tables", "topic", "count")
+    assert counts == [("retweet", 1), ("tweet", 3), ("users", 1)]
+    assert shown("current --name trends --tables ~/tables", "hashtag", "statuses") == [("spark", 1)]
+    assert shown("report --name trending_hashtags_stream --feed ~/feed", "hashtag", "statuses") == [("spark", 1)]
+
+
+def test_upkeep_of_backfilled_tables(feedloom, shown, tmp_path, warehouse):
+    tables = f"--tables {warehouse.root}"
+    write_feed_file(tmp_path / "later/b.jsonl", status(21, 2, retweeted_status=status(10, 3, retweet_count=7)))
+    feedloom(f"backfill --feed ~/feed {tables}")
+    feedloom(f"copy --topic tweet {tables}")
+    assert shown(f"verify-copy --topic tweet {tables}", "is_equal") == [True]
+
+    feedloom(f"split --feed ~/later --broker ~/topics {tables}")
+    for command in ("update-counters --feed ~/later", "recover-authors --feed ~/later", "update-totals --topic tweet"):
+        feedloom(f"{command} {tables}")
+    for command in ("update-profiles", "profile-history", "update-totals --topic tweet"):
+        feedloom(f"{command} --broker ~/topics {tables}")
+    feedloom(f"snapshot --topic tweet {tables} --checkpoint ~/snapshot")
+
+    assert shown(f"verify-copy --topic tweet {tables}", "is_equal") == [False]
+    assert values(warehouse.table(TWEET.table).read(), "id", "retweet_count") == [(10, 7), (11, None)]
+    assert values(warehouse.table(USER_PROFILES).read(), "id") == [1, 2, 3]
+    assert values(warehouse.table(PROFILE_HISTORY).read(), "id", "version") == [(2, 1)]
+    assert values(WindowTotals(warehouse, "tweet").read(), "count", "added") == [(2, 0)]
+    assert values(warehouse.table(window_snapshot("tweet")).read(), "count") == [2]
+
+
+def test_reports_run_on_the_places_that_the_jobs_wrote(feedloom, shown):
+    feedloom("backfill --feed ~/feed --tables ~/tables")
+    feedloom("split --feed ~/feed --broker ~/topics --tables ~/tables")
+    assert shown("report --name feed_file_report --feed ~/feed", "file_name", "unusable") == [("a.jsonl", 1)]
+    assert shown("report --name retweet_spread --tables ~/tables", "original_id", "retweets") == [(10, 1)]
+    assert shown("report --name reconcile_topics_with_tables --broker ~/topics --tables ~/tables", "missing") == [0] * 3
+    assert sum(shown("report --name forecast_window_counts --tables ~/tables --day 2020-02-27", "actual")) == 1
+    with pytest.raises(ValueError, match="needs the broker"):
+        feedloom("report --name arrival_lateness --tables ~/tables")
+    with pytest.raises(ValueError, match="needs a day"):
+        feedloom("report --name forecast_window_counts --tables ~/tables")
+
+
 def test_a_report_runs_by_name(spark, feedloom, tmp_path, odd_dir):
     feedloom(f"report --name stored_table_health --data {odd_dir} --output ~/health")
     assert values(spark.read.parquet(str(tmp_path / "health")), "topic") == ["retweet", "tweet", "users"]

@@ -30,7 +30,8 @@ def test_unreadable_dates_are_null(spark):
 
 def test_message_dates_survive_reading_and_writing(spark):
     skipped_by_local_clocks, repeated_by_local_clocks = "2019-03-10 02:30:00.000000", "2019-11-03 04:00:00.000001"
-    texts = [skipped_by_local_clocks, repeated_by_local_clocks, "1969-12-31 23:59:59.999999", "0001-01-01 00:00:00.500000"]
+    texts = [skipped_by_local_clocks, repeated_by_local_clocks]
+    texts += ["1969-12-31 23:59:59.999999", "0001-01-01 00:00:00.500000"]
     assert apply(spark, lambda text: dates.format_message_date(dates.parse_message_date(text)), texts) == texts
 
 

@@ -32,7 +32,8 @@ def test_damaged_documents_parse_exactly_when_python_parses_them(spark):
     texts = []
     for _ in range(4000):
         start = dice.randrange(len(whole) + 1)
-        texts.append(whole[:start] + dice.choice(["", *'{}[]",:\\ x1']) + whole[start + dice.choice([0, 1, 2, 9, 200]) :])
+        inserted = dice.choice(["", *'{}[]",:\\ x1'])
+        texts.append(whole[:start] + inserted + whole[start + dice.choice([0, 1, 2, 9, 200]) :])
 
     def is_object(text):
         try:
@@ -40,7 +41,8 @@ def test_damaged_documents_parse_exactly_when_python_parses_them(spark):
         except ValueError:
             return False
 
-    assert [text for text, parsed in zip(texts, parse_all(spark, texts)) if (parsed is not None) != is_object(text)] == []
+    outcomes = zip(texts, parse_all(spark, texts))
+    assert [text for text, parsed in outcomes if (parsed is not None) != is_object(text)] == []
 
 
 def test_ids_are_exact_or_null(spark):

@@ -51,7 +51,8 @@ def test_delay_quantiles(spark, folder):
     for (_, size, *quantiles), (_, delays) in zip(result, expected):
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert estimate in delays
-            assert bisect_left(delays, estimate) / size - 0.005 <= share <= bisect_right(delays, estimate) / size + 0.005
+            assert bisect_left(delays, estimate) / size - 0.005 <= share
+            assert share <= bisect_right(delays, estimate) / size + 0.005
 
 
 def test_heavy_originals(spark, folder):

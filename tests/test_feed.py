@@ -8,7 +8,7 @@ from feedloom.operators.statuses import FEED_QUARANTINE
 from feedloom.schemas import RETWEET, TOPICS, TWEET, USERS
 from feedloom.session import default_settings
 from feedloom.sources.brokers import FolderBroker
-from feedloom.sources.feed_files import read_feed_files, watch_feed_files
+from feedloom.sources.feed_files import numbered, read_feed_files, scan_feed_files, watch_feed_files
 from feedloom.streaming.counts import FEED_WINDOW_LOG, current_totals, start_feed_counts
 from feedloom.streaming.runner import Run, follow
 from tests.builders import NOON, forget_last_commit, lines, status, values, write_feed_file
@@ -28,8 +28,20 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     files["packed.gz"] = ["first", "last"]
 
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = values(read_feed_files(spark, str(folder)), "file_name", "line_no", "line")
-    assert numbered == sorted((name, n, line) for name in files for n, line in enumerate(files[name], start=1))
+        found = values(read_feed_files(spark, str(folder)), "file_name", "line_no", "line")
+    assert found == sorted((name, n, line) for name in files for n, line in enumerate(files[name], start=1))
+
+
+def test_line_numbers_hold_when_later_jobs_would_split_the_file_elsewhere(spark, tmp_path):
+    """That is what a lost executor does, since the size of a block follows the number of cores."""
+    content = [str(n) for n in range(1, 3001)]
+    write_feed_file(tmp_path / "long.jsonl", *content)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}):
+        written = read_feed_files(spark, str(tmp_path))
+        with numbered(scan_feed_files(spark, str(tmp_path))) as kept:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+            assert values(kept, "line_no", "line") == list(enumerate(content, start=1))
+            assert values(written, "line_no", "line") == list(enumerate(content, start=1))
 
 
 def test_a_status_is_split_into_its_records(spark, broker, warehouse):

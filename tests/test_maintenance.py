@@ -85,7 +85,8 @@ def test_merging_the_same_messages_again_changes_nothing(spark, warehouse):
 
 def test_only_newer_profiles_are_upserted_and_only_once(spark, warehouse):
     seed_profiles(stored(spark, USERS, {"id": 1, "name": "old"}, {"id": 2, "name": "old"}), warehouse)
-    topic = messages(spark, message("users", 1, name="tie"), message("users", 2, arrived=1), message("users", 3, name="new"))
+    sent = [message("users", 1, name="tie"), message("users", 2, arrived=1), message("users", 3, name="new")]
+    topic = messages(spark, *sent)
     assert values(upsert_profiles(topic, warehouse), "id", "action") == [(2, "updated"), (3, "inserted")]
     assert upsert_profiles(topic, warehouse).count() == 0
     assert values(warehouse.table(USER_PROFILES).read(), "id", "name") == [(1, "old"), (2, None), (3, "new")]
@@ -93,7 +94,8 @@ def test_only_newer_profiles_are_upserted_and_only_once(spark, warehouse):
 
 def test_counters_only_rise_and_other_columns_stay(spark, warehouse):
     tweets = warehouse.table(TWEET.table)
-    tweets.append(stored(spark, TWEET, {"id": 1, "retweet_count": 5, "favorite_count": 5}, {"id": 2, "retweet_count": 5}))
+    rows = [{"id": 1, "retweet_count": 5, "favorite_count": 5}, {"id": 2, "retweet_count": 5}]
+    tweets.append(stored(spark, TWEET, *rows))
     originals = [status(1, text="seen", retweet_count=9, favorite_count=1), status(2), status(3, text="new")]
     feed = lines(spark, *(status(20 + n, retweeted_status=original) for n, original in enumerate(originals)))
     assert values(refresh_counters(feed, tweets), "id", "action") == [(1, "updated"), (3, "inserted")]
@@ -133,4 +135,5 @@ def test_an_archive_load_touches_only_the_days_that_gain_rows(spark, tmp_path):
     for _ in range(2):
         archive.load(late, load_no=2)
     assert files("2020-02-27") == untouched
-    assert values(archive.summary(2), "day", "rows", "added") == [("2020-02-27", 1, 0), ("2020-02-28", 1, 1), ("unknown", 2, 1)]
+    days = values(archive.summary(2), "day", "rows", "added")
+    assert days == [("2020-02-27", 1, 0), ("2020-02-28", 1, 1), ("unknown", 2, 1)]

@@ -25,7 +25,8 @@ from tests.test_network import LINKS_SQL, edge_table
 
 def test_the_forecast_beats_a_constant(spark):
     folder = data_dir("sf0.1")
-    counts = {start: count for count, start, _ in ask_rows(folder, f"WITH {sql.STORED} {sql.window_counts('retweets')}")}
+    windows = ask_rows(folder, f"WITH {sql.STORED} {sql.window_counts('retweets')}")
+    counts = {start: count for count, start, _ in windows}
     starts, actual, forecast = map(np.array, zip(*values(models.forecast_window_counts(spark, folder))))
     assert len(set(starts)) == 96 and list(actual) == [counts.get(start, 0) for start in starts]
 
@@ -51,7 +52,8 @@ def test_retweets_are_predicted_better_than_chance(spark):
 
     scored = pd.DataFrame(values(result), columns=result.columns)
     hits = scored.was_retweeted.sum()
-    area = (scored.probability.rank()[scored.was_retweeted].sum() - hits * (hits + 1) / 2) / (hits * (len(scored) - hits))
+    rank_sum = scored.probability.rank()[scored.was_retweeted].sum()
+    area = (rank_sum - hits * (hits + 1) / 2) / (hits * (len(scored) - hits))
     assert scored.probability.between(0, 1).all() and area >= 0.65
 
 
@@ -106,17 +108,20 @@ def test_recommendations_find_held_out_links_more_often_than_popularity(spark):
 def test_in_a_small_network_every_new_author_is_recommended(spark, odd_dir):
     links = {link[:2] for link in ask_rows(odd_dir, LINKS_SQL)}
     accounts = "SELECT user_id FROM stored_tweets UNION SELECT user_id FROM stored_retweets EXCEPT SELECT NULL"
-    possible = {(account, author) for account, in ask_rows(odd_dir, accounts) for _, author in links if author != account}
+    everyone = [account for (account,) in ask_rows(odd_dir, accounts)]
+    possible = {(account, author) for account in everyone for _, author in links if author != account}
     assert values(network.recommend_authors(spark, odd_dir), "user_id", "author_id") == sorted(possible - links)
 
 
 def test_a_tireless_retweeter_scores_far_above_a_person(spark):
     dice = random.Random(6)
     bot = {"id": 1, "created_at": at(-10 * 1440), "statuses_count": 9000, "friends_count": 900, "followers_count": 3}
-    person = {"id": 2, "created_at": at(-3000 * 1440), "statuses_count": 4000, "friends_count": 200, "followers_count": 250}
+    person = {"id": 2, "created_at": at(-3000 * 1440), "statuses_count": 4000}
+    person |= {"friends_count": 200, "followers_count": 250}
     retweets = [{"id": n, "user_id": 1, "created_at": at(20 * n)} for n in range(500)]
     tweets = [{"id": n, "user_id": 2, "created_at": at(n // 3 * 1440 + dice.uniform(0, 600))} for n in range(60)]
-    tables = stored(spark, USERS, bot, person, {"id": 3}), stored(spark, TWEET, *tweets), stored(spark, RETWEET, *retweets)
+    users = stored(spark, USERS, bot, person, {"id": 3})
+    tables = users, stored(spark, TWEET, *tweets), stored(spark, RETWEET, *retweets)
     scores = dict(values(automation_scores(*tables), "user_id", "score"))
     assert scores[1] > 0.8 and scores[2] < 0.2 and scores[3] == 0
 

@@ -14,6 +14,7 @@ from feedloom.graph.forest import find_roots
 from feedloom.graph.pagerank import page_rank
 from feedloom.plans import network, sql
 from feedloom.schemas import RETWEET
+from feedloom.session import default_settings
 from tests.builders import NOON, at, stored, values
 from tests.oracle import ask_rows, data_dir
 
@@ -79,6 +80,18 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert values(connected_components(edge_table(spark, edges))) == plain_components(edges)
 
 
+def test_components_that_no_task_sees_whole(spark):
+    dice = random.Random(8)
+    chain = [(a, b, 1) for a, b in pairwise([-(2**63), *range(3000), 2**63 - 1])]
+    edges = chain + [(dice.randrange(5000, 9000), dice.randrange(9000, 12_000), 1) for _ in range(4000)]
+    small_pieces = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+    }
+    with default_settings(spark, small_pieces):
+        assert values(connected_components(edge_table(spark, edges))) == plain_components(edges)
+
+
 def test_roots_of_a_deep_thread_and_a_wide_one(spark):
     children = [(n, n - 1) for n in range(1, 300)] + [(n, 1000) for n in range(1001, 4000)]
     expected = [(n, 0, n) for n in range(1, 300)] + [(n, 1000, 1) for n in range(1001, 4000)]

@@ -86,4 +86,5 @@ def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
 
 
 def test_empty_bloom_filter_holds_nothing(spark):
-    assert values(probe_filter(spark.range(2), "id", build_filter(spark.range(0), "id"), "maybe"), "maybe") == [False] * 2
+    empty = build_filter(spark.range(0), "id")
+    assert values(probe_filter(spark.range(2), "id", empty, "maybe"), "maybe") == [False] * 2

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators.messages import topic_records
-from feedloom.plans import copies, counts, ingest, messages, sql
+from feedloom.plans import copies, counts, feed, ingest, messages, sql
 from feedloom.plans.catalog import all_plans
 from feedloom.schemas import ARRIVAL_ORDER, RETWEET
 from tests.builders import values
@@ -24,13 +24,21 @@ def test_plan_matches_its_sql(spark, any_dir, name):
 
 def test_previews_are_the_first_messages_whole_and_indented(spark, any_dir):
     first_twenty = f"""{sql.WITH_MESSAGES}
-        SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY {sql.ARRIVAL}) AS n, partition_id, msg_offset, id, doc
+        SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY {sql.ARRIVAL}) AS n,
+               partition_id, msg_offset, id, doc
         FROM valid WHERE topic <> 'users' QUALIFY n <= 20 ORDER BY ALL"""
     shown, expected = values(messages.preview_topics(spark, any_dir)), ask_rows(any_dir, first_twenty)
     assert [(*row, json.loads(text)) for *row, text in shown] == [(*row, json.loads(text)) for *row, text in expected]
     assert all(text.startswith('{\n  "') for *_, text in shown)
 
 
+def test_file_previews_are_the_first_statuses_whole(spark, any_dir):
+    firsts = f"""{sql.WITH_FEED}
+        SELECT DISTINCT ON (file_name) file_name, line_no, status_id, line FROM statuses ORDER BY file_name, line_no"""
+    shown, expected = values(feed.preview_feed_files(spark, any_dir)), ask_rows(any_dir, firsts)
+    assert [(*row, json.loads(text)) for *row, text in shown] == [(*row, json.loads(text)) for *row, text in expected]
+
+
 def test_republished_retweets_ingest_to_the_stored_rows(spark, any_dir):
     published = copies.republish_stored_retweets(spark, any_dir)
     described = f"""WITH {sql.STORED}
@@ -39,7 +47,8 @@ def test_republished_retweets_ingest_to_the_stored_rows(spark, any_dir):
     assert_matches(published.drop("msg_value"), any_dir, described)
 
     ingested = topic_records(published.withColumns(dict.fromkeys(ARRIVAL_ORDER, F.lit(0))), RETWEET)
-    assert_matches(ingested.drop(*ARRIVAL_ORDER), any_dir, f"WITH {sql.STORED} SELECT * EXCLUDE inserted_at FROM retweets")
+    stored_rows = f"WITH {sql.STORED} SELECT * EXCLUDE inserted_at FROM retweets"
+    assert_matches(ingested.drop(*ARRIVAL_ORDER), any_dir, stored_rows)
 
 
 def test_closed_windows_hold_every_punctual_retweet(spark, any_dir):

@@ -89,6 +89,13 @@ def test_closed_windows_are_emitted_once_and_forgotten(inbox, warehouse, run):
     assert state_rows(query) == 2
 
 
+def test_windows_before_1970_close_like_any_other(inbox, warehouse, run):
+    in_1962 = -30_000_000
+    inbox.deliver(message("retweet", 1, in_1962), message("retweet", 2, in_1962 + 25, arrived=1))
+    follow(start_closed_counts(inbox.stream, "retweet", warehouse, run))
+    assert values(warehouse.table(closed_windows("retweet")).read()) == [(1, at(in_1962), at(in_1962 + 15))]
+
+
 def test_ids_are_remembered_for_the_horizon_only(inbox, warehouse, run):
     years_ago = -10**6
     for batch in [[(1, 0), (1, 5)], [(1, 60), (2, 200)], [(1, 201)]]:
@@ -121,6 +128,13 @@ def test_retweets_match_their_original_whichever_arrives_first(inbox, warehouse,
     assert matches == [(10, 7, 0), (12, 7, 86_400)]
 
 
+def test_the_retweets_of_a_viral_original_are_matched_by_all_tasks(inbox, warehouse, run):
+    inbox.deliver(message("tweet", 1), *(message("retweet", n, 1, retweeted_status={"id": 1}) for n in range(2000)))
+    follow(start_matching(inbox.stream, inbox.stream, warehouse, run))
+    per_task = values(warehouse.table(RETWEET_MATCHES).read().groupBy(F.input_file_name()).count(), "count")
+    assert sum(per_task) == 2000 and max(per_task) < 1000
+
+
 def test_alerts_come_once_in_the_micro_batch_that_reaches_the_milestone(inbox, warehouse, run):
     alerts = []
     for ids in (range(1, 5), range(3, 6), range(6, 601)):

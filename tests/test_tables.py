@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from feedloom.plans.workspace import new_database
 from feedloom.schemas import TWEET
 from feedloom.session import default_settings
-from feedloom.sources.scratch import materialize
 from tests.builders import at, stored, values
 
 
@@ -108,8 +107,3 @@ def test_a_running_reader_keeps_its_rows_through_a_replacement(spark, warehouse)
     table.replace(tweets(spark, 2))
     assert values(earlier, "id") == [1]
     assert not list(Path(table.location).glob("_staging*"))
-
-
-def test_scratch_files_go_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
