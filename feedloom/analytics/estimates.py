@@ -23,7 +23,8 @@ def active_accounts(tweets: DataFrame, retweets: DataFrame) -> DataFrame:
     """The estimated number of distinct accounts that posted or retweeted in each 15-minute window."""
     posts = union_all(table.select("id", "user_id", "created_at") for table in (tweets, retweets)).dropna()
     accounts = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _REGISTER_BITS))
-    return count_per_window(posts, measures=[accounts.alias("accounts")]).drop("count")
+    windows = count_per_window(posts, measures=[accounts.alias("accounts")])
+    return windows.select("window_start", "window_end", "accounts")
 
 
 def daily_account_sketches(posts: DataFrame) -> DataFrame:

@@ -92,8 +92,9 @@ def _choose(options: DataFrame, total: int, step: int) -> DataFrame:
     )
 
     # Two nodes that each moved to the other's group would swap for ever. So a move to a larger group is always
-    # made, and a move to a smaller one only on the toss of a coin.
+    # made, and a move to a smaller one only on the toss of a coin. A hub never leaves its followers for a group
+    # that is smaller than itself.
     upwards = F.expr("(best.volume, best.group) > (own.volume, own.group)")
-    lucky = F.lit(step > 0) & (F.xxhash64(F.lit(step), "node") > 0)
+    lucky = F.expr("best.volume > degree") & (F.xxhash64(F.lit(step), "node") > 0)
     group = F.when(upwards | lucky, F.col("best.group")).otherwise(F.col("own.group"))
     return choices.select("node", "degree", group.alias("group"), (F.col("own.surplus") / total).alias("modularity"))

@@ -30,6 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if levels and not hot.rows:
             return unfold(levels)
         levels.append(Grouping(sightings.groupBy("node").agg(F.min("group").alias("group")), hot))
+        # A node has one sighting per chunk at most, however many edges it has.
         chosen = F.min("group").over(Window.partitionBy("node"))
         edges = sightings.select(F.col("group").alias("source"), chosen.alias("target")).where("source <> target")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.dates import utc_day
 from feedloom.operators.dedupe import first_stored
 from feedloom.schemas import schema_of, topic_named
-from feedloom.sources.files import Folder
+from feedloom.sources.files import Folder, write_parquet
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class DailyArchive:
         day = F.coalesce(utc_day("created_at").cast("string"), F.lit("unknown"))
         # Rebalancing gives a quiet day one file, and still splits a busy day among many writers.
         by_day = new_rows.withColumns({"load_no": F.lit(load_no), "day": day}).hint("rebalance", "day")
-        by_day.write.mode("append").partitionBy("day").parquet(self.root)
+        write_parquet(by_day, self.root, by="day")
 
     def summary(self, load_no: int) -> DataFrame:
         """Per day, the number of ``rows``, how many of them one load ``added``, and the range of their ids."""

@@ -27,9 +27,7 @@ def recommend(accounts: DataFrame, links: DataFrame, size: int = 10) -> DataFram
     """For each ``user_id`` in ``accounts``, its ``size`` best new authors by ``position``, with their ``score``."""
     links, busy_accounts = materialize_keyed(links, "source")
     known = links.selectExpr("source AS user_id", "target AS author_id")
-    own_community = communities(links).selectExpr("user_id", "string(community_id) AS crowd")
-    everyone = accounts.select("user_id", F.lit(_EVERYONE).alias("crowd")).dropna().distinct()
-    memberships, large_crowds = materialize_keyed(union_all([own_community, everyone]), "crowd")
+    memberships, large_crowds = materialize_keyed(_memberships(accounts, links), "crowd")
 
     fans = lookup(known, memberships, "user_id", "inner", busy_accounts).groupBy("crowd", "author_id").count()
     pages = materialize(_ranking_pages(fans))
@@ -47,6 +45,14 @@ def recommend(accounts: DataFrame, links: DataFrame, size: int = 10) -> DataFram
     return best.select("user_id", "position", "author_id", "score")
 
 
+def _memberships(accounts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each account once for its community, if it has one, and once for everyone. Those asked for are ``wanted``."""
+    wanted = accounts.select("user_id").dropna().distinct().withColumn("wanted", F.lit(True))
+    crowds = F.array_compact(F.array(F.col("community_id").cast("string"), F.lit(_EVERYONE)))
+    members = communities(links).join(wanted, "user_id", "full")
+    return members.select("user_id", "wanted", F.explode(crowds).alias("crowd"))
+
+
 def _ranking_pages(fans: DataFrame) -> DataFrame:
     """Each crowd's authors by falling ``count`` of fans, with their ``place``, in pages of a fixed length."""
     by_fans = ordered_groups(fans.withColumn("falling", -F.col("count")), "crowd", ["falling", "author_id"])
@@ -61,7 +67,7 @@ def _requests(
     """The pages that each account reads of its crowds' rankings, to a ``depth`` that skips itself and all it knows."""
     lengths = pages.groupBy("crowd").agg(F.count("*").alias("pages"))
     crowds = memberships.groupBy("crowd").agg(F.count("*").alias("members")).join(lengths, "crowd")
-    readers = lookup(memberships, crowds, "crowd", "inner", large_crowds)
+    readers = lookup(memberships.where("wanted"), crowds, "crowd", "inner", large_crowds)
     informed = readers.join(known.groupBy("user_id").count(), "user_id", "left")
     depth = F.zeroifnull("count") + size + 1
     numbers = F.sequence(F.lit(1), F.least("pages", F.ceil(depth / _AUTHORS_PER_PAGE)))

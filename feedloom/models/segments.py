@@ -27,8 +27,10 @@ class Segmentation:
 def segment_accounts(users: DataFrame, segments: int = 8, seed: int = 1) -> Segmentation:
     """Cluster accounts by k-means on the logarithms of their latest counters."""
     logs = (log_count(counter).alias(axis) for axis, counter in _AXES.items())
-    points, [accounts] = materialize_measuring(last_stored(users).select("id", *logs), F.count("*"))
-    assigned = materialize(_assign(points, segments, seed) if accounts else points.withColumn("segment", F.lit(0)))
+    # Spark's k-means fails unless there are two different points.
+    point = F.struct(*_AXES)
+    points, [vary] = materialize_measuring(last_stored(users).select("id", *logs), F.min(point) != F.max(point))
+    assigned = materialize(_assign(points, segments, seed) if vary else points.withColumn("segment", F.lit(0)))
 
     # The fitted centres lag one step behind the last assignment, so they are taken anew from the members.
     means = (F.avg(axis).alias(axis) for axis in _AXES)

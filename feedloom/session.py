@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Unlike the default INT96, this encoding has statistics, so time filters skip row groups. It is also faster to write.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+_settings_lock = Lock()
+_open_blocks: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def build_session(app_name: str) -> SparkSession:
     """A session for the command line. Master, memory and parallelism are left to ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # Recording the call site of every column expression takes several calls to the JVM each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -37,15 +46,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of the block, those of ``settings`` that the session has not chosen itself.
+
+    Where blocks overlap in several threads, a setting stays until the last of them ends.
+    """
+    with _settings_lock:
+        blocks = _open_blocks.setdefault(spark, Counter())
+        held = [key for key in settings if blocks[key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not blocks[key]:
+                spark.conf.set(key, settings[key])
+            blocks[key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in held:
+                blocks[key] -= 1
+                if not blocks[key]:
+                    spark.conf.unset(key)
 
 
 @contextmanager

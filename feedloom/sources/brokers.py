@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.schemas import MESSAGE_COLUMNS, Columns, schema_of
-from feedloom.sources.files import Folder
+from feedloom.session import shuffle_partitions
+from feedloom.sources.files import Folder, write_parquet
 
 # Each message column, and its name in Spark's Kafka connector.
 _KAFKA_NAMES = {
@@ -23,6 +24,7 @@ _KAFKA_NAMES = {
     "msg_value": "value",
     "headers": "headers",
 }
+_MESSAGES_PER_TASK = 500_000
 
 
 class Broker(Protocol):
@@ -51,7 +53,10 @@ class KafkaBroker:
     connector: str = "kafka"
 
     def subscribe(self, topics: Iterable[str]) -> DataFrame:
-        return self._as_messages(self.spark.readStream.load(format=self.connector, **self._subscription(topics)))
+        # A backlog is worked off in micro-batches of bounded size, each of which is checkpointed.
+        pace = {"maxOffsetsPerTrigger": str(shuffle_partitions(self.spark) * _MESSAGES_PER_TASK)}
+        options = pace | self._subscription(topics)
+        return self._as_messages(self.spark.readStream.load(format=self.connector, **options))
 
     def read(self, topics: Iterable[str]) -> DataFrame:
         return self._as_messages(self.spark.read.load(format=self.connector, **self._subscription(topics)))
@@ -101,7 +106,7 @@ class FolderBroker:
     def publish(self, messages: DataFrame, load: str | None = None) -> None:
         root = Folder(self.spark, self.root)
         with root.staging() as staging:
-            messages.withColumn("to", F.col("topic")).write.partitionBy("to").parquet(staging.path)
+            write_parquet(messages.withColumn("to", F.col("topic")), staging.path, by="to")
             for name in staging.names("to="):
                 target = root / name.removeprefix("to=") / (load or uuid4().hex)
                 if not target.exists():

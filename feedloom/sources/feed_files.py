@@ -37,7 +37,9 @@ def watch_feed_files(spark: SparkSession, folder: str, **options: str) -> DataFr
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
     """
-    return _in_blocks(spark.readStream.options(**options).text(folder, recursiveFileLookup=True), folder)
+    # By default Spark passes over a new file whose modification time is a week older than that of the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d").options(**options)
+    return _in_blocks(reader.text(folder, recursiveFileLookup=True), folder)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""The few file-system calls that Spark has no DataFrame API for, on whichever store a path names."""
+"""Parquet output, and the few file-system calls that Spark has no DataFrame API for, on any store that Hadoop reads."""
 
 from __future__ import annotations
 
@@ -6,7 +6,15 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from feedloom.session import PARQUET_SETTINGS, default_settings
+
+
+def write_parquet(rows: DataFrame, path: str, by: str | None = None) -> None:
+    """Add ``rows`` to a Parquet folder, in a subfolder for each value of column ``by`` if that is given."""
+    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.parquet(path, mode="append", partitionBy=by)
 
 
 class Folder:

@@ -6,13 +6,16 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Thread
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from feedloom.session import runs_on_one_machine
-from feedloom.sources.files import Folder
+from feedloom.sources.files import Folder, write_parquet
+
+_OBSERVATION_WAIT_SECONDS = 10
 
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
@@ -41,17 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list[Any]]:
     """``materialize``, and the values of aggregates over all rows, which are taken during the write."""
-    observation = Observation()
-    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
-    written = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
-    values = observation.get
-    return written, [values[name] for name in named]
+    observation, observed = Observation(), {}
+    names = [f"measure_{number}" for number in range(len(measures))]
+    written = materialize(rows.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names))))
+
+    # Observed values come by way of Spark's listener bus, which may drop them under load.
+    listener = Thread(target=lambda: observed.update(observation.get), daemon=True)
+    listener.start()
+    listener.join(_OBSERVATION_WAIT_SECONDS)
+    return written, [observed[name] for name in names] if observed else list(written.agg(*measures).first())
 
 
 def _application_root(spark: SparkSession) -> str:

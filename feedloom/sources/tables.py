@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.schemas import TableSpec, schema_of
-from feedloom.sources.files import Folder
+from feedloom.sources.files import Folder, write_parquet
 
 
 class Source(Protocol):
@@ -94,12 +94,12 @@ class ParquetTable:
         target = self._generation() / f"load={load or uuid4().hex}"
         if not target.exists():
             with self._folder.staging() as staging:
-                conform(rows, self.spec).write.parquet(staging.path)
+                write_parquet(conform(rows, self.spec), staging.path)
                 staging.move_to(target)
 
     def replace(self, rows: DataFrame) -> None:
         with self._folder.staging() as staging:
-            conform(rows, self.spec).write.parquet(f"{staging.path}/load={uuid4().hex}")
+            write_parquet(conform(rows, self.spec), f"{staging.path}/load={uuid4().hex}")
             staging.move_to(self._generation(ahead=1))
 
     def _generation(self, ahead: int = 0) -> Folder:

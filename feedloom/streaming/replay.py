@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.dates import floor_div, period_number
-from feedloom.sources.files import Folder
+from feedloom.sources.files import Folder, write_parquet
 from feedloom.sources.scratch import scratch_path
 from feedloom.streaming.runner import Progress, Run
 
@@ -27,7 +27,7 @@ class Replay:
         folder = Folder(spark, scratch_path(spark, "replay"))
         self._waiting = folder / "waiting"
         self._released = (folder / "released").create()
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(self._waiting.path)
+        write_parquet(rows.withColumn(_PART, part), self._waiting.path, by=_PART)
         self.stream = spark.readStream.schema(rows.schema).parquet(self._released.path, recursiveFileLookup=True)
         self.run = Run((folder / "checkpoint").path, interval="0 seconds")
 

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-Xms2g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")

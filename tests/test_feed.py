@@ -1,5 +1,7 @@
 import gzip
 import json
+import os
+import time
 
 import pytest
 
@@ -102,3 +104,12 @@ def test_watched_files_are_published_and_counted_once_despite_a_crash(spark, tmp
     assert published == [("1.jsonl", 1, 10), ("2.jsonl", 1, 11), ("2.jsonl", 2, 10)]
     assert values(warehouse.table(FEED_QUARANTINE).read(), "file_name", "line_no") == [("1.jsonl", 2)]
     assert values(current_totals(warehouse.table(FEED_WINDOW_LOG)), "topic", "count") == [("tweet", 2), ("users", 1)]
+
+
+def test_an_old_file_that_turns_up_late_is_still_published(spark, tmp_path, broker, warehouse, run):
+    folder = tmp_path / "feed"
+    for status_id, modified in [(11, time.time()), (10, NOON.timestamp())]:
+        write_feed_file(folder / f"{status_id}.jsonl", status(status_id))
+        os.utime(folder / f"{status_id}.jsonl", (modified, modified))
+        follow(start_publishing(watch_feed_files(spark, str(folder)), broker, warehouse, run))
+    assert values(broker.read(["tweet"]), "id") == [10, 11]

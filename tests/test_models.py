@@ -87,6 +87,12 @@ def test_fewer_accounts_than_segments(spark, accounts):
     assert sum(values(segmentation.segments, "accounts")) == accounts
 
 
+def test_fewer_different_accounts_than_segments(spark):
+    segmentation = segment_accounts(stored(spark, USERS, *({"id": n, "listed_count": n % 2} for n in range(20))))
+    assert values(segmentation.segments, "accounts") == [10, 10]
+    assert values(segmentation.members, "distance") == pytest.approx([0] * 20)
+
+
 def test_recommendations_find_held_out_links_more_often_than_popularity(spark):
     dice = random.Random(5)
     links = ask_rows(data_dir("sf0.01"), LINKS_SQL)

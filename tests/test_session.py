@@ -1,8 +1,10 @@
+from contextlib import ExitStack
 from pathlib import Path
-from threading import Barrier
+from threading import Barrier, Event
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from feedloom.session import default_settings, run_together
@@ -34,6 +36,14 @@ def test_measures_are_taken_while_writing(spark, size, expected):
     assert (rows.count(), measures) == (size, expected)
 
 
+def test_measures_are_computed_again_if_their_report_is_lost(spark, monkeypatch):
+    test_over = Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: test_over.wait(30) and {}))
+    monkeypatch.setattr("feedloom.sources.scratch._OBSERVATION_WAIT_SECONDS", 0.1)
+    assert materialize_measuring(spark.range(5), F.sum("id"))[1] == [10]
+    test_over.set()
+
+
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     chosen = spark.conf.get("spark.sql.shuffle.partitions")
     with default_settings(spark, {"spark.sql.shuffle.partitions": "99", "spark.feedloom.example": "on"}):
@@ -42,6 +52,15 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     assert spark.conf.get("spark.feedloom.example", None) is None
 
 
+def test_a_default_stays_until_the_last_of_overlapping_blocks_ends(spark):
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(default_settings(spark, {"spark.feedloom.example": "on"}))
+        first.close()
+        assert spark.conf.get("spark.feedloom.example") == "on"
+    assert spark.conf.get("spark.feedloom.example", None) is None
+
+
 def test_actions_run_side_by_side_and_all_end_before_a_failure_is_raised(spark):
     both_started, counts = Barrier(2, timeout=30), []
 
