@@ -12,7 +12,7 @@ from feedloom.functions.dates import parse_message_date
 from feedloom.functions.documents import exactly, indented, is_missing, once
 from feedloom.operators.messages import parse_message, utf8_text, valid_messages
 from feedloom.operators.ranking import top_per_group
-from feedloom.schemas import ARRIVAL_ORDER, LINK_COLUMNS, topic_named
+from feedloom.schemas import ARRIVAL_ORDER, LINK_COLUMNS, MESSAGE_COLUMNS, TableSpec, pick, topic_named
 from feedloom.sources.scratch import materialize_measuring
 
 _TRIED_PER_PREVIEWED = 10
@@ -57,6 +57,13 @@ def check_parsing(messages: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def failure_table(topic: str) -> TableSpec:
+    """Table ``<topic>_failure``, for the rows of ``parse_failures``."""
+    position = ("partition_id", "msg_offset")
+    columns = {**pick(MESSAGE_COLUMNS, *position), "content": "string"}
+    return TableSpec(f"{topic_named(topic).name}_failure", columns, key=position)
+
+
 def parse_failures(checked: DataFrame) -> DataFrame:
     """The failed messages from ``check_parsing``, with their ``content`` as text; stray bytes show as U+FFFD."""
     content = F.make_valid_utf8(F.col("msg_value").cast("string"))

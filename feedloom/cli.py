@@ -38,6 +38,7 @@ _FLAGS: dict[str, dict[str, Any]] = {
     "slide_minutes": {"type": int, "help": "distance between window starts; by default windows do not overlap"},
     "wait_minutes": {"type": int, "help": "how long state is kept"},
     "mode": {"choices": ["append", "replace", "incremental"]},
+    "whole": {"action": "store_true", "help": "publish all members of each record, not only the declared ones"},
     "size": {"type": int, "help": "number of messages"},
     "load_no": {"type": int, "help": "number to record with the rows that this load adds"},
     "data": {"help": "dataset folder of Parquet extracts, in place of --feed, --broker and --tables"},

@@ -17,6 +17,7 @@ COMMANDS = {
     "alerts": streams.alerts,
     "match": streams.match,
     "trends": streams.trends,
+    "monitor": streams.monitor,
     "tail": streams.tail,
     "copy": upkeep.copy,
     "compact": upkeep.compact,

@@ -19,14 +19,15 @@ def split(
     tables: Warehouse,
     checkpoint: str | None = None,
     interval: str | None = None,
+    whole: bool = False,
 ) -> None:
     """Publish feed files as user, tweet and retweet messages; with a checkpoint, only the files not yet published."""
     if checkpoint:
-        follow(start_publishing(watch_feed_files(spark, feed), broker, tables, Run(checkpoint, interval)))
+        follow(start_publishing(watch_feed_files(spark, feed), broker, tables, Run(checkpoint, interval), whole=whole))
     elif interval:
         raise ValueError("watching for new files needs a checkpoint")
     else:
-        publish_feed(scan_feed_files(spark, feed), broker, tables)
+        publish_feed(scan_feed_files(spark, feed), broker, tables, whole=whole)
 
 
 def backfill(spark: SparkSession, feed: str, tables: Warehouse) -> None:

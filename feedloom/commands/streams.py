@@ -17,7 +17,7 @@ from feedloom.streaming.ingest import start_ingest, start_ingest_all
 from feedloom.streaming.matching import start_matching
 from feedloom.streaming.runner import Run, follow
 from feedloom.streaming.sessions import start_sessions
-from feedloom.streaming.tail import start_tail
+from feedloom.streaming.tail import start_parse_check, start_tail
 from feedloom.streaming.trends import start_trends
 
 
@@ -94,6 +94,11 @@ def trends(tables: Warehouse, checkpoint: str, interval: str | None = None) -> N
     follow(start_trends(_table_stream(tables, FEED_LINES), tables, Run(checkpoint, interval)))
 
 
+def monitor(topic: str, broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+    """Stream the messages of a topic that do not parse, with their content, into table TOPIC_failure."""
+    follow(start_parse_check(broker.subscribe([topic]), topic, tables, Run(checkpoint, interval)))
+
+
 def tail(name: str, broker: Broker, checkpoint: str, interval: str | None = None) -> None:
     """Print the raw messages of any topic as they arrive."""
     follow(start_tail(broker.subscribe([name]), name, Run(checkpoint, interval), truncate="false"))

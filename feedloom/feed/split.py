@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedloom.functions.dates import format_message_date
+from feedloom.functions.documents import all_members, once, with_member
 from feedloom.maintenance.merge import insert_missing
 from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.messages import encode_record
 from feedloom.operators.statuses import FEED_QUARANTINE, faulty_lines, split_lines, topic_rows
-from feedloom.schemas import FEED_ORDER, TOPICS, Topic
+from feedloom.schemas import FEED_ORDER, RETWEET, TOPICS, TWEET, USERS, Topic
 from feedloom.session import run_together
 from feedloom.sources.brokers import Broker
 from feedloom.sources.feed_files import numbered
@@ -27,15 +29,21 @@ from feedloom.streaming.runner import Run, start_stateless
 LINEAGE_COLUMNS = {"file_name": "string", "line_no": "bigint", "id": "bigint", "created_at": "timestamp"}
 
 
-def publish_feed(lines: DataFrame, broker: Broker, warehouse: Warehouse) -> None:
-    """Publish every record of ``lines`` to its topic, and put faulty lines in ``feed_quarantine``."""
-    _publish(lines, broker, warehouse.table(FEED_QUARANTINE))
+def publish_feed(lines: DataFrame, broker: Broker, warehouse: Warehouse, *, whole: bool = False) -> None:
+    """Publish every record of ``lines`` to its topic, and put faulty lines in ``feed_quarantine``.
 
+    A message holds its topic's declared members. With ``whole`` it holds all of the record's members, which makes
+    it several times as large.
+    """
+    _publish(lines, broker, warehouse.table(FEED_QUARANTINE), whole)
 
-def start_publishing(lines: DataFrame, broker: Broker, warehouse: Warehouse, run: Run) -> StreamingQuery:
+
+def start_publishing(
+    lines: DataFrame, broker: Broker, warehouse: Warehouse, run: Run, *, whole: bool = False
+) -> StreamingQuery:
     """``publish_feed`` for a stream of lines. The checkpoint remembers which files are done."""
     quarantine = warehouse.table(FEED_QUARANTINE).create()
-    return start_stateless(lines, lambda batch: _publish(batch.rows, broker, quarantine, batch.load), run)
+    return start_stateless(lines, lambda batch: _publish(batch.rows, broker, quarantine, whole, batch.load), run)
 
 
 def backfill_tables(lines: DataFrame, warehouse: Warehouse) -> None:
@@ -53,22 +61,27 @@ def backfill_tables(lines: DataFrame, warehouse: Warehouse) -> None:
         )
 
 
-def _publish(lines: DataFrame, broker: Broker, quarantine: Table, load: str | None = None) -> None:
-    with numbered(split_lines(lines)) as split:
+def _publish(lines: DataFrame, broker: Broker, quarantine: Table, whole: bool, load: str | None = None) -> None:
+    with numbered(split_lines(lines, keep_text=whole)) as split:
         run_together(
             lines.sparkSession,
             lambda: quarantine.append(faulty_lines(split), load),
-            lambda: broker.publish(_as_messages(split), load),
+            lambda: broker.publish(_as_messages(split, whole), load),
         )
 
 
-def _as_messages(split: DataFrame) -> DataFrame:
+def _as_messages(split: DataFrame, whole: bool) -> DataFrame:
     """The records as keyless messages. Each file acts as a partition, with its line numbers as offsets."""
 
     def message(topic: Topic) -> Column:
-        value = F.when(F.isnotnull(topic.name), encode_record(topic, inside=topic.name)).alias("msg_value")
+        declared = encode_record(topic, inside=topic.name)
+        # A status that names a member twice has no variant form, and is published with its declared members.
+        encoded = F.coalesce(_encode_whole(topic), declared) if whole else declared
+        value = F.when(F.isnotnull(topic.name), encoded).alias("msg_value")
         return F.struct(F.lit(topic.name).alias("topic"), f"{topic.name}.id", f"{topic.name}.created_at", value)
 
+    if whole:
+        split = split.withColumn("members", once(all_members(F.try_parse_json("line"))))
     messages = split.select(
         *FEED_ORDER,
         F.xxhash64("file_name").alias("partition_id"),
@@ -78,3 +91,19 @@ def _as_messages(split: DataFrame) -> DataFrame:
         F.inline(F.array(*map(message, TOPICS.values()))),
     )
     return messages.where(F.isnotnull("id"))
+
+
+def _encode_whole(topic: Topic) -> Column:
+    """A topic's record as the status's ``members`` hold it, but for its date and that of an embedded original."""
+
+    def redated(members: Column, record: Topic) -> Column:
+        return with_member(members, "created_at", format_message_date(f"{record.name}.created_at").cast("variant"))
+
+    status = F.col("members")
+    tweet = redated(F.coalesce(all_members(status["retweeted_status"]), status), TWEET)
+    documents = {
+        USERS.name: redated(all_members(status["user"]), USERS),
+        TWEET.name: tweet,
+        RETWEET.name: with_member(redated(status, RETWEET), "retweeted_status", F.to_variant_object(tweet)),
+    }
+    return F.to_json(documents[topic.name]).cast("binary")

@@ -66,6 +66,16 @@ def exactly(value: Column, kind: str, path: str = "$") -> Column:
     return F.when(F.schema_of_variant(member) == kind.upper(), member.cast(kind))
 
 
+def all_members(document: Column) -> Column:
+    """The members of a variant object as a map, which ``to_json`` turns back into the same values; else null."""
+    return F.try_variant_get(document, "$", "map<string, variant>")
+
+
+def with_member(members: Column, name: str, value: Column) -> Column:
+    """The map from ``all_members`` with one member set to the variant ``value``."""
+    return F.map_concat(F.map_filter(members, lambda key, _: key != name), F.create_map(F.lit(name), value))
+
+
 def indented(text: Column) -> Column:
     """Standard JSON ``text`` laid out over several lines. It runs in Python, so it is meant for a few rows."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def find_gaps(rows: DataFrame, keys: Sequence[str], number: str, block_bits: int = 18) -> DataFrame:
+def find_gaps(rows: DataFrame, keys: Sequence[str], number: str, block_bits: int = 14) -> DataFrame:
     """The rows that follow a gap in their key's sequence of distinct ``number`` values.
 
     Each gets ``first_missing``, ``last_missing`` and how many are ``missing``. A sequence is sorted in blocks of

@@ -51,11 +51,11 @@ def hashtags(status: Column) -> Column:
     return F.sort_array(F.array_distinct(F.filter(texts, lambda text: text != "")))
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, *, keep_text: bool = False) -> DataFrame:
     """Each line with the records that it gives, in a struct column per topic, and the ``reason`` if it is faulty.
 
     A status gives its author to ``users``. A retweet gives its embedded original to ``tweet`` and itself to
-    ``retweet``; any other status gives itself to ``tweet``. Only faulty lines keep their text.
+    ``retweet``; any other status gives itself to ``tweet``. Without ``keep_text`` only faulty lines keep theirs.
     """
 
     def record(document: str, topic: Topic) -> Column:
@@ -73,7 +73,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
         USERS.name: F.when(is_status, F.col("author")),
         TWEET.name: F.when(is_status, F.coalesce("original", post.dropFields("original_id"))),
         RETWEET.name: F.when(is_status & F.isnotnull("original"), post),
-        "line": F.when(F.isnotnull("reason"), F.col("line")),
+        "line": F.when(F.isnotnull("reason") | F.lit(keep_text), F.col("line")),
     }
     return parts.withColumn("reason", once(_fault())).withColumns(outputs).drop("status", "author", "post", "original")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.audits import delivery
-from feedloom.audits.messages import check_parsing, member_quality, parse_failures, preview
+from feedloom.audits.messages import check_parsing, failure_table, member_quality, parse_failures, preview
 from feedloom.maintenance.repair import repair_messages
 from feedloom.operators.messages import MESSAGE_QUARANTINE, rejected_messages
 from feedloom.operators.stored import union_all
@@ -25,7 +25,7 @@ def check_user_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether each users message parses. Those that do not are also written, with their content, to a table."""
     warehouse = new_warehouse(spark)
     checked = save(warehouse, "users_check", check_parsing(open_inputs(spark, inputs).messages(), "users"))
-    save(warehouse, "users_failure", parse_failures(checked))
+    warehouse.table(failure_table("users")).append(parse_failures(checked))
     return checked.drop("msg_value")
 
 

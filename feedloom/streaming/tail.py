@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedloom.audits.messages import check_parsing, failure_table, parse_failures
 from feedloom.operators.messages import utf8_text
-from feedloom.streaming.runner import Run
+from feedloom.sources.tables import Warehouse
+from feedloom.streaming.runner import Run, start_appending
 
 
 def start_tail(messages: DataFrame, topic: str, run: Run, sink: str = "console", **options: str) -> StreamingQuery:
@@ -16,6 +18,12 @@ def start_tail(messages: DataFrame, topic: str, run: Run, sink: str = "console",
     return run.launch(messages.sparkSession, decoded.writeStream.format(sink).outputMode("append").options(**options))
 
 
+def start_parse_check(messages: DataFrame, topic: str, warehouse: Warehouse, run: Run) -> StreamingQuery:
+    """Append each message of a topic that does not parse, with its content, to ``<topic>_failure``."""
+    table = warehouse.table(failure_table(topic))
+    return start_appending(parse_failures(check_parsing(messages, topic)), table, run)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Each message's position, key and value. Bytes that are not valid UTF-8 give null."""
     return messages.select(

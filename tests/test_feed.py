@@ -2,18 +2,22 @@ import gzip
 import json
 import os
 import time
+from unittest.mock import ANY
 
 import pytest
 
 from feedloom.feed.split import LINEAGE_COLUMNS, backfill_tables, publish_feed, start_publishing
 from feedloom.operators.statuses import FEED_QUARANTINE
+from feedloom.plans import sql
 from feedloom.schemas import RETWEET, TOPICS, TWEET, USERS
 from feedloom.session import default_settings
 from feedloom.sources.brokers import FolderBroker
+from feedloom.sources.dataset import Dataset
 from feedloom.sources.feed_files import numbered, read_feed_files, scan_feed_files, watch_feed_files
 from feedloom.streaming.counts import FEED_WINDOW_LOG, current_totals, start_feed_counts
 from feedloom.streaming.runner import Run, follow
 from tests.builders import NOON, forget_last_commit, lines, status, values, write_feed_file
+from tests.oracle import ask_rows
 
 
 @pytest.fixture
@@ -63,6 +67,25 @@ def test_a_status_is_split_into_its_records(spark, broker, warehouse):
     }
 
 
+def test_whole_records_differ_from_the_feed_only_in_their_dates(spark, any_dir, broker, warehouse):
+    dated = f"""{sql.WITH_FEED}
+        SELECT file_name, line_no, topic, doc, {sql.message_date_text("created_at")} FROM records"""
+    expected = {tuple(place): {**json.loads(doc), "created_at": date} for *place, doc, date in ask_rows(any_dir, dated)}
+    for file_name, line_no, topic in expected:
+        if topic == "retweet":
+            original = expected.get((file_name, line_no, "tweet"), ANY)
+            expected[file_name, line_no, topic]["retweeted_status"] = original
+
+    publish_feed(Dataset(spark, any_dir).feed_lines(), broker, warehouse, whole=True)
+    published = values(broker.read(TOPICS), "file_name", "line_no", "topic", "msg_value")
+    assert {tuple(place): json.loads(value) for *place, value in published} == expected
+
+
+def test_a_status_that_names_a_member_twice_is_still_published(spark, broker, warehouse):
+    publish_feed(lines(spark, '{"id": 1, "text": "a", "text": "b"}'), broker, warehouse, whole=True)
+    assert [json.loads(value)["text"] for value in values(broker.read(TOPICS), "msg_value")] == ["b"]
+
+
 def test_faulty_lines_are_quarantined_and_their_sound_records_still_published(spark, broker, warehouse):
     faulty = {
         "blank": " \t",

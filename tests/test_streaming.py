@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.audits.messages import failure_table
 from feedloom.operators.messages import MESSAGE_QUARANTINE
 from feedloom.schemas import TWEET
 from feedloom.streaming.alerts import VIRAL_ALERTS, start_alerts
@@ -11,6 +12,7 @@ from feedloom.streaming.matching import RETWEET_MATCHES, start_matching
 from feedloom.streaming.replay import Replay
 from feedloom.streaming.runner import Run, follow, start
 from feedloom.streaming.sessions import current_sessions, start_sessions
+from feedloom.streaming.tail import start_parse_check
 from tests.builders import Inbox, at, forget_last_commit, message, values
 
 
@@ -47,6 +49,15 @@ def test_ingest_neither_loses_nor_repeats_rows_after_a_crash(inbox, warehouse, r
     assert values(ingest_totals(warehouse)) == [("tweet", 6, 3, 2, 1)]
 
 
+def test_the_parse_check_reports_each_failure_once_and_goes_on(inbox, warehouse, run):
+    # The damaged messages are made up for this test.
+    for batch in ([b"{'id': 1}", b'{"id": 2', b'{"name": "it\'s"}'], [b"\xff", 3]):
+        inbox.deliver(*(message("users", value) for value in batch))
+        follow(start_parse_check(inbox.stream, "users", warehouse, run))
+        forget_last_commit(run)
+    assert values(warehouse.table(failure_table("users")).read(), "content") == ['{"id": 2', "\ufffd"]
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path, warehouse):
     for tweet_id in (1, 2):
         inbox = Inbox(spark, tmp_path / f"inbox-{tweet_id}")
