@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.dates import HOUR, QUARTER_HOUR, floor_time, micros, period_number
 from feedloom.operators.dedupe import first_per_key
+from feedloom.operators.deltas import narrow_to_delta
 from feedloom.operators.gaps import find_gaps
 from feedloom.operators.messages import flatten, valid_messages
 from feedloom.operators.stored import per_topic
@@ -58,9 +59,9 @@ def reconciliation(messages: DataFrame, stored: Catalog) -> DataFrame:
     """Per topic and hour of first arrival, how many ids were published, and how many of them the table holds."""
     valid = valid_messages(_of_known_topics(messages), {})
     published = valid.groupBy("topic", F.col("document.id").alias("id")).agg(F.min("arrived_at").alias("arrived_at"))
-    held = per_topic(stored, lambda table: table.select("id")).distinct().withColumn("is_stored", F.lit(True))
+    held, published = narrow_to_delta(per_topic(stored, lambda table: table.select("id")), published, ["id"])
     return (
-        published.join(held, ["topic", "id"], "left")
+        published.join(held.distinct().withColumn("is_stored", F.lit(True)), ["topic", "id"], "left")
         .groupBy("topic", floor_time("arrived_at", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("published"), F.count("is_stored").alias("stored"))
         .withColumn("missing", F.col("published") - F.col("stored"))

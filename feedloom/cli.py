@@ -6,6 +6,9 @@ import argparse
 import inspect
 import logging
 import os
+import signal
+import sys
+import time
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
@@ -13,6 +16,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from feedloom.commands import COMMANDS
+from feedloom.errors import UsageError
 from feedloom.schemas import TOPICS
 from feedloom.session import build_session
 from feedloom.sources.brokers import Broker, FolderBroker, KafkaBroker
@@ -20,6 +24,8 @@ from feedloom.sources.jdbc import JdbcWarehouse
 from feedloom.sources.scratch import temporary_scratch
 from feedloom.sources.tables import ParquetWarehouse, Warehouse
 
+log = logging.getLogger(__name__)
+
 PASSWORD_VARIABLE = "FEEDLOOM_JDBC_PASSWORD"
 
 _KAFKA_SCHEME = "kafka://"
@@ -47,24 +53,34 @@ _FLAGS: dict[str, dict[str, Any]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the command that ``argv`` names."""
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv`` names, as the process's only task."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feedloom").setLevel(logging.INFO)
+    # Leaving by an exception stops the streams and removes the scratch files.
+    signal.signal(signal.SIGTERM, lambda number, _: sys.exit(128 + number))
+    try:
+        execute(argv)
+    except UsageError as error:
+        sys.exit(f"feedloom: {error}")
 
-    command = arguments.pop("command")
-    spark = spark or build_session(f"feedloom {command}")
-    broker_options, jdbc_options = dict(arguments.pop("broker_option", [])), dict(arguments.pop("jdbc_option", []))
-    if arguments.get("broker"):
-        arguments["broker"] = open_broker(spark, arguments["broker"], broker_options)
-    for flag in ("tables", "to"):
-        if arguments.get(flag):
-            arguments[flag] = open_warehouse(spark, arguments[flag], jdbc_options)
-    if "spark" in inspect.signature(COMMANDS[command]).parameters:
+
+def execute(argv: Sequence[str] | None, spark: SparkSession | None = None) -> None:
+    """Run the command that ``argv`` names, in ``spark`` or else in a new session."""
+    arguments = vars(_parser().parse_args(argv))
+    name = arguments.pop("command")
+    command = COMMANDS[name]
+    if not arguments:
+        command()
+        return
+
+    spark = spark or build_session(f"feedloom {name}")
+    if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = spark
+    started = time.monotonic()
     with temporary_scratch(spark):
-        COMMANDS[command](**arguments)
+        command(**_with_places_opened(spark, arguments))
+    log.info("%s finished in %.1f s", name, time.monotonic() - started)
 
 
 def open_broker(spark: SparkSession, address: str, options: dict[str, str]) -> Broker:
@@ -82,6 +98,17 @@ def open_warehouse(spark: SparkSession, address: str, options: dict[str, str]) -
     return JdbcWarehouse(spark, address, {**password, **options})
 
 
+def _with_places_opened(spark: SparkSession, flags: dict[str, Any]) -> dict[str, Any]:
+    arguments = dict(flags)
+    broker_options, jdbc_options = dict(arguments.pop("broker_option", [])), dict(arguments.pop("jdbc_option", []))
+    if arguments.get("broker"):
+        arguments["broker"] = open_broker(spark, arguments["broker"], broker_options)
+    for flag in ("tables", "to"):
+        if arguments.get(flag):
+            arguments[flag] = open_warehouse(spark, arguments[flag], jdbc_options)
+    return arguments
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedloom", description="Spark jobs for a social status feed.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from feedloom.errors import UsageError
 from feedloom.feed.split import backfill_tables, publish_feed, start_publishing
 from feedloom.feed.watch import count_feed, start_landing
 from feedloom.sources.brokers import Broker
@@ -25,7 +26,7 @@ def split(
     if checkpoint:
         follow(start_publishing(watch_feed_files(spark, feed), broker, tables, Run(checkpoint, interval), whole=whole))
     elif interval:
-        raise ValueError("watching for new files needs a checkpoint")
+        raise UsageError("watching for new files needs a checkpoint")
     else:
         publish_feed(scan_feed_files(spark, feed), broker, tables, whole=whole)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.analytics.volume import stored_window_counts
 from feedloom.audits import messages as audits
 from feedloom.audits.tables import compare_with_copy
+from feedloom.errors import UsageError
 from feedloom.maintenance.copy import plain_copy
 from feedloom.plans.catalog import all_plans, plan_named
 from feedloom.plans.deployment import Deployment
@@ -62,7 +63,7 @@ def verify_copy(topic: str, tables: Warehouse, to: Warehouse | None = None, outp
 def current(name: str, tables: Warehouse, output: str | None = None) -> None:
     """Show where a stream stands: TOPIC-counts, file-counts, author-kinds, ingest, sessions or trends."""
     if name not in _CURRENT_VIEWS:
-        raise ValueError(f"unknown view {name!r}; expected one of {', '.join(_CURRENT_VIEWS)}")
+        raise UsageError(f"unknown view {name!r}; expected one of {', '.join(_CURRENT_VIEWS)}")
     _deliver(_CURRENT_VIEWS[name](tables), output)
 
 
@@ -85,7 +86,7 @@ def report(
     """Run a plan over the feed files, broker and tables that it reads, or over a dataset folder."""
     plan = plan_named(name)
     if ("day" in inspect.signature(plan).parameters) != bool(day):
-        raise ValueError(f"plan {name!r} takes no day" if day else f"plan {name!r} needs a day")
+        raise UsageError(f"plan {name!r} takes no day" if day else f"plan {name!r} needs a day")
     _deliver(plan(spark, data or Deployment(spark, feed, broker, tables), **({"day": day} if day else {})), output)
 
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from feedloom.errors import UsageError
 from feedloom.feed.watch import FEED_LINES
 from feedloom.schemas import TOPICS, USERS, TableSpec, topic_named
 from feedloom.sources.brokers import Broker
@@ -106,5 +107,5 @@ def tail(name: str, broker: Broker, checkpoint: str, interval: str | None = None
 
 def _table_stream(tables: Warehouse, spec: TableSpec) -> DataFrame:
     if not isinstance(tables, ParquetWarehouse):
-        raise ValueError(f"table {spec.name} can be followed in a folder, but not in a database")
+        raise UsageError(f"table {spec.name} can be followed in a folder, but not in a database")
     return tables.table(spec).stream()

@@ -9,6 +9,7 @@ from feedloom.functions.dates import parse_feed_date
 from feedloom.functions.documents import exactly
 from feedloom.maintenance.merge import apply_changes, missing_from
 from feedloom.operators.dedupe import first_per_key
+from feedloom.operators.deltas import narrow_to_delta
 from feedloom.operators.messages import flatten
 from feedloom.operators.statuses import statuses
 from feedloom.schemas import FEED_ORDER, TWEET, USERS, struct_of
@@ -59,7 +60,8 @@ def refresh_counters(lines: DataFrame, tweets: Table) -> DataFrame:
     )
 
     stored = F.col("stored")
-    paired = seen.join(tweets.create().read().select("id", F.struct("*").alias("stored")), "id", "left")
+    held, seen = narrow_to_delta(tweets.create().read(), seen, ["id"])
+    paired = seen.join(held.select("id", F.struct("*").alias("stored")), "id", "left")
     first_seen = F.col("first_seen").withField("inserted_at", F.current_timestamp())
     row = {name: F.when(stored.isNull(), first_seen[name]).otherwise(stored[name]) for name in tweets.spec.columns}
     row |= {name: F.greatest(name, stored[name]) for name in _COUNTERS}

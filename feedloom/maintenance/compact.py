@@ -17,7 +17,9 @@ def compact_table(stored: Catalog, topic: str, warehouse: Warehouse) -> Table:
     spec = topic_named(topic).table
     rows = stored.table(spec).read()
     quarantine = warehouse.table(spec.sibling("quarantine")).create()
-    quarantine.append(rows.where(F.col("id").isNull()).exceptAll(quarantine.read()))
+    # A run that stopped before it replaced the table has quarantined some of them already.
+    anonymous, set_aside = rows.where(F.isnull("id")), quarantine.read()
+    quarantine.append(anonymous if set_aside.isEmpty() else anonymous.exceptAll(set_aside))
     compacted = warehouse.table(spec)
     compacted.replace(first_stored(rows))
     return compacted

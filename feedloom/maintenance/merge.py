@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.dedupe import first_per_key, last_per_key, last_stored
+from feedloom.operators.deltas import broadcast_if_few, narrow_to_delta
 from feedloom.operators.messages import topic_records
 from feedloom.schemas import ARRIVAL_ORDER, USERS, TableSpec, topic_named
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize_measuring
 from feedloom.sources.tables import Table, Warehouse
 
 USER_PROFILES = TableSpec("user_profile", {**USERS.record_columns, "as_of": "timestamp"}, key=("id",))
@@ -17,7 +18,11 @@ USER_PROFILES = TableSpec("user_profile", {**USERS.record_columns, "as_of": "tim
 def missing_from(table: Table, rows: DataFrame) -> DataFrame:
     """Those of ``rows`` whose key the table does not hold."""
     key = list(table.spec.key)
-    return rows.join(table.create().read().select(*key).distinct(), key, "left_anti")
+    held = table.create().read().select(*key)
+    if held.isEmpty():
+        return rows
+    held, rows = narrow_to_delta(held, rows, key)
+    return rows.join(held.distinct(), key, "left_anti")
 
 
 def insert_missing(table: Table, rows: DataFrame) -> None:
@@ -31,12 +36,14 @@ def apply_changes(table: Table, candidates: DataFrame) -> DataFrame:
     The table is rewritten only if a row is ``updated``; rows that are all ``inserted`` are just appended.
     """
     key = list(table.spec.key)
-    changes = materialize(candidates.where(F.col("action").isNotNull()).select(*table.spec.columns, "action"))
-    updated = changes.where(F.col("action") == "updated").select(*key)
-    if updated.isEmpty():
-        table.append(changes)
-    else:
+    is_update = F.col("action") == "updated"
+    acted_on = candidates.where(F.isnotnull("action")).select(*table.spec.columns, "action")
+    changes, [updates] = materialize_measuring(acted_on, F.count_if(is_update))
+    if updates:
+        updated = broadcast_if_few(changes.where(is_update).select(*key), updates)
         table.replace(table.read().join(updated, key, "left_anti").unionByName(changes.drop("action")))
+    else:
+        table.append(changes)
     return changes
 
 
@@ -63,6 +70,7 @@ def upsert_profiles(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace each profile by the account's last valid message if that is newer, and return the changed rows."""
     profiles = warehouse.table(USER_PROFILES).create()
     newest = last_per_key(topic_records(messages, USERS), ["id"], ARRIVAL_ORDER)
-    paired = newest.join(profiles.read().select("id", "as_of"), "id", "left")
+    known, newest = narrow_to_delta(profiles.read().select("id", "as_of"), newest, ["id"])
+    paired = newest.join(known, "id", "left")
     action = F.when(F.isnull("as_of"), "inserted").when(F.col("arrived_at") > F.col("as_of"), "updated")
     return apply_changes(profiles, paired.withColumns({"action": action, "as_of": F.col("arrived_at")}))

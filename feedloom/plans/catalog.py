@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import plans
+from feedloom.errors import UsageError
 from feedloom.sources.dataset import Inputs
 
 Plan = Callable[[SparkSession, Inputs], DataFrame]
@@ -31,7 +32,7 @@ def plan_named(name: str) -> Plan:
     """The plan with this name; any other name is refused."""
     known = all_plans()
     if name not in known:
-        raise ValueError(f"unknown plan {name!r}; expected one of {', '.join(sorted(known))}")
+        raise UsageError(f"unknown plan {name!r}; expected one of {', '.join(sorted(known))}")
     return known[name]
 
 

@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.errors import UsageError
 from feedloom.feed.watch import FEED_LINES, land_lines
 from feedloom.operators.stored import union_all
 from feedloom.plans.workspace import new_warehouse
@@ -54,5 +55,5 @@ class Deployment(FeedData):
 
 def _given(place: _Place | None, name: str) -> _Place:
     if place is None:
-        raise ValueError(f"this plan needs the {name}")
+        raise UsageError(f"this plan needs the {name}")
     return place

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
+from feedloom.errors import UsageError
+
 Columns = Mapping[str, str]
 
 FEED_LINE_COLUMNS = {"file_name": "string", "line_no": "bigint", "file_time": "timestamp", "line": "string"}
@@ -115,5 +117,5 @@ TOPICS = {topic.name: topic for topic in (USERS, TWEET, RETWEET)}
 def topic_named(name: str) -> Topic:
     """The topic with exactly this name; any other name is refused."""
     if name not in TOPICS:
-        raise ValueError(f"unknown topic {name!r}; expected one of {', '.join(TOPICS)}")
+        raise UsageError(f"unknown topic {name!r}; expected one of {', '.join(TOPICS)}")
     return TOPICS[name]

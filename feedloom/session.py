@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import Lock
 from weakref import WeakKeyDictionary
 
@@ -83,6 +84,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], None]) -> None:
     All of them have ended when this returns or raises the first failure.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        outcomes = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     for outcome in outcomes:
         outcome.result()

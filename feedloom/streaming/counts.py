@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.dates import QUARTER_HOUR
 from feedloom.operators.dedupe import last_per_key, last_stored
+from feedloom.operators.deltas import narrow_to_delta
 from feedloom.operators.windows import count_per_window
 from feedloom.schemas import FEED_ORDER, TWEET, WINDOW_COUNT_COLUMNS, TableSpec, topic_named
 from feedloom.sources.scratch import materialize
@@ -83,8 +84,8 @@ def start_author_kind_counts(messages: DataFrame, users: DataFrame, warehouse: W
     kind = F.when(F.col("verified"), "verified").when(~F.col("verified"), "unverified").otherwise("unknown")
 
     def gains(tweets: DataFrame) -> DataFrame:
-        per_author = count_per_window(tweets, by=["user_id"]).join(authors, "user_id", "left")
-        return _sum_per_kind(per_author.withColumn("author_kind", kind))
+        active, per_author = narrow_to_delta(authors, count_per_window(tweets, by=["user_id"]), ["user_id"])
+        return _sum_per_kind(per_author.join(active, "user_id", "left").withColumn("author_kind", kind))
 
     tweets = new_records(messages, TWEET, "created_at", "user_id")
     return start_appending(tweets, warehouse.table(AUTHOR_KIND_LOG), run, prepare=gains)

@@ -3,7 +3,7 @@ from uuid import uuid4
 
 import pytest
 
-from feedloom.cli import PASSWORD_VARIABLE, main, open_broker, open_warehouse
+from feedloom.cli import PASSWORD_VARIABLE, execute, open_broker, open_warehouse
 from feedloom.commands import COMMANDS
 from feedloom.maintenance.copy import plain_copy
 from feedloom.maintenance.history import PROFILE_HISTORY
@@ -22,7 +22,7 @@ from tests.builders import NOON, status, values, write_feed_file
 def feedloom(spark, tmp_path):
     """Runs a command line in which ``~`` stands for a temporary folder that holds a feed file."""
     write_feed_file(tmp_path / "feed/a.jsonl", status(11), status(20, retweeted_status=status(10)), "junk")
-    return lambda line: main(line.replace("~", str(tmp_path)).split(), spark)
+    return lambda line: execute(line.replace("~", str(tmp_path)).split(), spark)
 
 
 @pytest.fixture
@@ -148,10 +148,16 @@ def test_unknown_topics_are_refused_before_any_work(feedloom, capsys):
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit):
-        main([command, "--help"])
+        execute([command, "--help"])
     assert f"usage: feedloom {command}" in capsys.readouterr().out
 
 
+def test_plans_are_listed_with_their_purpose(capsys):
+    execute(["plans"])
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert "retweet_spread" in listed and all(purpose.endswith(".") for purpose in listed.values())
+
+
 def test_addresses_choose_the_connector(spark, monkeypatch):
     # The hosts and the credentials are made up, and nothing connects to them.
     monkeypatch.setenv(PASSWORD_VARIABLE, "made-up")

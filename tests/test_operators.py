@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.bloom import build_filter, probe_filter
 from feedloom.operators.dedupe import first_stored, last_stored
+from feedloom.operators.deltas import narrow_to_delta
 from feedloom.operators.gaps import find_gaps
 from feedloom.operators.ordered import ordered_groups
 from feedloom.operators.ranking import top_per_group
@@ -62,6 +63,14 @@ def test_ordered_groups_equal_plain_windows(skewed, key, hot_keys):
     assert values(extended, *expected.columns) == values(expected)
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(2, 20_060), (1, 60_000)])
+def test_a_table_is_narrowed_only_by_a_delta_that_is_safe_to_broadcast(spark, skewed, monkeypatch, limit, kept):
+    monkeypatch.setattr("feedloom.operators.deltas.MAX_BROADCAST_KEYS", limit)
+    table = skewed.withColumn("key", F.when(F.col("id") < 20_000, 7).when(F.col("id") < 20_060, 8))
+    narrowed, delta = narrow_to_delta(table, spark.range(7, 9).toDF("key"), ["key"])
+    assert (narrowed.count(), narrowed.join(delta, "key").count()) == (kept, 20_060)
+
+
 @pytest.mark.parametrize("block_bits", [0, 3, 18])
 def test_gaps_are_found_inside_and_between_blocks(spark, block_bits):
     numbers = sorted(random.Random(2).sample(range(-100, 100), 120)) + [10**15]
