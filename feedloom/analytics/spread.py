@@ -57,27 +57,24 @@ def spread(retweets: DataFrame, tweets: DataFrame) -> DataFrame:
 
     The middle one is the exact lower median, found without holding an original in one task.
     """
-    rows = first_stored(retweets, "original_id", "user_id", "created_at").where(F.isnotnull("original_id"))
+    shares = first_stored(retweets, "original_id", "user_id", "created_at").where(F.isnotnull("original_id"))
+    originals = _renamed(first_stored(tweets), original_id="id", original_created_at="created_at")
+
+    # An original has neither created_at nor id here, so it heads its timeline and hands its time on without a join.
+    timelines = ordered_groups(union_all([shares, originals]), "original_id", ["created_at", "id"])
     is_dated = F.isnotnull("created_at").cast("int")
-    timelines = ordered_groups(rows, "original_id", ["created_at", "id"])
-    counted = timelines.with_running_total("so_far", is_dated).with_total("dated", is_dated).rows
+    counted = timelines.with_running_total("so_far", is_dated).with_total("dated", is_dated)
+    timed = counted.with_previous("posted_at", F.col("original_created_at")).rows.where(F.isnotnull("id"))
 
-    originals = _renamed(first_stored(tweets), original_id="id", posted_at="created_at")
-    timed = lookup(timelines.rows, originals, "original_id", hot=timelines.hot)
     age = F.unix_micros("created_at") - F.unix_micros("posted_at")
     in_first_hour = F.coalesce((age >= 0) & (age < micros(HOUR)), F.lit(False))
-    reach = timed.groupBy("original_id").agg(
-        F.count_distinct("user_id").alias("retweeters"),
-        F.sum(F.when(F.isnotnull("posted_at"), in_first_hour.cast("int"))).alias("first_hour"),
-    )
-    pace = counted.groupBy("original_id").agg(
+    return timed.groupBy("original_id").agg(
         F.count("*").alias("retweets"),
+        F.count_distinct("user_id").alias("retweeters"),
         F.min("created_at").alias("first_at"),
-        F.expr("min(created_at) FILTER (WHERE so_far * 2 >= dated) AS half_at"),
+        F.expr("min(created_at) FILTER (WHERE so_far * 2 >= dated)").alias("half_at"),
         F.max("created_at").alias("last_at"),
-    )
-    return pace.join(reach, "original_id").select(
-        "original_id", "retweets", "retweeters", "first_at", "half_at", "last_at", "first_hour"
+        F.sum(F.when(F.isnotnull("posted_at"), in_first_hour.cast("int"))).alias("first_hour"),
     )
 
 

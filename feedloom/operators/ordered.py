@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedloom.operators.skew import HotKeys, materialize_keyed
+from feedloom.operators.skew import materialize_keyed
 from feedloom.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -27,19 +27,18 @@ def ordered_groups(rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGr
     rows, hot = materialize_keyed(rows, key)
     whole = rows.withColumn(_SLICE, F.lit(0))
     if not hot.pieces:
-        return OrderedGroups(hot, whole, None, key, tuple(order))
+        return OrderedGroups(whole, None, key, tuple(order))
     is_hot = hot.holds(key)
     ranged = rows.where(is_hot).repartitionByRange(sum(hot.pieces.values()), key, *order)
     # Range bounds come from a random sample. Writing the slices pins one draw for the summaries and the rows alike.
     cut = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    return OrderedGroups(hot, whole.where(~is_hot).unionByName(cut), cut, key, tuple(order))
+    return OrderedGroups(whole.where(~is_hot).unionByName(cut), cut, key, tuple(order))
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Sliced rows, to which each ``with_`` method adds a column computed from the original columns."""
 
-    hot: HotKeys
     _sliced: DataFrame
     _hot_slices: DataFrame | None
     _key: str

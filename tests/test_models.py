@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.analytics.network import communities
 from feedloom.models import retweet_odds
 from feedloom.models.automation import automation_scores
 from feedloom.models.forecast import forecast_day
@@ -111,6 +112,25 @@ def test_recommendations_find_held_out_links_more_often_than_popularity(spark):
     assert len(hidden & set(recommended)) > 1.3 * len(hidden & by_popularity)
 
 
+def test_recommendations_equal_scoring_every_author_for_every_account(spark):
+    dice = random.Random(9)
+    pairs = {(a, a // 60 * 60 + min(dice.randrange(60), dice.randrange(60))) for a in range(180) for _ in range(6)}
+    links = {(a, b) for a, b in pairs | {(0, author) for author in range(150)} if a != b}
+    edges = edge_table(spark, [(*link, 1) for link in links])
+    community = {account: community_id for account, community_id, _ in values(communities(edges))}
+    fans, sizes = Counter(author for _, author in links), Counter(community.values())
+    local_fans = Counter((community[account], author) for account, author in links)
+
+    def best(account):
+        own = community.get(account)
+        new = [author for author in fans if author != account and (account, author) not in links]
+        scores = {author: max(fans[author] / 181, local_fans[own, author] / max(sizes[own], 1)) for author in new}
+        return sorted(new, key=lambda author: (-scores[author], author))[:10]
+
+    expected = [(account, *entry) for account in range(181) for entry in enumerate(best(account), start=1)]
+    assert values(recommend(spark.range(181).toDF("user_id"), edges).drop("score")) == expected
+
+
 def test_in_a_small_network_every_new_author_is_recommended(spark, odd_dir):
     links = {link[:2] for link in ask_rows(odd_dir, LINKS_SQL)}
     accounts = "SELECT user_id FROM stored_tweets UNION SELECT user_id FROM stored_retweets EXCEPT SELECT NULL"

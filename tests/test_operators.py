@@ -13,6 +13,7 @@ from feedloom.operators.ordered import ordered_groups
 from feedloom.operators.ranking import top_per_group
 from feedloom.operators.skew import SALT, HotKeys, lookup
 from feedloom.schemas import TWEET
+from feedloom.sources.dataset import Dataset
 from tests.builders import at, stored, values
 
 
@@ -30,6 +31,13 @@ def test_a_stored_row_is_taken_whole(spark):
     assert values(last_stored(table, "text", "lang")) == [(1, "later", None)]
 
 
+def test_copies_collapse_before_the_shuffle_and_unused_columns_stay_unread(spark, odd_dir, capsys):
+    first_stored(Dataset(spark, odd_dir).retweets(), "user_id").dropna().explain("formatted")
+    plan = capsys.readouterr().out
+    assert "row_number(), 1, Partial" in plan
+    assert "ReadSchema: struct<id:bigint,inserted_at:timestamp,user_id:bigint>" in plan
+
+
 def test_hot_keys_are_cut_into_small_pieces(skewed):
     hot = HotKeys.of(skewed, "key")
     assert set(hot.pieces) == {7, None}
@@ -59,7 +67,7 @@ def test_ordered_groups_equal_plain_windows(skewed, key, hot_keys):
     groups = ordered_groups(rows, key, ["id"])
     totalled = groups.with_running_total("so_far", number).with_total("total", number)
     extended = totalled.with_previous("before", F.col("rare")).with_next("after", number).rows
-    assert set(groups.hot.pieces) == hot_keys
+    assert set(HotKeys.of(rows, key).pieces) == hot_keys
     assert values(extended, *expected.columns) == values(expected)
 
 
