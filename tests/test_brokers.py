@@ -1,10 +1,24 @@
 import json
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
 
-from feedloom.schemas import MESSAGE_COLUMNS
+from feedloom.schemas import MESSAGE_COLUMNS, TWEET
 from feedloom.sources.brokers import FolderBroker, KafkaBroker
-from tests.builders import frame, message, messages, values
+from feedloom.streaming.ingest import start_ingest
+from feedloom.streaming.runner import Run
+from tests.builders import NOON, frame, message, messages, values
+
+KAFKA_COLUMNS = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+    "timestampType int, headers array<struct<key: string, value: binary>>"
+)
 
 
 def test_folder_topics_are_separate_and_take_a_load_once(spark, tmp_path):
@@ -35,10 +49,7 @@ def test_kafka_gets_its_options_and_columns(spark, tmp_path):
 
     class StandIn(DataSource):
         def schema(self):
-            return (
-                "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
-                "timestampType int, headers array<struct<key: string, value: binary>>"
-            )
+            return KAFKA_COLUMNS
 
         def reader(self, schema):
             return Echo(self.options)
@@ -59,3 +70,42 @@ def test_kafka_gets_its_options_and_columns(spark, tmp_path):
 
     broker.publish(messages(spark, message("users", b"{}")))
     assert sent.read_text() == "Row(topic='users', key=None, value=b'{}')"
+
+
+def test_a_kafka_subscription_is_paced_and_feeds_the_ingest(spark, tmp_path, warehouse):
+    """Against a stand-in whose one tweet, sent twice, has the options that it was given as its text."""
+
+    class Twice(DataSourceStreamReader):
+        def __init__(self, options):
+            self.value = json.dumps({"id": 1, "text": json.dumps(dict(options))}).encode()
+
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def latestOffset(self):
+            return {"offset": 2}
+
+        def partitions(self, start, end):
+            return [InputPartition(offset) for offset in range(start["offset"], end["offset"])]
+
+        def read(self, partition):
+            yield None, self.value, "tweet", 0, partition.value, NOON, 0, None
+
+    class StreamStandIn(DataSource):
+        def schema(self):
+            return KAFKA_COLUMNS
+
+        def streamReader(self, schema):
+            return Twice(self.options)
+
+    spark.dataSource.register(StreamStandIn)
+    stream = KafkaBroker(spark, "broker.example:9092", connector="StreamStandIn").subscribe(["tweet"])
+    query = start_ingest(stream, "tweet", warehouse, Run(str(tmp_path / "checkpoint"), interval="0 seconds"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    [options] = map(json.loads, values(warehouse.table(TWEET.table).read(), "text"))
+    assert (options["subscribe"], options["startingoffsets"]) == ("tweet", "earliest")
+    assert int(options["maxoffsetspertrigger"]) > 0

@@ -3,6 +3,7 @@ from uuid import uuid4
 
 import pytest
 
+from feedloom.audits.messages import failure_table
 from feedloom.cli import PASSWORD_VARIABLE, execute, open_broker, open_warehouse
 from feedloom.commands import COMMANDS
 from feedloom.maintenance.copy import plain_copy
@@ -10,12 +11,12 @@ from feedloom.maintenance.history import PROFILE_HISTORY
 from feedloom.maintenance.merge import USER_PROFILES
 from feedloom.maintenance.window_totals import WindowTotals
 from feedloom.plans.workspace import new_database
-from feedloom.schemas import RETWEET, TWEET
-from feedloom.sources.brokers import KafkaBroker
+from feedloom.schemas import RETWEET, TWEET, USERS
+from feedloom.sources.brokers import FolderBroker, KafkaBroker
 from feedloom.streaming.bounded import passed_records
 from feedloom.streaming.counts import current_totals, window_log, window_snapshot
 from feedloom.streaming.matching import RETWEET_MATCHES
-from tests.builders import NOON, status, values, write_feed_file
+from tests.builders import NOON, message, messages, status, values, write_feed_file
 
 
 @pytest.fixture
@@ -82,6 +83,21 @@ def test_streams_over_topics(feedloom, shown, warehouse):
     assert values(warehouse.table(passed_records("tweet")).read(), "id") == [10, 11]
 
 
+def test_a_damaged_message_is_shown_reported_and_repaired(spark, feedloom, shown, tmp_path, warehouse):
+    # The damaged message is made up for this test.
+    printed = "{'id': 5, 'verified': False}"
+    FolderBroker(spark, str(tmp_path / "topics")).publish(messages(spark, message("users", printed.encode())))
+    places = f"--broker ~/topics --tables {warehouse.root}"
+    feedloom("tail --name users --broker ~/topics --checkpoint ~/tail")
+    feedloom(f"monitor --topic users {places} --checkpoint ~/monitor")
+    assert shown("check --topic users --broker ~/topics", "content") == [printed]
+    assert values(warehouse.table(failure_table("users")).read(), "content") == [printed]
+
+    for command in ("ingest --checkpoint ~/ingest", "repair", "ingest --checkpoint ~/ingest"):
+        feedloom(f"{command} {places}")
+    assert values(warehouse.table(USERS.table).read(), "id", "verified") == [(5, False)]
+
+
 def test_streams_over_files_pick_up_where_they_stopped(feedloom, shown, tmp_path):
     def catch_up():
         feedloom("count-files --feed ~/feed --tables ~/tables --checkpoint ~/count")
