@@ -11,6 +11,7 @@ from feedloom.sources.scratch import materialize_measuring
 
 # About a hundred megabytes on each executor.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def narrow_to_delta(table: DataFrame, delta: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -27,3 +28,8 @@ def narrow_to_delta(table: DataFrame, delta: DataFrame, key: Sequence[str]) -> t
 def broadcast_if_few(keys: DataFrame, size: int) -> DataFrame:
     """``keys``, of which there are ``size``, marked for broadcast if that is safe."""
     return F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys
+
+
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """``rows``, which were measured at ``size`` bytes, marked for broadcast if that is safe."""
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows

@@ -35,7 +35,7 @@ def build_session(app_name: str) -> SparkSession:
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -33,6 +33,10 @@ class Folder:
         """The path from the root of the store, without scheme and host."""
         return self._store.makeQualified(self._handle).toUri().getPath()
 
+    def location(self) -> str:
+        """How libraries other than Hadoop name the folder: a plain path if it is mounted, else a full URI."""
+        return self.absolute_path() if self.is_mounted() else self._store.makeQualified(self._handle).toUri().toString()
+
     def is_mounted(self) -> bool:
         """Whether the folder is on a local disk or a network mount, rather than on HDFS or an object store."""
         return self._store.getUri().getScheme() == "file"

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from threading import Thread
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from feedloom.session import runs_on_one_machine
+from feedloom.session import default_settings, runs_on_one_machine
 from feedloom.sources.files import Folder, write_parquet
 
 _OBSERVATION_WAIT_SECONDS = 10
+# Otherwise the shuffle files of a finished write stay until its plan happens to be garbage-collected.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
@@ -36,6 +39,24 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _temporary_root.reset(token)
 
 
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job of several steps, whose first argument is a DataFrame, so that only its result stays on disk.
+
+    The result is written to scratch. The tables and shuffle files that the job made on the way are given up.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "rows")
+        with default_settings(spark, _RELEASE_SHUFFLES), temporary_scratch(spark):
+            result = job(rows, *arguments, **options)
+            write_parquet(result, path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch and read them back.
 

@@ -11,8 +11,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-EXTRACTS = ("feed_lines", "topic_messages", "stored_users", "stored_tweets", "stored_retweets", "window_log")
-
 _TESTS_STARTED = datetime.now(UTC)
 
 
@@ -25,9 +23,8 @@ def ask(folder: str, statement: str) -> pa.Table:
     """DuckDB's answer, with the folder's extracts as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in EXTRACTS:
-            path = Path(folder) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
