@@ -3,62 +3,86 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.graph.edges import Grouping, contract, undirected, unfold
+from feedloom.operators.deltas import hash_if_few
 from feedloom.operators.skew import SALT, HotKeys, lookup, materialize_keyed
 from feedloom.session import cached, shuffle_partitions
-from feedloom.sources.scratch import materialize_measuring
+from feedloom.sources.scratch import Steps, materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
+_ROUNDING = 1e-9
 
-def find_communities(edges: DataFrame, tolerance: float = 0.01, max_levels: int = 3, max_steps: int = 15) -> DataFrame:
+
+@dataclass(frozen=True)
+class _Standing:
+    """A grouping with each node's ``wish``, the modularity that it adds, and what the wishes promise one by one."""
+
+    grouping: Grouping
+    modularity: float
+    promise: float
+
+
+def find_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """``node``, its community's least node as ``group``, and the community's ``size``. Direction does not matter.
 
-    Nodes move between communities until a step raises the modularity by no more than the share ``tolerance``. The
-    communities then become the nodes of the next level, until a whole level gains that little. The result is
-    repeatable.
+    Nodes move between communities until that raises the modularity by no more than the share ``tolerance``. The
+    communities then become the nodes of the next level, until a whole level gains that little. Nothing else ends the
+    work. The result is repeatable.
     """
     graph, reached = undirected(edges), 0.0
     levels: list[Grouping] = []
-    for _ in range(max_levels):
+    while True:
         graph, hubs = materialize_keyed(graph, "source")
-        grouping, gain = _settle(graph, hubs, reached, tolerance, max_steps)
+        grouping, gain = _settle(graph, hubs, reached, tolerance)
         levels.append(grouping)
         reached += gain
         if gain <= tolerance * reached:
-            break
+            return unfold(levels)
         graph = contract(graph, hubs, grouping)
-    return unfold(levels)
 
 
-def _settle(
-    graph: DataFrame, hubs: HotKeys, reached: float, tolerance: float, max_steps: int
-) -> tuple[Grouping, float]:
-    """The best grouping found from one group per node, and what it adds to the modularity ``reached`` so far."""
+def _settle(graph: DataFrame, hubs: HotKeys, reached: float, tolerance: float) -> tuple[Grouping, float]:
+    """The best grouping found from one group per node, and what it adds to the modularity ``reached`` so far.
+
+    Moves that each gain can lose when they are made together. Such a step is undone, and tried again with half as
+    many nodes moving, for as long as those still promise enough.
+    """
     spark = graph.sparkSession
     degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    alone, [total] = materialize_measuring(degrees.withColumn("group", F.col("node")), F.sum("degree"))
-    grouping = Grouping(alone, HotKeys(0, {}))
+    alone = degrees.withColumn("group", F.col("node"))
+    alone, [total, nodes] = materialize_measuring(alone, F.sum("degree"), F.count("*"))
     if not total:
-        return grouping, 0.0
-
-    measures = [F.sum("modularity"), HotKeys.sketch(spark, "group")]
-    measured: list[tuple[float, Grouping]] = []
-    with cached(_ties(graph, hubs, alone)) as ties:
-        for step in range(max_steps):
-            moves = _choose(_options(ties, hubs, grouping), total, step)
-            moved, [modularity, sizes] = materialize_measuring(moves, *measures)
+        return Grouping(alone, HotKeys(0, {})), 0.0
+
+    measures = [F.sum("modularity"), F.sum("promise"), HotKeys.sketch(spark, "group"), HotKeys.sketch(spark, "wish")]
+    with cached(_ties(graph, hubs, alone)) as ties, Steps() as steps:
+
+        def assess(grouping: Grouping, step: int) -> _Standing:
+            wishes = _choose(_options(ties, hubs, grouping, nodes), total, step)
+            wishes, [modularity, promise, *sizes] = steps.write(wishes, *measures)
             log.info("step %d on %d edges: modularity %.4f", step, hubs.rows, reached + modularity)
-            measured.append((modularity, grouping))
-            if step and modularity - measured[-2][0] <= tolerance * (reached + modularity):
+            now, wished = (HotKeys.from_sketch(spark, sketch).pieces for sketch in sizes)
+            return _Standing(Grouping(wishes, HotKeys(nodes, Counter(now) | Counter(wished))), modularity, promise)
+
+        best, moving, step = assess(Grouping(alone, HotKeys(0, {})), 0), 1.0, 0
+        while moving * best.promise > tolerance * (reached + best.modularity) + _ROUNDING:
+            step += 1
+            moves = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(2**32)) < moving * 2**32
+            moved = best.grouping.members.withColumn("group", F.when(moves, F.col("wish")).otherwise(F.col("group")))
+            tried = assess(replace(best.grouping, members=moved), step)
+            gain = tried.modularity - best.modularity
+            best, moving = (tried, moving) if gain > _ROUNDING else (best, moving / 2)
+            steps.keep_only(best.grouping.members)
+            if _ROUNDING < gain <= tolerance * (reached + best.modularity):
                 break
-            grouping = Grouping(moved, HotKeys.from_sketch(spark, sizes))
-    modularity, best = max(measured, key=lambda entry: entry[0])
-    return best, modularity
+        return Grouping(materialize(best.grouping.members.select("node", "group")), best.grouping.hot), best.modularity
 
 
 def _ties(graph: DataFrame, hubs: HotKeys, nodes: DataFrame) -> DataFrame:
@@ -72,19 +96,19 @@ def _ties(graph: DataFrame, hubs: HotKeys, nodes: DataFrame) -> DataFrame:
     return hubs.scatter(ties, "target").repartition(shuffle_partitions(graph.sparkSession), "target", SALT)
 
 
-def _options(ties: DataFrame, hubs: HotKeys, grouping: Grouping) -> DataFrame:
+def _options(ties: DataFrame, hubs: HotKeys, grouping: Grouping, nodes: int) -> DataFrame:
     """For each node and each group that it touches, the ``weight`` between them and the group's ``volume``."""
     volumes = grouping.members.groupBy("group").agg(F.sum("degree").alias("volume"))
     neighbours = lookup(grouping.members.selectExpr("node AS target", "group"), volumes, "group", hot=grouping.hot)
     return (
-        ties.join(hubs.replicate(neighbours, "target").hint("shuffle_hash"), ["target", SALT])
+        ties.join(hash_if_few(hubs.replicate(neighbours, "target"), nodes), ["target", SALT])
         .groupBy(F.col("source").alias("node"), "degree", "group", "volume")
         .agg(F.sum("weight").alias("weight"), F.expr("bool_or(source = target) AS is_own"))
     )
 
 
 def _choose(options: DataFrame, total: int, step: int) -> DataFrame:
-    """Each node's next ``group``, and the ``modularity`` that it adds by being in its present one."""
+    """Each node's ``group`` and the ``modularity`` it adds there, with the ``promise`` of moving to its ``wish``."""
     surplus = F.expr(f"weight - degree * ((volume - if(is_own, degree, 0)) / {total}) AS surplus")
     option = F.struct(surplus, "is_own", "volume", "group")
     choices = options.groupBy("node", "degree").agg(
@@ -96,5 +120,11 @@ def _choose(options: DataFrame, total: int, step: int) -> DataFrame:
     # that is smaller than itself.
     upwards = F.expr("(best.volume, best.group) > (own.volume, own.group)")
     lucky = F.expr("best.volume > degree") & (F.xxhash64(F.lit(step), "node") > 0)
-    group = F.when(upwards | lucky, F.col("best.group")).otherwise(F.col("own.group"))
-    return choices.select("node", "degree", group.alias("group"), (F.col("own.surplus") / total).alias("modularity"))
+    return choices.withColumn("chosen", F.when(upwards | lucky, F.col("best")).otherwise(F.col("own"))).selectExpr(
+        "node",
+        "degree",
+        "own.group",
+        "chosen.group AS wish",
+        f"own.surplus / {total} AS modularity",
+        f"(chosen.surplus - own.surplus) / {total} AS promise",
+    )

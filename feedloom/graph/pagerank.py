@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.deltas import hash_if_few
 from feedloom.operators.skew import SALT, lookup, materialize_keyed
 from feedloom.session import cached, shuffle_partitions
-from feedloom.sources.scratch import materialize, materialize_measuring
+from feedloom.sources.scratch import Steps, materialize, materialize_measuring
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -30,15 +31,18 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     inflows, common = from_all.select("node", F.lit(0.0).alias("inflow")), 1 / size
     inflow = (damping * F.sum("amount")).alias("inflow")
-    with cached(routes.repartition(shuffle_partitions(edges.sparkSession), "source", SALT)) as routes:
+    routes = routes.repartition(shuffle_partitions(edges.sparkSession), "source", SALT)
+    with cached(routes), Steps() as steps:
         for _ in range(iterations):
-            offers = hot.replicate(inflows.withColumnRenamed("node", "source"), "source").hint("shuffle_hash")
+            offers = hash_if_few(hot.replicate(inflows.withColumnRenamed("node", "source"), "source"), size)
             passed_on = routes.join(offers, ["source", SALT]).selectExpr("node", "share * inflow AS amount")
             received = passed_on.union(from_all.select("node", F.col("share") * common))
-            inflows, [travelled] = materialize_measuring(received.groupBy("node").agg(inflow), F.sum("inflow"))
+            inflows, [travelled] = steps.write(received.groupBy("node").agg(inflow), F.sum("inflow"))
+            steps.keep_only(inflows)
             # Whatever did not travel along an edge is shared out equally.
             common = (1 - (travelled or 0)) / size
-    return nodes.join(inflows, "node", "left").select("node", (F.zeroifnull("inflow") + common).alias("score"))
+        scored = nodes.join(inflows, "node", "left")
+        return materialize(scored.select("node", (F.zeroifnull("inflow") + common).alias("score")))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.session import shuffle_partitions
 from feedloom.sources.scratch import materialize_measuring
 
 # About a hundred megabytes on each executor.
 MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_HASHED_ROWS_PER_TASK = 1_000_000
 
 
 def narrow_to_delta(table: DataFrame, delta: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -33,3 +35,12 @@ def broadcast_if_few(keys: DataFrame, size: int) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     """``rows``, which were measured at ``size`` bytes, marked for broadcast if that is safe."""
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
+def hash_if_few(rows: DataFrame, size: int) -> DataFrame:
+    """Narrow ``rows``, of which there are ``size``, marked for a hash join if a task's share of them fits in memory.
+
+    Such a join saves sorting the other side, but cannot spill.
+    """
+    fits = size <= MAX_HASHED_ROWS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return rows.hint("shuffle_hash") if fits else rows

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from threading import Thread
@@ -31,12 +31,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Give the block a scratch folder of its own, which goes when it ends. Its results must be written inside it."""
-    with Folder(spark, _application_root(spark)).temporary("work") as folder:
-        token = _temporary_root.set(folder.path)
-        try:
-            yield
-        finally:
-            _temporary_root.reset(token)
+    with Folder(spark, _application_root(spark)).temporary("work") as folder, _writing_to(folder):
+        yield
 
 
 def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -82,6 +78,36 @@ def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame
     return written, [observed[name] for name in names] if observed else list(written.agg(*measures).first())
 
 
+class Steps(ExitStack):
+    """The tables that the steps of a loop write. Each is removed once it is not kept, or else when the block ends."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._holders: dict[DataFrame, ExitStack] = {}
+
+    def write(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, list[Any]]:
+        """As ``materialize_measuring``."""
+        spark, holder = rows.sparkSession, self.enter_context(ExitStack())
+        with _writing_to(holder.enter_context(Folder(spark, _application_root(spark)).temporary("step"))):
+            written, measured = materialize_measuring(rows, *measures)
+        self._holders[written] = holder
+        return written, measured
+
+    def keep_only(self, kept: DataFrame) -> None:
+        """Remove the other tables that were written so far."""
+        for table in [table for table in self._holders if table is not kept]:
+            self._holders.pop(table).close()
+
+
+@contextmanager
+def _writing_to(folder: Folder) -> Iterator[None]:
+    token = _temporary_root.set(folder.path)
+    try:
+        yield
+    finally:
+        _temporary_root.reset(token)
+
+
 def _application_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -8,7 +8,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from feedloom.session import default_settings, run_together
-from feedloom.sources.scratch import materialize, materialize_measuring, temporary_scratch
+from feedloom.sources.scratch import Steps, materialize, materialize_measuring, releases_scratch, temporary_scratch
 
 
 def files_of(rows):
@@ -30,6 +30,22 @@ def test_temporary_scratch_removes_only_what_its_block_wrote(spark):
     assert all(path.exists() for path in before) and not any(path.exists() for path in outer)
 
 
+def test_jobs_and_loops_give_up_the_tables_that_they_no_longer_need(spark):
+    passing = []
+
+    @releases_scratch
+    def job(rows):
+        passing.extend(files_of(rows := materialize(rows)))
+        return rows
+
+    assert job(spark.range(3)).count() == 3 and not any(path.exists() for path in passing)
+    with Steps() as steps:
+        first, second = (steps.write(spark.range(3), F.count("*"))[0] for _ in range(2))
+        steps.keep_only(second)
+        assert second.count() == 3 and not any(path.exists() for path in files_of(first))
+    assert not any(path.exists() for path in files_of(second))
+
+
 @pytest.mark.parametrize(("size", "expected"), [(0, [0, None]), (5, [5, 10])])
 def test_measures_are_taken_while_writing(spark, size, expected):
     rows, measures = materialize_measuring(spark.range(size), F.count("*"), F.sum("id"))
