@@ -1,13 +1,16 @@
 """Pairs of accounts that repeatedly retweet the same originals within seconds of each other.
 
 Pairing everyone who retweets a viral original at the same moment is quadratic, and nearly all such pairs are
-chance. Two filters avoid it and lose no pair.
+chance. Three filters avoid it and lose no pair.
 
 1. A retweet with no other account's near it in time cannot coincide with any, and is left out.
 2. A prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Order all originals by how crowded they are. If two accounts
    coincide on ``k`` originals, the least crowded of those is not among either account's ``k - 1`` most crowded ones.
    So each account sets these aside, candidates are found on the rest, and only the candidates are then checked on
    what was set aside.
+3. By the same argument, two of the ``k`` lie outside either account's ``k - 2`` most crowded. An account that meets
+   more others than it has pairs of visits is therefore joined on two visits at once, where a single chance meeting
+   gives no row. The remaining accounts, the very busy ones among them, are joined on single visits.
 """
 
 from __future__ import annotations
@@ -17,13 +20,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.dates import micros, period_number
+from feedloom.functions.dates import floor_div, micros, period_number
 from feedloom.operators.dedupe import first_stored
 from feedloom.operators.ranking import top_per_group
-from feedloom.operators.skew import lookup, materialize_keyed
+from feedloom.operators.skew import HotKeys, lookup, materialize_keyed
 from feedloom.sources.scratch import materialize
 
 _MEETING = ["quiet_id", "busy_id", "original_id"]
+_MAX_PAIRED_VISITS = 256
 
 
 def coordinated_pairs(
@@ -31,9 +35,7 @@ def coordinated_pairs(
 ) -> DataFrame:
     """Every pair of accounts whose retweets were at most ``within`` apart on ``min_originals`` originals or more."""
     visits, busy_accounts = materialize_keyed(_accompanied_visits(retweets, within), "user_id")
-    informed = lookup(visits.drop("crowding"), _accounts(visits, min_originals), "user_id", "inner", busy_accounts)
-    found = materialize(_meetings(informed.where("NOT array_contains(set_aside, original_id)"), within))
-
+    found = _candidates(visits, busy_accounts, within, min_originals)
     meetings = found.select(*_MEETING).unionByName(_meetings_on_set_aside(found, visits, within))
     pairs = meetings.groupBy(
         F.least("quiet_id", "busy_id").alias("user_a"), F.greatest("quiet_id", "busy_id").alias("user_b")
@@ -44,7 +46,8 @@ def coordinated_pairs(
 def _accompanied_visits(retweets: DataFrame, within: timedelta) -> DataFrame:
     """An account's retweets of an original in one slot of time, as their ``span``, if anyone may have met them.
 
-    Only visits in the same or adjacent slots can meet. ``crowding`` tells how many pairs the original would give.
+    Only visits in the same or adjacent slots can meet. ``size`` counts the slot's retweets, and ``crowding`` tells
+    how many pairs the original would give.
     """
     dated = first_stored(retweets, "user_id", "original_id", "created_at").dropna().drop("id")
     events, hot = materialize_keyed(_in_cells(dated.withColumn("slot", period_number("created_at", within))), "cell")
@@ -56,55 +59,98 @@ def _accompanied_visits(retweets: DataFrame, within: timedelta) -> DataFrame:
     slot, lifetime = F.col("slot"), original.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     has_neighbour = (F.lag(slot).over(original) == slot - 1) | (F.lead(slot).over(original) == slot + 1)
     judged = crowds.withColumns({"has_neighbour": has_neighbour, "crowding": F.sum(F.pow("size", 2)).over(lifetime)})
-    lively = _in_cells(judged.where("is_shared OR has_neighbour")).select("cell", "crowding")
+    lively = _in_cells(judged.where("is_shared OR has_neighbour")).select("cell", "size", "crowding")
 
     instant = F.unix_micros("created_at")
     return (
         lookup(events, lively, "cell", "inner", hot)
-        .groupBy("original_id", "slot", "user_id", "crowding")
+        .groupBy("original_id", "slot", "user_id", "size", "crowding")
         .agg(F.struct(F.min(instant).alias("first"), F.max(instant).alias("last")).alias("span"))
     )
 
 
+def _candidates(visits: DataFrame, busy_accounts: HotKeys, within: timedelta, min_originals: int) -> DataFrame:
+    """Coincidences of the pairs that may qualify, with the less active account first and what either has set aside."""
+    accounts = _accounts(visits, min_originals)
+    informed = materialize(lookup(visits.drop("size", "crowding"), accounts, "user_id", "inner", busy_accounts))
+    rank_aside = F.array_position("set_aside", F.col("original_id"))
+    singly = _single_meetings(informed.where(rank_aside == 0), within)
+    doubly = _double_meetings(informed.where(F.col("is_paired") & rank_aside.isin(0, min_originals - 1)), within)
+    ordered = singly.unionByName(doubly).selectExpr(
+        "least(one, other).user_id AS quiet_id",
+        "greatest(one, other).user_id AS busy_id",
+        "original_id",
+        "array_union(one.set_aside, other.set_aside) AS set_aside",
+    )
+    return materialize(ordered)
+
+
 def _accounts(visits: DataFrame, min_originals: int) -> DataFrame:
-    """The accounts with enough originals, each with its number of ``visits`` and the originals it has ``set_aside``."""
+    """The accounts with enough originals, each with its number of ``visits`` and whether it ``is_paired``.
+
+    ``set_aside`` lists its most crowded originals, in that order.
+    """
     retweeted = visits.select("user_id", "original_id", "crowding").distinct()
     most_crowded = top_per_group(retweeted, ["user_id"], [F.desc("crowding"), "original_id"], min_originals)
-    aside = F.collect_list(F.when(F.col("position") < min_originals, F.col("original_id")))
-    eligible = most_crowded.groupBy("user_id").agg(aside.alias("set_aside"), F.count("*").alias("originals"))
-    sizes = visits.groupBy("user_id").agg(F.count("*").alias("visits"))
-    return eligible.where(F.col("originals") == min_originals).drop("originals").join(sizes, "user_id")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "original_id")))["original_id"]
+    listed = most_crowded.groupBy("user_id").agg(in_order.alias("leading")).where(F.size("leading") == min_originals)
 
+    count = F.count("*")
+    is_paired = F.lit(min_originals > 1) & (count <= _MAX_PAIRED_VISITS) & (count <= F.avg("size"))
+    sizes = visits.groupBy("user_id").agg(count.alias("visits"), is_paired.alias("is_paired"))
+    return listed.select("user_id", F.slice("leading", 1, min_originals - 1).alias("set_aside")).join(sizes, "user_id")
 
-def _meetings(probes: DataFrame, within: timedelta) -> DataFrame:
-    """The coincidences among ``probes``, with the less active account first, and what either has set aside.
 
-    A crowd that is still large is compared in pieces, by many tasks.
+def _single_meetings(probes: DataFrame, within: timedelta) -> DataFrame:
+    """The coincidences in which at least ``one`` account is not paired. A large crowd is shared by many tasks."""
+    seeking, hot = materialize_keyed(_in_cells(probes.where("NOT is_paired")), "cell")
+    ones = seeking.select("cell", "original_id", "span", _account("one"))
+    others = _in_cells(_with_adjacent_slots(probes)).select(
+        "cell", "is_paired", F.col("span").alias("other_span"), _account("other")
+    )
+    met = lookup(ones, others, "cell", "inner", hot).where(_meet("span", "other_span", within))
+    return met.where("is_paired OR one.user_id < other.user_id").select("one", "other", "original_id")
+
+
+def _double_meetings(probes: DataFrame, within: timedelta) -> DataFrame:
+    """The coincidences of the paired accounts that coincide on two originals or more.
+
+    Two visits that meet overlap once both are stretched by ``within``, so they touch a common period.
     """
-    probes, hot = materialize_keyed(_in_cells(probes), "cell")
-    account = F.struct("visits", "user_id", "span", "set_aside")
-    quiet = probes.select("cell", "original_id", account.alias("quiet"))
-    busy = _in_cells(_with_adjacent_slots(probes)).select("cell", account.alias("busy"))
-    in_order = F.expr("(quiet.visits, quiet.user_id) < (busy.visits, busy.user_id)")
-    met = lookup(quiet, busy, "cell", "inner", hot).where(in_order & _meet("quiet.span", "busy.span", within))
+    reach = micros(within)
+    periods = F.sequence(floor_div(F.col("span.first"), 2 * reach), floor_div(F.col("span.last") + reach, 2 * reach))
+    places = probes.withColumn("period", F.explode(periods)).groupBy(_account("account"))
+    listed = places.agg(F.collect_list(F.struct("original_id", "period", "span")).alias("places"))
+    pairs = listed.withColumn("a", F.explode("places")).select("account", "a", F.explode("places").alias("b"))
+    key = F.xxhash64("a.original_id", "a.period", "b.original_id", "b.period")
+    pairs, hot = materialize_keyed(pairs.where("a.original_id < b.original_id").withColumn("key", key), "key")
+
+    others = pairs.select("key", F.struct("account", "a", "b").alias("their"))
+    met = lookup(pairs, others, "key", "inner", hot).where("account.user_id < their.account.user_id")
+    for place in ("a", "b"):
+        same_original = F.expr(f"{place}.original_id = their.{place}.original_id")
+        met = met.where(same_original & _meet(f"{place}.span", f"their.{place}.span", within))
     return met.selectExpr(
-        "quiet.user_id AS quiet_id",
-        "busy.user_id AS busy_id",
-        "original_id",
-        "array_union(quiet.set_aside, busy.set_aside) AS set_aside",
+        "account AS one", "their.account AS other", "explode(array(a.original_id, b.original_id)) AS original_id"
     )
 
 
 def _meetings_on_set_aside(candidates: DataFrame, visits: DataFrame, within: timedelta) -> DataFrame:
     """Walk the quieter account's visits and look up the busier one's by slot, so that a bot's are never multiplied."""
+    walk = F.concat_ws(":", "quiet_id", "original_id")
     questions = candidates.select("quiet_id", "busy_id", F.explode("set_aside").alias("original_id")).distinct()
-    quiet = visits.selectExpr("user_id AS quiet_id", "original_id", "slot", "span AS quiet_span")
+    questions, hot = materialize_keyed(questions.withColumn("walk", walk), "walk")
+    quiet = visits.withColumnRenamed("user_id", "quiet_id").select(walk.alias("walk"), "slot", "span")
     busy = visits.selectExpr("user_id AS busy_id", "original_id", "slot", "span AS busy_span")
-    walked = _with_adjacent_slots(questions.join(quiet, ["quiet_id", "original_id"]))
-    met = walked.join(busy, ["busy_id", "original_id", "slot"]).where(_meet("quiet_span", "busy_span", within))
+    walked = _with_adjacent_slots(lookup(questions, quiet, "walk", "inner", hot))
+    met = walked.join(busy, ["busy_id", "original_id", "slot"]).where(_meet("span", "busy_span", within))
     return met.select(*_MEETING)
 
 
+def _account(name: str) -> Column:
+    return F.struct("visits", "user_id", "set_aside").alias(name)
+
+
 def _in_cells(rows: DataFrame) -> DataFrame:
     """Add ``cell``, which names an original and a slot in one key."""
     return rows.withColumn("cell", F.concat_ws(":", "original_id", "slot"))

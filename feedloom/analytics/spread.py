@@ -40,8 +40,9 @@ def enrich(retweets: DataFrame, tweets: DataFrame, users: DataFrame) -> DataFram
     # Text joins the retweets last, so that it is shuffled once per original and never once per retweet.
     authored = lookup(originals, authors, "author_id", hot=HotKeys.of(tweets, "user_id"))
     distinct = first_stored(retweets, "created_at", "user_id", "original_id")
-    named = lookup(distinct, retweeters, "user_id", hot=HotKeys.of(retweets, "user_id"))
-    return lookup(named, authored, "original_id", hot=HotKeys.of(retweets, "original_id")).select(
+    busy_accounts, viral_originals = HotKeys.of_each(retweets, "user_id", "original_id")
+    named = lookup(distinct, retweeters, "user_id", hot=busy_accounts)
+    return lookup(named, authored, "original_id", hot=viral_originals).select(
         *distinct.columns,
         "retweeter_name",
         "author_id",
@@ -59,6 +60,7 @@ def spread(retweets: DataFrame, tweets: DataFrame) -> DataFrame:
     """
     shares = first_stored(retweets, "original_id", "user_id", "created_at").where(F.isnotnull("original_id"))
     originals = _renamed(first_stored(tweets), original_id="id", original_created_at="created_at")
+    originals = originals.join(retweets.select("original_id").distinct(), "original_id", "left_semi")
 
     # An original has neither created_at nor id here, so it heads its timeline and hands its time on without a join.
     timelines = ordered_groups(union_all([shares, originals]), "original_id", ["created_at", "id"])

@@ -36,7 +36,13 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> HotKeys:
         """Find the hot values of a column, null among them, in one pass with a sketch of fixed size."""
-        return cls.from_sketch(rows.sparkSession, rows.agg(cls.sketch(rows.sparkSession, key)).first()[0])
+        return cls.of_each(rows, key)[0]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, *keys: str) -> list[HotKeys]:
+        """``of`` for several columns in the same pass."""
+        spark = rows.sparkSession
+        return [cls.from_sketch(spark, found) for found in rows.agg(*(cls.sketch(spark, key) for key in keys)).first()]
 
     @staticmethod
     def sketch(spark: SparkSession, key: str) -> Column:

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.analytics import coordination
 from feedloom.analytics.coordination import coordinated_pairs
 from feedloom.graph.communities import find_communities
 from feedloom.graph.components import connected_components
@@ -105,6 +106,17 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert values(found.where("node < 999"), "node", "group") == [(n, n // 40 * 40) for n in range(200)]
 
 
+def test_large_sparse_communities_are_found(spark):
+    dice = random.Random(1)
+
+    def friend(account):
+        return account // 4000 * 4000 + dice.randrange(4000) if dice.random() < 0.97 else dice.randrange(20_000)
+
+    edges = [(account, friend(account), 1) for account in range(20_000) for _ in range(2)]
+    community = dict(values(find_communities(edge_table(spark, edges)), "node", "group"))
+    assert len(set(community.values())) <= 10 and modularity(edges, community) >= 0.72
+
+
 def test_communities_split_the_connected_network(spark):
     folder = data_dir("sf0.01")
     rows = values(network.retweet_communities(spark, folder))
@@ -113,10 +125,11 @@ def test_communities_split_the_connected_network(spark):
     assert {(community_id, size) for _, community_id, size in rows} == set(Counter(community.values()).items())
 
 
-@pytest.mark.parametrize("min_originals", [1, 3])
+@pytest.mark.parametrize("min_originals", [1, 2, 3, 4])
 def test_coordinated_pairs(spark, min_originals):
     dice = random.Random(4)
     events = [(dice.randrange(30), min(dice.randrange(8), dice.randrange(8)), dice.randrange(400)) for _ in range(500)]
+    events += [(dice.randrange(20, 220), dice.randrange(6), dice.randrange(-40, 40)) for _ in range(1000)]
     shared = defaultdict(set)
     for (a, original, when), (b, other, then) in combinations(sorted(events), 2):
         if a != b and original == other and abs(when - then) <= 10:
@@ -133,3 +146,18 @@ def test_crowds_on_viral_originals_count_without_being_paired(spark):
     crowd = spark.range(400_002).withColumns({"user_id": number % 200_000, "original_id": F.floor(number / 200_000)})
     retweets = crowd.withColumns(dict.fromkeys(["created_at", "inserted_at"], F.lit(NOON)))
     assert values(coordinated_pairs(retweets)) == [(0, 1, 3)]
+
+
+def test_chance_meetings_on_six_viral_originals_give_few_candidates(spark, monkeypatch):
+    """10,000 accounts retweet six originals at random seconds of an hour."""
+    candidates, counts = coordination._candidates, []
+    monkeypatch.setattr(coordination, "_candidates", lambda *given: counts.append(candidates(*given)) or counts[-1])
+    retweets = spark.range(60_000).selectExpr(
+        "*", "id % 10000 AS user_id", "id DIV 10000 AS original_id", "timestamp(pmod(xxhash64(id), 3600)) AS created_at"
+    )
+    retweets = retweets.withColumn("inserted_at", F.lit(NOON))
+    found = values(coordinated_pairs(retweets))
+    monkeypatch.setattr(coordination, "_MAX_PAIRED_VISITS", 0)
+    assert found == values(coordinated_pairs(retweets)) != []
+    with_pairs_of_visits, with_single_visits = (rows.count() for rows in counts)
+    assert 10 * with_pairs_of_visits <= with_single_visits
