@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.documents import exactly
 from feedloom.graph.forest import find_roots
 from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.skew import HotKeys, lookup, materialize_keyed
-from feedloom.operators.statuses import HASHTAG_MEMBERS, hashtags, statuses
+from feedloom.operators.statuses import ENTITY_LIST, HASHTAG_MEMBERS, entities_in, hashtags, statuses
 from feedloom.schemas import FEED_ORDER, ID_ONLY, Columns, struct_of
 
 _INTERACTION_MEMBERS = {
     "user": ID_ONLY,
     "retweeted_status": struct_of({"user": ID_ONLY}),
     "in_reply_to_user_id": "bigint",
-    "entities": "struct<user_mentions: array<variant>>",
+    "entities": struct_of({"user_mentions": ENTITY_LIST}),
 }
 
 
@@ -26,8 +25,8 @@ def interactions(lines: DataFrame) -> DataFrame:
     def edge(kind: str, target: Column) -> Column:
         return F.struct(target.alias("target_id"), F.lit(kind).alias("kind"))
 
-    mentioned = F.coalesce("status.entities.user_mentions", F.array())
-    mentions = F.transform(mentioned, lambda user: edge("mention", exactly(user, "bigint", "$.id")))
+    mentioned = entities_in(F.col("status.entities.user_mentions"), F.lit("$.entities.user_mentions"), {"id": "bigint"})
+    mentions = F.transform(mentioned, lambda user: edge("mention", user["id"]))
     of_post = F.array_union(F.array(edge("reply", F.col("status.in_reply_to_user_id"))), mentions)
     original = F.col("status.retweeted_status")
     edges = F.when(original.isNotNull(), F.array(edge("retweet", original["user"]["id"]))).otherwise(of_post)

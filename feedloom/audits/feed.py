@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import parse_feed_date
-from feedloom.functions.documents import indented
+from feedloom.functions.layout import indented
 from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.statuses import parse_lines, statuses
 from feedloom.schemas import FEED_ORDER, ID_ONLY, LINK_COLUMNS, schema_of

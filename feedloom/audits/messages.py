@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import parse_message_date
-from feedloom.functions.documents import exactly, indented, is_missing, once
+from feedloom.functions.documents import exactly, is_one_value, once
+from feedloom.functions.layout import indented
 from feedloom.operators.messages import parse_message, utf8_text, valid_messages
 from feedloom.operators.ranking import top_per_group
 from feedloom.schemas import ARRIVAL_ORDER, LINK_COLUMNS, MESSAGE_COLUMNS, TableSpec, pick, topic_named
 from feedloom.sources.scratch import materialize_measuring
 
 _TRIED_PER_PREVIEWED = 10
+# How an object, an array, a number or a boolean looks when it is read as text. A number that overflows is quoted.
+_LIKE_OTHER_TYPES = r'^([{\[]|("-?Infinity"|[-\d][-+.\deE]*|true|false)$)'
 
 
 def preview(messages: DataFrame, topic: str, size: int = 20) -> DataFrame:
@@ -31,10 +34,17 @@ def preview(messages: DataFrame, topic: str, size: int = 20) -> DataFrame:
     cutoff = own.select("arrived_at").orderBy("arrived_at").limit(size * _TRIED_PER_PREVIEWED).agg(F.max("arrived_at"))
     early, [found] = materialize_measuring(first_valid(own.where(F.col("arrived_at") <= cutoff.scalar())), F.count("*"))
     first = top_per_group(early if found == size else first_valid(own), ["topic"], ARRIVAL_ORDER, size)
-    pretty = indented(F.get_json_object(utf8_text("msg_value"), "$"))
+    pretty = indented(utf8_text("msg_value"))
     return first.select("topic", "position", "partition_id", "msg_offset", "document.id", pretty.alias("pretty"))
 
 
+def displayed(messages: DataFrame) -> DataFrame:
+    """Each message's topic and position, whether its value is ``readable`` as JSON, and if so that value ``pretty``."""
+    judged = messages.withColumn("readable", once(is_one_value(utf8_text("msg_value"))))
+    pretty = indented(F.when(F.col("readable"), F.col("msg_value")))
+    return judged.select("topic", *ARRIVAL_ORDER, "readable", pretty.alias("pretty"))
+
+
 def check_parsing(messages: DataFrame, topic: str) -> DataFrame:
     """Each message of a topic with its ``id`` and ``outcome``; those that failed keep their ``msg_value``.
 
@@ -73,31 +83,34 @@ def parse_failures(checked: DataFrame) -> DataFrame:
 def member_quality(messages: DataFrame, topic: str) -> DataFrame:
     """For each declared member, how many of a topic's valid messages lack it, and how many hold something unfit."""
     declared = {name: kind for name, kind in topic_named(topic).members.items() if name != "id"}
-    # Anything parses as text, so text members are kept as variants, which tell what they were.
-    texts = {name: "variant" for name, kind in declared.items() if kind == "string"}
-    typed = [name for name in declared if name not in texts]
+    texts = [name for name, kind in declared.items() if kind == "string" and name != "created_at"]
+    typed = [name for name, kind in declared.items() if kind != "string"]
 
-    def tally(name: str) -> Column:
+    def is_doubtful(name: str) -> Column:
+        return F.col(f"document.{name}").rlike(_LIKE_OTHER_TYPES)
+
+    def is_unfit(name: str) -> Column:
         value = F.col(f"document.{name}")
-        missing = is_missing(value) if name in texts else value.isNull() & F.isnull(f"raw.{name}")
+        if name in texts:
+            return is_doubtful(name) & exactly(F.col(f"variants.{name}"), "string").isNull()
+        if name == "created_at":
+            return parse_message_date(value).isNull()
+        return (value["id"] if name in LINK_COLUMNS else value).isNull()
+
+    def tally(name: str) -> Column:
+        missing = F.isnull(f"document.{name}") & (F.isnull(f"raw.{name}") if name in typed else True)
         return F.struct(
             F.lit(name).alias("member"),
             F.count("*").alias("messages"),
             F.count_if(missing).alias("missing"),
-            F.count_if(~missing & _read_member(value, name, declared[name]).isNull()).alias("unreadable"),
+            F.count_if(~missing & is_unfit(name)).alias("unreadable"),
         )
 
-    # Only a message with a null among its typed members is parsed again, to tell absent values from unfit ones.
+    # Few messages are parsed again: to tell an absent typed member from an unfit one, or a string from its look-alike.
     has_null = reduce(or_, (F.isnull(f"document.{name}") for name in typed))
-    valid = valid_messages(messages.where(F.col("topic") == topic), declared | texts)
+    variants = (F.when(is_doubtful(name), parse_message({name: "variant"})[name]).alias(name) for name in texts)
+    valid = valid_messages(messages.where(F.col("topic") == topic), declared)
     examined = valid.withColumn("raw", once(F.when(has_null, parse_message(dict.fromkeys(typed, "string")))))
+    examined = examined.withColumn("variants", once(F.struct(*variants)))
     tallies = examined.groupBy("topic").agg(F.array(*map(tally, declared)).alias("members"))
     return tallies.select("topic", F.inline("members"))
-
-
-def _read_member(value: Column, name: str, kind: str) -> Column:
-    if name in LINK_COLUMNS:
-        return value["id"]
-    if kind != "string":
-        return value
-    return parse_message_date(exactly(value, kind)) if name == "created_at" else exactly(value, kind)

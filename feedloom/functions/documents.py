@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from feedloom.schemas import Columns, struct_of
 
 _FLAW = "_flaw"
+# It names the array around a text and its last element. No text can know it, so none can close and forge that array.
+_SEAL = f"_{secrets.token_hex(8)}"
+_MAX_DIGITS = 1_000_000
 
 
 def parse_object(text: Column, members: Columns, *, single_quotes: bool = False) -> Column:
@@ -21,21 +24,35 @@ def parse_object(text: Column, members: Columns, *, single_quotes: bool = False)
     a mistyped member. So the text is parsed as the first of two array elements, which exposes trailing content,
     and only the few flagged texts are parsed again, with no members to mistype, to tell the two flaws apart.
     """
-    options = {
-        "allowSingleQuotes": str(single_quotes).lower(),
-        "allowNonNumericNumbers": "false",
-        "columnNameOfCorruptRecord": _FLAW,
-    }
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
 
     def parse(wanted: Columns) -> Column:
-        return F.from_json(wrapped, struct_of({"values": f"array<{struct_of(wanted)}>", _FLAW: "string"}), options)
+        return _parse_sealed(text, f'{{"{_SEAL}":true}}', struct_of(wanted), single_quotes)
 
     def unwrap(parsed: Column) -> Column:
-        well_formed = parsed[_FLAW].isNull() | parse({})[_FLAW].isNull()
-        return F.when((F.size(parsed["values"]) == 2) & well_formed, parsed["values"][0])
+        values, well_formed = parsed[_SEAL], parsed[_FLAW].isNull() | parse({})[_FLAW].isNull()
+        return F.when((F.size(values) == 2) & F.get(values, 1)[_SEAL] & well_formed, values[0].dropFields(_SEAL))
+
+    return F.transform(F.array(parse({**members, _SEAL: "boolean"})), unwrap)[0]
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value of any type, in double or single quotes."""
+
+    def is_whole(parsed: Column) -> Column:
+        return parsed[_FLAW].isNull() & (F.size(parsed[_SEAL]) == 2) & F.get(parsed[_SEAL], 1).eqNullSafe(_SEAL)
+
+    return F.exists(F.array(_parse_sealed(text, f'"{_SEAL}"', "string", single_quotes=True)), is_whole)
+
 
-    return F.transform(F.array(parse(members)), unwrap)[0]
+def _parse_sealed(text: Column, last_element: str, kind: str, single_quotes: bool) -> Column:
+    options = {
+        "allowSingleQuotes": str(single_quotes).lower(),
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": _FLAW,
+        "maxNumLen": str(_MAX_DIGITS),
+    }
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{last_element}]}}"))
+    return F.from_json(wrapped, struct_of({_SEAL: f"array<{kind}>", _FLAW: "string"}), options)
 
 
 def once(value: Column) -> Column:
@@ -52,11 +69,6 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
 
 
-def is_missing(value: Column) -> Column:
-    """Whether a variant member is absent or the JSON null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
 def exactly(value: Column, kind: str, path: str = "$") -> Column:
     """What a variant holds at ``path`` if that is a ``string``, ``boolean`` or ``bigint`` as it stands, else null.
 
@@ -74,15 +86,3 @@ def all_members(document: Column) -> Column:
 def with_member(members: Column, name: str, value: Column) -> Column:
     """The map from ``all_members`` with one member set to the variant ``value``."""
     return F.map_concat(F.map_filter(members, lambda key, _: key != name), F.create_map(F.lit(name), value))
-
-
-def indented(text: Column) -> Column:
-    """Standard JSON ``text`` laid out over several lines. It runs in Python, so it is meant for a few rows."""
-
-    @F.udf("string", useArrow=True)
-    def indent(compact: str) -> str:
-        pretty = json.dumps(json.loads(compact), indent=2, ensure_ascii=False)
-        # Half of a surrogate pair has no UTF-8 form, so it goes back to being an escape.
-        return pretty.encode(errors="backslashreplace").decode()
-
-    return indent(text)

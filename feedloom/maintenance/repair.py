@@ -1,7 +1,8 @@
 """Bringing back quarantined messages whose fault is mechanical.
 
 Three faults are undone: stray bytes become U+FFFD, a printed Python dictionary becomes JSON, and an id that is
-missing or was mangled is taken from ``id_str``, its exact copy in text. A cut or empty message stays rejected.
+missing or was mangled is taken from ``id_str``, its exact copy in text, or from between its quotes. A cut or empty
+message stays rejected.
 """
 
 from __future__ import annotations
@@ -34,11 +35,12 @@ def republish_repaired(stored: Catalog, broker: Broker) -> None:
 def _repair(rejected: DataFrame, topic: Topic) -> DataFrame:
     place = [*MESSAGE_QUARANTINE.key, "reason"]
     rewritten = rejected.withColumn("json", once(_as_json(F.make_valid_utf8(F.col("msg_value").cast("string")))))
-    parsed = parse_object(F.col("json"), {**topic.members, "id_str": "string"}, single_quotes=True)
+    parsed = parse_object(F.col("json"), {**topic.members, "id": "string", "id_str": "string"}, single_quotes=True)
     records = rewritten.withColumn("document", once(parsed)).select(
         *place, "document.id_str", *flatten("document", topic.record_columns)
     )
-    identified = records.withColumn("id", F.coalesce("id", F.col("id_str").try_cast("bigint"))).where(F.isnotnull("id"))
+    record_id = F.coalesce(F.col("id").try_cast("bigint"), F.col("id_str").try_cast("bigint"))
+    identified = records.withColumn("id", record_id).where(F.isnotnull("id"))
     return identified.select(*place, "id", encode_record(topic).alias("msg_value"))
 
 

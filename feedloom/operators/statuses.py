@@ -30,7 +30,9 @@ FEED_QUARANTINE = TableSpec(
     key=FEED_ORDER,
 )
 
-HASHTAG_MEMBERS = {"entities": "struct<hashtags: array<variant>>"}
+# Any element reads as text. A stricter type would lose the whole array to one malformed element.
+ENTITY_LIST = "array<string>"
+HASHTAG_MEMBERS = {"entities": struct_of({"hashtags": ENTITY_LIST})}
 
 _SPLIT_MEMBERS = {**TWEET.members, "user": struct_of(USERS.members), "retweeted_status": struct_of(TWEET.members)}
 
@@ -47,10 +49,31 @@ def statuses(lines: DataFrame, members: Columns) -> DataFrame:
 
 def hashtags(status: Column) -> Column:
     """The distinct lower-cased hashtags of a status parsed with ``HASHTAG_MEMBERS``, in code point order."""
-    texts = F.transform(status["entities"]["hashtags"], lambda tag: F.lower(exactly(tag, "string", "$.text")))
+    tags = entities_in(status["entities"]["hashtags"], F.lit("$.entities.hashtags"), {"text": "string"})
+    texts = F.transform(tags, lambda tag: F.lower(tag["text"]))
     return F.sort_array(F.array_distinct(F.filter(texts, lambda text: text != "")))
 
 
+def entities_in(listed: Column, path: Column, members: Columns) -> Column:
+    """A struct of ``members`` for each element of an ``ENTITY_LIST`` that was read from ``path`` in ``line``.
+
+    A member is null unless the element is an object that holds it with exactly its type. A null list is empty.
+    """
+    # A string can look like an object once it is read as text. Only the rare lines that may hold one are parsed again.
+    again = F.try_parse_json(F.call_function("get_json_object", "line", path)).try_cast("array<variant>")
+    typed = F.when(F.col("line").contains('"{') | F.col("line").contains('"\\u007'), again)
+    fields = struct_of({name: "variant" if kind == "string" else kind for name, kind in members.items()})
+
+    def parse(text: Column, element: Column) -> Column:
+        return F.when(text.startswith("{") & exactly(element, "string").isNull(), F.from_json(text, fields))
+
+    def strict(entity: Column) -> Column:
+        values = (exactly(entity[name], kind) if kind == "string" else entity[name] for name, kind in members.items())
+        return F.struct(*(value.alias(name) for name, value in zip(members, values)))
+
+    return F.coalesce(F.transform(F.zip_with(listed, F.coalesce(typed, F.array()), parse), strict), F.array())
+
+
 def split_lines(lines: DataFrame, *, keep_text: bool = False) -> DataFrame:
     """Each line with the records that it gives, in a struct column per topic, and the ``reason`` if it is faulty.
 

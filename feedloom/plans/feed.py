@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.analytics import conversations
 from feedloom.audits.feed import file_report, first_statuses, member_census
+from feedloom.feed.entities import TWEET_ENTITIES, tweet_entities
 from feedloom.feed.recover import full_texts
 from feedloom.operators.statuses import FEED_QUARANTINE, faulty_lines, split_lines
 from feedloom.plans import sql
@@ -89,6 +90,27 @@ SELECT id, if(restored, {sql.text("extended_tweet.full_text")}, text) AS full_te
 FROM marked"""
 
 
+def extract_tweet_entities(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The table of each tweet's hashtags, mentions and links."""
+    return save(new_warehouse(spark), TWEET_ENTITIES.name, tweet_entities(open_inputs(spark, inputs).feed_lines()))
+
+
+EXTRACT_TWEET_ENTITIES_SQL = f"""{sql.WITH_FEED},
+kinds(kind, list, member) AS (
+    VALUES ('hashtag', 'hashtags', 'text'), ('mention', 'user_mentions', 'screen_name'),
+           ('url', 'urls', 'expanded_url')),
+lists AS (
+    SELECT id, kind, member, json_extract(json_extract(doc,
+        if({sql.is_object("extended_tweet.entities")}, '$.extended_tweet', '$') || '.entities.' || list),
+        '$[*]') AS items
+    FROM first_records, kinds WHERE topic = 'tweet'),
+elements AS (SELECT *, unnest(items) AS item, generate_subscripts(items, 1)::INT AS position FROM lists)
+SELECT id AS tweet_id, kind, position,
+       if(json_type(item, '$.' || member) = 'VARCHAR', json_extract_string(item, '$.' || member), NULL) AS value,
+       if(kind = 'mention', {sql.integer("id", "item")}, NULL) AS account_id
+FROM elements"""
+
+
 def interaction_edges(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The edge table of who retweets, answers and mentions whom."""
     edges = conversations.interactions(open_inputs(spark, inputs).feed_lines())

@@ -1,8 +1,10 @@
 """The audits on rows whose answer is plain. The broken documents are made up for these tests."""
 
+from feedloom.analytics.conversations import hashtag_affinity, interactions
 from feedloom.audits.feed import member_census
-from feedloom.audits.messages import preview
+from feedloom.audits.messages import member_quality, preview
 from feedloom.audits.tables import compare_with_copy
+from feedloom.feed.entities import tweet_entities
 from feedloom.schemas import TWEET
 from tests.builders import at, lines, message, messages, stored, values
 
@@ -44,3 +46,21 @@ def test_a_copy_differs_on_just_the_days_whose_rows_do(spark):
     )
     compared = [row[1:] for row in values(compare_with_copy(table, copy))]
     assert compared == [(len(in_table), len(in_copy), is_equal) for in_table, in_copy, is_equal in days]
+
+
+def test_a_malformed_entity_spoils_no_other(spark):
+    tags = r'[{"text":"a","i":1,"i":2}, 5, {"x":{"i":1,"i":2},"text":"b"}, {"text":7}]'
+    repeated = f'{{"entities":{{"hashtags":{tags},"user_mentions":[{{"id":8,"i":1,"i":2}}]}},"id":1,"user":{{"id":9}}}}'
+    disguised = r'{"id":2,"entities":{"hashtags":["{\"text\":\"c\"}",{"text":"d"}],"urls":"[{}]"}}'
+    feed = lines(spark, repeated, disguised)
+    assert values(hashtag_affinity(feed, min_statuses=1), "hashtag_a", "hashtag_b") == [("a", "b")]
+    assert values(interactions(feed)) == [(9, 8, "mention", 1)]
+    found = values(tweet_entities(feed).where("kind <> 'mention'"), "tweet_id", "position", "value")
+    assert found == [(1, 1, "a"), (1, 2, None), (1, 3, "b"), (1, 4, None), (2, 1, None), (2, 2, "d")]
+
+
+def test_text_is_told_from_what_only_reads_as_text(spark):
+    fit, unfit = ['"{}"', '"12"', '"true"', '""'], ['{"a":1,"a":2}', '[{"a":1,"a":2}]', "12", "-1.5e400", "true"]
+    sent = (message("tweet", f'{{"text":{text},"id":1,"lang":"1"}}'.encode()) for text in [*fit, *unfit, "null"])
+    tallies = member_quality(messages(spark, *sent), "tweet").where("member IN ('text', 'lang')")
+    assert values(tallies, "member", "messages", "missing", "unreadable") == [("lang", 10, 0, 0), ("text", 10, 1, 5)]

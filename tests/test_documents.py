@@ -4,7 +4,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.functions.documents import exactly, parse_object
+from feedloom.functions.documents import exactly, is_one_value, parse_object
+from feedloom.functions.layout import indented
 from feedloom.operators.messages import topic_records
 from feedloom.schemas import TWEET
 from feedloom.sources.dataset import Dataset
@@ -22,6 +23,7 @@ def test_only_one_whole_object_parses(spark):
     broken = [None, "", " ", "null", "42", '[{"id":1}]', '{"id":1', '{"id":1} x', '{"id":1}{"id":2}', '{"id":1},']
     broken += ['{"id":1},{"id":2}', '{"id":1}]}', '{"id":1,"x":NaN}', '{"id":1,"user":{"x":tru},"text":"a"}']
     broken += ['{"id":1,"text":"a\\q,"flag":true}', "{'id':1}"]
+    broken += ['{"id":9}],"values":[{"id":10}', '{"id":11},null],"x":[1', '{"id":1},{}]}']
     assert parse_all(spark, broken) == [None] * len(broken)
     assert None not in parse_all(spark, ["{}", ' {"id":1}\n', '{"_flaw":"a member like any other"}'])
 
@@ -29,10 +31,10 @@ def test_only_one_whole_object_parses(spark):
 def test_damaged_documents_parse_exactly_when_python_parses_them(spark):
     whole = json.dumps({"id": 12, "user": {"id": 3, "tags": [1, {"a": None}]}, "text": 'é "q"', "flag": True, "n": 1.5})
     dice = random.Random(1)
-    texts = []
-    for _ in range(4000):
-        start = dice.randrange(len(whole) + 1)
-        inserted = dice.choice(["", *'{}[]",:\\ x1'])
+    texts, fragments = [], [*'{}[]",:\\ x1', ",null", "]}", '],"values":[', '],"x":[1', '{"id":1}', ',"k":']
+    for _ in range(8000):
+        start = min(dice.randrange(len(whole) + 20), len(whole))
+        inserted = "".join(dice.choices(fragments, k=dice.choice([0, 1, 1, 2, 3])))
         texts.append(whole[:start] + inserted + whole[start + dice.choice([0, 1, 2, 9, 200]) :])
 
     def is_object(text):
@@ -45,6 +47,23 @@ def test_damaged_documents_parse_exactly_when_python_parses_them(spark):
     assert [text for text, parsed in outcomes if (parsed is not None) != is_object(text)] == []
 
 
+def test_one_value_of_any_type_is_told_from_anything_else(spark):
+    whole = ["null", " 1e400 ", "9" * 2000, "'a'", "[]", '{"a":1,"a":[true]}']
+    broken = [None, "", " ", "1,2", "[1", "1]", '1],"x":[1', "NaN", "01", "{} {}", "None", '"a']
+    rows = spark.createDataFrame(zip(whole + broken), "text string").select(is_one_value(F.col("text")))
+    assert [row[0] for row in rows.collect()] == [True] * len(whole) + [False] * len(broken)
+
+
+def test_indenting_keeps_every_token_as_it_was_written(spark):
+    documents = [{"a": [1, {}, [], {"b": None}], 'q"{,:': "x\\", "é": "it's [ ]"}, [[[]]], 7, "text", {}]
+    expected = {json.dumps(value, indent=n): json.dumps(value, indent=2) for value in documents for n in (None, 1)}
+    numbers = ["1e400", "-0.10000000000000000000001", "9" * 40]
+    expected[f"[{','.join(numbers)}]"] = "[\n  {},\n  {},\n  {}\n]".format(*numbers)
+    expected |= {"""{'a':'it\\'s "so"'}""": """{\n  "a": "it's \\"so\\""\n}""", None: None}
+    rows = spark.createDataFrame(zip(list(expected) * 50), "text string").coalesce(1)
+    assert set(map(tuple, rows.select("text", indented(F.col("text"))).collect())) == set(expected.items())
+
+
 def test_ids_are_exact_or_null(spark):
     ids = [2**63 - 1, -(2**63), 2**53 + 1, 2**63, "7", 7.0, 7.5, True, None, [7]]
     parsed = parse_all(spark, [json.dumps({"id": value, "text": "kept"}) for value in ids])

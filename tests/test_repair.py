@@ -51,8 +51,9 @@ def test_text_survives_the_repair_of_a_printed_dictionary(spark):
 def test_repaired_messages_reach_their_table(spark, tmp_path, warehouse, run):
     broker = FolderBroker(spark, str(tmp_path / "topics"))
     damaged = [b'{"id": 1.5, "id_str": "1"}', b'{"id": 2, "text": "\xff"}', b'{"id": 3', b'{"id_str": "x"}', None]
+    damaged += [b'{"id": "4"}']
     broker.publish(messages(spark, *(message("tweet", value) for value in damaged)))
     for _ in range(3):
         follow(start_ingest(broker.subscribe(["tweet"]), "tweet", warehouse, run))
         republish_repaired(warehouse, broker)
-    assert values(warehouse.table(TWEET.table).read(), "id", "text") == [(1, None), (2, "�")]
+    assert values(warehouse.table(TWEET.table).read(), "id", "text") == [(1, None), (2, "�"), (4, None)]
