@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,16 +18,24 @@ from feedloom.maintenance.merge import insert_missing
 from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.messages import encode_record
 from feedloom.operators.statuses import FEED_QUARANTINE, faulty_lines, split_lines, topic_rows
-from feedloom.schemas import FEED_ORDER, RETWEET, TOPICS, TWEET, USERS, Topic
+from feedloom.schemas import FEED_ORDER, RETWEET, TOPICS, TWEET, USERS, TableSpec, Topic
 from feedloom.session import run_together
 from feedloom.sources.brokers import Broker
-from feedloom.sources.feed_files import numbered
+from feedloom.sources.feed_files import numbered, scan_feed_files
+from feedloom.sources.files import Folder
 from feedloom.sources.tables import Table, Warehouse
 from feedloom.streaming.runner import Run, start_stateless
 
 # What the split knows about a message besides its value. A folder broker keeps these columns.
 LINEAGE_COLUMNS = {"file_name": "string", "line_no": "bigint", "id": "bigint", "created_at": "timestamp"}
 
+_MANIFEST_COUNTS = {"users": USERS, "tweets": TWEET, "retweets": RETWEET}
+FEED_MANIFEST = TableSpec(
+    "feed_manifest",
+    {"name": "string", **dict.fromkeys(["bytes", "lines", *_MANIFEST_COUNTS], "bigint"), "published_at": "timestamp"},
+    key=("name", "published_at"),
+)
+
 
 def publish_feed(lines: DataFrame, broker: Broker, warehouse: Warehouse, *, whole: bool = False) -> None:
     """Publish every record of ``lines`` to its topic, and put faulty lines in ``feed_quarantine``.
@@ -38,6 +46,23 @@ def publish_feed(lines: DataFrame, broker: Broker, warehouse: Warehouse, *, whol
     _publish(lines, broker, warehouse.table(FEED_QUARANTINE), whole)
 
 
+def publish_folder(
+    spark: SparkSession, folder: str, broker: Broker, warehouse: Warehouse, *, whole: bool = False
+) -> None:
+    """``publish_feed`` for every file under a folder, and a row in ``feed_manifest`` for what each one gave."""
+    files = spark.createDataFrame(Folder(spark, folder).files()).selectExpr("name", "size AS bytes")
+
+    def write_manifest(split: DataFrame) -> None:
+        counts = (F.count(f"{topic.name}.id").alias(name) for name, topic in _MANIFEST_COUNTS.items())
+        given = split.groupBy(F.col("file_name").alias("name")).agg(F.count("*").alias("lines"), *counts)
+        manifest = files.join(given, "name", "left").fillna(0).withColumn("published_at", F.current_timestamp())
+        warehouse.table(FEED_MANIFEST).append(manifest)
+
+    with numbered(split_lines(scan_feed_files(spark, folder), keep_text=whole)) as split:
+        _publish_split(split, broker, warehouse.table(FEED_QUARANTINE), whole)
+        write_manifest(split)
+
+
 def start_publishing(
     lines: DataFrame, broker: Broker, warehouse: Warehouse, run: Run, *, whole: bool = False
 ) -> StreamingQuery:
@@ -63,15 +88,23 @@ def backfill_tables(lines: DataFrame, warehouse: Warehouse) -> None:
 
 def _publish(lines: DataFrame, broker: Broker, quarantine: Table, whole: bool, load: str | None = None) -> None:
     with numbered(split_lines(lines, keep_text=whole)) as split:
-        run_together(
-            lines.sparkSession,
-            lambda: quarantine.append(faulty_lines(split), load),
-            lambda: broker.publish(_as_messages(split, whole), load),
-        )
+        _publish_split(split, broker, quarantine, whole, load)
+
+
+def _publish_split(split: DataFrame, broker: Broker, quarantine: Table, whole: bool, load: str | None = None) -> None:
+    run_together(
+        split.sparkSession,
+        lambda: quarantine.append(faulty_lines(split), load),
+        lambda: broker.publish(_as_messages(split, whole), load),
+    )
 
 
 def _as_messages(split: DataFrame, whole: bool) -> DataFrame:
-    """The records as keyless messages. Each file acts as a partition, with its line numbers as offsets."""
+    """The records as keyless messages that arrive now, however old their files are.
+
+    Each file acts as a partition, with its line numbers as offsets. The partitions are numbered in the order of the
+    file names, on from the present microsecond, which keeps them apart from those of earlier deliveries.
+    """
 
     def message(topic: Topic) -> Column:
         declared = encode_record(topic, inside=topic.name)
@@ -84,9 +117,9 @@ def _as_messages(split: DataFrame, whole: bool) -> DataFrame:
         split = split.withColumn("members", once(all_members(F.try_parse_json("line"))))
     messages = split.select(
         *FEED_ORDER,
-        F.xxhash64("file_name").alias("partition_id"),
+        (F.unix_micros(F.current_timestamp()) + F.col("file_no")).alias("partition_id"),
         F.col("line_no").alias("msg_offset"),
-        F.col("file_time").alias("arrived_at"),
+        F.current_timestamp().alias("arrived_at"),
         F.lit(None).cast("binary").alias("msg_key"),
         F.inline(F.array(*map(message, TOPICS.values()))),
     )

@@ -14,14 +14,14 @@ from feedloom.sources.tables import Catalog
 def republish_table(stored: Catalog, topic: str, broker: Broker) -> None:
     """Publish each id's earliest-inserted row as a keyless message, which ingests to that row again.
 
-    A folder broker also keeps each record's ``id`` and ``created_at``, and orders the messages by insertion.
+    The messages arrive now. A folder broker orders them by insertion, and also keeps ``id`` and ``created_at``.
     """
     kind = topic_named(topic)
     messages = first_stored(stored.table(kind.table).read()).select(
         F.lit(topic).alias("topic"),
-        F.lit(0).cast("bigint").alias("partition_id"),
+        F.unix_micros("inserted_at").alias("partition_id"),
         F.col("id").alias("msg_offset"),
-        F.col("inserted_at").alias("arrived_at"),
+        F.current_timestamp().alias("arrived_at"),
         F.lit(None).cast("binary").alias("msg_key"),
         encode_record(kind).alias("msg_value"),
         "id",

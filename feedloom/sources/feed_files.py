@@ -8,6 +8,7 @@ scanned once, and both the sizes of the blocks and the lines are taken from that
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,41 +17,59 @@ from pyspark.sql import functions as F
 
 from feedloom.session import cached
 from feedloom.sources.files import Folder
+from feedloom.sources.hidden_files import hidden_files, read_blocks
 from feedloom.sources.scratch import materialize, materialize_measuring
 
+log = logging.getLogger(__name__)
+
 _BLOCK = ["file_name", "block_start"]
 _MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``, with ``FEED_LINE_COLUMNS``, by way of a compressed scratch table."""
-    return _number(materialize(_with_row_ids(scan_feed_files(spark, folder))))
+    return _number(materialize(_with_row_ids(scan_feed_files(spark, folder)))).drop("file_no")
 
 
 def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines under ``folder``, not yet ``numbered``. ``file_name`` is a file's path inside the folder."""
-    return _in_blocks(spark.read.text(folder, recursiveFileLookup=True), folder)
+    """The lines of all files under ``folder``, not yet ``numbered``. ``file_name`` is a file's path inside it."""
+    lines, place = _in_blocks(spark.read.text(folder, recursiveFileLookup=True), folder), Folder(spark, folder)
+    hidden = hidden_files(place)
+    return lines.unionByName(read_blocks(place, hidden)) if len(hidden) else lines
 
 
 def watch_feed_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """``scan_feed_files`` as a stream of the files that appear under ``folder``.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch, which takes the oldest files
+    first. A watched folder is being written to, where a hidden name marks an upload that is not finished. So such
+    files are not read, but reported.
     """
     # By default Spark passes over a new file whose modification time is a week older than that of the newest.
     reader = spark.readStream.option("maxFileAge", "36500d").options(**options)
-    return _in_blocks(reader.text(folder, recursiveFileLookup=True), folder)
+    lines = _in_blocks(reader.text(folder, recursiveFileLookup=True), folder)
+    report_hidden_files(spark, folder)
+    return lines
+
+
+def report_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Log a warning for each file with content that a stream of the folder passes over."""
+    for name in hidden_files(Folder(spark, folder))["name"].to_pylist():
+        log.warning("%s is not read while its name, or that of its folder, is hidden", name)
 
 
 @contextmanager
 def numbered(lines: DataFrame) -> Iterator[DataFrame]:
     """Cache scanned lines for the block, and give them ``line_no``, from 1 in each file, unless they have it.
 
+    They also get ``file_no``, from 1 in the order of the file names.
     The lines must be neither filtered nor shuffled, but they may be parsed, which leaves far less to cache.
     """
     if "line_no" in lines.columns:
         with cached(lines) as kept:
-            yield kept
+            files = kept.select("file_name").distinct().withColumn("file_no", _file_number())
+            files, [count] = materialize_measuring(files, F.count("*"))
+            yield kept.join(F.broadcast(files) if count <= _MAX_BROADCAST_BLOCKS else files, "file_name")
     else:
         with cached(_with_row_ids(lines)) as kept:
             yield _number(kept)
@@ -63,11 +82,17 @@ def _with_row_ids(scanned: DataFrame) -> DataFrame:
 def _number(rows: DataFrame) -> DataFrame:
     sizes = rows.groupBy(*_BLOCK).agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"))
     shift = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("last_row_id")
-    shifts, [blocks] = materialize_measuring(sizes.select(*_BLOCK, shift.alias("shift")), F.count("*"))
+    shifts = sizes.withColumn("file_no", _file_number()).select(*_BLOCK, "file_no", shift.alias("shift"))
+    shifts, [blocks] = materialize_measuring(shifts, F.count("*"))
     shifted = rows.join(F.broadcast(shifts) if blocks <= _MAX_BROADCAST_BLOCKS else shifts, _BLOCK)
     return shifted.withColumn("line_no", F.col("row_id") + F.col("shift")).drop("block_start", "row_id", "shift")
 
 
+def _file_number() -> Column:
+    """One task ranks the names. It gets a row per file or block, which is no more than Spark lists to plan the scan."""
+    return F.dense_rank().over(Window.orderBy("file_name"))
+
+
 def _in_blocks(text: DataFrame, folder: str) -> DataFrame:
     return text.select(
         _path_inside(F.col("_metadata.file_path"), Folder(text.sparkSession, folder)).alias("file_name"),

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.session import PARQUET_SETTINGS, default_settings
@@ -55,17 +56,34 @@ class Folder:
         entries = self._store.listStatus(self._handle) if self.exists() else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def files(self) -> pa.Table:
+        """The ``name`` inside this folder, the ``size`` and the time ``modified`` of every file at any depth."""
+
+        def walk(handle: object, prefix: str) -> Iterator[dict]:
+            for entry in self._store.listStatus(handle):
+                name = prefix + (path := entry.getPath()).getName()
+                if entry.isDirectory():
+                    yield from walk(path, f"{name}/")
+                else:
+                    yield {"name": name, "size": entry.getLen(), "modified": 1000 * entry.getModificationTime()}
+
+        schema = pa.schema({"name": pa.string(), "size": pa.int64(), "modified": pa.timestamp("us", "UTC")})
+        return pa.Table.from_pylist(list(walk(self._handle, "")), schema)
+
     @contextmanager
-    def temporary(self, label: str) -> Iterator[Folder]:
+    def temporary(self, label: str, keep_on_failure: bool = False) -> Iterator[Folder]:
         """A new folder inside this one for the length of the block.
 
         Its name is drawn here, so all it can hold is the block's own output. What is left of that is removed.
         """
         made_here = self / f"{label}-{uuid4().hex}"
+        is_needed = keep_on_failure
         try:
             yield made_here
+            is_needed = False
         finally:
-            self._store.delete(made_here._handle, True)
+            if not is_needed:
+                self._store.delete(made_here._handle, True)
 
     def staging(self) -> AbstractContextManager[Folder]:
         """A temporary folder that Spark's readers skip, in which to prepare files for ``move_to``."""

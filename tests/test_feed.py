@@ -6,7 +6,15 @@ from unittest.mock import ANY
 
 import pytest
 
-from feedloom.feed.split import LINEAGE_COLUMNS, backfill_tables, publish_feed, start_publishing
+from feedloom.feed.split import (
+    FEED_MANIFEST,
+    LINEAGE_COLUMNS,
+    backfill_tables,
+    publish_feed,
+    publish_folder,
+    start_publishing,
+)
+from feedloom.maintenance.republish import republish_table
 from feedloom.operators.statuses import FEED_QUARANTINE
 from feedloom.plans import sql
 from feedloom.schemas import RETWEET, TOPICS, TWEET, USERS
@@ -14,9 +22,12 @@ from feedloom.session import default_settings
 from feedloom.sources.brokers import FolderBroker
 from feedloom.sources.dataset import Dataset
 from feedloom.sources.feed_files import numbered, read_feed_files, scan_feed_files, watch_feed_files
+from feedloom.sources.files import Folder
+from feedloom.sources.hidden_files import hidden_files, read_blocks
+from feedloom.streaming.bounded import passed_records, start_horizon_dedupe
 from feedloom.streaming.counts import FEED_WINDOW_LOG, current_totals, start_feed_counts
 from feedloom.streaming.runner import Run, follow
-from tests.builders import NOON, forget_last_commit, lines, status, values, write_feed_file
+from tests.builders import NOON, forget_last_commit, lines, status, stored, values, write_feed_file
 from tests.oracle import ask_rows
 
 
@@ -136,3 +147,47 @@ def test_an_old_file_that_turns_up_late_is_still_published(spark, tmp_path, brok
         os.utime(folder / f"{status_id}.jsonl", (modified, modified))
         follow(start_publishing(watch_feed_files(spark, str(folder)), broker, warehouse, run))
     assert values(broker.read(["tweet"]), "id") == [10, 11]
+
+
+def test_old_files_and_republished_rows_pass_the_horizon_in_the_order_of_their_files(
+    spark, tmp_path, broker, warehouse, run
+):
+    def deduplicate():
+        follow(start_horizon_dedupe(broker.subscribe(["tweet"]), "tweet", warehouse, run.step("dedupe")))
+
+    for modified, files in [(time.time(), {"z": [1, 2]}), (NOON.timestamp(), dict.fromkeys("abcdef", [2, 3, 4]))]:
+        for name, ids in files.items():
+            write_feed_file(tmp_path / "feed" / name, *(status(status_id, text=name) for status_id in ids))
+            os.utime(tmp_path / "feed" / name, (modified, modified))
+        follow(start_publishing(watch_feed_files(spark, str(tmp_path / "feed")), broker, warehouse, run.step("split")))
+        deduplicate()
+    warehouse.table(TWEET.table).append(stored(spark, TWEET, {"id": 5, "text": "stored"}))
+    republish_table(warehouse, "tweet", broker)
+    deduplicate()
+    passed = values(warehouse.table(passed_records("tweet")).read(), "id", "text")
+    assert passed == [(1, "z"), (2, "z"), (3, "a"), (4, "a"), (5, "stored")]
+
+
+def test_every_file_is_published_and_listed_whatever_its_name(spark, tmp_path, broker, warehouse, caplog):
+    folder, names = tmp_path / "feed", [".2", "3", "_1", "_day=1/4", "_sub/5", "x._COPYING_"]
+    for status_id, name in enumerate(names):
+        write_feed_file(folder / name, status(status_id), "")
+    write_feed_file(folder / "_SUCCESS")
+    publish_folder(spark, str(folder), broker, warehouse)
+
+    assert values(broker.read(["tweet"]), "id", "file_name") == list(enumerate(names))
+    expected = [(name, (folder / name).stat().st_size, 2, 1, 1, 0) for name in names] + [("_SUCCESS", 0, 0, 0, 0, 0)]
+    assert values(warehouse.table(FEED_MANIFEST).read().drop("published_at")) == sorted(expected)
+    watch_feed_files(spark, str(folder))
+    assert sorted(record.args[0] for record in caplog.records) == [".2", "_1", "_sub/5", "x._COPYING_"]
+
+
+def test_hidden_files_are_cut_into_the_same_lines_as_others(spark, tmp_path):
+    content = "\ufeffé\r\n\nb\rc\n".encode() + b"long" * 9 + b"\n123456\n\n\nlast"
+    for name, data in {"plain": content, "_plain": content, ".packed.gz": gzip.compress(content)}.items():
+        (tmp_path / name).write_bytes(data)
+    expected = values(read_feed_files(spark, str(tmp_path)).where("file_name = 'plain'"), "line_no", "line")
+    folder = Folder(spark, str(tmp_path))
+    for block_bytes in (1, 7):
+        with numbered(read_blocks(folder, hidden_files(folder), block_bytes)) as found:
+            assert values(found, "line_no", "line") == sorted(expected * 2)
