@@ -73,11 +73,11 @@ SELECT batch_start, (sum(count) OVER (PARTITION BY window_start ORDER BY batch_s
 FROM gains"""
 
 
-def count_complete_snapshot(spark: SparkSession, inputs: Inputs, batches: int = 3) -> DataFrame:
+def count_complete_snapshot(spark: SparkSession, inputs: Inputs, block: timedelta = timedelta(days=7)) -> DataFrame:
     """The last full snapshot of window counts when the stored tweet table is replayed in order of insertion."""
     warehouse = new_warehouse(spark)
     tweets = open_inputs(spark, inputs).tweets().select("id", "created_at", "inserted_at")
-    replay = Replay.in_parts(tweets, "inserted_at", batches)
+    replay = Replay.by_period(tweets, "inserted_at", block)
     replay.play(counts.start_snapshots(replay.stream, "tweet", warehouse, replay.run))
     return warehouse.table(counts.window_snapshot("tweet")).read()
 
@@ -85,10 +85,10 @@ def count_complete_snapshot(spark: SparkSession, inputs: Inputs, batches: int =
 COUNT_COMPLETE_SNAPSHOT_SQL = sql.window_counts("stored_tweets")
 
 
-def count_closed_windows(spark: SparkSession, inputs: Inputs, batches: int = 3) -> DataFrame:
+def count_closed_windows(spark: SparkSession, inputs: Inputs, block: timedelta = timedelta(hours=3)) -> DataFrame:
     """The retweet windows that close when the topic is replayed with a ten-minute wait for late messages."""
     warehouse = new_warehouse(spark)
-    replay = Replay.in_parts(open_inputs(spark, inputs).messages("retweet"), "arrived_at", batches)
+    replay = Replay.by_period(open_inputs(spark, inputs).messages("retweet"), "arrived_at", block)
     progress = replay.play(start_closed_counts(replay.stream, "retweet", warehouse, replay.run))
     log.log(logging.WARNING if progress.late_rows else logging.INFO, "%d retweets dropped as late", progress.late_rows)
     return warehouse.table(closed_windows("retweet")).read()
@@ -112,4 +112,4 @@ kinds AS (
 def _count(spark: SparkSession, inputs: Inputs, topic: str, **window: timedelta) -> DataFrame:
     warehouse = new_warehouse(spark)
     follow(counts.start_counts(open_inputs(spark, inputs).message_stream(), topic, warehouse, new_run(spark), **window))
-    return counts.current_totals(warehouse.table(counts.window_log(topic)))
+    return counts.current_totals(warehouse.table(counts.window_log(topic, **window)))

@@ -50,7 +50,9 @@ class Deployment(FeedData):
 
     def window_log(self) -> DataFrame:
         logs = (self.table(window_log(topic)).read().withColumn("topic", F.lit(topic)) for topic in TOPICS)
-        return union_all(logs).select(*WINDOW_LOG_COLUMNS)
+        # The extracts have one rising batch id, so a later run's batches are numbered above those of all earlier runs.
+        rising = F.shiftleft(F.coalesce("run_no", F.lit(1)).cast("bigint") - 1, 32) + F.col("batch_id")
+        return union_all(logs).withColumn("batch_id", rising).select(*WINDOW_LOG_COLUMNS)
 
 
 def _given(place: _Place | None, name: str) -> _Place:

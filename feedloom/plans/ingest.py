@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,10 +70,10 @@ SELECT partition_id, msg_offset, try(decode(msg_key)) AS key_text, try(decode(ms
 FROM topic_messages WHERE topic = 'users'"""
 
 
-def dedupe_within_horizon(spark: SparkSession, inputs: Inputs, batches: int = 3) -> DataFrame:
+def dedupe_within_horizon(spark: SparkSession, inputs: Inputs, block: timedelta = timedelta(hours=3)) -> DataFrame:
     """Replay the tweet topic through a deduplication that forgets after an hour, and count what passed per id."""
     messages, warehouse = open_inputs(spark, inputs).messages("tweet"), new_warehouse(spark)
-    replay = Replay.in_parts(messages, "arrived_at", batches)
+    replay = Replay.by_period(messages, "arrived_at", block)
     replay.play(start_horizon_dedupe(replay.stream, "tweet", warehouse, replay.run))
 
     sent = topic_records(messages, TWEET, "id").groupBy("id").agg(F.count("*").alias("messages"))

@@ -23,6 +23,9 @@ MESSAGE_COLUMNS = {
 }
 ARRIVAL_ORDER = ("arrived_at", "partition_id", "msg_offset")
 
+# The order of a stream's writes to a log. The run number rises with each new checkpoint, and the batch id within one.
+LOG_ORDER = {"run_no": "int", "batch_id": "bigint"}
+
 WINDOW_COUNT_COLUMNS = {"count": "bigint", "window_start": "timestamp", "window_end": "timestamp"}
 WINDOW_LOG_COLUMNS = {"topic": "string", "batch_id": "bigint", **WINDOW_COUNT_COLUMNS}
 

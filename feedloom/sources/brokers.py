@@ -10,8 +10,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.errors import UsageError
 from feedloom.schemas import MESSAGE_COLUMNS, Columns, schema_of
-from feedloom.session import shuffle_partitions
 from feedloom.sources.files import Folder, write_parquet
 
 # Each message column, and its name in Spark's Kafka connector.
@@ -24,7 +24,7 @@ _KAFKA_NAMES = {
     "msg_value": "value",
     "headers": "headers",
 }
-_MESSAGES_PER_TASK = 500_000
+_FILE_PACING = {"maxfilespertrigger", "maxbytespertrigger"}
 
 
 class Broker(Protocol):
@@ -45,6 +45,8 @@ class KafkaBroker:
     """Kafka, through Spark's connector, to which ``options`` are passed on.
 
     Kafka cannot recognise a retried load. Its messages come twice, and consumers drop them as repeated ids.
+    ``maxOffsetsPerTrigger`` paces each partition on its own, so with it a later copy of an id can overtake the first
+    one in another partition. ``start_in_spans`` bounds micro-batches without that.
     """
 
     spark: SparkSession
@@ -53,10 +55,7 @@ class KafkaBroker:
     connector: str = "kafka"
 
     def subscribe(self, topics: Iterable[str]) -> DataFrame:
-        # A backlog is worked off in micro-batches of bounded size, each of which is checkpointed.
-        pace = {"maxOffsetsPerTrigger": str(shuffle_partitions(self.spark) * _MESSAGES_PER_TASK)}
-        options = pace | self._subscription(topics)
-        return self._as_messages(self.spark.readStream.load(format=self.connector, **options))
+        return self._as_messages(self.spark.readStream.load(format=self.connector, **self._subscription(topics)))
 
     def read(self, topics: Iterable[str]) -> DataFrame:
         return self._as_messages(self.spark.read.load(format=self.connector, **self._subscription(topics)))
@@ -98,6 +97,8 @@ class FolderBroker:
     extra_columns: Columns = field(default_factory=dict)
 
     def subscribe(self, topics: Iterable[str]) -> DataFrame:
+        if _FILE_PACING & set(map(str.lower, self.options)):
+            raise UsageError("pacing by files would read messages out of order; pace the job by a span of time instead")
         return self.spark.readStream.load(**self._scan(topics))
 
     def read(self, topics: Iterable[str]) -> DataFrame:

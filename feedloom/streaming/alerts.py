@@ -21,12 +21,15 @@ VIRAL_ALERTS = TableSpec(
     key=("original_id", "milestone"),
 )
 
+# How far the clock may step back between micro-batches, for instance when the job moves to another machine.
+_CLOCK_ALLOWANCE = "1 hour"
+
 
 def start_alerts(messages: DataFrame, warehouse: Warehouse, run: Run) -> StreamingQuery:
     """Append an alert for each milestone, with the retweet that reached it, in the micro-batch where that happens.
 
-    One aggregation with two grouping sets hands each micro-batch both its new retweets and the new totals of
-    their originals. So the totals live in the checkpoint, and a micro-batch costs no more than its own rows.
+    One aggregation hands each micro-batch both its new retweets and the new totals of their originals. The totals
+    stay in the checkpoint. The single retweets carry the time of their micro-batch, so a watermark clears them away.
     """
     alerts = warehouse.table(VIRAL_ALERTS).create()
 
@@ -37,8 +40,10 @@ def start_alerts(messages: DataFrame, warehouse: Warehouse, run: Run) -> Streami
         alerts.append(reached.where(F.col("milestone").isin(MILESTONES)), batch.load)
 
     retweets = new_records(messages, RETWEET, "original_id").dropna().withColumnRenamed("id", "retweet_id")
-    single = ["original_id", "retweet_id", *ARRIVAL_ORDER]
-    return start(retweets.groupingSets([["original_id"], single], *single).count(), write, run, mode="update")
+    single = F.struct("retweet_id", *ARRIVAL_ORDER, F.current_timestamp().alias("handled_at"))
+    both = retweets.select("original_id", F.inline(F.array(single, F.lit(None))))
+    counts = both.withWatermark("handled_at", _CLOCK_ALLOWANCE).groupBy(*both.columns).count()
+    return start(counts, write, run, mode="update")
 
 
 def _retweets_passing_milestones(changes: DataFrame) -> DataFrame:

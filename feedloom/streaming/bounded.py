@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.functions.dates import HOUR, QUARTER_HOUR, duration, micros, period_number
+from feedloom.functions.dates import HOUR, QUARTER_HOUR, duration, micros
 from feedloom.operators.messages import topic_records
 from feedloom.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, WINDOW_COUNT_COLUMNS, TableSpec, pick, topic_named
+from feedloom.session import shuffle_partitions
 from feedloom.sources.tables import Warehouse
 from feedloom.streaming.dedupe import first_in_batch
 from feedloom.streaming.runner import Run, start_appending
@@ -35,18 +36,16 @@ def start_closed_counts(
 ) -> StreamingQuery:
     """Append each 15-minute window's count of distinct ids once, on seeing a record created ``wait`` after its end.
 
-    The window and its ids are then forgotten, and its later records are dropped; ``Progress.late_rows`` counts them.
+    The window and its ids are then forgotten, and its later records are dropped.
+    ``Progress.late_rows`` counts those, repeats included.
     """
     dated = topic_records(messages, topic_named(topic), "created_at").where(F.isnotnull("created_at"))
-    slotted = dated.select(
-        "id",
-        _shifted("created_at", _YEAR_ONE_TO_EPOCH).alias("event_time"),
-        period_number("created_at", QUARTER_HOUR).alias("slot"),
-        (-F.unix_micros("created_at")).alias("newest_first"),
-    )
-    # Of an id's copies in a window the newest is kept, since it is the one that moves the watermark.
-    watched = first_in_batch(slotted, ["id", "slot"], ["newest_first"]).withWatermark("event_time", duration(wait))
-    distinct = watched.select("id", F.window("event_time", duration(QUARTER_HOUR))).dropDuplicates(["id", "window"])
+    timed = dated.withColumn("event_time", _shifted("created_at", _YEAR_ONE_TO_EPOCH))
+    # Every copy has to meet the watermark to be counted, so those of a much-repeated id are first shared among tasks.
+    salt = F.pmod(F.xxhash64(*ARRIVAL_ORDER), F.lit(shuffle_partitions(messages.sparkSession))).alias("salt")
+    watched = timed.withWatermark("event_time", duration(wait))
+    salted = watched.select("id", F.window("event_time", duration(QUARTER_HOUR)), salt).dropDuplicates()
+    distinct = salted.dropDuplicates(["id", "window"])
     bounds = {f"window_{bound}": _shifted(f"window.{bound}", -_YEAR_ONE_TO_EPOCH) for bound in ("start", "end")}
     counts = distinct.groupBy("window").count().withColumns(bounds)
     return start_appending(counts, warehouse.table(closed_windows(topic)), run)

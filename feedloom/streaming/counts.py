@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from feedloom.functions.dates import QUARTER_HOUR
 from feedloom.operators.dedupe import last_per_key, last_stored
 from feedloom.operators.deltas import narrow_to_delta
 from feedloom.operators.windows import count_per_window
-from feedloom.schemas import FEED_ORDER, TWEET, WINDOW_COUNT_COLUMNS, TableSpec, topic_named
+from feedloom.schemas import FEED_ORDER, LOG_ORDER, TWEET, WINDOW_COUNT_COLUMNS, TableSpec, topic_named
 from feedloom.sources.scratch import materialize
 from feedloom.sources.tables import Table, Warehouse
 from feedloom.streaming.dedupe import first_arrivals, new_records
@@ -24,17 +24,22 @@ from feedloom.streaming.runner import Run, start, start_appending
 
 
 def _log(name: str, *by: str, **measures: str) -> TableSpec:
-    columns = {**dict.fromkeys(by, "string"), **WINDOW_COUNT_COLUMNS, "batch_id": "bigint", **measures}
-    return TableSpec(name, columns, key=(*by, "window_start", "batch_id"))
+    columns = {**dict.fromkeys(by, "string"), **WINDOW_COUNT_COLUMNS, **LOG_ORDER, **measures}
+    return TableSpec(name, columns, key=(*by, "window_start", *LOG_ORDER))
 
 
 FEED_WINDOW_LOG = _log("feed_window", "topic")
 AUTHOR_KIND_LOG = _log("author_kind_window", "author_kind")
 
 
-def window_log(topic: str) -> TableSpec:
-    """Table ``<topic>_window``. ``last_arrived_at`` is when the newest record behind a total arrived."""
-    return _log(f"{topic_named(topic).name}_window", last_arrived_at="timestamp")
+def window_log(topic: str, length: timedelta = QUARTER_HOUR, slide: timedelta | None = None) -> TableSpec:
+    """Table ``<topic>_window``. ``last_arrived_at`` is when the newest record behind a total arrived.
+
+    Windows other than tumbling quarter hours have a table of their own, such as ``tweet_window_3600s_every_900s``.
+    """
+    shape = (length, slide or length)
+    suffix = "" if set(shape) == {QUARTER_HOUR} else "_every".join(f"_{span.total_seconds():.0f}s" for span in shape)
+    return _log(f"{topic_named(topic).name}_window{suffix}", last_arrived_at="timestamp")
 
 
 def window_snapshot(topic: str) -> TableSpec:
@@ -53,7 +58,7 @@ def start_counts(
     """Count a topic's distinct ids per window, and log the new totals of the windows that each micro-batch changes."""
     records = new_records(messages, topic_named(topic), "created_at")
     totals = count_per_window(records, length, slide, measures=[F.max("arrived_at").alias("last_arrived_at")])
-    return start_appending(totals, warehouse.table(window_log(topic)), run, mode="update")
+    return start_appending(totals, warehouse.table(window_log(topic, length, slide)), run, mode="update")
 
 
 def start_feed_counts(records: DataFrame, warehouse: Warehouse, run: Run) -> StreamingQuery:
@@ -64,8 +69,8 @@ def start_feed_counts(records: DataFrame, warehouse: Warehouse, run: Run) -> Str
 
 def current_totals(log: Table) -> DataFrame:
     """Each window's latest total in a log written by ``start_counts`` or ``start_feed_counts``."""
-    *by, window_start, batch_id = log.spec.key
-    return last_per_key(log.read(), [*by, window_start], [batch_id]).select(*by, *WINDOW_COUNT_COLUMNS)
+    *by, window_start = (name for name in log.spec.key if name not in LOG_ORDER)
+    return last_per_key(log.read(), [*by, window_start], list(LOG_ORDER)).select(*by, *WINDOW_COUNT_COLUMNS)
 
 
 def start_snapshots(rows: DataFrame, topic: str, warehouse: Warehouse, run: Run) -> StreamingQuery:
@@ -92,8 +97,10 @@ def start_author_kind_counts(messages: DataFrame, users: DataFrame, warehouse: W
 
 
 def author_kind_totals(warehouse: Warehouse) -> DataFrame:
-    """The tweets that ``start_author_kind_counts`` has seen, per window and kind of author."""
-    return _sum_per_kind(warehouse.table(AUTHOR_KIND_LOG).read())
+    """The tweets per window and kind of author, by the latest run of ``start_author_kind_counts`` to see a window."""
+    latest_run = F.max("run_no").over(Window.partitionBy("window_start"))
+    gains = warehouse.table(AUTHOR_KIND_LOG).read().withColumn("latest_run", latest_run)
+    return _sum_per_kind(gains.where("run_no <=> latest_run"))
 
 
 def _sum_per_kind(counts: DataFrame) -> DataFrame:

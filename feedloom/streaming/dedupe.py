@@ -1,27 +1,20 @@
 """Streaming deduplication that keeps the copy that really came first.
 
 ``dropDuplicates`` remembers keys cheaply across micro-batches. Within one, though, it keeps whichever copy the
-shuffle delivers first, and it sends every copy of a viral original to the same task. A stream allows no sort or
-ranking window, and an aggregation would hold whole rows in state and bar any later stateful step. So each
-micro-batch is first reduced to one row per key, with no state, by an Arrow kernel on both sides of a shuffle.
+shuffle delivers first, and it sends every copy of a viral original to the same task. So each micro-batch is first
+ranked like a batch. That collapses copies before the shuffle, in sorts that spill, and leaves the rows partitioned as
+the state needs them: one shuffle in all, and no Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame
 
+from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.messages import topic_records
 from feedloom.schemas import ARRIVAL_ORDER, Topic
-from feedloom.session import shuffle_partitions
-
-# A task's share of the micro-batch is cut into buckets, of which it holds one in memory at a time.
-_BUCKETS_PER_TASK = 8
 
 
 def new_records(messages: DataFrame, topic: Topic, *columns: str) -> DataFrame:
@@ -29,42 +22,11 @@ def new_records(messages: DataFrame, topic: Topic, *columns: str) -> DataFrame:
     return first_arrivals(topic_records(messages, topic, *columns), ["id"], ARRIVAL_ORDER)
 
 
-def first_arrivals(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_arrivals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key once: its first row by ``order`` in the first micro-batch that has it. State holds only the keys."""
-    return first_in_batch(rows, keys, order).drop("copies").dropDuplicates(list(keys))
-
-
-def first_in_batch(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals_by: str | None = None
-) -> DataFrame:
-    """Each key's first row by ``order`` in every micro-batch, with the key's number of rows there in ``copies``.
-
-    ``totals_by`` names one of the keys to roll up to: each of its values gets a further row that counts all of
-    its rows in the micro-batch, and is null in the other columns. No other row may be null in all other keys.
-    """
-    keys = list(keys)
-    sort_keys = [(name, "ascending") for name in order]
-    counted = rows.withColumn("copies", F.lit(1).cast("bigint"))
-    # Instants reach the kernel in the session's time zone, and must leave it in UTC.
-    schema, arrow_schema = counted.schema, to_arrow_schema(counted.schema)
-
-    def keep_first(table: pa.Table) -> pa.Table:
-        ranked = pc.sort_indices(table, sort_keys)
-        groups = table.select([*keys, "copies"]).take(ranked).append_column("row", ranked)
-        firsts = groups.group_by(keys, use_threads=False).aggregate([("row", "first"), ("copies", "sum")])
-        kept = table.take(firsts["row_first"]).drop_columns("copies")
-        return kept.append_column("copies", firsts["copies_sum"]).select(arrow_schema.names).cast(arrow_schema)
-
-    def with_totals(table: pa.Table) -> pa.Table:
-        totals = table.group_by(totals_by, use_threads=False).aggregate([("copies", "sum")])
-        return pa.concat_tables([table, totals.rename_columns({"copies_sum": "copies"})], promote_options="default")
+    return first_in_batch(rows, keys, order).dropDuplicates(list(keys))
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts = keep_first(pa.table(batch))
-            yield from (with_totals(firsts) if totals_by else firsts).to_batches()
 
-    tasks = shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.hash(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-    bucketed = counted.mapInArrow(combine, schema).withColumn("bucket", bucket).repartitionById(tasks, "bucket")
-    return bucketed.groupBy("bucket").applyInArrow(keep_first, schema)
+def first_in_batch(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row by ``order`` in every micro-batch. The stream must be started by ``Run.launch``."""
+    return first_per_key(rows, keys, order)

@@ -14,7 +14,7 @@ from feedloom.operators.messages import MESSAGE_QUARANTINE, flatten, parse_messa
 from feedloom.schemas import ARRIVAL_ORDER, TOPICS, TableSpec, Topic, topic_named
 from feedloom.session import run_together
 from feedloom.sources.tables import Warehouse
-from feedloom.streaming.dedupe import first_in_batch
+from feedloom.streaming.dedupe import first_arrivals
 from feedloom.streaming.runner import Batch, Run, start
 
 _OUTCOMES = ("messages", "rejected", "stored", "repeats")
@@ -62,7 +62,7 @@ def _start(messages: DataFrame, topics: Sequence[Topic], warehouse: Warehouse, r
             lambda: ledger.append(_account_for(batch), batch.load),
         )
 
-    return start(_without_repeats(_judged(messages, topics)), write, run)
+    return start(_without_repeats(_judged(messages, topics), topics), write, run)
 
 
 def _judged(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
@@ -83,28 +83,34 @@ def _judged(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     )
 
 
-def _without_repeats(judged: DataFrame) -> DataFrame:
-    """The first message of each id, every rejected message, and per topic and micro-batch a row that counts them all.
+def _without_repeats(judged: DataFrame, topics: Sequence[Topic]) -> DataFrame:
+    """The first message of each id, every rejected message, and rows that ``tally`` the valid ones of each topic.
 
-    So one read of the stream feeds the tables, the quarantine and the ledger. Rows without an id get past the
-    deduplication by a ``tag`` that no other row has: a rejected message's position, or the micro-batch's time.
+    So one read of the stream feeds the tables, the quarantine and the ledger. Each task numbers a topic's valid
+    messages, and the ranking that picks first copies also picks the highest number. Rows without an id get past the
+    deduplication by a ``tag`` that no other row has: a rejected message's position, or a task and micro-batch.
     """
-    identity = ["topic", "id", "tag"]
-    tagged = judged.withColumn("tag", F.when(F.isnull("id"), F.concat_ws(":", "partition_id", "msg_offset")))
-    firsts = first_in_batch(tagged, identity, ARRIVAL_ORDER, totals_by="topic")
-    batch_time = F.current_timestamp()
-    tag = F.when(_is_total(), F.unix_micros(batch_time).cast("string")).otherwise(F.col("tag"))
-    return firsts.withColumns({"tag": tag, "inserted_at": batch_time}).dropDuplicates(identity)
+    is_valid, batch_time = F.isnotnull("id"), F.current_timestamp()
+    # The low 33 bits of this id count the rows of a task for which it was evaluated.
+    numbers = (F.when(is_valid & (F.col("topic") == topic.name), F.monotonically_increasing_id()) for topic in topics)
+    numbered = judged.withColumns({"number": F.coalesce(*numbers) % 2**33 + 1, "task": F.spark_partition_id()})
+
+    position = F.when(~is_valid, F.concat_ws(":", "partition_id", "msg_offset"))
+    is_message = F.isnull("tally")
+    rows = numbered.withColumn("tally", F.explode(F.array_distinct(F.array(F.lit(None), "number")))).select(
+        "topic",
+        "tally",
+        F.when(is_message, position).otherwise(F.concat_ws("@", "task", F.unix_micros(batch_time))).alias("tag"),
+        *(F.when(is_message, F.col(name)).alias(name) for name in judged.columns if name != "topic"),
+    )
+    firsts = first_arrivals(rows, ["id", "topic", "tag"], [F.desc("tally"), *ARRIVAL_ORDER])
+    return firsts.withColumn("inserted_at", batch_time)
 
 
 def _account_for(batch: Batch) -> DataFrame:
     counts = batch.rows.groupBy("topic", "inserted_at").agg(
-        F.sum(F.when(_is_total(), F.col("copies"))).alias("messages"),
+        (F.zeroifnull(F.sum("tally")) + F.count("reason")).alias("messages"),
         F.count("reason").alias("rejected"),
         F.count("id").alias("stored"),
     )
     return counts.withColumns({"repeats": F.expr("messages - rejected - stored"), "batch_id": F.lit(batch.id)})
-
-
-def _is_total() -> Column:
-    return F.isnull("id") & F.isnull("reason")

@@ -5,10 +5,9 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.functions.dates import floor_div, period_number
+from feedloom.functions.dates import period_number
 from feedloom.sources.files import Folder, write_parquet
 from feedloom.sources.scratch import scratch_path
 from feedloom.streaming.runner import Progress, Run
@@ -36,13 +35,6 @@ class Replay:
         """One part for each epoch-aligned period of a non-null ``time`` column."""
         return cls(rows, period_number(time, length))
 
-    @classmethod
-    def in_parts(cls, rows: DataFrame, time: str, parts: int) -> Replay:
-        """Up to ``parts`` parts that cover equal spans of a non-null ``time`` column."""
-        instant = F.unix_micros(time)
-        first, last = (bound or 0 for bound in rows.agg(F.min(instant), F.max(instant)).first())
-        return cls(rows, floor_div(instant - first, (last - first) // parts + 1))
-
     def release(self, part: int) -> None:
         """Let one part, if it has rows, arrive in the stream."""
         folder = self._waiting / f"{_PART}={part}"

@@ -30,7 +30,11 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+# Spark refuses to rank a stream, since a ranking would see only one micro-batch at a time. That is just what
+# ``first_in_batch`` wants. The tests put every stream through the check with that one step left out.
+_RANKING_SETTINGS = {"spark.sql.streaming.unsupportedOperationCheck": "false"}
 _POLL_SECONDS = 5
+_RUN_MARK = "run_no="
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class Run:
 
     def launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer`` with this checkpoint and trigger. Settings that the session has chosen take precedence."""
-        settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+        settings = {**_STATE_SETTINGS, **_RANKING_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
         if Folder(spark, self.checkpoint).is_mounted():
             settings |= _MOUNTED_CHECKPOINT_SETTINGS
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -91,15 +95,24 @@ def start_appending(
     mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Append each micro-batch once to ``table``, after ``prepare``, and with ``batch_id`` if the table has it."""
+    """Append each micro-batch once to ``table``, after ``prepare``, and with the ``LOG_ORDER`` columns that it has."""
     table.create()
+    run_no = _run_number(Folder(rows.sparkSession, run.checkpoint), table) if "run_no" in table.spec.columns else None
 
     def append(batch: Batch) -> None:
-        table.append(prepare(batch.rows).withColumn("batch_id", F.lit(batch.id)), batch.load)
+        table.append(prepare(batch.rows).withColumns({"run_no": F.lit(run_no), "batch_id": F.lit(batch.id)}), batch.load)
 
     return start(rows, append, run, mode)
 
 
+def _run_number(checkpoint: Folder, table: Table) -> int:
+    """The number that a checkpoint logs under. A new one, whose batch ids start again, takes the next free number."""
+    if not checkpoint.names(_RUN_MARK):
+        last = table.read().agg(F.max("run_no")).first()[0] or 0
+        (checkpoint / f"{_RUN_MARK}{last + 1}").create()
+    return int(checkpoint.names(_RUN_MARK)[0].removeprefix(_RUN_MARK))
+
+
 def _for_each_batch(rows: DataFrame, write: Callable[[Batch], None], run: Run, mode: str) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

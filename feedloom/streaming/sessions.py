@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.dates import micros, period_number
 from feedloom.operators.dedupe import last_per_key
-from feedloom.schemas import RETWEET, TableSpec
+from feedloom.schemas import LOG_ORDER, RETWEET, TableSpec
 from feedloom.sources.tables import Warehouse
 from feedloom.streaming.dedupe import new_records
 from feedloom.streaming.runner import Run, start_appending
@@ -31,9 +31,9 @@ SESSION_SLOTS = TableSpec(
         "first_at": "timestamp",
         "last_at": "timestamp",
         "retweets": "bigint",
-        "batch_id": "bigint",
+        **LOG_ORDER,
     },
-    key=("user_id", "slot", "batch_id"),
+    key=("user_id", "slot", *LOG_ORDER),
 )
 
 
@@ -48,7 +48,7 @@ def start_sessions(messages: DataFrame, warehouse: Warehouse, run: Run) -> Strea
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:
     """Each account's sessions so far: runs of retweets with no pause of more than 30 minutes."""
-    slots = last_per_key(warehouse.table(SESSION_SLOTS).read(), ["user_id", "slot"], ["batch_id"])
+    slots = last_per_key(warehouse.table(SESSION_SLOTS).read(), ["user_id", "slot"], list(LOG_ORDER))
     # However much an account retweets, it has at most 48 slots a day.
     timeline = Window.partitionBy("user_id").orderBy("slot")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(timeline))

@@ -1,15 +1,24 @@
-"""Watching a topic's raw messages."""
+"""Watching the messages of topics as they arrive."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.audits.messages import check_parsing, failure_table, parse_failures
+from feedloom.audits.messages import check_parsing, displayed, failure_table, parse_failures
 from feedloom.operators.messages import utf8_text
+from feedloom.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, TableSpec, pick
 from feedloom.sources.tables import Warehouse
-from feedloom.streaming.runner import Run, start_appending
+from feedloom.streaming.runner import Batch, Run, start_appending, start_stateless
+
+SHOWN_MESSAGES = TableSpec(
+    "shown_message",
+    {**pick(MESSAGE_COLUMNS, "topic", *ARRIVAL_ORDER), "readable": "boolean", "pretty": "string", "batch_id": "bigint"},
+    key=("topic", "partition_id", "msg_offset"),
+)
 
 
 def start_tail(messages: DataFrame, topic: str, run: Run, sink: str = "console", **options: str) -> StreamingQuery:
@@ -18,6 +27,27 @@ def start_tail(messages: DataFrame, topic: str, run: Run, sink: str = "console",
     return run.launch(messages.sparkSession, decoded.writeStream.format(sink).outputMode("append").options(**options))
 
 
+def start_following(messages: DataFrame, topics: Sequence[str], warehouse: Warehouse, run: Run) -> StreamingQuery:
+    """Append each new message of some topics once to ``shown_message``, as indented JSON if it is readable."""
+    table = warehouse.table(SHOWN_MESSAGES).create()
+
+    def append(batch: Batch) -> None:
+        table.append(displayed(batch.rows).withColumn("batch_id", F.lit(batch.id)), batch.load)
+
+    return start_stateless(messages.where(F.col("topic").isin(*topics)), append, run)
+
+
+def start_showing(messages: DataFrame, run: Run, show: Callable[[str], None] = print) -> StreamingQuery:
+    """Pass each new message to ``show``, in arrival order and indented. It is for people, and goes at their pace."""
+
+    def show_all(batch: Batch) -> None:
+        for message in displayed(batch.rows.orderBy(*ARRIVAL_ORDER)).toLocalIterator():
+            place = f"{message.topic} {message.partition_id}:{message.msg_offset}"
+            show(message.pretty if message.readable else f"({place} is not readable)")
+
+    return start_stateless(messages, show_all, run)
+
+
 def start_parse_check(messages: DataFrame, topic: str, warehouse: Warehouse, run: Run) -> StreamingQuery:
     """Append each message of a topic that does not parse, with its content, to ``<topic>_failure``."""
     table = warehouse.table(failure_table(topic))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.functions.dates import HOUR, floor_time, parse_feed_date
 from feedloom.operators.ranking import top_per_group
 from feedloom.operators.statuses import HASHTAG_MEMBERS, hashtags, statuses
-from feedloom.schemas import FEED_ORDER, TableSpec
+from feedloom.schemas import FEED_ORDER, LOG_ORDER, TableSpec
 from feedloom.sources.tables import Warehouse
 from feedloom.streaming.dedupe import first_arrivals
 from feedloom.streaming.runner import Run, start_appending
@@ -18,8 +18,8 @@ TRENDS_PER_HOUR = 10
 
 TREND_LOG = TableSpec(
     "hashtag_trend",
-    {"hour_start": "timestamp", "hashtag": "string", "statuses": "bigint", "batch_id": "bigint"},
-    key=("hour_start", "hashtag", "batch_id"),
+    {"hour_start": "timestamp", "hashtag": "string", "statuses": "bigint", **LOG_ORDER},
+    key=("hour_start", "hashtag", *LOG_ORDER),
 )
 
 

@@ -1,24 +1,36 @@
 """Streams give the same result in several micro-batches as the SQL gives over everything at once."""
 
+from datetime import timedelta
+from itertools import count
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.errors import UsageError
 from feedloom.plans import counts, ingest, live
 from feedloom.schemas import RETWEET, TWEET, USERS
+from feedloom.sources.brokers import FolderBroker
 from feedloom.sources.dataset import Dataset
+from feedloom.sources.tables import ParquetTable
 from feedloom.streaming.alerts import VIRAL_ALERTS, start_alerts
+from feedloom.streaming.backlog import start_in_spans
 from feedloom.streaming.counts import author_kind_totals, start_author_kind_counts
-from feedloom.streaming.ingest import ingest_totals, start_ingest_all
+from feedloom.streaming.ingest import INGEST_LEDGER, ingest_totals, start_ingest, start_ingest_all
 from feedloom.streaming.matching import RETWEET_MATCHES, start_matching
 from feedloom.streaming.replay import Replay
+from feedloom.streaming.runner import follow
 from feedloom.streaming.sessions import current_sessions, start_sessions
 from feedloom.streaming.trends import current_trends, start_trends
+from tests.builders import values
 from tests.oracle import assert_matches, data_dir
 
+SPAN = timedelta(hours=6)
+
 
 @pytest.fixture
 def replay(spark, odd_dir):
-    return Replay.in_parts(Dataset(spark, odd_dir).messages(), "arrived_at", 3)
+    return Replay.by_period(Dataset(spark, odd_dir).messages(), "arrived_at", SPAN)
 
 
 def test_ingest_of_all_topics(replay, warehouse, odd_dir):
@@ -54,3 +66,38 @@ def test_trends(spark, warehouse):
     replay = Replay(Dataset(spark, folder).feed_lines(), F.floor(F.unix_seconds("file_time") / (18 * 3600)))
     replay.play(start_trends(replay.stream, warehouse, replay.run))
     assert_matches(current_trends(warehouse), folder, live.TRENDING_HASHTAGS_STREAM_SQL)
+
+
+def test_a_backlog_filed_by_partition_gives_the_one_batch_table_despite_a_crash(
+    spark, odd_dir, tmp_path, warehouse, run, monkeypatch
+):
+    broker, tweets = FolderBroker(spark, str(tmp_path / "topics")), Dataset(spark, odd_dir).messages("tweet")
+    for partition in values(tweets.select("partition_id").distinct(), "partition_id"):
+        broker.publish(tweets.where(F.col("partition_id") == partition))
+    append, calls = ParquetTable.append, count(1)
+
+    def fail_in_second_span(table, *arguments):
+        if table.spec is INGEST_LEDGER and next(calls) == 2:
+            raise OSError("made to fail")
+        append(table, *arguments)
+
+    def work_off(span):
+        messages = broker.subscribe(["tweet"])
+        follow(start_in_spans(messages, lambda stream, step: start_ingest(stream, "tweet", warehouse, step), run, span))
+
+    monkeypatch.setattr(ParquetTable, "append", fail_in_second_span)
+    with pytest.raises(Exception, match="made to fail"):
+        work_off(SPAN)
+    assert len(list(Path(run.checkpoint, "released").iterdir())) == 1
+    work_off(SPAN)
+
+    assert_matches(warehouse.table(TWEET.table).read(), odd_dir, ingest.INGEST_TWEETS_SQL)
+    per_batch = values(warehouse.table(INGEST_LEDGER).read(), "messages")
+    assert len(per_batch) == 3 and sum(per_batch) == tweets.count()
+    with pytest.raises(UsageError, match="started with a span"):
+        work_off(None)
+
+
+def test_pacing_that_would_reorder_messages_is_refused(spark, tmp_path):
+    with pytest.raises(UsageError, match="span of time"):
+        FolderBroker(spark, str(tmp_path), {"maxFilesPerTrigger": "1"}).subscribe(["tweet"])

@@ -72,7 +72,7 @@ def test_kafka_gets_its_options_and_columns(spark, tmp_path):
     assert sent.read_text() == "Row(topic='users', key=None, value=b'{}')"
 
 
-def test_a_kafka_subscription_is_paced_and_feeds_the_ingest(spark, tmp_path, warehouse):
+def test_a_kafka_subscription_takes_all_partitions_to_their_ends_and_feeds_the_ingest(spark, tmp_path, warehouse):
     """Against a stand-in whose one tweet, sent twice, has the options that it was given as its text."""
 
     class Twice(DataSourceStreamReader):
@@ -108,4 +108,4 @@ def test_a_kafka_subscription_is_paced_and_feeds_the_ingest(spark, tmp_path, war
 
     [options] = map(json.loads, values(warehouse.table(TWEET.table).read(), "text"))
     assert (options["subscribe"], options["startingoffsets"]) == ("tweet", "earliest")
-    assert int(options["maxoffsetspertrigger"]) > 0
+    assert "maxoffsetspertrigger" not in options

@@ -1,8 +1,12 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from feedloom.audits.messages import failure_table
+from feedloom.functions.dates import HOUR, QUARTER_HOUR
 from feedloom.operators.messages import MESSAGE_QUARANTINE
+from feedloom.plans.workspace import new_database
 from feedloom.schemas import TWEET
 from feedloom.streaming.alerts import VIRAL_ALERTS, start_alerts
 from feedloom.streaming.bounded import closed_windows, passed_records, start_closed_counts, start_horizon_dedupe
@@ -12,7 +16,7 @@ from feedloom.streaming.matching import RETWEET_MATCHES, start_matching
 from feedloom.streaming.replay import Replay
 from feedloom.streaming.runner import Run, follow, start
 from feedloom.streaming.sessions import current_sessions, start_sessions
-from feedloom.streaming.tail import start_parse_check
+from feedloom.streaming.tail import SHOWN_MESSAGES, start_following, start_parse_check, start_showing
 from tests.builders import Inbox, at, forget_last_commit, message, values
 
 
@@ -22,7 +26,7 @@ def inbox(spark, tmp_path):
 
 
 def state_rows(query):
-    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+    return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
 
 
 @pytest.mark.parametrize("start_job", [start_ingest, start_counts, start_closed_counts, start_horizon_dedupe])
@@ -83,6 +87,37 @@ def test_counts_log_only_changed_windows_and_count_late_records(inbox, warehouse
     assert values(current_totals(log), "window_start", "count") == [(at(0), 3), (at(15), 1), (at(6000), 1)]
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_recount_from_a_new_checkpoint_replaces_the_old_totals(spark, inbox, warehouse, run, in_database):
+    tables = new_database(spark) if in_database else warehouse
+    for ids, checkpoint in [([1], "old"), ([2], "old"), ([3, 4, 5], "new")]:
+        inbox.deliver(*(message("tweet", tweet_id) for tweet_id in ids))
+        follow(start_counts(inbox.stream, "tweet", tables, run.step(checkpoint)))
+    log = tables.table(window_log("tweet"))
+    assert values(log.read(), "run_no", "batch_id", "count") == [(1, 0, 1), (1, 1, 2), (2, 0, 5)]
+    assert values(current_totals(log), "count") == [5]
+
+
+def test_sliding_counts_do_not_hide_tumbling_ones(inbox, warehouse, run):
+    inbox.deliver(message("tweet", 1, 0), message("tweet", 2, 15))
+    follow(start_counts(inbox.stream, "tweet", warehouse, run.step("tumbling")))
+    follow(start_counts(inbox.stream, "tweet", warehouse, run.step("sliding"), HOUR, QUARTER_HOUR))
+    assert values(current_totals(warehouse.table(window_log("tweet"))), "count") == [1, 1]
+    assert values(current_totals(warehouse.table(window_log("tweet", HOUR, QUARTER_HOUR))), "count") == [1, 1, 2, 2, 2]
+
+
+def test_each_new_message_is_shown_once_across_a_restart(inbox, warehouse, run):
+    shown = []
+    for batch in ([message("tweet", b"[2]", arrived=2), message("tweet", b"{'n':1}")], [message("tweet", b"[3")], []):
+        inbox.deliver(*batch)
+        follow(start_showing(inbox.stream, run.step("screen"), shown.append))
+        follow(start_following(inbox.stream, ["tweet"], warehouse, run.step("table")))
+        forget_last_commit(run.step("table"))
+    readable = [json.dumps(value, indent=2) for value in ({"n": 1}, [2])]
+    assert shown[:2] == readable and len(shown) == 3 and "not readable" in shown[2]
+    assert values(warehouse.table(SHOWN_MESSAGES).read(), "pretty") == [None, *sorted(readable)]
+
+
 def test_closed_windows_are_emitted_once_and_forgotten(inbox, warehouse, run):
     closed = warehouse.table(closed_windows("retweet"))
     inbox.deliver(message("retweet", 1, 1), message("retweet", 1, 2), message("retweet", 2, 24.99))
@@ -93,11 +128,11 @@ def test_closed_windows_are_emitted_once_and_forgotten(inbox, warehouse, run):
     follow(start_closed_counts(inbox.stream, "retweet", warehouse, run))
     assert values(closed.read(), "window_start", "count") == [(at(0), 2)]
 
-    inbox.deliver(message("retweet", 4, 5), message("retweet", 5, 100))
+    inbox.deliver(message("retweet", 4, 5), message("retweet", 4, 5), message("retweet", 5, 100))
     query = start_closed_counts(inbox.stream, "retweet", warehouse, run)
-    assert follow(query).late_rows == 1
+    assert follow(query).late_rows == 2
     assert values(closed.read(), "window_start", "count") == [(at(0), 2), (at(15), 1)]
-    assert state_rows(query) == 2
+    assert state_rows(query) == [1, 1, 1]
 
 
 def test_windows_before_1970_close_like_any_other(inbox, warehouse, run):
@@ -156,6 +191,14 @@ def test_alerts_come_once_in_the_micro_batch_that_reaches_the_milestone(inbox, w
     assert alerts == [[], [(5, 5)], [(5, 5), (50, 50), (500, 500)]]
 
 
+def test_alerts_keep_only_the_ids_and_the_totals(inbox, warehouse, run, monkeypatch):
+    monkeypatch.setattr("feedloom.streaming.alerts._CLOCK_ALLOWANCE", "0 seconds")
+    inbox.deliver(*(message("retweet", n, retweeted_status={"id": n % 2}) for n in range(20)))
+    query = start_alerts(inbox.stream, warehouse, run)
+    follow(query)
+    assert state_rows(query) == [2, 20]
+
+
 def test_replay_gives_each_part_its_own_micro_batch_in_order(spark):
     replay = Replay(spark.range(-20, 120, numPartitions=5), F.floor(F.col("id") / 10))
     seen = []
