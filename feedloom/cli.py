@@ -23,6 +23,7 @@ from feedloom.sources.brokers import Broker, FolderBroker, KafkaBroker
 from feedloom.sources.jdbc import JdbcWarehouse
 from feedloom.sources.scratch import temporary_scratch
 from feedloom.sources.tables import ParquetWarehouse, Warehouse
+from feedloom.streaming.runner import Run
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ PASSWORD_VARIABLE = "FEEDLOOM_JDBC_PASSWORD"
 
 _KAFKA_SCHEME = "kafka://"
 
-# How each parameter of a command appears as a flag.
+# How each parameter of a command appears as a flag. A ``run`` appears as two: its checkpoint and its interval.
 _FLAGS: dict[str, dict[str, Any]] = {
     "topic": {"choices": list(TOPICS)},
     "name": {"help": "what to follow or to run"},
@@ -40,6 +41,8 @@ _FLAGS: dict[str, dict[str, Any]] = {
     "to": {"help": "where to write, in the form of --tables; by default the same place"},
     "checkpoint": {"help": "shared folder in which the stream keeps its position and state"},
     "interval": {"help": "such as '30 seconds', to run until stopped; by default the job ends when it has caught up"},
+    "batch_minutes": {"type": int, "help": "work off a backlog in micro-batches of this span of arrival time"},
+    "batch_bytes": {"type": int, "help": "work off a backlog in micro-batches of this size, oldest files first"},
     "minutes": {"type": int, "help": "length of a window"},
     "slide_minutes": {"type": int, "help": "distance between window starts; by default windows do not overlap"},
     "wait_minutes": {"type": int, "help": "how long state is kept"},
@@ -48,7 +51,7 @@ _FLAGS: dict[str, dict[str, Any]] = {
     "size": {"type": int, "help": "number of messages"},
     "load_no": {"type": int, "help": "number to record with the rows that this load adds"},
     "data": {"help": "dataset folder of Parquet extracts, in place of --feed, --broker and --tables"},
-    "day": {"type": date.fromisoformat, "help": "YYYY-MM-DD: the first UTC day that a model predicts"},
+    "day": {"type": date.fromisoformat, "help": "YYYY-MM-DD: the first UTC day that is predicted, or kept"},
     "output": {"help": "folder to write to"},
 }
 
@@ -106,6 +109,11 @@ def _with_places_opened(spark: SparkSession, flags: dict[str, Any]) -> dict[str,
     for flag in ("tables", "to"):
         if arguments.get(flag):
             arguments[flag] = open_warehouse(spark, arguments[flag], jdbc_options)
+    if "interval" in arguments:
+        checkpoint, interval = arguments.pop("checkpoint"), arguments.pop("interval")
+        if interval and not checkpoint:
+            raise UsageError("running at an interval needs a checkpoint")
+        arguments["run"] = checkpoint and Run(checkpoint, interval)
     return arguments
 
 
@@ -121,7 +129,11 @@ def _add_flags(parser: argparse.ArgumentParser, command: Callable[..., None]) ->
     parameters = [parameter for name, parameter in inspect.signature(command).parameters.items() if name != "spark"]
     for parameter in parameters:
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-        parser.add_argument(f"--{parameter.name.replace('_', '-')}", **_FLAGS[parameter.name], **presence)
+        if parameter.name == "run":
+            parser.add_argument("--checkpoint", **_FLAGS["checkpoint"], **presence)
+            parser.add_argument("--interval", **_FLAGS["interval"])
+        else:
+            parser.add_argument(f"--{parameter.name.replace('_', '-')}", **_FLAGS[parameter.name], **presence)
 
     passed_on = {"action": "append", "default": [], "type": _key_and_value, "metavar": "KEY=VALUE"}
     names = {parameter.name for parameter in parameters}

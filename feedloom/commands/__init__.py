@@ -4,7 +4,9 @@ from feedloom.commands import files, reports, streams, upkeep
 
 COMMANDS = {
     "split": files.split,
+    "catch-up": files.catch_up,
     "backfill": files.backfill,
+    "entities": files.entities,
     "count-files": files.count_files,
     "land": files.land,
     "ingest": streams.ingest,
@@ -19,9 +21,11 @@ COMMANDS = {
     "trends": streams.trends,
     "monitor": streams.monitor,
     "tail": streams.tail,
+    "follow": streams.show,
     "copy": upkeep.copy,
     "compact": upkeep.compact,
     "archive": upkeep.archive,
+    "expire": upkeep.expire,
     "merge": upkeep.merge,
     "update-profiles": upkeep.update_profiles,
     "update-counters": upkeep.update_counters,

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from feedloom.errors import UsageError
-from feedloom.feed.split import backfill_tables, publish_feed, start_publishing
+from pyspark.sql import DataFrame, SparkSession
+
+from feedloom.feed import chain
+from feedloom.feed.entities import TWEET_ENTITIES, tweet_entities
+from feedloom.feed.split import backfill_tables, publish_folder, start_publishing
 from feedloom.feed.watch import count_feed, start_landing
+from feedloom.maintenance.merge import insert_missing
 from feedloom.sources.brokers import Broker
-from feedloom.sources.feed_files import scan_feed_files, watch_feed_files
+from feedloom.sources.feed_files import read_feed_files, report_hidden_files, scan_feed_files, watch_feed_files
 from feedloom.sources.tables import Warehouse
 from feedloom.streaming.runner import Run, follow
 
@@ -18,17 +23,24 @@ def split(
     feed: str,
     broker: Broker,
     tables: Warehouse,
-    checkpoint: str | None = None,
-    interval: str | None = None,
+    run: Run | None = None,
+    batch_bytes: int = 0,
     whole: bool = False,
 ) -> None:
-    """Publish feed files as user, tweet and retweet messages; with a checkpoint, only the files not yet published."""
-    if checkpoint:
-        follow(start_publishing(watch_feed_files(spark, feed), broker, tables, Run(checkpoint, interval), whole=whole))
-    elif interval:
-        raise UsageError("watching for new files needs a checkpoint")
-    else:
-        publish_feed(scan_feed_files(spark, feed), broker, tables, whole=whole)
+    """Publish feed files as user, tweet and retweet messages: all, with a manifest, or with a checkpoint the new."""
+    if run is None:
+        publish_folder(spark, feed, broker, tables, whole=whole)
+        return
+    with _watching(spark, feed, batch_bytes) as lines:
+        follow(start_publishing(lines, broker, tables, run, whole=whole))
+
+
+def catch_up(
+    spark: SparkSession, feed: str, broker: Broker, tables: Warehouse, checkpoint: str, batch_bytes: int = 0
+) -> None:
+    """Publish the new feed files, then ingest and count all three topics."""
+    with _watching(spark, feed, batch_bytes) as lines:
+        chain.catch_up(lines, broker, tables, checkpoint)
 
 
 def backfill(spark: SparkSession, feed: str, tables: Warehouse) -> None:
@@ -36,13 +48,28 @@ def backfill(spark: SparkSession, feed: str, tables: Warehouse) -> None:
     backfill_tables(scan_feed_files(spark, feed), tables)
 
 
-def count_files(
-    spark: SparkSession, feed: str, tables: Warehouse, checkpoint: str, interval: str | None = None
-) -> None:
+def entities(spark: SparkSession, feed: str, tables: Warehouse) -> None:
+    """Add the hashtags, mentions and links of the tweets in feed files to table tweet_entity."""
+    insert_missing(tables.table(TWEET_ENTITIES), tweet_entities(read_feed_files(spark, feed)))
+
+
+def count_files(spark: SparkSession, feed: str, tables: Warehouse, run: Run, batch_bytes: int = 0) -> None:
     """Stream feed files into 15-minute counts of accounts, tweets and retweets in table feed_window."""
-    count_feed(watch_feed_files(spark, feed), tables, Run(checkpoint, interval))
+    with _watching(spark, feed, batch_bytes) as lines:
+        count_feed(lines, tables, run)
 
 
-def land(spark: SparkSession, feed: str, tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+def land(spark: SparkSession, feed: str, tables: Warehouse, run: Run, batch_bytes: int = 0) -> None:
     """Stream the lines of feed files, numbered but unparsed, into table feed_line."""
-    follow(start_landing(watch_feed_files(spark, feed), tables, Run(checkpoint, interval)))
+    with _watching(spark, feed, batch_bytes) as lines:
+        follow(start_landing(lines, tables, run))
+
+
+@contextmanager
+def _watching(spark: SparkSession, feed: str, batch_bytes: int) -> Iterator[DataFrame]:
+    """The stream of a folder's lines. Files that it passes over are reported when it starts and when it ends."""
+    lines = watch_feed_files(spark, feed, **({"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else {}))
+    try:
+        yield lines
+    finally:
+        report_hidden_files(spark, feed)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +12,11 @@ from feedloom.analytics.volume import stored_window_counts
 from feedloom.audits import messages as audits
 from feedloom.audits.tables import compare_with_copy
 from feedloom.errors import UsageError
+from feedloom.feed.chain import compare_counts
 from feedloom.maintenance.copy import plain_copy
 from feedloom.plans.catalog import all_plans, plan_named
 from feedloom.plans.deployment import Deployment
-from feedloom.schemas import topic_named
+from feedloom.schemas import TOPICS, topic_named
 from feedloom.sources.brokers import Broker
 from feedloom.sources.tables import Warehouse
 from feedloom.streaming.counts import FEED_WINDOW_LOG, author_kind_totals, current_totals, window_log
@@ -24,15 +25,14 @@ from feedloom.streaming.sessions import current_sessions
 from feedloom.streaming.trends import current_trends
 
 _ROWS_SHOWN = 50
+_COUNT_VIEWS = {f"{topic}-counts": topic for topic in TOPICS}
 
 # How the present state is read from each log that a stream appends to.
 _CURRENT_VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "users-counts": lambda tables: current_totals(tables.table(window_log("users"))),
-    "tweet-counts": lambda tables: current_totals(tables.table(window_log("tweet"))),
-    "retweet-counts": lambda tables: current_totals(tables.table(window_log("retweet"))),
     "file-counts": lambda tables: current_totals(tables.table(FEED_WINDOW_LOG)),
     "author-kinds": author_kind_totals,
     "ingest": ingest_totals,
+    "backups": compare_counts,
     "sessions": current_sessions,
     "trends": current_trends,
 }
@@ -60,11 +60,17 @@ def verify_copy(topic: str, tables: Warehouse, to: Warehouse | None = None, outp
     _deliver(compare_with_copy(table.read(), copy.read()).orderBy("is_equal", "day"), output)
 
 
-def current(name: str, tables: Warehouse, output: str | None = None) -> None:
-    """Show where a stream stands: TOPIC-counts, file-counts, author-kinds, ingest, sessions or trends."""
-    if name not in _CURRENT_VIEWS:
-        raise UsageError(f"unknown view {name!r}; expected one of {', '.join(_CURRENT_VIEWS)}")
-    _deliver(_CURRENT_VIEWS[name](tables), output)
+def current(
+    name: str, tables: Warehouse, minutes: int = 15, slide_minutes: int | None = None, output: str | None = None
+) -> None:
+    """Show where a stream stands: TOPIC-counts, file-counts, author-kinds, ingest, backups, sessions or trends."""
+    if name in _COUNT_VIEWS:
+        length, slide = timedelta(minutes=minutes), timedelta(minutes=slide_minutes or minutes)
+        _deliver(current_totals(tables.table(window_log(_COUNT_VIEWS[name], length, slide))), output)
+    elif name in _CURRENT_VIEWS:
+        _deliver(_CURRENT_VIEWS[name](tables), output)
+    else:
+        raise UsageError(f"unknown view {name!r}; expected one of {', '.join([*_COUNT_VIEWS, *_CURRENT_VIEWS])}")
 
 
 def plans() -> None:

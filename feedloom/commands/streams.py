@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.errors import UsageError
 from feedloom.feed.watch import FEED_LINES
@@ -12,97 +15,113 @@ from feedloom.schemas import TOPICS, USERS, TableSpec, topic_named
 from feedloom.sources.brokers import Broker
 from feedloom.sources.tables import ParquetWarehouse, Warehouse
 from feedloom.streaming.alerts import start_alerts
+from feedloom.streaming.backlog import start_in_spans
 from feedloom.streaming.bounded import start_closed_counts, start_horizon_dedupe
 from feedloom.streaming.counts import start_author_kind_counts, start_counts, start_snapshots
 from feedloom.streaming.ingest import start_ingest, start_ingest_all
 from feedloom.streaming.matching import start_matching
 from feedloom.streaming.runner import Run, follow
 from feedloom.streaming.sessions import start_sessions
-from feedloom.streaming.tail import start_parse_check, start_tail
+from feedloom.streaming.tail import start_following, start_parse_check, start_showing, start_tail
 from feedloom.streaming.trends import start_trends
 
 
-def ingest(
-    broker: Broker, tables: Warehouse, checkpoint: str, topic: str | None = None, interval: str | None = None
-) -> None:
+def ingest(broker: Broker, tables: Warehouse, run: Run, topic: str | None = None, batch_minutes: int = 0) -> None:
     """Stream a topic, or all three, into its table with each id once."""
-    run = Run(checkpoint, interval)
-    if topic:
-        follow(start_ingest(broker.subscribe([topic]), topic, tables, run))
-    else:
-        follow(start_ingest_all(broker.subscribe(TOPICS), tables, run))
+    job = partial(start_ingest, topic=topic) if topic else start_ingest_all
+    _consume(broker.subscribe([topic] if topic else TOPICS), job, tables, run, batch_minutes)
 
 
 def count(
     topic: str,
     broker: Broker,
     tables: Warehouse,
-    checkpoint: str,
-    interval: str | None = None,
+    run: Run,
     minutes: int = 15,
     slide_minutes: int | None = None,
+    batch_minutes: int = 0,
 ) -> None:
     """Stream a topic's running counts per window of creation time into table TOPIC_window."""
     length, slide = timedelta(minutes=minutes), timedelta(minutes=slide_minutes or minutes)
-    follow(start_counts(broker.subscribe([topic]), topic, tables, Run(checkpoint, interval), length, slide))
+    job = partial(start_counts, topic=topic, length=length, slide=slide)
+    _consume(broker.subscribe([topic]), job, tables, run, batch_minutes)
 
 
 def count_closed(
-    topic: str, broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None, wait_minutes: int = 10
+    topic: str, broker: Broker, tables: Warehouse, run: Run, wait_minutes: int = 10, batch_minutes: int = 0
 ) -> None:
     """Stream each 15-minute count once, after a wait for late messages, into table TOPIC_closed_window."""
-    run, wait = Run(checkpoint, interval), timedelta(minutes=wait_minutes)
-    follow(start_closed_counts(broker.subscribe([topic]), topic, tables, run, wait))
+    job = partial(start_closed_counts, topic=topic, wait=timedelta(minutes=wait_minutes))
+    _consume(broker.subscribe([topic]), job, tables, run, batch_minutes)
 
 
-def count_author_kinds(broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+def count_author_kinds(broker: Broker, tables: Warehouse, run: Run, batch_minutes: int = 0) -> None:
     """Stream 15-minute tweet counts by verified, unverified and unknown authors into table author_kind_window."""
-    users = tables.table(USERS.table).read()
-    follow(start_author_kind_counts(broker.subscribe(["tweet"]), users, tables, Run(checkpoint, interval)))
+    job = partial(start_author_kind_counts, users=tables.table(USERS.table).read())
+    _consume(broker.subscribe(["tweet"]), job, tables, run, batch_minutes)
 
 
-def snapshot(topic: str, tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+def snapshot(topic: str, tables: Warehouse, run: Run) -> None:
     """Follow a topic's table, and keep all of its 15-minute counts in table TOPIC_window_snapshot."""
-    follow(start_snapshots(_table_stream(tables, topic_named(topic).table), topic, tables, Run(checkpoint, interval)))
+    follow(start_snapshots(_table_stream(tables, topic_named(topic).table), topic, tables, run))
 
 
 def dedupe(
-    topic: str, broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None, wait_minutes: int = 60
+    topic: str, broker: Broker, tables: Warehouse, run: Run, wait_minutes: int = 60, batch_minutes: int = 0
 ) -> None:
     """Stream a topic into table TOPIC_passed, dropping repeats but remembering each id only for a while."""
-    run, horizon = Run(checkpoint, interval), timedelta(minutes=wait_minutes)
-    follow(start_horizon_dedupe(broker.subscribe([topic]), topic, tables, run, horizon))
+    job = partial(start_horizon_dedupe, topic=topic, horizon=timedelta(minutes=wait_minutes))
+    _consume(broker.subscribe([topic]), job, tables, run, batch_minutes)
 
 
-def sessions(broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+def sessions(broker: Broker, tables: Warehouse, run: Run, batch_minutes: int = 0) -> None:
     """Stream retweets into each account's sessions of activity."""
-    follow(start_sessions(broker.subscribe(["retweet"]), tables, Run(checkpoint, interval)))
+    _consume(broker.subscribe(["retweet"]), start_sessions, tables, run, batch_minutes)
 
 
-def alerts(broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+def alerts(broker: Broker, tables: Warehouse, run: Run, batch_minutes: int = 0) -> None:
     """Stream an alert into table viral_alert whenever an original's retweets reach a milestone."""
-    follow(start_alerts(broker.subscribe(["retweet"]), tables, Run(checkpoint, interval)))
+    _consume(broker.subscribe(["retweet"]), start_alerts, tables, run, batch_minutes)
 
 
-def match(broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+def match(broker: Broker, tables: Warehouse, run: Run, batch_minutes: int = 0) -> None:
     """Stream the retweets that follow their original within a day into table retweet_match."""
-    retweets, tweets = broker.subscribe(["retweet"]), broker.subscribe(["tweet"])
-    follow(start_matching(retweets, tweets, tables, Run(checkpoint, interval)))
+    if batch_minutes:
+        both = broker.subscribe(["retweet", "tweet"])
+        _consume(both, lambda messages, **rest: start_matching(messages, messages, **rest), tables, run, batch_minutes)
+    else:
+        follow(start_matching(broker.subscribe(["retweet"]), broker.subscribe(["tweet"]), tables, run))
 
 
-def trends(tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+def trends(tables: Warehouse, run: Run) -> None:
     """Follow table feed_line, and keep each hour's ten most used hashtags in table hashtag_trend."""
-    follow(start_trends(_table_stream(tables, FEED_LINES), tables, Run(checkpoint, interval)))
+    follow(start_trends(_table_stream(tables, FEED_LINES), tables, run))
 
 
-def monitor(topic: str, broker: Broker, tables: Warehouse, checkpoint: str, interval: str | None = None) -> None:
+def monitor(topic: str, broker: Broker, tables: Warehouse, run: Run) -> None:
     """Stream the messages of a topic that do not parse, with their content, into table TOPIC_failure."""
-    follow(start_parse_check(broker.subscribe([topic]), topic, tables, Run(checkpoint, interval)))
+    follow(start_parse_check(broker.subscribe([topic]), topic, tables, run))
 
 
-def tail(name: str, broker: Broker, checkpoint: str, interval: str | None = None) -> None:
+def tail(name: str, broker: Broker, run: Run) -> None:
     """Print the raw messages of any topic as they arrive."""
-    follow(start_tail(broker.subscribe([name]), name, Run(checkpoint, interval), truncate="false"))
+    follow(start_tail(broker.subscribe([name]), name, run, truncate="false"))
+
+
+def show(name: str, broker: Broker, run: Run, tables: Warehouse | None = None) -> None:
+    """Print each new message of the comma-separated topics as indented JSON, or keep that in table shown_message."""
+    topics = name.split(",")
+    messages = broker.subscribe(topics)
+    follow(start_following(messages, topics, tables, run) if tables else start_showing(messages, run))
+
+
+def _consume(
+    messages: DataFrame, start: Callable[..., StreamingQuery], tables: Warehouse, run: Run, batch_minutes: int
+) -> None:
+    def job(stream: DataFrame, step: Run) -> StreamingQuery:
+        return start(stream, warehouse=tables, run=step)
+
+    follow(start_in_spans(messages, job, run, timedelta(minutes=batch_minutes)))
 
 
 def _table_stream(tables: Warehouse, spec: TableSpec) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import SparkSession
 
 from feedloom.feed.recover import append_original_authors, refresh_counters
 from feedloom.maintenance.archive import DailyArchive
 from feedloom.maintenance.compact import compact_table
 from feedloom.maintenance.copy import copy_new_rows, copy_table
+from feedloom.maintenance.expire import expire_rows
 from feedloom.maintenance.history import write_profile_history
 from feedloom.maintenance.merge import USER_PROFILES, merge_new_records, seed_profiles, upsert_profiles
 from feedloom.maintenance.repair import republish_repaired
@@ -37,6 +40,11 @@ def archive(spark: SparkSession, topic: str, tables: Warehouse, output: str, loa
     DailyArchive(spark, output, topic).load(tables.table(topic_named(topic).table).read(), load_no)
 
 
+def expire(tables: Warehouse, day: date) -> None:
+    """Move the rows inserted before a day to TOPIC_archive, except those that remaining rows refer to."""
+    expire_rows(tables, tables, datetime.combine(day, time(), UTC))
+
+
 def merge(topic: str, broker: Broker, tables: Warehouse) -> None:
     """Insert the ids that a topic retains and its table lacks."""
     merge_new_records(broker.read([topic]), topic, tables)

@@ -6,6 +6,7 @@ import pytest
 from feedloom.audits.messages import failure_table
 from feedloom.cli import PASSWORD_VARIABLE, execute, open_broker, open_warehouse
 from feedloom.commands import COMMANDS
+from feedloom.feed.entities import TWEET_ENTITIES
 from feedloom.maintenance.copy import plain_copy
 from feedloom.maintenance.history import PROFILE_HISTORY
 from feedloom.maintenance.merge import USER_PROFILES
@@ -16,7 +17,7 @@ from feedloom.sources.brokers import FolderBroker, KafkaBroker
 from feedloom.streaming.bounded import passed_records
 from feedloom.streaming.counts import current_totals, window_log, window_snapshot
 from feedloom.streaming.matching import RETWEET_MATCHES
-from tests.builders import NOON, message, messages, status, values, write_feed_file
+from tests.builders import NOON, at, message, messages, status, values, write_feed_file
 
 
 @pytest.fixture
@@ -113,6 +114,27 @@ def test_streams_over_files_pick_up_where_they_stopped(feedloom, shown, tmp_path
     assert shown("report --name trending_hashtags_stream --feed ~/feed", "hashtag", "statuses") == [("spark", 1)]
 
 
+def test_the_whole_chain_in_bounded_batches(feedloom, shown, tmp_path, warehouse, capsys):
+    tables = f"--tables {warehouse.root}"
+    write_feed_file(tmp_path / "feed/b.jsonl", status(12, entities={"hashtags": [{"text": "Spark"}]}))
+    feedloom(f"catch-up --feed ~/feed --broker ~/topics {tables} --checkpoint ~/chain --batch-bytes 1")
+    assert len(list((tmp_path / "topics/tweet").iterdir())) == 2
+    for topic in ("users", "tweet", "retweet"):
+        feedloom(f"copy --topic {topic} {tables}")
+    assert shown(f"current --name backups {tables}", "stream_count", "batch_count") == [(1, 1), (1, 1), (3, 3)]
+
+    feedloom(f"count --topic tweet --broker ~/topics {tables} --checkpoint ~/hours --minutes 60 --batch-minutes 5")
+    assert shown(f"current --name tweet-counts --minutes 60 {tables}", "count", "window_end") == [(3, at(60))]
+    feedloom(f"entities --feed ~/feed {tables}")
+    assert values(warehouse.table(TWEET_ENTITIES).read(), "value") == ["Spark"]
+    feedloom(f"expire --day 2999-01-01 {tables}")
+    assert warehouse.table(TWEET.table).read().isEmpty()
+
+    capsys.readouterr()
+    feedloom("follow --name retweet --broker ~/topics --checkpoint ~/follow")
+    assert json.loads(capsys.readouterr().out)["id"] == 20
+
+
 def test_upkeep_of_backfilled_tables(feedloom, shown, tmp_path, warehouse):
     tables = f"--tables {warehouse.root}"
     write_feed_file(tmp_path / "later/b.jsonl", status(21, 2, retweeted_status=status(10, 3, retweet_count=7)))

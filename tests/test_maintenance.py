@@ -6,6 +6,7 @@ from feedloom.feed.recover import append_original_authors, refresh_counters
 from feedloom.maintenance.archive import DailyArchive
 from feedloom.maintenance.compact import compact_table
 from feedloom.maintenance.copy import copy_new_rows, copy_table, incremental_copy, plain_copy
+from feedloom.maintenance.expire import expire_rows, expired_rows
 from feedloom.maintenance.merge import USER_PROFILES, merge_new_records, seed_profiles, upsert_profiles
 from feedloom.maintenance.window_totals import WindowTotals
 from feedloom.schemas import RETWEET, TWEET, USERS
@@ -137,3 +138,21 @@ def test_an_archive_load_touches_only_the_days_that_gain_rows(spark, tmp_path):
     assert files("2020-02-27") == untouched
     days = values(archive.summary(2), "day", "rows", "added")
     assert days == [("2020-02-27", 1, 0), ("2020-02-28", 1, 1), ("unknown", 2, 1)]
+
+
+def test_expiry_keeps_what_is_referred_to_and_archives_the_rest_once_despite_a_crash(spark, warehouse, crash_writing):
+    recent = {"inserted_at": at(1)}
+    tables = [
+        (RETWEET, [{"id": 20, "original_id": 10, "user_id": 2, **recent}, {"id": 21, "original_id": 11}, recent]),
+        (TWEET, [{"id": 10, "user_id": 1}, {"id": 11, "user_id": 3}, {"id": 11, "user_id": 3}, {}]),
+        (USERS, [{"id": 1}, {"id": 2}, {"id": 3}, {}]),
+    ]
+    for topic, rows in tables:
+        warehouse.table(topic.table).append(stored(spark, topic, *rows))
+    crash_writing("tweet", "replace", lambda: expire_rows(warehouse, warehouse, at(1)))
+    for _ in range(2):
+        expire_rows(warehouse, warehouse, at(1))
+
+    kept = [values(warehouse.table(topic.table).read(), "id") for topic, _ in tables]
+    archived = [values(warehouse.table(expired_rows(topic)).read(), "id") for topic, _ in tables]
+    assert (kept, archived) == ([[None, 20], [10], [1, 2]], [[21], [None, 11, 11], [None, 3]])
