@@ -152,6 +152,37 @@ def test_a_tireless_retweeter_scores_far_above_a_person(spark):
     assert scores[1] > 0.8 and scores[2] < 0.2 and scores[3] == 0
 
 
+def test_several_kinds_of_bot_rank_above_a_varied_crowd(spark):
+    dice, days = random.Random(7), range(10)
+
+    def person():
+        rise, hours, daily = dice.uniform(0, 24), dice.uniform(6, 16), dice.choice([1, 1, 2, 4, 8, 15])
+        times = [day * 1440 + 60 * (rise + dice.uniform(0, hours)) for day in days for _ in range(daily)]
+        age = dice.choice([20, 200, 1000, 4000])
+        return times, dice.random(), age, age * daily, dice.randrange(20, 900), dice.randrange(20, 2000)
+
+    def at_random(count, hours):
+        return [day * 1440 + dice.uniform(0, 60 * hours) for day in days for _ in range(count)]
+
+    # Minutes of posting, share of retweets, age in days, lifetime statuses, friends and followers.
+    bots = [
+        (range(0, 14_400, 60), 0, 3000, 72_000, 0, 9000),
+        (at_random(40, 24), 1, 900, 36_000, 300, 300),
+        ([day * 1440 + 10 * n for day in days for n in range(48)], 0.5, 1500, 72_000, 500, 400),
+        (at_random(60, 12), 0.9, 12, 700, 2000, 5),
+    ]
+    users, tweets, retweets = [], [], []
+    for account, (times, echo, age, *counters) in enumerate(bots + [person() for _ in range(150)]):
+        profile = dict(zip(["statuses_count", "friends_count", "followers_count"], counters))
+        users.append({"id": account, "created_at": at(-age * 1440), **profile})
+        for minutes in times:
+            posts = retweets if dice.random() < echo else tweets
+            posts.append({"id": len(posts), "user_id": account, "created_at": at(minutes)})
+    tables = stored(spark, USERS, *users), stored(spark, TWEET, *tweets), stored(spark, RETWEET, *retweets)
+    ranked = values(automation_scores(*tables), "score", "user_id")
+    assert {account for _, account in ranked[-len(bots) :]} == set(range(len(bots)))
+
+
 def test_every_account_gets_a_score_between_0_and_1(spark, any_dir):
     accounts = f"""WITH {sql.STORED}
         SELECT id FROM users UNION SELECT user_id FROM tweets UNION SELECT user_id FROM retweets EXCEPT SELECT NULL"""
