@@ -81,56 +81,75 @@ def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False)
 
 @releases_scratch
 def _repeats_by_document(texts: DataFrame, length: int, max_pieces: int) -> DataFrame:
-    pieces = _spread_crowded_keys(_candidate_pieces(texts, length), length, max_pieces)
-    distinct = pieces.groupBy("key", "digest", "bytes").agg(F.count("*").alias("copies"))
+    pieces, levels = _spread_crowded_keys(_candidate_pieces(texts, length), length, max_pieces)
     shards = (
-        distinct.repartition(shuffle_partitions(texts.sparkSession), "key")
+        _collapsed(pieces)
+        .repartition(shuffle_partitions(texts.sparkSession), "key")
         .withColumn("with_key", F.sum("copies").over(Window.partitionBy("key")))
         .where("with_key > 1")
         .sortWithinPartitions("key")
     )
     found = materialize(shards.mapInArrow(partial(_search_shards, length=length), "digest string, low int, high int"))
-    spans = lookup(pieces.select("digest", "doc", "start"), found, "digest", "inner")
-    return _merged(spans.selectExpr("doc", "start + low AS start", "start + high AS end"))
+
+    def in_owners(level: DataFrame, spans: DataFrame) -> DataFrame:
+        placed = lookup(level.select("digest", "owner", "start", "tandem"), spans, "digest", "inner")
+        return placed.selectExpr("owner", "start + low", "start + high + tandem")
+
+    spans = found
+    for level in reversed(levels[1:]):
+        spans = found.union(in_owners(level, spans))
+    return _merged(in_owners(levels[0], spans).toDF("doc", "start", "end"))
 
 
 def _candidate_pieces(texts: DataFrame, length: int) -> DataFrame:
-    """``doc``, ``start`` and ``bytes`` of each piece whose anchor recurs, with the anchor's hash and offset."""
+    """The ``bytes`` of each piece whose anchor recurs, and its ``start`` in the document that is its ``owner``.
+
+    The anchor has the hash ``key`` and lies ``lead`` bytes into the piece. Several ``copies`` of a piece in a row,
+    as periodic text has them, reach ``tandem`` bytes further than the first.
+    """
     # Long texts are cut into chunks that overlap by a window less one byte, so that no row is large.
     offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - length, F.lit(_WINDOWS_PER_CHUNK)))
     chunks = texts.where(F.length("bytes") >= length).withColumn("offset", offsets)
     chunks = chunks.withColumn("bytes", _cut(F.col("offset"), F.lit(_WINDOWS_PER_CHUNK + length - 1)))
 
-    columns = f"doc {dict(texts.dtypes)['doc']}, offset int, key bigint, lead int, first int, windows int"
+    columns = f"doc {dict(texts.dtypes)['doc']}, offset int, key bigint, lead int, first int, windows int, copies int"
     anchors, hot = materialize_keyed(chunks.mapInArrow(partial(_find_anchors, length=length), columns), "key")
-    recurring = anchors.groupBy("key").count().where("count > 1").select("key")
+    recurring = anchors.groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 1").select("key")
     return chunks.join(lookup(anchors, recurring, "key", "left_semi", hot), ["doc", "offset"]).select(
-        "doc",
+        F.col("doc").alias("owner"),
         (F.col("offset") + F.col("first")).alias("start"),
+        ((F.col("copies") - 1) * F.col("windows")).alias("tandem"),
+        "copies",
         "key",
         "lead",
         _cut(F.col("first"), F.col("windows") + length - 1).alias("bytes"),
     )
 
 
-def _spread_crowded_keys(pieces: DataFrame, length: int, max_pieces: int) -> DataFrame:
-    """The same windows in pieces with a ``digest``, such that no key has over ``max_pieces`` different pieces."""
-    settled, band = [], length - _anchor_length(length) + 1
+def _spread_crowded_keys(pieces: DataFrame, length: int, max_pieces: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The same windows in pieces such that no key has over ``max_pieces`` different ones, and each level's pieces.
+
+    A piece is known by its ``digest``. Each level after the first holds parts of the pieces of the one before.
+    """
+    settled, levels, band = [], [], length - _anchor_length(length) + 1
     while True:
-        pieces = materialize(pieces.withColumn("digest", digest_of(F.col("bytes"))))
-        if band == 1:
-            return union_all([*settled, pieces])
+        levels.append(materialize(pieces.withColumn("digest", digest_of(F.col("bytes")))))
+        pieces = levels[-1].drop("owner", "start", "tandem")
         sizes = pieces.groupBy("key").agg(F.count_distinct("digest").alias("size"))
         crowded, [count] = materialize_measuring(sizes.where(F.col("size") > max_pieces).select("key"), F.count("*"))
-        if not count:
-            return union_all([*settled, pieces])
+        if not count or band == 1:
+            return union_all([*settled, pieces]), levels
         if count <= MAX_BROADCAST_KEYS:
             calm, busy = (pieces.join(F.broadcast(crowded), "key", how) for how in ("left_anti", "left_semi"))
         else:
             calm, busy = (lookup(pieces, crowded, "key", how) for how in ("left_anti", "left_semi"))
         settled.append(calm)
         band = -(-band // _SPLIT_FACTOR)
-        pieces = _split_by_context(busy, length, band)
+        pieces = _split_by_context(_collapsed(busy), length, band)
+
+
+def _collapsed(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("key", "digest", "lead", "bytes").agg(F.sum("copies").alias("copies"))
 
 
 def _split_by_context(pieces: DataFrame, length: int, band: int) -> DataFrame:
@@ -144,8 +163,10 @@ def _split_by_context(pieces: DataFrame, length: int, band: int) -> DataFrame:
     floor = F.col("floor")
     highest, lowest = F.least(first_lead, floor + band - 1), F.greatest(last_lead, floor)
     return bands.select(
-        "doc",
-        (F.col("start") + first_lead - highest).alias("start"),
+        F.col("digest").alias("owner"),
+        (first_lead - highest).alias("start"),
+        F.lit(0).alias("tandem"),
+        "copies",
         F.xxhash64("key", floor, _cut(first_lead - floor, F.lit(length - band + 1))).alias("key"),
         highest.alias("lead"),
         _cut(first_lead - highest, highest - lowest + length).alias("bytes"),
@@ -183,14 +204,31 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         rows = np.searchsorted(offsets, bounds[:-1], side="right") - 1
         inside = bounds[:-1] <= last_starts[rows]
         rows, starts, windows = rows[inside], bounds[:-1][inside], np.diff(bounds)[inside]
+        keys = hashes[anchors[starts]].view(np.int64)
+        copies = _copies_in_a_row(data, opens_run(rows) | opens_run(keys), starts, windows, length)
         yield pa.record_batch({
             "doc": chunks["doc"].take(rows),
             "offset": chunks["offset"].take(rows),
-            "key": hashes[anchors[starts]].view(np.int64),
+            "key": keys,
             "lead": (anchors[starts] - starts).astype(np.int32),
             "first": (starts - offsets[rows]).astype(np.int32),
             "windows": windows.astype(np.int32),
-        })
+            "copies": copies,
+        }).filter(copies > 0)
+
+
+def _copies_in_a_row(
+    data: np.ndarray, new_key: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int
+) -> np.ndarray:
+    """For the first of consecutive pieces with equal bytes their number, for the others of them 0, and else 1."""
+    copies = np.ones(len(starts), np.int32)
+    goes_on = ~(new_key | opens_run(windows))[1:]
+    for first, last in np.flatnonzero(np.diff(goes_on, prepend=False, append=False)).reshape(-1, 2):
+        period = windows[first]
+        stretch = data[starts[first] : starts[last] + period + length - 1]
+        if np.array_equal(stretch[:-period], stretch[period:]):
+            copies[first], copies[first + 1 : last + 1] = last - first + 1, 0
+    return copies
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:

@@ -52,9 +52,9 @@ def test_a_passage_that_a_third_of_the_documents_share_is_spread_over_small_keys
     spread, largest = repeats._spread_crowded_keys, []
 
     def measured(*arguments):
-        pieces = spread(*arguments)
+        pieces, levels = spread(*arguments)
         largest.append(max(values(pieces.groupBy("key").agg(F.count_distinct("digest").alias("size")), "size")))
-        return pieces
+        return pieces, levels
 
     monkeypatch.setattr(repeats, "_spread_crowded_keys", measured)
     assert spans_of(mark_repeats(documents(spark, texts), max_pieces=8)) == repeated_spans(texts, 400)
@@ -63,7 +63,7 @@ def test_a_passage_that_a_third_of_the_documents_share_is_spread_over_small_keys
 
 def test_long_texts_are_matched_across_their_chunks(spark):
     long = prose("long", 60_000)
-    texts = [long, long[15_000:50_000], "ab" * 20_000 + prose("tail", 300), long[-500:]]
+    texts = [long, long[15_000:50_000], "ab" * 20_000 + prose("tail", 300), long[-500:], "ab" * 200]
     assert spans_of(mark_repeats(documents(spark, texts))) == repeated_spans(texts, 400)
 
 
