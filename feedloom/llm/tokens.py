@@ -24,6 +24,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _TEXT_BYTES_PER_STEP = 8 << 20
 _MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_LENGTH = 32
+# The split pattern overflows the stack of its regular expression engine on far longer runs.
+_MAX_RUN = 100_000
 # Bytes that cannot start a white space character in UTF-8.
 _STARTS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
@@ -37,7 +39,10 @@ def read_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None, name: str = "n_tokens") -> DataFrame:
-    """Add, or replace, column ``name`` with the exact number of tokens in each whole ``text``. Null has none."""
+    """Add, or replace, column ``name`` with the number of tokens in each whole ``text``. Null has none.
+
+    The count is exact, except that a run of over 100,000 characters without a break between words is encoded in parts.
+    """
     shared = share(docs.sparkSession, _Counter(read_ranks(vocabulary)))
     return docs.withColumn(name, F.arrow_udf(lambda texts: shared().count(texts), "bigint")("text"))
 
@@ -70,10 +75,15 @@ class _Counter:
             self._encoding = tiktoken.Encoding(
                 "vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
             )
-        known, encode = self._known, self._encoding.encode_ordinary
+        known = self._known
         for word in words:
             if (size := known.get(word)) is None:
-                size = len(encode(word.decode(errors="replace")))
+                size = self._encoded_size(word.decode(errors="replace"))
                 if len(known) < _MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_LENGTH:
                     known[word] = size
             yield size
+
+    def _encoded_size(self, run: str) -> int:
+        if len(run) <= _MAX_RUN:
+            return len(self._encoding.encode_ordinary(run))
+        return sum(self._encoded_size(run[start : start + _MAX_RUN]) for start in range(0, len(run), _MAX_RUN))

@@ -98,3 +98,8 @@ def test_token_counts_are_those_of_encoding_each_text_whole(spark):
     encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={})
     counted = values(count_tokens(documents(spark, [*texts, None])), "doc_id", "n_tokens")
     assert [size for _, size in counted] == [*(len(encoding.encode_ordinary(text)) for text in texts), 0]
+
+
+def test_a_million_spaces_are_counted_in_parts(spark):
+    short, long = values(count_tokens(documents(spark, [" " * 100_000, " " * 1_500_000])), "n_tokens")
+    assert long == 15 * short > 0
