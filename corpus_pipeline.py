@@ -6,6 +6,9 @@ labels or the benchmark. What a stage does with null, empty and repeated rows is
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from feedloom.llm.mixing import mix
 from feedloom.llm.repeats import remove_repeats
 from feedloom.llm.simhash import drop_near_duplicates
 from feedloom.llm.toxicity import drop_toxic
-from feedloom.sources.scratch import materialize
+from feedloom.session import build_session
+from feedloom.sources.scratch import materialize, temporary_scratch
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line, and keep only its final result."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into a training mixture.")
+    parser.add_argument("--corpus", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder to write to")
+    arguments = parser.parse_args(argv)
+    spark = spark or build_session("corpus pipeline")
+    with temporary_scratch(spark):
+        run(spark, arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -11,6 +11,7 @@ from feedloom.llm.decontamination import mark_contamination
 from feedloom.llm.embeddings import near_duplicate_vectors
 from feedloom.llm.language import identify_languages, train_language_model
 from feedloom.llm.mixing import epoch_order, plan_mixture
+from feedloom.llm.quotations import build_conversations, link_quotations
 from feedloom.llm.repeats import mark_repeats, remaining_bytes
 from feedloom.llm.simhash import near_duplicate_groups
 from feedloom.llm.tokens import count_tokens
@@ -20,6 +21,11 @@ from feedloom.llm.warc import WebArchive
 from feedloom.sources.scratch import materialize, scratch_path
 
 
+def chat_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages in reply order and without their quotes, as chat conversations."""
+    return build_conversations(link_quotations(read_table(spark, folder, "conversations")))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, from which items, and its longest match."""
     marked = mark_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -1,9 +1,8 @@
 import pytest
 
 import corpus_pipeline
-from feedloom.llm import queries
+from feedloom.llm.__main__ import JOBS, main
 from feedloom.llm.corpus import read_table
-from feedloom.llm.quotations import build_conversations, link_quotations
 from feedloom.sources.scratch import materialize
 from tests.builders import values
 from tests.llm.builders import assert_extras_intact, documents, prose, with_clashing_columns
@@ -44,10 +43,6 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert_extras_intact(mixed)
 
 
-def conversations(spark, folder):
-    return build_conversations(link_quotations(read_table(spark, folder, "conversations")))
-
-
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
@@ -56,21 +51,12 @@ def empty_corpus(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        conversations,
-        queries.benchmark_overlap,
-        queries.source_mixture,
-        queries.url_verdicts,
-        queries.simhash_groups,
-        queries.document_languages,
-        queries.embedding_groups,
-        queries.archived_pages,
-        queries.repeated_bytes,
-        queries.toxicity_scores,
-        corpus_pipeline.run,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty_corpus, query):
-    assert query(spark, empty_corpus).collect() == []
+@pytest.mark.parametrize("job", JOBS)
+def test_empty_tables_give_no_rows(spark, empty_corpus, tmp_path, job):
+    main([job, "--corpus", empty_corpus, "--output", str(tmp_path / "output")], spark)
+    assert spark.read.parquet(str(tmp_path / "output")).isEmpty()
+
+
+def test_an_empty_corpus_passes_all_stages(spark, empty_corpus, tmp_path):
+    corpus_pipeline.main(["--corpus", empty_corpus, "--output", str(tmp_path / "output")], spark)
+    assert spark.read.parquet(str(tmp_path / "output")).isEmpty()
