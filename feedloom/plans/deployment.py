@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedloom.errors import UsageError
 from feedloom.feed.watch import FEED_LINES, land_lines
+from feedloom.maintenance.copy import plain_copy
 from feedloom.operators.stored import union_all
 from feedloom.plans.workspace import new_warehouse
 from feedloom.schemas import TOPICS, WINDOW_LOG_COLUMNS, TableSpec
@@ -48,6 +49,9 @@ class Deployment(FeedData):
     def table(self, spec: TableSpec) -> Source:
         return _given(self.tables, "tables").table(spec)
 
+    def tweet_backup(self) -> DataFrame:
+        return self.table(plain_copy("tweet")).read()
+
     def window_log(self) -> DataFrame:
         logs = (self.table(window_log(topic)).read().withColumn("topic", F.lit(topic)) for topic in TOPICS)
         # The extracts have one rising batch id, so a later run's batches are numbered above those of all earlier runs.

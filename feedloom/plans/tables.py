@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.audits.backup import backup_differences
 from feedloom.audits.tables import health, lost_totals, missing_targets, outages
 from feedloom.operators.stored import per_topic
 from feedloom.plans import sql
@@ -51,6 +52,25 @@ SELECT topic, lag(gap_end) OVER (PARTITION BY topic ORDER BY gap_end) + INTERVAL
 FROM active QUALIFY windows > 0"""
 
 
+def tweet_backup_differences(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The rows that the tweet table's backup lacks, adds, miscounts or holds with other values."""
+    data = open_inputs(spark, inputs)
+    return backup_differences(data.tweets(), data.tweet_backup())
+
+
+_TWEET_VALUES = ("text", "retweet_count", "favorite_count", "lang", "retweeted", "created_at", "user_id")
+_CHANGES = ", ".join(f"if(t.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in _TWEET_VALUES)
+TWEET_BACKUP_DIFFERENCES_SQL = f"""
+WITH t AS (SELECT *, count(*) AS n FROM stored_tweets GROUP BY ALL),
+b AS (SELECT *, count(*) AS n FROM backup_tweets GROUP BY ALL)
+SELECT coalesce(t.id, b.id) AS id, coalesce(t.inserted_at, b.inserted_at) AS inserted_at,
+       coalesce(t.n, 0) AS table_rows, coalesce(b.n, 0) AS backup_rows,
+       if(t.n + b.n IS NULL, '', concat_ws(',', {_CHANGES})) AS changed,
+       CASE WHEN b.n IS NULL THEN 'missing' WHEN t.n IS NULL THEN 'extra' WHEN changed <> '' THEN 'changed'
+            WHEN t.n <> b.n THEN 'miscounted' END AS difference
+FROM t FULL JOIN b ON t.id IS NOT DISTINCT FROM b.id AND t.inserted_at = b.inserted_at WHERE difference IS NOT NULL"""
+
+
 def window_log_resets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The logged totals that fell below an earlier one, to know which windows must be counted again."""
     return lost_totals(open_inputs(spark, inputs).window_log())

@@ -65,6 +65,10 @@ class FeedData(ABC):
     def table(self, spec: TableSpec) -> Source:
         """The stored table of a topic."""
 
+    @abstractmethod
+    def tweet_backup(self) -> DataFrame:
+        """The backup of the tweet table."""
+
     @abstractmethod
     def window_log(self) -> DataFrame:
         """The logged window totals of all topics."""
@@ -105,6 +109,9 @@ class Dataset(FeedData):
     def table(self, spec: TableSpec) -> Extract:
         return self._extract(_STORED_TABLES[spec.name], spec.columns)
 
+    def tweet_backup(self) -> DataFrame:
+        return self._extract("backup_tweets", TWEET.table.columns).read()
+
     def window_log(self) -> DataFrame:
         return self._extract("window_log", WINDOW_LOG_COLUMNS).read()
 

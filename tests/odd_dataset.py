@@ -26,6 +26,7 @@ _COLUMNS = {
     "stored_users": USERS.table.columns,
     "stored_tweets": TWEET.table.columns,
     "stored_retweets": RETWEET.table.columns,
+    "backup_tweets": TWEET.table.columns,
     "window_log": {"topic": "string", "batch_id": "bigint", **WINDOW_COUNT_COLUMNS},
 }
 
@@ -55,6 +56,7 @@ def write_odd_dataset(folder: Path, seed: int = 7, rows: int = 500) -> None:
         "stored_retweets": maker.stored(RETWEET, range(100, 100 + 2 * rows), 3 * rows),
         "window_log": maker.window_log(rows // 3),
     }
+    extracts["backup_tweets"] = _Maker(seed).damaged(extracts["stored_tweets"])
     for name, content in extracts.items():
         maker.shuffle(content)
         schema = pa.schema({column: _TYPES[kind] for column, kind in _COLUMNS[name].items()})
@@ -154,6 +156,14 @@ class _Maker(random.Random):
             by_key[row["id"], row["inserted_at"]] = row
         return self.with_copies(by_key.values())
 
+    def damaged(self, rows):
+        def damage(row):
+            later = {"inserted_at": row["inserted_at"] + timedelta(days=400, microseconds=7)}
+            return row | self.mostly({}, {"text": "cut", "lang": None}, {"user_id": 99}, later)
+
+        distinct = {(row["id"], row["inserted_at"]): row for row in rows}
+        return self.with_copies(damage(row) for row in distinct.values() if self.mostly(True, False))
+
     def window_log(self, count):
         by_key = {}
         for _ in range(count):

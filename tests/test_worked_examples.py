@@ -4,6 +4,7 @@ import json
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.plans.catalog import plan_named
 from feedloom.schemas import RETWEET, TWEET, USERS, WINDOW_LOG_COLUMNS
@@ -75,6 +76,8 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("examples")
     extracts = {"stored_users": users, "stored_tweets": tweets, "stored_retweets": retweets, "feed_lines": feed}
     extracts |= {"window_log": frame(spark, WINDOW_LOG_COLUMNS, log), "topic_messages": messages(spark, *sent)}
+    cut = tweets.where("id = 10").withColumn("text", F.substring("text", 1, 5))
+    extracts["backup_tweets"] = cut.union(cut.where("lang = 'en'")).union(stored(spark, TWEET, {"id": 12}))
     for name, rows in extracts.items():
         rows.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
     return folder
@@ -143,6 +146,11 @@ EXAMPLES = {
         "topic partition_id messages peak_hour_messages share",
         [("tweet", 0, 2, 1, 2 / 3), ("tweet", 1, 1, 1, 1 / 3), ("users", 0, 1, 1, 1)],
     ),
+    "tweet_backup_differences": (
+        "id table_rows backup_rows changed difference",
+        [(None, 1, 0, "", "missing"), (10, 1, 1, "text", "changed"), (10, 1, 2, "", "miscounted")]
+        + [(11, 1, 0, "", "missing"), (12, 0, 1, "", "extra")],
+    ),
     "window_bursts": ("*", [(at(0), 2, 0, False), (at(15), 1, 2 / 96, True), (at(60), 1, 3 / 96, True)]),
     "window_log_latest": (
         "window_start count batch_id versions",
