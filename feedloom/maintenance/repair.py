@@ -13,7 +13,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.documents import once, parse_object
+from feedloom.functions.documents import all_members, once, parse_object, with_member
 from feedloom.operators.messages import MESSAGE_QUARANTINE, encode_record, flatten
 from feedloom.operators.stored import union_all
 from feedloom.schemas import TOPICS, Topic
@@ -37,11 +37,13 @@ def _repair(rejected: DataFrame, topic: Topic) -> DataFrame:
     rewritten = rejected.withColumn("json", once(_as_json(F.make_valid_utf8(F.col("msg_value").cast("string")))))
     parsed = parse_object(F.col("json"), {**topic.members, "id": "string", "id_str": "string"}, single_quotes=True)
     records = rewritten.withColumn("document", once(parsed)).select(
-        *place, "document.id_str", *flatten("document", topic.record_columns)
+        *place, "json", "document.id_str", *flatten("document", topic.record_columns)
     )
     record_id = F.coalesce(F.col("id").try_cast("bigint"), F.col("id_str").try_cast("bigint"))
     identified = records.withColumn("id", record_id).where(F.isnotnull("id"))
-    return identified.select(*place, "id", encode_record(topic).alias("msg_value"))
+    whole = F.to_json(with_member(all_members(F.try_parse_json("json")), "id", F.col("id").cast("variant")))
+    # A message in single quotes, or one that names a member twice, has no variant form and keeps its declared members.
+    return identified.select(*place, "id", F.coalesce(whole.cast("binary"), encode_record(topic)).alias("msg_value"))
 
 
 def _as_json(text: Column) -> Column:

@@ -32,12 +32,9 @@ def test_every_message_that_python_can_read_is_repaired(spark):
     expected = {place: document for place, document in rejected.items() if document and place[0] in TOPICS}
     repaired = {tuple(row[:4]): json.loads(row[5]) for row in values(repair_rejected_messages(spark, folder))}
 
-    assert repaired.keys() == expected.keys()
     # In this dataset every message with stray bytes is also cut, and so beyond repair.
     assert {reason for *_, reason in repaired} == {"bad_id", "not_object"}
-    for place, document in repaired.items():
-        members = ("id", "name", "description") if place[0] == "users" else ("id", "text", "lang")
-        assert [document[name] for name in members] == [expected[place].get(name) for name in members]
+    assert repaired == expected
 
 
 def test_text_survives_the_repair_of_a_printed_dictionary(spark):
