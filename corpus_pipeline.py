@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.corpus import RECIPE, corpus_toxicity_model, read_table
 from feedloom.llm.decontamination import decontaminate
+from feedloom.llm.frames import work_column
 from feedloom.llm.mixing import mix
 from feedloom.llm.repeats import remove_repeats
 from feedloom.llm.simhash import drop_near_duplicates
@@ -33,8 +34,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with long repeats cut out and ``n_chars`` counted anew. Those that lose all text go."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """The documents with long repeats cut out. Those that lose some text get a new ``n_chars``; if all, they go."""
+    before, length = work_column(), F.length("text")
+    cut = remove_repeats(docs.withColumn(before, length))
+    return cut.withColumn("n_chars", F.when(length < F.col(before), length).otherwise(F.col("n_chars"))).drop(before)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
