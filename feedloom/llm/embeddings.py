@@ -9,7 +9,7 @@ links and a spanning forest, never the links themselves.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,22 +25,19 @@ from feedloom.sources.scratch import materialize, materialize_measuring, release
 
 MIN_COSINE = 0.98
 CELL_SIZE = 512
-BLOCK_SIZE = 512
-SAMPLE_SIZE = 50_000
+BLOCK_SIZE = 1024
+SAMPLE_ROWS_PER_CELL = 100
+# Cells times components. It bounds what is collected and broadcast, to 64 MB.
+MAX_CENTRE_VALUES = 1 << 23
 
-_SAMPLE_ROWS_PER_CELL = 8
-_FITTING_ROUNDS = 10
+_FITTING_ROUNDS = 4
 _PRODUCTS_PER_STEP = 1 << 22
 _ROUNDING_ALLOWANCE = 1e-7
 
 
 @releases_scratch
 def near_duplicate_vectors(
-    vectors: DataFrame,
-    min_cosine: float = MIN_COSINE,
-    cell_size: int = CELL_SIZE,
-    block_size: int = BLOCK_SIZE,
-    sample_size: int = SAMPLE_SIZE,
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_size: int = CELL_SIZE, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """For each row of ``vec_id``, ``embedding`` and ``label``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -49,10 +46,10 @@ def near_duplicate_vectors(
     with nothing if its id or label is null, or its vector is null, zero or holds a null or non-finite component.
     Repeated rows are separate vectors that link with each other, and share their outcome.
 
-    The centres are fitted on at most ``sample_size`` vectors, and aim at ``cell_size`` residents per label and cell.
-    Neither size, nor ``block_size``, has an effect on the result.
+    The cells aim at ``cell_size`` residents of the largest label, and are fitted on about ``SAMPLE_ROWS_PER_CELL``
+    vectors each. Neither they nor ``block_size`` have an effect on the result.
     """
-    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
+    rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
     has_direction = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
     is_usable = F.isnotnull("vec_id") & F.isnotnull("label") & has_direction
     rows = rows.withColumn("content", F.when(is_usable, digest_of(F.to_json(F.struct("label", "vector")))))
@@ -62,7 +59,7 @@ def near_duplicate_vectors(
     distinct = rows.where(F.isnotnull("content")).groupBy("content", "label", "vector")
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     nodes, [total] = materialize_measuring(distinct.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
-    centres = _fit_centres(nodes, total, cell_size, sample_size)
+    centres = _fit_centres(nodes, total, cell_size)
     found = materialize(_compare_within_cells(nodes, centres, min_cosine, block_size))
 
     groups = connected_components(found.where("node <> root").selectExpr("node AS source", "root AS target"))
@@ -82,27 +79,43 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def spherical_kmeans(points: np.ndarray, count: int) -> np.ndarray:
-    """``count`` unit centres for unit vectors in random order, each the direction of the sum of its points."""
-    centres = points[:count].copy()
-    for _ in range(_FITTING_ROUNDS):
-        sums = np.zeros_like(centres)
-        for rows in _row_steps(len(points), count):
-            np.add.at(sums, (points[rows] @ centres.T).argmax(axis=1), points[rows])
+def spherical_kmeans(points: DataFrame, total: int, count: int, rounds: int = _FITTING_ROUNDS) -> np.ndarray:
+    """Up to ``count`` unit centres for ``total`` rows with a non-zero ``vector``, each the direction of its points.
+
+    Tasks sum their points by nearest centre, and only those sums come back. The centres have the length that most
+    vectors have, and no more than ``MAX_CENTRE_VALUES`` components together.
+    """
+    width = points.agg(F.mode(F.size("vector"), True)).first()[0]
+    seeds = bounded_sample(points.select("vector"), total, max(min(count, MAX_CENTRE_VALUES // width), 1))
+    centres = _unit_rows(seeds.toArrow()["vector"].combine_chunks(), width)
+    for _ in range(rounds if len(centres) > 1 else 0):
+        summing = partial(_sum_by_nearest, shared=share(points.sparkSession, centres))
+        parts = points.select("vector").mapInArrow(summing, "place bigint, sum double")
+        totals, sums = parts.groupBy("place").agg(F.sum("sum").alias("sum")).toArrow(), np.zeros_like(centres)
+        sums.flat[totals["place"].to_numpy()] = totals["sum"].to_numpy()
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, norms, out=centres, where=norms > 0)
+        centres = np.divide(sums, norms, out=centres.copy(), where=norms > 0)
     return centres
 
 
-def _fit_centres(nodes: DataFrame, total: int, cell_size: int, sample_size: int) -> np.ndarray:
-    if not total:
+def _sum_by_nearest(batches: Iterator[pa.RecordBatch], shared: Callable[[], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    centres = shared()
+    sums = np.zeros_like(centres)
+    for vectors in (batch["vector"][rows] for batch in batches for rows in _row_steps(len(batch), len(centres))):
+        units = _unit_rows(vectors, centres.shape[1])
+        np.add.at(sums, (units @ centres.T).argmax(axis=1), units)
+    places = np.flatnonzero(sums)
+    yield pa.record_batch({"place": places, "sum": sums.flat[places]})
+
+
+def _fit_centres(nodes: DataFrame, total: int, cell_size: int) -> np.ndarray:
+    largest_label = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    count = math.ceil(largest_label / cell_size)
+    if count <= 1:
         return np.ones((1, 1))
-    largest_label = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
-    count = max(min(math.ceil(largest_label / cell_size), sample_size // _SAMPLE_ROWS_PER_CELL), 1)
-    sample = bounded_sample(nodes.select("content", "vector"), total, min(sample_size, count * cell_size))
-    vectors = sample.toArrow()["vector"].combine_chunks()
-    usual_length = np.bincount(vectors.value_lengths()).argmax()
-    return spherical_kmeans(_unit_rows(vectors, usual_length), count)
+    sample = nodes.sample(min(count * SAMPLE_ROWS_PER_CELL / total, 1.0), seed=0).select("vector")
+    sample, [size] = materialize_measuring(sample, F.count("*"))
+    return spherical_kmeans(sample, size, count)
 
 
 def _compare_within_cells(nodes: DataFrame, centres: np.ndarray, min_cosine: float, block_size: int) -> DataFrame:
@@ -183,7 +196,7 @@ class _Block:
 
 def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Non-zero vectors scaled to length 1, then cut or padded to ``width`` components."""
-    values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
+    values, lengths = vectors.flatten().to_numpy().astype(np.float64), vectors.value_lengths().to_numpy()
     starts = offsets_of(lengths)[:-1]
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     values = np.ldexp(values, -np.repeat(np.frexp(np.maximum.reduceat(np.abs(values), starts))[1], lengths))

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.operators.skew import SALT, materialize_keyed
+from feedloom.operators.skew import SALT, HotKeys
 from feedloom.sources.scratch import materialize
 
 Model = TypeVar("Model")
@@ -89,12 +89,13 @@ def in_passes(rows: DataFrame, name: str, parts: Iterable[Block], probe: Callabl
 def gather_blocks(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """``keys``, a ``block`` number and up to ``size`` ``members``, which are structs of the other columns.
 
-    Hot values of the first key are salted, so that no task sorts a large group alone. The blocks are written to
-    scratch, since which row lands in which block may differ when a task is retried.
+    Hot keys are salted, so that no task sorts a large group alone; finding them computes ``rows`` a second time. The
+    blocks are written to scratch, since which row lands in which block may differ when a task is retried.
     """
     member = F.struct(*(name for name in rows.columns if name not in keys))
-    rows, hot = materialize_keyed(rows, keys[0])
+    group = work_column()
+    rows = rows.withColumn(group, F.xxhash64(*keys))
     place = F.row_number().over(Window.partitionBy(*keys, SALT).orderBy(SALT)) - 1
-    placed = hot.scatter(rows, keys[0]).withColumn("block", F.floor(place / size))
+    placed = HotKeys.of(rows, group).scatter(rows, group).withColumn("block", F.floor(place / size))
     blocks = placed.groupBy(*keys, SALT, "block").agg(F.collect_list(member).alias("members"))
     return materialize(blocks.select(*keys, (F.shiftleft("block", 32) + F.col(SALT)).alias("block"), "members"))

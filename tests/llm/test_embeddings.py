@@ -32,7 +32,7 @@ def test_recall_is_complete_where_many_links_cross_cells_and_blocks(spark):
     scattered, crowd = random.normal(size=(900, 4)), 1 + random.normal(size=(300, 4)) * 0.1
     vectors = np.concatenate([scattered, crowd, scattered[:50], [crowd[0]] * 200])
     rows = [(n, vector, int(vector[0] * 1000) % 2) for n, vector in enumerate(random.permutation(vectors).tolist())]
-    found = near_duplicate_vectors(spark.createDataFrame(rows, COLUMNS), cell_size=15, block_size=20, sample_size=400)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, COLUMNS), cell_size=15, block_size=20)
     assert values(found) == brute_force(rows)
 
 
@@ -48,7 +48,7 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     assert values(found) == [(None, 0, None, True), *alone, *linked]
 
 
-def test_centres_move_to_the_directions_of_their_points():
-    angles = np.array([0.3, 0.1, -0.4, 2.0, 2.2])
-    centres = spherical_kmeans(np.column_stack([np.cos(angles), np.sin(angles)]), 2)
+def test_centres_move_to_the_directions_of_their_points(spark):
+    points = [[n * math.cos(angle), n * math.sin(angle)] for n, angle in enumerate([0.3, 0.1, -0.4, 2.0, 2.2], start=1)]
+    centres = spherical_kmeans(spark.createDataFrame(zip(points), "vector array<float>").coalesce(2), 5, 2)
     assert sorted(np.arctan2(centres[:, 1], centres[:, 0])) == pytest.approx([0, 2.1], abs=0.01)
