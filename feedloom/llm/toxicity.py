@@ -26,11 +26,13 @@ MAX_EXAMPLES_PER_LABEL = 20_000
 MAX_BYTES_PER_LABEL = 8 << 20
 
 _LABELS = (0, 1)
+# Zero vectors that enter every mean, so that one chance subword cannot decide a text of a few words.
+_PADDING = 200
 _BATCH_SIZE = 32
 _MIN_STEPS = 150
 # An embedding enters the mean of thousands, so it needs far longer steps than the layer above it.
-_EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = 100.0, 0.1, 0.5
-_STRONG_EVIDENCE = 40
+_EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = 300.0, 0.1, 0.2
+_STRONG_EVIDENCE = 30
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         sums = subwords.multiply(texts, shared())
-        return pa.array(softmax(sums[:, :-1] / np.maximum(sums[:, -1:], 1) + bias)[:, 1])
+        return pa.array(softmax(sums[:, :-1] / (sums[:, -1:] + _PADDING) + bias)[:, 1])
 
     return F.arrow_udf(score, "double")("text")
 
@@ -128,7 +130,7 @@ class _Trainer:
     def __init__(self, model: ToxicityModel, texts: Sequence[str], toxic: np.ndarray):
         self._model, self._toxic = model, toxic
         bags = map(model.subwords.bag, texts)
-        self._bags = [(buckets, (counts / max(counts.sum(), 1)).astype(np.float32)) for buckets, counts in bags]
+        self._bags = [(buckets, (counts / (counts.sum() + _PADDING)).astype(np.float32)) for buckets, counts in bags]
         self._weights = (len(toxic) / len(_LABELS) / np.bincount(toxic))[toxic]
         self._rates = _EMBEDDING_RATE * self._evidence()
         self._embedding_squares = np.full(model.subwords.buckets, 1e-30, np.float32)
