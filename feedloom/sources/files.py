@@ -36,7 +36,9 @@ class Folder:
 
     def location(self) -> str:
         """How libraries other than Hadoop name the folder: a plain path if it is mounted, else a full URI."""
-        return self.absolute_path() if self.is_mounted() else self._store.makeQualified(self._handle).toUri().toString()
+        if self.is_mounted():
+            return self.absolute_path()
+        return self._store.makeQualified(self._handle).toUri().toString().replace("s3a://", "s3://", 1)
 
     def is_mounted(self) -> bool:
         """Whether the folder is on a local disk or a network mount, rather than on HDFS or an object store."""

@@ -100,7 +100,8 @@ def start_appending(
     run_no = _run_number(Folder(rows.sparkSession, run.checkpoint), table) if "run_no" in table.spec.columns else None
 
     def append(batch: Batch) -> None:
-        table.append(prepare(batch.rows).withColumns({"run_no": F.lit(run_no), "batch_id": F.lit(batch.id)}), batch.load)
+        place = {"run_no": F.lit(run_no), "batch_id": F.lit(batch.id)}
+        table.append(prepare(batch.rows).withColumns(place), batch.load)
 
     return start(rows, append, run, mode)
 
