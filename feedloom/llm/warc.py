@@ -34,6 +34,8 @@ MAX_FILE_BYTES = 256 << 20
 RECORD_COLUMNS = "page_id bigint, url string, record_type string, refers_to bigint, payload binary"
 
 _BYTES_PER_STEP = 4 << 20
+# A task holds the index entries of a file until it is finished.
+_MAX_RECORDS_PER_FILE = 100_000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
@@ -125,7 +127,7 @@ def _write_files(
             offset, length = file.append(_format_record(page, original, date))
             kind = ("revisit", page["digest"], original["url"]) if original else ("response", page["digest"], None)
             captures.append((page["url"], page["page_id"], timestamp, *kind, offset, length))
-            if file.size >= max_bytes:
+            if file.size >= max_bytes or len(captures) == _MAX_RECORDS_PER_FILE:
                 break
         *described, offsets, lengths = zip(*captures)
         yield pa.record_batch([*described, [file.finish("warc")] * len(captures), offsets, lengths], schema)
