@@ -37,7 +37,11 @@ _ROUNDING_ALLOWANCE = 1e-7
 
 @releases_scratch
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_size: int = CELL_SIZE, block_size: int = BLOCK_SIZE
+    vectors: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    cell_size: int = CELL_SIZE,
+    block_size: int = BLOCK_SIZE,
+    border_share: float = 1.0,
 ) -> DataFrame:
     """For each row of ``vec_id``, ``embedding`` and ``label``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -47,7 +51,9 @@ def near_duplicate_vectors(
     Repeated rows are separate vectors that link with each other, and share their outcome.
 
     The cells aim at ``cell_size`` residents of the largest label, and are fitted on about ``SAMPLE_ROWS_PER_CELL``
-    vectors each. Neither they nor ``block_size`` have an effect on the result.
+    vectors each. Neither they nor ``block_size`` have an effect on the result. The more cells there are, the more of
+    them a vector visits. A ``border_share`` below 1 narrows the zone from which it does, which saves most visits and
+    gives up the guarantee; in many dimensions, 0.4 still finds nearly every link.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
     has_direction = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
@@ -60,7 +66,8 @@ def near_duplicate_vectors(
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     nodes, [total] = materialize_measuring(distinct.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
     centres = _fit_centres(nodes, total, cell_size)
-    found = materialize(_compare_within_cells(nodes, centres, min_cosine, block_size))
+    reach = border_share * math.sqrt(max(2 - 2 * min_cosine, 0)) / 2
+    found = materialize(_compare_within_cells(_with_cells(nodes, centres, reach), min_cosine, block_size))
 
     groups = connected_components(found.where("node <> root").selectExpr("node AS source", "root AS target"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -118,13 +125,16 @@ def _fit_centres(nodes: DataFrame, total: int, cell_size: int) -> np.ndarray:
     return spherical_kmeans(sample, size, count)
 
 
-def _compare_within_cells(nodes: DataFrame, centres: np.ndarray, min_cosine: float, block_size: int) -> DataFrame:
-    """Rows of a ``node``, some of its ``links`` and a ``root`` that it is connected with."""
-    shared, reach = share(nodes.sparkSession, centres), math.sqrt(max(2 - 2 * min_cosine, 0)) / 2
+def _with_cells(nodes: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
+    shared = share(nodes.sparkSession, centres)
     nearby_cells = F.arrow_udf(lambda vectors: _nearby_cells(vectors, shared(), reach), "array<int>")
-    placed = nodes.withColumn("cells", nearby_cells.asNondeterministic()("vector"))
-    placed = placed.select("*", F.posexplode("cells").alias("rank", "cell"))
-    placed = placed.selectExpr(
+    # Marked so that the filter which Spark infers from exploding the cells does not compute them a second time.
+    return nodes.withColumn("cells", nearby_cells.asNondeterministic()("vector"))
+
+
+def _compare_within_cells(nodes: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
+    """Rows of a ``node``, some of its ``links`` and a ``root`` that it is connected with."""
+    placed = nodes.select("*", F.posexplode("cells").alias("rank", "cell")).selectExpr(
         "cell", "label", "array_size(vector) AS length", "rank > 0 AS visiting", "node", "copies", "cells", "vector"
     )
     cell = ["cell", "label", "length"]

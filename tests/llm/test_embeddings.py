@@ -36,6 +36,15 @@ def test_recall_is_complete_where_many_links_cross_cells_and_blocks(spark):
     assert values(found) == brute_force(rows)
 
 
+def test_narrow_borders_still_find_nearly_all_links_in_many_dimensions(spark):
+    random = np.random.default_rng(1)
+    originals = random.normal(size=(1000, 64))
+    vectors = np.concatenate([originals, originals + random.normal(size=originals.shape) * 0.18])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, COLUMNS), cell_size=20, border_share=0.4)
+    assert 0.99 <= sum(values(found, "n_links")) / sum(links for _, links, *_ in brute_force(rows)) <= 1
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
