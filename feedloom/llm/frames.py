@@ -33,13 +33,6 @@ def digest_of(content: Column) -> Column:
     return F.substring(F.sha2(content, 256), 1, 32)
 
 
-def attach(docs: DataFrame, findings: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Add to ``docs``, as column ``name``, the value that ``findings`` holds for each ``document_key``."""
-    key, value = work_column(), work_column()
-    joined = docs.join(findings.toDF(key, value), document_key() == F.col(key), how)
-    return joined.withColumn(name, F.col(value)).drop(key, value)
-
-
 def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast an object of bounded size, together with the code of its class. Tasks call the result to get it."""
     handle = spark.sparkContext.broadcast(_WithCode(model))

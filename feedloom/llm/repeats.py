@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from feedloom.errors import UsageError
 from feedloom.llm.arrays import flat_bytes, merge_spans, offsets_of, opens_run, ranges, row_slices
-from feedloom.llm.frames import attach, digest_of, document_key, work_column
+from feedloom.llm.frames import digest_of, document_key, work_column
 from feedloom.llm.suffix_arrays import adjacent_common_prefixes, two_stage_suffix_array
-from feedloom.operators.deltas import MAX_BROADCAST_KEYS
+from feedloom.operators.deltas import MAX_BROADCAST_KEYS, broadcast_if_small
 from feedloom.operators.skew import lookup, materialize_keyed
 from feedloom.operators.stored import union_all
 from feedloom.session import shuffle_partitions
@@ -57,8 +57,11 @@ def mark_repeats(
     if min_length < 1:
         raise UsageError("a repeat needs a length of at least one byte")
     texts = docs.select(document_key().alias("doc"), F.col("text").cast("binary").alias("bytes"))
-    marked = attach(docs, _repeats_by_document(texts, min_length, max_pieces), name)
-    return marked.withColumn(name, F.coalesce(name, F.array()))
+    found = _repeats_by_document(texts, min_length, max_pieces)
+    size = found.agg(F.sum(F.octet_length(F.to_json(F.struct("doc", "spans"))))).first()[0] or 0
+    key, spans = work_column(), work_column()
+    marked = docs.join(broadcast_if_small(found.toDF(key, spans), size), document_key() == F.col(key), "left")
+    return marked.withColumn(name, F.coalesce(spans, F.array())).drop(key, spans)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:

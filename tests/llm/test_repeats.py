@@ -8,9 +8,10 @@ from feedloom.llm import repeats
 from feedloom.llm.corpus import read_table
 from feedloom.llm.queries import repeated_bytes
 from feedloom.llm.repeats import mark_repeats, remove_repeats
+from feedloom.session import default_settings
 from tests.builders import values
 from tests.llm.brute_force import repeated_spans
-from tests.llm.builders import assert_extras_intact, documents, prose, with_clashing_columns
+from tests.llm.builders import assert_extras_intact, documents, physical_plan, prose, with_clashing_columns
 from tests.oracle import data_dir
 
 
@@ -74,3 +75,12 @@ def test_odd_rows_keep_their_columns_and_no_character_is_left_split(spark):
     cleaned = remove_repeats(with_clashing_columns(documents(spark, texts, [None, 1, 2, 2, 2, 3, 4])))
     assert values(cleaned, "doc_id", "text") == [(None, "<>"), (1, "[]"), (2, alone), (3, None), (4, "")]
     assert_extras_intact(cleaned)
+
+
+def test_findings_too_large_to_broadcast_give_the_same_spans(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("feedloom.operators.deltas.MAX_BROADCAST_BYTES", 0)
+    texts = [f"{prose(n, 5)} {prose('notice', 6)} {prose(-n - 1, 5)}" for n in range(40)]
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        marked = mark_repeats(documents(spark, texts, [None, *range(39)]), 20, max_pieces=8)
+        assert "Broadcast" not in physical_plan(marked) and spans_of(marked) == repeated_spans(texts, 20)
