@@ -33,6 +33,7 @@ _MIN_STEPS = 150
 # An embedding enters the mean of thousands, so it needs far longer steps than the layer above it.
 _EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = 300.0, 0.1, 0.2
 _STRONG_EVIDENCE = 30
+_NEGLIGIBLE_RATE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -129,10 +130,9 @@ class _Trainer:
 
     def __init__(self, model: ToxicityModel, texts: Sequence[str], toxic: np.ndarray):
         self._model, self._toxic = model, toxic
-        bags = map(model.subwords.bag, texts)
-        self._bags = [(buckets, (counts / (counts.sum() + _PADDING)).astype(np.float32)) for buckets, counts in bags]
+        self._rates = _EMBEDDING_RATE * self._evidence(texts)
+        self._bags = [self._shares(text) for text in texts]
         self._weights = (len(toxic) / len(_LABELS) / np.bincount(toxic))[toxic]
-        self._rates = _EMBEDDING_RATE * self._evidence()
         self._embedding_squares = np.full(model.subwords.buckets, 1e-30, np.float32)
         self._output_squares = self._bias_squares = 1e-12
 
@@ -157,14 +157,20 @@ class _Trainer:
         model.output[:] -= _OUTPUT_RATE * for_output / np.sqrt(self._output_squares)
         model.bias[:] -= _BIAS_RATE * for_bias / np.sqrt(self._bias_squares)
 
-    def _evidence(self) -> np.ndarray:
+    def _shares(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """A text's buckets with their shares of its mean. Those whose embeddings stay zero need not be held."""
+        buckets, counts = self._model.subwords.bag(text)
+        moving = self._rates[buckets] > 0
+        return buckets[moving], (counts[moving] / (counts.sum() + _PADDING)).astype(np.float32)
+
+    def _evidence(self, texts: Sequence[str]) -> np.ndarray:
         """From 0 to 1 for each bucket: how surely its presence depends on the label, by a G-test.
 
         It scales the bucket's steps. Without it, the many rare subwords would learn the examples by heart before the
         few telling ones had moved.
         """
         present = np.zeros((self._model.subwords.buckets, len(_LABELS)), np.int32)
-        for (buckets, _), label in zip(self._bags, self._toxic):
+        for (buckets, _), label in zip(map(self._model.subwords.bag, texts), self._toxic):
             present[buckets, label] += 1
         seen, sizes = np.flatnonzero(present.any(axis=1)), np.bincount(self._toxic)
         statistic = np.zeros(len(present), np.float32)
@@ -172,4 +178,5 @@ class _Trainer:
             expected = observed.sum(axis=1, keepdims=True) * sizes / sizes.sum()
             statistic[seen] += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
         strength = (statistic / (statistic + _STRONG_EVIDENCE)) ** 3
-        return strength / max(strength.max(), 1e-9)
+        strength /= max(strength.max(), 1e-9)
+        return strength * (strength > _NEGLIGIBLE_RATE)
