@@ -58,8 +58,8 @@ def start_horizon_dedupe(
 
     Time is arrival time. A watermark on creation time would lose every old original.
     """
-    firsts = first_in_batch(topic_records(messages, topic_named(topic)), ["id"], ARRIVAL_ORDER)
-    passed = firsts.withWatermark("arrived_at", duration(horizon)).dropDuplicatesWithinWatermark(["id"])
+    watched = topic_records(messages, topic_named(topic)).withWatermark("arrived_at", duration(horizon))
+    passed = first_in_batch(watched, ["id"], ARRIVAL_ORDER).dropDuplicatesWithinWatermark(["id"])
     return start_appending(passed, warehouse.table(passed_records(topic)), run)
 
 
