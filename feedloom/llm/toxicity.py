@@ -55,7 +55,8 @@ def train_toxicity_model(
     """Fit a model on whole texts of ``docs``, for whose ``doc_id`` ``labels`` holds ``toxic`` as 0 or 1.
 
     Each label gives a repeatable random sample within both bounds, so a rare label is not drowned. Labels that are
-    null or other values, and those of null or absent texts, are ignored. Repeated rows count once.
+    null or other values are ignored, as are those of texts that are absent, null or over a sixteenth of the byte
+    bound. Copies of a text count once, so that a mass of them cannot make its chance words look telling.
     """
     labels = labels.select("doc_id", F.col("toxic").try_cast("int").alias("toxic")).dropna().distinct()
     sizes = dict(labels.where(F.col("toxic").isin(*_LABELS)).groupBy("toxic").count().collect())
@@ -63,8 +64,8 @@ def train_toxicity_model(
         bounded_sample(labels.where(F.col("toxic") == label), sizes.get(label, 0), max_examples_per_label)
         for label in _LABELS
     )
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes_per_label)
-    examples = materialize(texts.join(F.broadcast(drawn), "doc_id").withColumn("draw", F.xxhash64("*")))
+    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes_per_label // 16)
+    examples = materialize(texts.join(F.broadcast(drawn), "doc_id").drop("doc_id").withColumn("draw", F.xxhash64("*")))
 
     # The byte bound is applied to the sizes alone, so that no more text than it allows is ever gathered.
     weighed = examples.select("toxic", "draw", F.octet_length("text").alias("size")).distinct()

@@ -62,3 +62,8 @@ def test_the_sample_keeps_to_its_bounds_and_keeps_the_rare_label(spark, monkeypa
     docs = documents(spark, [f"{n:010}" for n in range(1000)])
     labels = docs.selectExpr("doc_id", "doc_id % 50 = 0 AS toxic")
     assert train_toxicity_model(docs.union(docs), labels.union(labels), **bound) == sizes
+
+
+def test_examples_that_tell_nothing_leave_the_embeddings_at_zero():
+    model = fit_toxicity_model(["same words", "same words", "", ""], np.array([0, 1, 0, 1]))
+    assert not model.embeddings.any() and np.isfinite(model.bias).all()
