@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedloom.session import SHUFFLE_PARTITIONS, cached, default_settings, shuffle_partitions
+from feedloom.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from feedloom.sources.files import Folder
-from feedloom.sources.scratch import temporary_scratch
+from feedloom.sources.scratch import materialize_measuring, temporary_scratch
 from feedloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -72,19 +72,22 @@ class Batch:
 
 
 def start(rows: DataFrame, write: Callable[[Batch], None], run: Run, mode: str = "append") -> StreamingQuery:
-    """Call ``write`` with every non-empty micro-batch of ``rows``, cached so that it can be written several times."""
+    """Call ``write`` with every non-empty micro-batch of ``rows``, which it may read several times.
 
-    def write_cached(batch: Batch) -> None:
-        with cached(batch.rows):
-            # Counting computes every partition, which the state store needs even when a replay writes nothing.
-            if batch.rows.count():
-                write(batch)
+    The micro-batch goes through a scratch table. That computes every partition once, as the state store needs even
+    when a replay writes nothing, and unlike a cache it takes no heap however large a partition is.
+    """
+
+    def write_stored(batch: Batch) -> None:
+        stored, [size] = materialize_measuring(batch.rows, F.count("*"))
+        if size:
+            write(replace(batch, rows=stored))
 
-    return _for_each_batch(rows, write_cached, run, mode)
+    return _for_each_batch(rows, write_stored, run, mode)
 
 
 def start_stateless(rows: DataFrame, write: Callable[[Batch], None], run: Run) -> StreamingQuery:
-    """Call ``write`` with every micro-batch of a stream that keeps no state, and so need not be cached."""
+    """Call ``write`` with every micro-batch of a stream that keeps no state, and so need not be stored."""
     return _for_each_batch(rows, write, run, "append")
 
 
