@@ -21,8 +21,8 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How the vocabularies of the GPT-2 family cut a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_TEXT_BYTES_PER_STEP = 8 << 20
-_MAX_REMEMBERED_WORDS = 500_000
+_TEXT_BYTES_PER_STEP = 2 << 20
+_MAX_REMEMBERED_WORDS = 300_000
 _MAX_REMEMBERED_LENGTH = 32
 # The split pattern overflows the stack of its regular expression engine on far longer runs.
 _MAX_RUN = 100_000
