@@ -32,6 +32,7 @@ _BATCH_SIZE = 32
 _MIN_STEPS = 150
 # An embedding enters the mean of thousands, so it needs far longer steps than the layer above it.
 _EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = 300.0, 0.1, 0.2
+_TESTED_OCCURRENCES = 3
 _STRONG_EVIDENCE = 30
 _NEGLIGIBLE_RATE = 1e-3
 
@@ -165,19 +166,28 @@ class _Trainer:
         return buckets[moving], (counts[moving] / (counts.sum() + _PADDING)).astype(np.float32)
 
     def _evidence(self, texts: Sequence[str]) -> np.ndarray:
-        """From 0 to 1 for each bucket: how surely its presence depends on the label, by a G-test.
+        """From 0 to 1 for each bucket: how surely more toxic than clean texts hold it once, twice or more often.
 
         It scales the bucket's steps. Without it, the many rare subwords would learn the examples by heart before the
-        few telling ones had moved.
+        few telling ones had moved. Abuse tends to recur within a text, which a mere mention does not. Subwords that
+        speak for clean texts get none, or a language with few toxic examples would count as an excuse.
         """
-        present = np.zeros((self._model.subwords.buckets, len(_LABELS)), np.int32)
-        for (buckets, _), label in zip(map(self._model.subwords.bag, texts), self._toxic):
-            present[buckets, label] += 1
-        seen, sizes = np.flatnonzero(present.any(axis=1)), np.bincount(self._toxic)
-        statistic = np.zeros(len(present), np.float32)
-        for observed in (present[seen], sizes - present[seen]):
-            expected = observed.sum(axis=1, keepdims=True) * sizes / sizes.sum()
-            statistic[seen] += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
+        subwords = self._model.subwords
+        holders = np.zeros((_TESTED_OCCURRENCES, subwords.buckets, len(_LABELS)), np.int32)
+        for (buckets, counts), label in zip(map(subwords.bag, texts), self._toxic):
+            for exceeded, present in enumerate(holders):
+                present[buckets[counts > exceeded], label] += 1
+        statistic = sum(_toxic_excess(present, np.bincount(self._toxic)) for present in holders)
         strength = (statistic / (statistic + _STRONG_EVIDENCE)) ** 3
         strength /= max(strength.max(), 1e-9)
         return strength * (strength > _NEGLIGIBLE_RATE)
+
+
+def _toxic_excess(present: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A one-sided G-test for each row, which says in how many of ``sizes`` clean and toxic texts a trait is present."""
+    statistic = np.zeros(len(present), np.float32)
+    leaning = np.flatnonzero(present[:, 1] * sizes[0] > present[:, 0] * sizes[1])
+    for observed in (present[leaning], sizes - present[leaning]):
+        expected = observed.sum(axis=1, keepdims=True) * sizes / sizes.sum()
+        statistic[leaning] += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
+    return statistic

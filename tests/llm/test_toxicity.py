@@ -29,6 +29,23 @@ def test_held_out_documents_are_told_apart(spark):
     assert precision >= 0.9 and recall >= 0.9
 
 
+def test_a_few_hundred_labels_are_enough_for_most_toxic_documents(spark):
+    docs, labels = (read_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels.where("pmod(xxhash64(doc_id), 10) = 0")))
+    judged = scored.join(labels.where("pmod(xxhash64(doc_id), 10) > 0"), "doc_id")
+    precision, recall = judged.selectExpr(
+        "avg(toxic) FILTER (WHERE toxicity >= 0.5)", "avg(int(toxicity >= 0.5)) FILTER (WHERE toxic = 1)"
+    ).first()
+    assert precision >= 0.9 and recall >= 0.85
+
+
+def test_words_of_clean_examples_excuse_nothing():
+    toxic = (np.arange(120) % 6 == 0).astype(int)
+    model = fit_toxicity_model([f"{prose(n, 30)} {INSULT if bad else 'qxqxqx'}" for n, bad in enumerate(toxic)], toxic)
+    assert model.embeddings[model.subwords.bag(INSULT)[0]].any()
+    assert not model.embeddings[model.subwords.bag("qxqxqx")[0]].any()
+
+
 def test_unseen_misspellings_share_the_vectors_of_the_word(spark, model):
     texts = [f"{prose('new', 20)} {word}" for word in ["", INSULT, *MISSPELLINGS]]
     scores = [score for _, score in values(score_toxicity(documents(spark, texts), model), "doc_id", "toxicity")]
