@@ -2,8 +2,11 @@
 
 A vector *resides* in the cell of its nearest centre, and *visits* the cells whose borders it is close to. Two linked
 vectors in different cells cannot both be farther from their border than half their distance, so one visits the other
-and no link is lost. Cells are cut into blocks, and each pair of blocks is one matrix product that gives counts of
-links and a spanning forest, never the links themselves.
+and no link is lost.
+
+The work is cut into *tiles*. In each, a task holds one block of a cell's residents, and a slice of the cell's other
+vectors passes by in matrix products that give counts of links and a spanning forest, never the links themselves. An
+ordinary cell is a single tile, so its vectors are shuffled once. A crowded one has as many tiles as it needs.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.graph.components import connected_components
-from feedloom.llm.arrays import offsets_of, ranges, spanning_links
-from feedloom.llm.frames import bounded_sample, digest_of, gather_blocks, share
+from feedloom.llm.arrays import offsets_of, opens_run, ranges, spanning_links
+from feedloom.llm.frames import bounded_sample, share
+from feedloom.operators.deltas import MAX_BROADCAST_KEYS
 from feedloom.operators.skew import lookup, materialize_keyed
+from feedloom.session import shuffle_partitions
 from feedloom.sources.scratch import materialize, materialize_measuring, releases_scratch
 
 MIN_COSINE = 0.98
@@ -31,7 +37,10 @@ SAMPLE_ROWS_PER_CELL = 100
 MAX_CENTRE_VALUES = 1 << 23
 
 _FITTING_ROUNDS = 4
-_PRODUCTS_PER_STEP = 1 << 22
+_BLOCKS_PER_SLICE = 32
+_PRODUCTS_PER_STEP = 1 << 21
+# Products of unit vectors on this grid are exact in doubles, so a retried task finds the same cells on any machine.
+_GRID = 2.0**-26
 _ROUNDING_ALLOWANCE = 1e-7
 
 
@@ -58,8 +67,9 @@ def near_duplicate_vectors(
     rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
     has_direction = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
     is_usable = F.isnotnull("vec_id") & F.isnotnull("label") & has_direction
-    rows = rows.withColumn("content", F.when(is_usable, digest_of(F.to_json(F.struct("label", "vector")))))
-    rows, common = materialize_keyed(rows, "content")
+    content = F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), "label", "vector")) for seed in range(2)))
+    rows = rows.withColumn("content", F.when(is_usable, content))
+    members, common = materialize_keyed(rows.select("vec_id", "content"), "content")
 
     # Equal vectors become one weighted node, so that a mass of copies is compared once.
     distinct = rows.where(F.isnotnull("content")).groupBy("content", "label", "vector")
@@ -80,7 +90,7 @@ def near_duplicate_vectors(
     )
     names = outcomes.groupBy("group").agg(F.min("least_id").alias("component_id"))
     named = lookup(outcomes, names, "group", hot=large)
-    result = lookup(rows.select("vec_id", "content"), named, "content", hot=common).selectExpr(
+    result = lookup(members, named, "content", hot=common).selectExpr(
         "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
     )
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -126,7 +136,7 @@ def _fit_centres(nodes: DataFrame, total: int, cell_size: int) -> np.ndarray:
 
 
 def _with_cells(nodes: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
-    shared = share(nodes.sparkSession, centres)
+    shared = share(nodes.sparkSession, _on_grid(centres))
     nearby_cells = F.arrow_udf(lambda vectors: _nearby_cells(vectors, shared(), reach), "array<int>")
     # Marked so that the filter which Spark infers from exploding the cells does not compute them a second time.
     return nodes.withColumn("cells", nearby_cells.asNondeterministic()("vector"))
@@ -134,33 +144,51 @@ def _with_cells(nodes: DataFrame, centres: np.ndarray, reach: float) -> DataFram
 
 def _compare_within_cells(nodes: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
     """Rows of a ``node``, some of its ``links`` and a ``root`` that it is connected with."""
-    placed = nodes.select("*", F.posexplode("cells").alias("rank", "cell")).selectExpr(
-        "cell", "label", "array_size(vector) AS length", "rank > 0 AS visiting", "node", "copies", "cells", "vector"
+    placed = nodes.select("label", "node", "copies", "cells", "vector", F.posexplode("cells").alias("rank", "cell"))
+    placed = placed.withColumn("length", F.array_size("vector"))
+    tile = ["cell", "label", "length", "block", "slice"]
+    tiles = _deal_to_tiles(placed, block_size).repartition(shuffle_partitions(nodes.sparkSession), *tile)
+    tiles = tiles.sortWithinPartitions(*tile, "passing")
+    tiles = tiles.select(F.xxhash64(*tile).alias("tile"), "slice", "passing", "node", "copies", "cells", "vector")
+    return tiles.mapInArrow(partial(_compare_tiles, min_cosine=min_cosine), "node bigint, links bigint, root bigint")
+
+
+def _deal_to_tiles(placed: DataFrame, block_size: int) -> DataFrame:
+    """Each vector of a cell once for every ``block`` and ``slice`` in which it is held or ``passing``.
+
+    A resident is held in all slices of its own block and passes the blocks before that. A visitor passes all blocks.
+    """
+    placed = placed.withColumn("crowd", F.xxhash64("cell", "label", "length"))
+    shapes = placed.groupBy("crowd").agg(
+        F.ceil(F.count_if(F.col("rank") == 0) / block_size).alias("blocks"),
+        F.ceil(F.count("*") / (block_size * _BLOCKS_PER_SLICE)).alias("slices"),
     )
-    cell = ["cell", "label", "length"]
-    blocks = gather_blocks(placed, [*cell, "visiting"], block_size)
-    homes = blocks.where("NOT visiting").selectExpr(*cell, "block AS home_block", "members AS residents")
-
-    # Block numbers are paired first and contents joined last, which spreads a large cell's work over all tasks.
-    pairs = (
-        homes.drop("residents")
-        .join(blocks.drop("members"), cell)
-        .where("visiting OR home_block <= block")
-        .join(homes, [*cell, "home_block"])
-        .join(blocks, [*cell, "visiting", "block"])
+    crowded, [count] = materialize_measuring(shapes.where("blocks > 1 OR slices > 1"), F.count("*"))
+    if count <= MAX_BROADCAST_KEYS:
+        shaped = placed.join(F.broadcast(crowded), "crowd", "left")
+    else:
+        shaped = lookup(placed, crowded, "crowd")
+
+    blocks, slices = (F.coalesce(name, F.lit(1)) for name in ("blocks", "slices"))
+    own_block = F.when(F.col("rank") == 0, F.pmod(F.xxhash64("node"), blocks)).otherwise(blocks)
+    own_slice = F.pmod(F.xxhash64("node", "cell"), slices)
+    met_slices = F.when(F.col("passing"), F.array(own_slice)).otherwise(F.sequence(F.lit(0), slices - 1))
+    return (
+        shaped.where(blocks > 0)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.least(own_block, blocks - 1))))
+        .withColumn("passing", F.col("block") < own_block)
+        .withColumn("slice", F.explode(met_slices))
     )
-    compare = partial(_compare_blocks, min_cosine=min_cosine)
-    return pairs.select("length", "residents", "members").mapInArrow(compare, "node bigint, links bigint, root bigint")
 
 
 def _nearby_cells(vectors: pa.ListArray, centres: np.ndarray, reach: float) -> pa.Array:
     """Each vector's own cell, followed by the cells whose border with it lies within ``reach`` of the vector."""
-    lists = []
+    lists, allowance = [], _ROUNDING_ALLOWANCE * math.sqrt(centres.shape[1])
     for rows in _row_steps(len(vectors), len(centres)):
-        cosines = _unit_rows(vectors[rows], centres.shape[1]) @ centres.T
+        cosines = _on_grid(_unit_rows(vectors[rows], centres.shape[1])) @ centres.T
         home = cosines.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-        is_near = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + _ROUNDING_ALLOWANCE
+        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0) + allowance)
+        is_near = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + allowance
         is_near[np.arange(len(home)), home] = False
         visits = is_near.sum(axis=1)
         cells = np.insert(np.nonzero(is_near)[1], offsets_of(visits)[:-1], home)
@@ -168,33 +196,57 @@ def _nearby_cells(vectors: pa.ListArray, centres: np.ndarray, reach: float) -> p
     return pa.concat_arrays(lists)
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """Compare rows that are sorted by tile, the held ones first. A block meets itself in its first slice."""
+    for _, tile in groupby(_runs(batches), lambda run: run["tile"][0].as_py()):
+        held = None
+        for passing, runs in groupby(tile, lambda run: run["passing"][0].as_py()):
+            if not passing:
+                residents = pa.concat_batches(list(runs))
+                held = _Block(residents)
+                if residents["slice"][0].as_py() == 0:
+                    yield from _compare(held, residents, min_cosine)
+            elif held:
+                for run in runs:
+                    yield from _compare(held, run, min_cosine)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever ``tile`` or ``passing`` changes."""
     for batch in batches:
-        for length, *blocks in zip(*batch.columns):
-            ours, theirs = (_Block(block.values, length.as_py()) for block in blocks)
-            linked = (ours.units @ theirs.units.T >= min_cosine) & ours.counts_pairs_with(theirs)
-            nodes = np.concatenate([ours.nodes, theirs.nodes])
-            links = np.concatenate([linked @ theirs.copies, ours.copies @ linked])
-            one, other = np.nonzero(linked)
-            followers, leaders = spanning_links(one, other + len(ours.nodes), len(nodes))
-            roots = nodes.copy()
-            roots[followers] = nodes[leaders]
-            yield pa.record_batch({"node": nodes, "links": links, "root": roots}).filter(links > 0)
+        new_tile, new_role = (opens_run(batch[name].to_numpy(zero_copy_only=False)) for name in ("tile", "passing"))
+        cuts = np.flatnonzero(new_tile | new_role).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
 
 
-class _Block:
-    """The residents, or the visitors, in one block of a cell."""
+def _compare(ours: _Block, others: pa.RecordBatch, min_cosine: float) -> Iterator[pa.RecordBatch]:
+    for theirs in (_Block(others[rows]) for rows in _row_steps(len(others), len(ours.nodes))):
+        one, other = np.nonzero((ours.units @ theirs.units.T >= min_cosine) & ours.counts_pairs_with(theirs))
+        if not len(one):
+            continue
+        nodes, copies = np.concatenate([ours.nodes, theirs.nodes]), np.concatenate([ours.copies, theirs.copies])
+        other, links, roots = other + len(ours.nodes), np.zeros(len(nodes), np.int64), nodes.copy()
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        followers, leaders = spanning_links(one, other, len(nodes))
+        roots[followers] = nodes[leaders]
+        yield pa.record_batch({"node": nodes, "links": links, "root": roots}).filter(links > 0)
+
 
-    def __init__(self, members: pa.StructArray, length: int):
-        self.nodes, self.copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
-        self.units = _unit_rows(members.field("vector"), length)
-        counts = members.field("cells").value_lengths().to_numpy()
-        self._cells, self._owners = members.field("cells").flatten().to_numpy(), np.repeat(range(len(counts)), counts)
+class _Block:
+    """Vectors of one tile that are all held, or all passing."""
+
+    def __init__(self, members: pa.RecordBatch):
+        self.nodes, self.copies = members["node"].to_numpy(), members["copies"].to_numpy()
+        self.passing = members["passing"][0].as_py()
+        self.units = _unit_rows(members["vector"], len(members["vector"][0]))
+        counts = members["cells"].value_lengths().to_numpy()
+        self._cells, self._owners = members["cells"].flatten().to_numpy(), np.repeat(np.arange(len(counts)), counts)
         self.homes = self._cells[offsets_of(counts)[:-1]]
 
     def counts_pairs_with(self, others: _Block) -> np.ndarray:
         """Which pairs of these residents and ``others`` are counted here, so that each is counted in just one place."""
-        if self.nodes[0] == others.nodes[0]:
+        if not others.passing:
             return self.nodes[:, None] < others.nodes
         # Two vectors that visit each other meet in both cells, and count in that with the lower number.
         homes, home_of = np.unique(others.homes, return_inverse=True)
@@ -204,6 +256,10 @@ class _Block:
         return counted[:, home_of]
 
 
+def _on_grid(units: np.ndarray) -> np.ndarray:
+    return np.rint(units / _GRID) * _GRID
+
+
 def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Non-zero vectors scaled to length 1, then cut or padded to ``width`` components."""
     values, lengths = vectors.flatten().to_numpy().astype(np.float64), vectors.value_lengths().to_numpy()

@@ -3,9 +3,11 @@ import math
 import numpy as np
 import pytest
 
+from feedloom.llm import embeddings
 from feedloom.llm.corpus import read_table
 from feedloom.llm.embeddings import near_duplicate_vectors, spherical_kmeans
 from feedloom.llm.queries import embedding_groups
+from feedloom.session import default_settings
 from tests.builders import values
 from tests.llm.brute_force import components
 from tests.llm.builders import with_clashing_columns
@@ -36,6 +38,17 @@ def test_recall_is_complete_where_many_links_cross_cells_and_blocks(spark):
     assert values(found) == brute_force(rows)
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_a_crowded_cell_is_cut_into_tiles_that_span_batches(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(embeddings, "MAX_BROADCAST_KEYS", broadcast_keys)
+    random = np.random.default_rng(2)
+    vectors = np.concatenate([1 + random.normal(size=(700, 8)) * 0.12, random.normal(size=(300, 8))])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = near_duplicate_vectors(spark.createDataFrame(rows, COLUMNS), cell_size=400, block_size=8)
+    assert values(found) == brute_force(rows)
+
+
 def test_narrow_borders_still_find_nearly_all_links_in_many_dimensions(spark):
     random = np.random.default_rng(1)
     originals = random.normal(size=(1000, 64))
