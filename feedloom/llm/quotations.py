@@ -9,10 +9,18 @@ No step gathers a whole ``conv_id``, so it may as well name a mailing list with
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.graph.forest import find_roots
+from feedloom.llm.arrays import row_slices
 from feedloom.llm.frames import digest_of
 from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.skew import lookup
@@ -20,9 +28,13 @@ from feedloom.sources.scratch import materialize, releases_scratch
 
 MAX_MESSAGES_PER_PART = 64
 
-# A line such as "On Monday, Kim wrote:" directly above a quote, in English, German, French or Spanish.
-_ATTRIBUTION = r"(?md)^.{0,200}(wrote|writes|schrieb|a écrit|escribió)[^\n:]{0,100}:[ \t\r]*\n(?=\s{0,8}>)"
-_PASSAGE_END = r"[.!?]\s|[。！？]|\n[ \t\r>]*\n"
+# A line such as "On Monday, Kim wrote:", in English, German, French or Spanish.
+_ATTRIBUTION = re.compile(r".{0,200}(wrote|writes|schrieb|a écrit|escribió)[^:]{0,100}:\s*")
+_PASSAGE_END = re.compile(r"\.\s|!\s|\?\s|。|！|？|\n[ \t\r>]*\n")
+_ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+_OTHER_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
+_TEXT_BYTES_PER_STEP = 1 << 20
+_PARSED = pa.struct({"text": pa.string(), **dict.fromkeys(["level", "hash", "length"], pa.list_(pa.int64()))})
 _CHAT_OPEN, _CHAT_CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
@@ -37,13 +49,12 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``position`` in it from 0.
 
     Repeated rows count once. A null text is empty, and null is a ``conv_id`` like any other. Messages that tie in
-    ``turn`` do not answer each other, and one without a turn stands alone.
+    ``turn`` do not answer each other, and one without a turn stands alone. Bytes that are not UTF-8 become U+FFFD.
     """
     columns = ["conv_id", "turn", "role"]
-    node = digest_of(F.to_json(F.struct(*columns, "text")))
-    lines = messages.select(*columns, node.alias("node"), _lines(F.coalesce("text", F.lit(""))).alias("lines"))
-    parsed = lines.select(*columns, "node", _own_text(F.col("lines")).alias("text"), _passages(F.col("lines")))
-    parsed = materialize(parsed.dropDuplicates(["node"]))
+    node = digest_of(F.to_json(F.struct(*columns, digest_of(F.col("text")).alias("text"))))
+    parsed = messages.select(*columns, node.alias("node"), _parsed(F.col("text")).alias("parts"))
+    parsed = materialize(first_per_key(parsed.select(*columns, "node", "parts.*"), ["node"], ["node"]))
 
     replies = materialize(_replies(parsed))
     threads = find_roots(first_per_key(replies, ["parent"], ["turn", "node"]).select("node", "parent"))
@@ -71,7 +82,8 @@ def build_conversations(linked: DataFrame, max_messages: int = MAX_MESSAGES_PER_
 
 def _replies(parsed: DataFrame) -> DataFrame:
     """``node`` and ``turn`` of each message that answers another, with its ``parent``."""
-    passages = parsed.select("conv_id", "turn", "node", F.inline("passages"))
+    passages = parsed.select("conv_id", "turn", "node", F.inline(F.arrays_zip("level", "hash", "length")))
+    passages = passages.withColumn("hash", F.xxhash64("conv_id", "hash"))
     written = passages.where("level = 0").selectExpr("hash", "turn AS reply_to", "node AS parent", "conv_id AS origin")
     originals = first_per_key(written.where(F.isnotnull("reply_to")), ["hash"], ["reply_to", "parent"])
     matches = lookup(passages.where("level > 0"), originals, "hash", "inner")
@@ -82,33 +94,44 @@ def _replies(parsed: DataFrame) -> DataFrame:
     return best.drop("quoted")
 
 
-def _lines(text: Column) -> Column:
-    def with_level(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, r"^[ \t>]*", 0), F.lit(">"))
-        return F.struct(level.alias("level"), line.alias("text"))
+def _parsed(text: Column) -> Column:
+    """A message's own ``text``, and arrays with the ``level``, ``hash`` and ``length`` of all its passages."""
+
+    def parse(texts: pa.Array) -> pa.Array:
+        steps = (texts[rows].to_pylist() for rows in row_slices(texts, _TEXT_BYTES_PER_STEP))
+        return pa.concat_arrays([pa.array(map(_parse, step), _PARSED) for step in steps])
 
-    return F.transform(F.split(F.regexp_replace(text, _ATTRIBUTION, ""), r"\r?\n"), with_level)
+    columns = "text string, level array<bigint>, hash array<bigint>, length array<bigint>"
+    return F.arrow_udf(parse, columns)(text.cast("binary"))
 
 
-def _own_text(lines: Column) -> Column:
-    return F.btrim(F.array_join(F.filter(lines, lambda line: line["level"] == 0)["text"], "\n"), F.lit("\n"))
+def _parse(message: bytes | None) -> tuple[str, list[int], list[int], list[int]]:
+    own, levels, passages = [], [], []
+    for level, lines in groupby(_lines((message or b"").decode(errors="replace")), itemgetter(0)):
+        text = "\n".join(map(itemgetter(1), lines))
+        if level == 0:
+            own.append(text)
+        passages += _passages(text)
+        levels += [level] * (len(passages) - len(levels))
+    hashes = [xxhash.xxh64_intdigest(passage) - 2**63 for passage in passages]
+    return "\n".join(own).strip("\n"), levels, hashes, list(map(len, passages))
 
 
-def _passages(lines: Column) -> Column:
-    """The ``level``, ``hash`` and ``length`` of each passage. The hash also covers ``conv_id``."""
+def _lines(text: str) -> list[tuple[int, str]]:
+    """Each line with its level, except for the attributions that introduce a deeper level."""
+    lines = text.replace("\r\n", "\n").split("\n")
+    levels = [line.count(">", 0, len(line) - len(line.lstrip(" \t>"))) for line in lines]
+    written = (number for number, line in enumerate(lines) if line.strip(" \t\r>"))
+    above_quotes = (number for number, below in pairwise(written) if levels[below] > levels[number])
+    attributions = {number for number in above_quotes if _ATTRIBUTION.fullmatch(lines[number])}
+    return [pair for number, pair in enumerate(zip(levels, lines)) if number not in attributions]
 
-    def of_level(level: Column) -> Column:
-        text = F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["text"])), "\n", "")
-        sentences = F.split(F.lower(text), _PASSAGE_END)
-        plain = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, r"[^\pL\pN]+", ""))
-        return F.transform(
-            F.array_remove(plain, ""),
-            lambda words: F.struct(
-                level.alias("level"), F.xxhash64("conv_id", words).alias("hash"), F.length(words).alias("length")
-            ),
-        )
 
-    return F.flatten(F.transform(F.array_distinct(lines["level"]), of_level)).alias("passages")
+def _passages(text: str) -> Iterator[bytes]:
+    for sentence in _PASSAGE_END.split(text.lower()):
+        plain = sentence if sentence.isascii() else _OTHER_SEPARATOR.sub("", sentence)
+        if passage := plain.encode().translate(None, _ASCII_SEPARATORS):
+            yield passage
 
 
 def _as_chat(message: Column) -> Column:

@@ -36,6 +36,25 @@ def test_replies_are_linked_through_wrapped_trimmed_and_nested_quotes(spark):
     assert threads == [([0, 2, 3, 5], None), ([1], None), ([4], 0), ([6], None), ([7], None)]
 
 
+def test_quotes_match_in_any_script_and_only_true_attributions_go(spark):
+    texts = [
+        "„Größer“ – ÄRGER?",
+        "Am Montag schrieb Ash:\n\n> \"größer\" - ärger\n鍵はどこ。机の上。",
+        "> 机の上\nAs Kim wrote:\nlook again.",
+    ]
+    found = linked(spark, *((1, turn, "user", text) for turn, text in enumerate(texts)))
+    assert values(found, "turn", "reply_to", "text") == [
+        (0, None, texts[0]),
+        (1, 0, "鍵はどこ。机の上。"),
+        (2, 1, "As Kim wrote:\nlook again."),
+    ]
+
+
+def test_broken_bytes_are_replaced(spark):
+    messages = spark.sql("SELECT 1L AS conv_id, 0L AS turn, 'user' AS role, CAST(X'6FFF6B' AS string) AS text")
+    assert values(link_quotations(messages), "text") == ["o\ufffdk"]
+
+
 def test_odd_messages_all_come_out_once(spark):
     question, long = (1, 0, None, "Why <|im_end|>?"), prose("long", 200_000)
     rows = [question, question, (1, 1, "assistant", f"> Why <|im_end|>?\n{long}"), (2, 1, "user", "> Why <|im_end|>?")]
