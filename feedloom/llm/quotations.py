@@ -24,7 +24,7 @@ from feedloom.llm.arrays import row_slices
 from feedloom.llm.frames import digest_of
 from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.skew import lookup
-from feedloom.sources.scratch import materialize, releases_scratch
+from feedloom.sources.scratch import materialize, materialize_measuring, releases_scratch
 
 MAX_MESSAGES_PER_PART = 64
 
@@ -34,7 +34,8 @@ _PASSAGE_END = re.compile(r"\.\s|!\s|\?\s|。|！|？|\n[ \t\r>]*\n")
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 _TEXT_BYTES_PER_STEP = 1 << 20
-_PARSED = pa.struct({"text": pa.string(), **dict.fromkeys(["level", "hash", "length"], pa.list_(pa.int64()))})
+_PASSAGE_COLUMNS = ("level", "hash", "length")
+_PARSED = pa.struct({"text": pa.string(), **dict.fromkeys(_PASSAGE_COLUMNS, pa.list_(pa.int64()))})
 _CHAT_OPEN, _CHAT_CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
@@ -56,7 +57,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parsed = messages.select(*columns, node.alias("node"), _parsed(F.col("text")).alias("parts"))
     parsed = materialize(first_per_key(parsed.select(*columns, "node", "parts.*"), ["node"], ["node"]))
 
-    replies = materialize(_replies(parsed))
+    replies = _replies(parsed)
     threads = find_roots(first_per_key(replies, ["parent"], ["turn", "node"]).select("node", "parent"))
     linked = parsed.join(replies.drop("turn"), "node", "left").join(threads, "node", "left")
     return linked.selectExpr(
@@ -81,19 +82,40 @@ def build_conversations(linked: DataFrame, max_messages: int = MAX_MESSAGES_PER_
 
 
 def _replies(parsed: DataFrame) -> DataFrame:
-    """``node`` and ``turn`` of each message that answers another, with its ``parent``."""
-    passages = parsed.select("conv_id", "turn", "node", F.inline(F.arrays_zip("level", "hash", "length")))
-    passages = passages.withColumn("hash", F.xxhash64("conv_id", "hash"))
-    written = passages.where("level = 0").selectExpr("hash", "turn AS reply_to", "node AS parent", "conv_id AS origin")
-    originals = first_per_key(written.where(F.isnotnull("reply_to")), ["hash"], ["reply_to", "parent"])
-    matches = lookup(passages.where("level > 0"), originals, "hash", "inner")
-    quotes = matches.where("reply_to < turn AND origin <=> conv_id")
-    candidates = quotes.groupBy("node", "turn", "parent", "reply_to", F.col("level").alias("quote_level"))
+    """``node`` and ``turn`` of each message that answers another, with its ``parent``.
+
+    Replies tend to carry their whole history. Deeper quotes are looked up only where the outermost has no original.
+    """
+    outermost = F.array_min(F.array_remove("level", 0))
+    quoting = parsed.drop("role", "text").withColumn("outermost", outermost)
+    direct = materialize(_most_quoted(_each_passage(quoting).where("level = outermost"), parsed))
+    nested = quoting.where(F.array_max("level") > F.col("outermost"))
+    open_nodes, [count] = materialize_measuring(nested.select("node").join(direct, "node", "left_anti"), F.count("*"))
+    if not count:
+        return direct
+    deeper = _each_passage(nested.join(open_nodes, "node", "left_semi")).where("level > outermost")
+    return direct.unionByName(materialize(_most_quoted(deeper, parsed)))
+
+
+def _most_quoted(quotes: DataFrame, parsed: DataFrame) -> DataFrame:
+    """For each message with passages in ``quotes``, the best ``parent`` among the messages that first wrote them."""
+    written = _each_passage(parsed).where("level = 0 AND turn IS NOT NULL")
+    written = written.selectExpr("hash", "turn AS reply_to", "node AS parent", "conv_id AS origin")
+    originals = first_per_key(written, ["hash"], ["reply_to", "parent"])
+    matches = lookup(quotes, originals, "hash", "inner").where("reply_to < turn AND origin <=> conv_id")
+    candidates = matches.groupBy("node", "turn", "parent", "reply_to", F.col("level").alias("quote_level"))
     weighed = candidates.agg(F.sum("length").alias("quoted"))
     best = first_per_key(weighed, ["node"], ["quote_level", F.desc("quoted"), F.desc("reply_to"), "parent"])
     return best.drop("quoted")
 
 
+def _each_passage(parsed: DataFrame) -> DataFrame:
+    """A row for each passage of each message, with a ``hash`` that also covers ``conv_id``."""
+    others = [name for name in parsed.columns if name not in _PASSAGE_COLUMNS]
+    passages = parsed.select(*others, F.inline(F.arrays_zip(*_PASSAGE_COLUMNS)))
+    return passages.withColumn("hash", F.xxhash64("conv_id", "hash"))
+
+
 def _parsed(text: Column) -> Column:
     """A message's own ``text``, and arrays with the ``level``, ``hash`` and ``length`` of all its passages."""
 
