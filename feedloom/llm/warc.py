@@ -106,8 +106,8 @@ class WebArchive:
 def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
     """Add the id and URL of the ``original`` of each payload that is long enough and repeated."""
     sizes, common = materialize_keyed(rows.withColumn("payload", F.length("payload")), "digest")
-    eligible = sizes.where((F.col("payload") >= min_bytes) & F.isnotnull("page_id"))
-    first = F.min(F.struct("page_id", "url"))
+    eligible = sizes.where(F.col("payload") >= min_bytes)
+    first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url")))
     firsts = eligible.groupBy("digest").agg(first.alias("original"), F.count("*").alias("copies"))
     size = F.sum(F.octet_length(F.concat_ws("", "digest", "original.url")))
     originals, [total] = materialize_measuring(firsts.where("copies > 1").drop("copies"), size)

@@ -56,6 +56,17 @@ def test_odd_pages_survive_the_round_trip(archive, pages):
     assert values(archive.read(archive.index.find(pages))) == expected
 
 
+def test_a_page_without_id_revisits_its_only_twin_unless_that_has_none_either(spark, tmp_path):
+    rows = [(None, "a", "x" * 100), (1, "b", "x" * 100), (None, "c", "y" * 100), (None, "d", "y" * 100)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    archive = WebArchive(spark, str(tmp_path / "archive"))
+    archive.write(pages)
+    assert values(archive.read(archive.index.find(pages)), "url", "record_type", "refers_to") == [
+        ("a", "revisit", 1),
+        *((url, "response", None) for url in "bcd"),
+    ]
+
+
 def test_searches_find_urls_across_blocks_and_whole_domains(spark, archive):
     found = archive.index.find(urls(spark, "ftp://example.org/same", "http://hot.example.net", "http://absent.org/"))
     assert values(found, "page_id") == [4, 5, *range(10, 60)]
