@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import capture_index, cascade, decontamination, embeddings, language, repeats, simhash, tokens, warc
 from feedloom.llm.frames import _WithCode, bounded_sample, broadcast_parts, gather_blocks
+from feedloom.llm.quotations import _parse
 from tests.builders import values
 
 
@@ -35,8 +36,9 @@ def test_a_sample_is_bounded_and_does_not_depend_on_the_partitioning(rows):
 
 def test_tasks_need_no_installed_package(tmp_path):
     task_code = [
-        *(capture_index._write_shard, cascade.Cascade, decontamination._Shard, embeddings._compare_blocks),
+        *(capture_index._write_shard, cascade.Cascade, decontamination._Shard, embeddings._compare_tiles),
         *(language.LanguageModel, repeats._search_shards, simhash._verify, tokens._Counter, warc._write_files),
+        _parse,
     ]
     load = "import pickle, sys; sys.modules['feedloom'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=pickle.dumps(_WithCode(task_code)), cwd=tmp_path, check=True)
