@@ -16,7 +16,7 @@ from feedloom.llm.corpus import RECIPE, corpus_toxicity_model, read_table
 from feedloom.llm.decontamination import decontaminate
 from feedloom.llm.frames import work_column
 from feedloom.llm.mixing import mix
-from feedloom.llm.repeats import remove_repeats
+from feedloom.llm.repeats import remove_repeated_passages
 from feedloom.llm.simhash import drop_near_duplicates
 from feedloom.llm.toxicity import drop_toxic
 from feedloom.session import build_session
@@ -34,9 +34,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with long repeats cut out. Those that lose some text get a new ``n_chars``; if all, they go."""
+    """The documents without repeats of over 50 words, or of 400 bytes or more.
+
+    Those that lose some text get a new ``n_chars``; if all, they go.
+    """
     before, length = work_column(), F.length("text")
-    cut = remove_repeats(docs.withColumn(before, length))
+    cut = remove_repeated_passages(docs.withColumn(before, length))
     return cut.withColumn("n_chars", F.when(length < F.col(before), length).otherwise(F.col("n_chars"))).drop(before)
 
 

@@ -11,16 +11,20 @@ first brought into the same shard:
    ``min_length`` bytes are the repeated windows.
 
 Anchor hashes only decide where bytes are compared. A collision adds work, and does not change the result.
+
+Repeated runs of words are found by the same search, in texts whose words are replaced by codes of one size.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +39,7 @@ from feedloom.session import shuffle_partitions
 from feedloom.sources.scratch import materialize, materialize_measuring, releases_scratch
 
 MIN_LENGTH = 400
+MIN_WORDS = 51
 MAX_PIECES_PER_KEY = 256
 
 _WINDOWS_PER_CHUNK = 1 << 14
@@ -42,6 +47,8 @@ _SCAN_BYTES = 1 << 16
 _SHARD_BYTES = 1 << 17
 _SPLIT_FACTOR = 8
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+_WORD = re.compile(rb"\S+")
+_CODE_BYTES = 8
 
 
 def mark_repeats(
@@ -56,12 +63,7 @@ def mark_repeats(
     """
     if min_length < 1:
         raise UsageError("a repeat needs a length of at least one byte")
-    texts = docs.select(document_key().alias("doc"), F.col("text").cast("binary").alias("bytes"))
-    found = _repeats_by_document(texts, min_length, max_pieces)
-    size = found.agg(F.sum(F.octet_length(F.to_json(F.struct("doc", "spans"))))).first()[0] or 0
-    key, spans = work_column(), work_column()
-    marked = docs.join(broadcast_if_small(found.toDF(key, spans), size), document_key() == F.col(key), "left")
-    return marked.withColumn(name, F.coalesce(spans, F.array())).drop(key, spans)
+    return _with_spans(docs, _repeats_by_document(_keyed_bytes(docs), min_length, max_pieces), name)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -75,6 +77,24 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return cut.where((F.size(spans) == 0) | (F.col("text") != "")).drop(spans)
 
 
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_length: int = MIN_LENGTH) -> DataFrame:
+    """As ``remove_repeats``, but also cut every run of ``min_words`` words that recurs, however few bytes it has.
+
+    Words are what ASCII white space separates, so a run matches however it is wrapped. They are compared by 64-bit
+    hashes. All occurrences count, as they do for bytes, and both kinds of repeat are sought in the uncut texts.
+    Two runs that adjoin are cut as one, with the white space between them.
+    """
+    if min_words < 1:
+        raise UsageError("a passage needs at least one word")
+    texts, spans, runs = _keyed_bytes(docs), work_column(), work_column()
+    coded = texts.mapInArrow(_code_words, texts.schema)
+    marked = mark_repeats(docs, min_length, name=spans)
+    marked = _with_spans(marked, _repeats_by_document(coded, min_words * _CODE_BYTES, MAX_PIECES_PER_KEY), runs)
+    remainder = F.arrow_udf(_without_passages, "binary").asNondeterministic()
+    cut = marked.withColumn("text", remainder(F.col("text").cast("binary"), spans, runs).cast("string"))
+    return cut.where((F.size(spans) + F.size(runs) == 0) | (F.col("text") != "")).drop(spans, runs)
+
+
 def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
     """The bytes of a text outside the spans of ``mark_repeats``. They are valid UTF-8 with ``whole_characters``."""
     cut = F.arrow_udf(lambda texts, removed: _without_spans(texts, removed, whole_characters), "binary")
@@ -82,6 +102,17 @@ def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False)
     return cut.asNondeterministic()(text.cast("binary"), spans)
 
 
+def _keyed_bytes(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("doc"), F.col("text").cast("binary").alias("bytes"))
+
+
+def _with_spans(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    size = found.agg(F.sum(F.octet_length(F.to_json(F.struct("doc", "spans"))))).first()[0] or 0
+    key, spans = work_column(), work_column()
+    marked = docs.join(broadcast_if_small(found.toDF(key, spans), size), document_key() == F.col(key), "left")
+    return marked.withColumn(name, F.coalesce(spans, F.array())).drop(key, spans)
+
+
 @releases_scratch
 def _repeats_by_document(texts: DataFrame, length: int, max_pieces: int) -> DataFrame:
     pieces, levels = _spread_crowded_keys(_candidate_pieces(texts, length), length, max_pieces)
@@ -284,6 +315,30 @@ def _search_shard(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch({"digest": pieces["digest"].take(rows), "low": low, "high": high})
 
 
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the ``bytes`` of each text by the hashes of its words, end to end."""
+    for texts in (batch[rows] for batch in batches for rows in row_slices(batch["bytes"], _SHARD_BYTES)):
+        codes = [b"".join(map(xxhash.xxh3_64_digest, (data or b"").split())) for data in texts["bytes"].to_pylist()]
+        yield pa.record_batch({"doc": texts["doc"], "bytes": pa.array(codes, texts["bytes"].type)})
+
+
+def _without_passages(texts: pa.Array, spans: pa.Array, runs: pa.Array) -> pa.Array:
+    """Cut from each text its ``spans`` of bytes, and the words whose codes lie wholly within its ``runs``."""
+
+    def all_spans(text: pa.Scalar, removed: list[dict], coded: list[dict]) -> list[dict]:
+        if not coded:
+            return removed
+        words = [word.span() for word in _WORD.finditer(text.as_py())]
+        bounds = [(span["start"], span["end"]) for span in removed]
+        for run in coded:
+            first, last = -(-run["start"] // _CODE_BYTES), run["end"] // _CODE_BYTES - 1
+            bounds.append((words[first][0], words[last][1]))
+        return [{"start": start, "end": end} for start, end in zip(*merge_spans(*np.transpose(bounds)))]
+
+    merged = pa.array(map(all_spans, texts, spans.to_pylist(), runs.to_pylist()), spans.type)
+    return _without_spans(texts, merged, whole_characters=True)
+
+
 def _without_spans(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
     def remainder(data: bytes | None, removed: list[dict]) -> bytes | None:
         if not removed:

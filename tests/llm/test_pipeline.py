@@ -1,3 +1,5 @@
+from string import ascii_letters
+
 import pytest
 
 import corpus_pipeline
@@ -43,6 +45,19 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert_extras_intact(mixed)
 
 
+def test_shared_passages_of_over_fifty_words_go_however_few_bytes_they_have(spark, tmp_path):
+    usual, fifty, tiny = prose("usual", 51), prose("fifty", 50), " ".join(ascii_letters[:51])
+    long_words = " ".join(prose(n, 12).replace(" ", "") for n in range(10))
+    assert len(tiny) == 101 and len(usual.encode()) < 400 < len(long_words.encode())
+    passages = {usual: "", tiny: "", fifty: fifty}
+    texts = [f"{n}{copy} {passage} {copy}{n}" for n, passage in enumerate(passages) for copy in "xy"]
+    expected = [f"{n}{copy} {left} {copy}{n}" for n, left in enumerate(passages.values()) for copy in "xy"]
+    texts += ["\tä " + usual.replace(" ", "\r\n") + " é", f"<{long_words}> {tiny}", f"[{long_words}]", None, "", tiny]
+    expected += ["\tä  é", "<> ", "[]", None, ""]
+    kept = corpus_pipeline.without_repeated_passages(spark, documents(spark, texts), str(tmp_path))
+    assert values(kept, "doc_id", "text", "n_chars") == [(n, text, len(text or "")) for n, text in enumerate(expected)]
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
