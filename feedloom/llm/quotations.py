@@ -2,7 +2,8 @@
 
 A line's *level* is the number of ``>`` that it starts with. The text of each level is cut into *passages*, which are
 sentences or paragraphs reduced to their lower-case letters and digits, so a quote matches however it was wrapped or
-trimmed. Quoted passages are joined by hash to the message that first wrote them, which tells who answers whom.
+trimmed. Quoted passages are joined by hash to the last message that wrote them before the quote, which tells who
+answers whom. Where several wrote a passage, the next level of the quote is joined to what those themselves quote.
 
 No step gathers a whole ``conv_id``, so it may as well name a mailing list with a large share of all messages.
 """
@@ -10,6 +11,7 @@ No step gathers a whole ``conv_id``, so it may as well name a mailing list with
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -23,7 +25,8 @@ from feedloom.graph.forest import find_roots
 from feedloom.llm.arrays import row_slices
 from feedloom.llm.frames import digest_of
 from feedloom.operators.dedupe import first_per_key
-from feedloom.operators.skew import lookup
+from feedloom.operators.ordered import ordered_groups
+from feedloom.operators.skew import lookup, materialize_keyed
 from feedloom.sources.scratch import materialize, materialize_measuring, releases_scratch
 
 MAX_MESSAGES_PER_PART = 64
@@ -35,6 +38,7 @@ _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum()
 _OTHER_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 _TEXT_BYTES_PER_STEP = 1 << 20
 _PASSAGE_COLUMNS = ("level", "hash", "length")
+_LINK_COLUMNS = ("conv_id", "node", "turn", "level", "parent", "reply_to")
 _PARSED = pa.struct({"text": pa.string(), **dict.fromkeys(_PASSAGE_COLUMNS, pa.list_(pa.int64()))})
 _CHAT_OPEN, _CHAT_CLOSE = "<|im_start|>", "<|im_end|>\n"
 
@@ -44,10 +48,12 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """Find whom each row of ``conv_id``, ``turn``, ``role`` and ``text`` answers, and chain the answers into threads.
 
     A message answers the one of its ``conv_id`` with a lower ``turn`` that it quotes at the lowest level; of several,
-    the most quoted, then the latest. A message's first answer continues its thread. A later answer, and a message that
-    quotes nothing known, starts a new one. To the four columns, with ``text`` freed of quotes and their attribution
-    lines, this adds the answered turn ``reply_to``, the ``quote_level`` that showed it, the ``thread`` and the
-    ``position`` in it from 0.
+    the most quoted, then the one whose own quotes best match the next level, then the latest. Of the writers of a
+    repeated passage or text, those compete that wrote it last: last of all, or last below a passage of the next level.
+
+    A message's first answer continues its thread. A later answer, and a message that quotes nothing known, starts a
+    new one. To the four columns, with ``text`` freed of quotes and their attribution lines, this adds the answered
+    turn ``reply_to``, the ``quote_level`` that showed it, the ``thread`` and the ``position`` in it from 0.
 
     Repeated rows count once. A null text is empty, and null is a ``conv_id`` like any other. Messages that tie in
     ``turn`` do not answer each other, and one without a turn stands alone. Bytes that are not UTF-8 become U+FFFD.
@@ -98,15 +104,68 @@ def _replies(parsed: DataFrame) -> DataFrame:
 
 
 def _most_quoted(quotes: DataFrame, parsed: DataFrame) -> DataFrame:
-    """For each message with passages in ``quotes``, the best ``parent`` among the messages that first wrote them."""
-    written = _each_passage(parsed).where("level = 0 AND turn IS NOT NULL")
-    written = written.selectExpr("hash", "turn AS reply_to", "node AS parent", "conv_id AS origin")
-    originals = first_per_key(written, ["hash"], ["reply_to", "parent"])
-    matches = lookup(quotes, originals, "hash", "inner").where("reply_to < turn AND origin <=> conv_id")
-    candidates = matches.groupBy("node", "turn", "parent", "reply_to", F.col("level").alias("quote_level"))
-    weighed = candidates.agg(F.sum("length").alias("quoted"))
-    best = first_per_key(weighed, ["node"], ["quote_level", F.desc("quoted"), F.desc("reply_to"), "parent"])
-    return best.drop("quoted")
+    """For each message with passages in ``quotes``, the best ``parent`` among the earlier messages that wrote them."""
+    written = _each_passage(parsed).where("level = 0")
+    passage = F.when(F.col("writers") > 1, F.struct("length", "hash"))
+    longest, whole = F.max(passage), F.max(F.when(F.col("length") == 0, passage))
+    matches = _last_writers(quotes, written).groupBy(*_LINK_COLUMNS)
+    repeated = F.array_compact(F.array(longest["hash"], whole["hash"]))
+    weighed = matches.agg(F.sum("length").alias("quoted"), F.lit(0).alias("context"), repeated.alias("repeated"))
+    weighed, [disputes] = materialize_measuring(weighed, F.count_if(F.size("repeated") > 0))
+    if disputes:
+        weighed = _with_rivals(weighed, written, parsed)
+    best = first_per_key(weighed, ["node"], ["level", *map(F.desc, ("quoted", "context", "reply_to")), "parent"])
+    return best.selectExpr("node", "turn", "parent", "reply_to", "level AS quote_level")
+
+
+def _last_writers(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """The ``quotes`` whose ``hash`` was written at a lower turn, with the last such ``parent`` of so many ``writers``.
+
+    Quotes and writers are sorted together instead of paired, in slices where a hash is hot.
+    """
+    columns, writes = ["hash", "conv_id", "turn", "node", "level", "length"], F.col("writes")
+    rows = quotes.select(*columns).union(written.select(*columns)).where("turn IS NOT NULL")
+    groups = ordered_groups(rows.withColumn("writes", F.col("level") == 0), "hash", ["turn", "writes", "node", "level"])
+    writer = F.expr("struct(node AS parent, turn AS reply_to, conv_id AS origin)")
+    groups = groups.with_previous("writer", F.when(writes, writer)).with_running_total("writers", writes.cast("int"))
+    return groups.rows.where("NOT writes AND writers > 0 AND writer.origin <=> conv_id").select(
+        *columns, "writers", "writer.parent", "writer.reply_to"
+    )
+
+
+def _with_rivals(weighed: DataFrame, written: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add the writers of ``repeated`` passages whose own quotes match the next level of the message that quotes them.
+
+    A repeated passage has so far counted for its last writer only. So all candidates of such a message are weighed
+    anew, by how much of their text it has ``quoted``, and how much of their quotes as its ``context``.
+    """
+    passages = parsed.select("node", F.arrays_zip(*_PASSAGE_COLUMNS).alias("passages"))
+    reply, original, level, own = F.col("passages"), F.col("original"), F.col("level"), F.lit(0)
+
+    def in_context(rows: DataFrame) -> DataFrame:
+        pairs = rows.join(passages, "node").withColumn("nested", F.explode(_at_level(reply, level + 1)))
+        return pairs.withColumns({"hash": F.xxhash64("hash", "nested.hash"), "length": F.col("nested.length")})
+
+    disputed = weighed.withColumn("hash", F.explode("repeated"))
+    writers = lookup(written.drop("role", "text"), disputed.select("hash").distinct(), "hash", "left_semi")
+    rivals = _last_writers(in_context(disputed), in_context(writers)).select(*_LINK_COLUMNS)
+    known = weighed.join(disputed.select("node"), "node", "left_semi").select(*_LINK_COLUMNS)
+    links, hot = materialize_keyed(known.union(rivals).distinct(), "parent")
+    compared = lookup(links.join(passages, "node"), passages.toDF("parent", "original"), "parent", "inner", hot)
+    quoted, context = (_shared_length(_at_level(reply, level + n), _at_level(original, own + n)) for n in (0, 1))
+    settled = weighed.join(disputed.select("node"), "node", "left_anti").drop("repeated")
+    return settled.unionByName(compared.select(*_LINK_COLUMNS, quoted.alias("quoted"), context.alias("context")))
+
+
+def _at_level(passages: Column, level: Column) -> Column:
+    return F.filter(passages, lambda passage: passage["level"] == level)
+
+
+def _shared_length(one: Column, other: Column) -> Column:
+    # Strings are intersected by hashing, whereas structs would be compared pair by pair.
+    names = (F.transform(side, lambda item: F.concat_ws(" ", item["length"], item["hash"])) for side in (one, other))
+    lengths = F.transform(F.array_intersect(*names), lambda name: F.substring_index(name, " ", 1).cast("bigint"))
+    return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, length: total + length)
 
 
 def _each_passage(parsed: DataFrame) -> DataFrame:
@@ -117,7 +176,10 @@ def _each_passage(parsed: DataFrame) -> DataFrame:
 
 
 def _parsed(text: Column) -> Column:
-    """A message's own ``text``, and arrays with the ``level``, ``hash`` and ``length`` of all its passages."""
+    """A message's own ``text``, and arrays with the ``level``, ``hash`` and ``length`` of its different passages.
+
+    A level with several passages also has an entry of length 0 for all of them together.
+    """
 
     def parse(texts: pa.Array) -> pa.Array:
         steps = (texts[rows].to_pylist() for rows in row_slices(texts, _TEXT_BYTES_PER_STEP))
@@ -128,15 +190,21 @@ def _parsed(text: Column) -> Column:
 
 
 def _parse(message: bytes | None) -> tuple[str, list[int], list[int], list[int]]:
-    own, levels, passages = [], [], []
+    own, by_level = [], defaultdict(set)
     for level, lines in groupby(_lines((message or b"").decode(errors="replace")), itemgetter(0)):
         text = "\n".join(map(itemgetter(1), lines))
         if level == 0:
             own.append(text)
-        passages += _passages(text)
-        levels += [level] * (len(passages) - len(levels))
-    hashes = [xxhash.xxh64_intdigest(passage) - 2**63 for passage in passages]
-    return "\n".join(own).strip("\n"), levels, hashes, list(map(len, passages))
+        by_level[level].update(_passages(text))
+    levels, hashes, lengths = [], [], []
+    for level, passages in by_level.items():
+        entries = {passage: len(passage) for passage in sorted(passages)}
+        if len(entries) > 1:
+            entries[b" ".join(entries)] = 0
+        levels += [level] * len(entries)
+        hashes += [xxhash.xxh64_intdigest(entry) - 2**63 for entry in entries]
+        lengths += entries.values()
+    return "\n".join(own).strip("\n"), levels, hashes, lengths
 
 
 def _lines(text: str) -> list[tuple[int, str]]:

@@ -77,3 +77,30 @@ def test_a_long_thread_comes_in_parts_and_a_much_quoted_message_in_branches(spar
     parts = values(build_conversations(linked(spark, *chain, *answers), 10), "messages.turn", "part", "reply_to")
     assert parts[:3] == [([*range(10)], 0, None), ([*range(10, 20)], 1, 9), ([*range(20, 25)], 2, 19)]
     assert parts[3:] == [([turn], 0, 0) for turn in range(100, 5100)]
+
+
+def test_a_reply_to_a_repeated_message_finds_the_copy_that_it_answers(spark):
+    story = ["A tale?", "> A tale?\nOne. Two.", "> One. Two.\nGo on. Please.", "> Go on. Please.\nThree."]
+    story += ["> Three.\nGo on. Please."]
+    conversations = [
+        [*story, ">> Three.\n> Go on. Please.\nThe end."],
+        [*story, "> Go on.\nNothing is nested."],
+        [*story, ">> One. Two.\n> Go on. Please.\nThe earlier copy."],
+        [*story, ">> Two.\n> Go on.\nBoth levels are trimmed."],
+        [*story, ">>> One.\n>> Go on.\n> This was lost.\nA level deeper."],
+        ["Thanks for writing. A. X.", "Thanks for writing. B.", "> Thanks for writing. A.\nA template."],
+        ["Yes. Thanks.", "Yes.", "Thanks.", "> Yes. Thanks.\nOnly one wrote both."],
+    ]
+    rows = [(n, turn, "user", text) for n, texts in enumerate(conversations) for turn, text in enumerate(texts)]
+    found = linked(spark, *rows)
+    last_answers = {conv_id: reply_to for conv_id, _, reply_to in values(found, "conv_id", "turn", "reply_to")}
+    assert list(last_answers.values()) == [4, 4, 2, 2, 2, 0, 0]
+    assert values(build_conversations(found.where("conv_id = 0")), "messages.turn", "reply_to") == [([*range(6)], None)]
+
+
+def test_a_message_that_is_repeated_thousands_of_times_keeps_each_of_its_answers(spark):
+    copies = [(1, turn, "user", f"> Topic {turn}.\nGo on.") for turn in range(0, 5000, 2)]
+    prompt = [(1, turn + 1, "user", f"> Go on.\nAt once {turn}.") for turn in range(0, 5000, 2)]
+    late = [(1, turn + 5000, "user", f">> Topic {turn}.\n> Go on.\nLater {turn}.") for turn in range(0, 5000, 2)]
+    found = linked(spark, *copies, *prompt, *late).where("reply_to IS NOT NULL")
+    assert values(found, "reply_to", "turn") == [(turn, turn + n) for turn in range(0, 5000, 2) for n in (1, 5000)]
