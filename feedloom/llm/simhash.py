@@ -5,6 +5,9 @@ distinct segment is indexed under its variants with one bit made a wildcard, and
 neighbours. A variant stands for only two segments, so that join has no hot key. The fingerprints behind equal and
 neighbouring segments are then verified block against block, and each pair of blocks gives a spanning forest of its
 links instead of all of them.
+
+Both sides of every join here grow with the corpus, so all are merge joins. Left to itself, Spark takes exploded rows
+to be no larger than the compressed table that they come from, and gathers millions of them for a broadcast.
 """
 
 from __future__ import annotations
@@ -82,12 +85,13 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bloc
     prints, copies = materialize_keyed(prints.select("doc_id", "fingerprint"), "fingerprint")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     linked = connected_components(_links(distinct.select("fingerprint"), max_distance, block_size))
-    grouped = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left")
+    grouped = distinct.join(linked.hint("merge"), F.col("fingerprint") == F.col("node"), "left")
     grouped = grouped.select("fingerprint", "doc_id", F.coalesce("group", "fingerprint").alias("group"))
     grouped, large = materialize_keyed(grouped, "group")
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = lookup(grouped.drop("doc_id"), names, "group", hot=large).drop("group")
-    return lookup(prints, named, "fingerprint", hot=copies).select("doc_id", "fingerprint", "component_id")
+    named = lookup(grouped.drop("doc_id"), names.hint("merge"), "group", hot=large).drop("group")
+    labelled = lookup(prints, named.hint("merge"), "fingerprint", hot=copies)
+    return labelled.select("doc_id", "fingerprint", "component_id")
 
 
 def _links(prints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
@@ -106,11 +110,11 @@ def _links(prints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     # Block numbers are paired first and contents joined last, which spreads a large segment's work over all tasks.
     others = blocks.select("part", *(F.col(name).alias(f"other_{name}") for name in ("segment", "block", "members")))
     pairs = (
-        meetings.join(blocks.drop("members"), ["part", "segment"])
-        .join(others.drop("other_members"), ["part", "other_segment"])
+        meetings.join(blocks.drop("members").hint("merge"), ["part", "segment"])
+        .join(others.drop("other_members").hint("merge"), ["part", "other_segment"])
         .where("segment <> other_segment OR block <= other_block")
-        .join(blocks, ["part", "segment", "block"])
-        .join(others, ["part", "other_segment", "other_block"])
+        .join(blocks.hint("merge"), ["part", "segment", "block"])
+        .join(others.hint("merge"), ["part", "other_segment", "other_block"])
     )
     verify = partial(_verify, max_distance=max_distance)
     return pairs.select("members", "other_members").mapInArrow(verify, "source bigint, target bigint")
@@ -123,7 +127,7 @@ def _neighbours(segments: DataFrame, bits: list[list[int]]) -> DataFrame:
         "part", "wildcard", "segment & ~shiftleft(1L, wildcard) AS variant", "getbit(segment, wildcard) AS hidden"
     )
     clear, raised = (variants.where(F.col("hidden") == bit).drop("hidden") for bit in (0, 1))
-    met = clear.join(raised.drop("part"), ["variant", "wildcard"], "left_semi")
+    met = clear.join(raised.drop("part").hint("merge"), ["variant", "wildcard"], "left_semi")
     return met.selectExpr("part", "variant AS segment", "variant | shiftleft(1L, wildcard) AS other_segment")
 
 

@@ -5,10 +5,11 @@ import pytest
 
 from feedloom.llm.corpus import read_table
 from feedloom.llm.queries import simhash_groups
-from feedloom.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from feedloom.llm.simhash import _links, drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from feedloom.sources.scratch import materialize
 from tests.builders import values
 from tests.llm.brute_force import components, simhash
-from tests.llm.builders import assert_extras_intact, documents, prose, with_clashing_columns
+from tests.llm.builders import assert_extras_intact, documents, physical_plan, prose, with_clashing_columns
 from tests.oracle import data_dir
 
 
@@ -60,3 +61,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 def test_a_third_of_all_rows_may_be_copies(spark):
     prints = spark.range(30_000).selectExpr("id AS doc_id", "xxhash64(if(id % 3 = 1, -1, id)) AS fingerprint")
     assert group_fingerprints(prints).where("component_id = if(doc_id % 3 = 1, 1, doc_id)").count() == 30_000
+
+
+def test_variants_and_blocks_are_not_broadcast_however_small_their_table_looks(spark):
+    prints = materialize(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint"))
+    assert "Broadcast" not in physical_plan(_links(prints, 3, 16))
