@@ -70,7 +70,7 @@ def drop_near_duplicates(
     prints = docs.select(document_key().alias("doc_id"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     key = work_column()
     firsts = group_fingerprints(prints, max_distance).select(F.col("component_id").alias(key)).distinct()
-    return docs.join(firsts, document_key() == F.col(key)).dropDuplicates([key]).drop(key)
+    return docs.join(firsts.hint("merge"), document_key() == F.col(key)).dropDuplicates([key]).drop(key)
 
 
 @releases_scratch

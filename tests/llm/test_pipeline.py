@@ -7,7 +7,7 @@ from feedloom.llm.__main__ import JOBS, main
 from feedloom.llm.corpus import read_table
 from feedloom.sources.scratch import materialize
 from tests.builders import values
-from tests.llm.builders import assert_extras_intact, documents, prose, with_clashing_columns
+from tests.llm.builders import assert_extras_intact, documents, physical_plan, prose, with_clashing_columns
 from tests.oracle import data_dir
 
 # An insult that is made up for this test.
@@ -45,6 +45,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert_extras_intact(mixed)
 
 
+def test_the_keys_of_the_documents_that_stay_are_not_broadcast(spark, tmp_path):
+    docs = materialize(documents(spark, [prose(n % 3, 50) for n in range(6)]))
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, str(tmp_path))
+    assert "Broadcast" not in physical_plan(kept)
+    assert values(kept, "doc_id") == [0, 1, 2]
+
+
 def test_shared_passages_of_over_fifty_words_go_however_few_bytes_they_have(spark, tmp_path):
     usual, fifty, tiny = prose("usual", 51), prose("fifty", 50), " ".join(ascii_letters[:51])
     long_words = " ".join(prose(n, 12).replace(" ", "") for n in range(10))
