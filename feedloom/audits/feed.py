@@ -15,6 +15,7 @@ from feedloom.functions.layout import indented
 from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.statuses import parse_lines, statuses
 from feedloom.schemas import FEED_ORDER, ID_ONLY, LINK_COLUMNS, schema_of
+from feedloom.sources.scratch import materialize_in_small_batches
 
 # The JSON type of each kind of decoded value.
 _JSON_TYPES = {type(None): "null", bool: "boolean", float: "number", str: "string", list: "array", dict: "object"}
@@ -33,6 +34,7 @@ def member_census(lines: DataFrame) -> DataFrame:
     It covers the members of every line that is a JSON object, and those of its ``user`` and ``retweeted_status``.
     Spark can tell a member's type only by building a variant of it, which takes several times as long as decoding
     the line in Python. Tasks count whole shapes of objects, of which there are few, before they list the members.
+    They take the lines in small batches and decode one at a time. The result is written to scratch.
     """
     columns = {**dict.fromkeys(["file_name", "parent", "member", "json_type"], "string"), "lines": "bigint"}
 
@@ -52,7 +54,7 @@ def member_census(lines: DataFrame) -> DataFrame:
     def count_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
         for batch in batches:
-            rows = zip(batch["file_name"].to_pylist(), batch["line"].to_pylist())
+            rows = zip(batch["file_name"].to_pylist(), (line.as_py() for line in batch["line"]))
             shapes = Counter((file_name, *shape) for file_name, line in rows for shape in shapes_in(line, decoder))
             members: Counter[tuple] = Counter()
             for (file_name, parent, names, kinds), count in shapes.items():
@@ -63,9 +65,10 @@ def member_census(lines: DataFrame) -> DataFrame:
                 yield pa.record_batch([*texts, list(members.values())], names=list(columns))
 
     counted = lines.select("file_name", "line").mapInArrow(count_members, schema_of(columns))
-    return counted.groupBy("parent", "member", "json_type").agg(
+    census = counted.groupBy("parent", "member", "json_type").agg(
         F.sum("lines").alias("lines"), F.min("file_name").alias("first_file")
     )
+    return materialize_in_small_batches(census)
 
 
 def file_report(lines: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from feedloom.sources.files import Folder, write_parquet
 _OBSERVATION_WAIT_SECONDS = 10
 # Otherwise the shuffle files of a finished write stay until its plan happens to be garbage-collected.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
@@ -65,6 +66,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_small_batches(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows that a Python step computes from long texts.
+
+    Spark's usual batch of 10,000 such texts takes tens of megabytes, several times over for each running task.
+    """
+    with default_settings(rows.sparkSession, _SMALL_BATCHES):
+        return materialize(rows)
+
+
 def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list[Any]]:
     """``materialize``, and the values of aggregates over all rows, which are taken during the write."""
     observation, observed = Observation(), {}

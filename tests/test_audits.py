@@ -1,5 +1,9 @@
 """The audits on rows whose answer is plain. The broken documents are made up for these tests."""
 
+import tracemalloc
+
+from pyspark.sql import functions as F
+
 from feedloom.analytics.conversations import hashtag_affinity, interactions
 from feedloom.audits.feed import member_census
 from feedloom.audits.messages import member_quality, preview
@@ -25,6 +29,27 @@ def test_the_census_tells_json_types_apart_and_skips_what_is_no_object(spark):
     ]
 
 
+def test_a_census_task_holds_only_a_small_part_of_its_lines(spark, monkeypatch):
+    status = F.to_json(F.struct("id", F.repeat(F.lit("wide 🧵 "), 400).alias("text")))
+    forty_megabytes = spark.range(10_000, numPartitions=1).select(F.lit("a").alias("file_name"), status.alias("line"))
+    map_in_arrow, peak = type(forty_megabytes).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def map_traced(rows, step, schema):
+        def traced(batches):
+            tracemalloc.start()
+            yield from step(batches)
+            left, most = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            peak.add(most - left)
+
+        return map_in_arrow(rows, traced, schema)
+
+    monkeypatch.setattr(type(forty_megabytes), "mapInArrow", map_traced)
+    census = member_census(forty_megabytes).collect()
+    assert {row.member: row.lines for row in census} == {"id": 10_000, "text": 10_000}
+    assert 0 < peak.value < 10 << 20
+
+
 def test_a_preview_looks_beyond_a_long_run_of_invalid_messages(spark):
     junk = [message("tweet", b"junk", arrived=minutes) for minutes in range(1, 100)]
     valid = [message("tweet", tweet_id, arrived=minutes) for tweet_id, minutes in [(1, 0), (2, 200), (3, 300)]]
