@@ -20,7 +20,7 @@ from feedloom.llm.repeats import remove_repeated_passages
 from feedloom.llm.simhash import drop_near_duplicates
 from feedloom.llm.toxicity import drop_toxic
 from feedloom.session import build_session
-from feedloom.sources.scratch import materialize, temporary_scratch
+from feedloom.sources.scratch import materialize, materialize_in_small_batches, temporary_scratch
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the folder's benchmark does not contaminate."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    return materialize_in_small_batches(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mixed_to_recipe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from feedloom.errors import UsageError
 from feedloom.llm.frames import work_column
 from feedloom.llm.tokens import count_tokens
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize_in_small_batches
 
 OTHER = "*"
 MAX_EPOCHS = 2
@@ -88,7 +88,7 @@ def mix(
     vocabulary: str | None = None,
 ) -> DataFrame:
     """Count the tokens of ``docs`` under a BPE ``vocabulary``, plan their mixture and select it."""
-    sized = materialize(count_tokens(docs, vocabulary).select("doc_id", "lang", "source", "n_tokens"))
+    sized = materialize_in_small_batches(count_tokens(docs, vocabulary).select("doc_id", "lang", "source", "n_tokens"))
     return plan_mixture(sized, recipe, budget, max_epochs, seed).select(docs)
 
 

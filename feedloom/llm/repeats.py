@@ -87,9 +87,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_le
     if min_words < 1:
         raise UsageError("a passage needs at least one word")
     texts, spans, runs = _keyed_bytes(docs), work_column(), work_column()
-    coded = texts.mapInArrow(_code_words, texts.schema)
     marked = mark_repeats(docs, min_length, name=spans)
-    marked = _with_spans(marked, _repeats_by_document(coded, min_words * _CODE_BYTES, MAX_PIECES_PER_KEY), runs)
+    found = _repeats_by_document(texts, min_words * _CODE_BYTES, MAX_PIECES_PER_KEY, by_words=True)
+    marked = _with_spans(marked, found, runs)
     remainder = F.arrow_udf(_without_passages, "binary").asNondeterministic()
     cut = marked.withColumn("text", remainder(F.col("text").cast("binary"), spans, runs).cast("string"))
     return cut.where((F.size(spans) + F.size(runs) == 0) | (F.col("text") != "")).drop(spans, runs)
@@ -114,8 +114,8 @@ def _with_spans(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
 
 
 @releases_scratch
-def _repeats_by_document(texts: DataFrame, length: int, max_pieces: int) -> DataFrame:
-    pieces, levels = _spread_crowded_keys(_candidate_pieces(texts, length), length, max_pieces)
+def _repeats_by_document(texts: DataFrame, length: int, max_pieces: int, by_words: bool = False) -> DataFrame:
+    pieces, levels = _spread_crowded_keys(_candidate_pieces(texts, length, by_words), length, max_pieces)
     shards = (
         _collapsed(pieces)
         .repartition(shuffle_partitions(texts.sparkSession), "key")
@@ -135,19 +135,28 @@ def _repeats_by_document(texts: DataFrame, length: int, max_pieces: int) -> Data
     return _merged(in_owners(levels[0], spans).toDF("doc", "start", "end"))
 
 
-def _candidate_pieces(texts: DataFrame, length: int) -> DataFrame:
+def _candidate_pieces(texts: DataFrame, length: int, by_words: bool = False) -> DataFrame:
     """The ``bytes`` of each piece whose anchor recurs, and its ``start`` in the document that is its ``owner``.
 
     The anchor has the hash ``key`` and lies ``lead`` bytes into the piece. Several ``copies`` of a piece in a row,
-    as periodic text has them, reach ``tandem`` bytes further than the first.
+    as periodic text has them, reach ``tandem`` bytes further than the first. With ``by_words``, the pieces are cut
+    from the codes of the words.
     """
+    place, find = f"doc {dict(texts.dtypes)['doc']}, offset int", partial(_find_anchors, length=length)
+    columns = f"{place}, key bigint, lead int, first int, windows int, copies int"
     # Long texts are cut into chunks that overlap by a window less one byte, so that no row is large.
-    offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - length, F.lit(_WINDOWS_PER_CHUNK)))
-    chunks = texts.where(F.length("bytes") >= length).withColumn("offset", offsets)
-    chunks = chunks.withColumn("bytes", _cut(F.col("offset"), F.lit(_WINDOWS_PER_CHUNK + length - 1)))
-
-    columns = f"doc {dict(texts.dtypes)['doc']}, offset int, key bigint, lead int, first int, windows int, copies int"
-    anchors, hot = materialize_keyed(chunks.mapInArrow(partial(_find_anchors, length=length), columns), "key")
+    if by_words:
+        code = partial(_coded_chunks, length=length)
+        chunks = texts.mapInArrow(code, f"{place}, bytes binary")
+        # Each Python step of a task takes a worker process that the executor then keeps, so these two share a step.
+        anchors = texts.mapInArrow(lambda batches: find(code(batches)), columns)
+    else:
+        offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - length, F.lit(_WINDOWS_PER_CHUNK)))
+        chunks = texts.where(F.length("bytes") >= length).withColumn("offset", offsets)
+        chunks = chunks.withColumn("bytes", _cut(F.col("offset"), F.lit(_WINDOWS_PER_CHUNK + length - 1)))
+        anchors = chunks.mapInArrow(find, columns)
+
+    anchors, hot = materialize_keyed(anchors, "key")
     recurring = anchors.groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 1").select("key")
     return chunks.join(lookup(anchors, recurring, "key", "left_semi", hot), ["doc", "offset"]).select(
         F.col("doc").alias("owner"),
@@ -315,11 +324,22 @@ def _search_shard(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch({"digest": pieces["digest"].take(rows), "low": low, "high": high})
 
 
-def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the ``bytes`` of each text by the hashes of its words, end to end."""
+def _coded_chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The hashes of each text's words, end to end, as overlapping chunks of ``bytes`` that start at an ``offset``."""
     for texts in (batch[rows] for batch in batches for rows in row_slices(batch["bytes"], _SHARD_BYTES)):
         codes = [b"".join(map(xxhash.xxh3_64_digest, (data or b"").split())) for data in texts["bytes"].to_pylist()]
-        yield pa.record_batch({"doc": texts["doc"], "bytes": pa.array(codes, texts["bytes"].type)})
+        chunks = [
+            (row, offset, coded[offset : offset + _WINDOWS_PER_CHUNK + length - 1])
+            for row, coded in enumerate(codes)
+            for offset in range(0, len(coded) - length + 1, _WINDOWS_PER_CHUNK)
+        ]
+        if chunks:
+            rows, offsets, parts = zip(*chunks)
+            yield pa.record_batch({
+                "doc": texts["doc"].take(np.array(rows)),
+                "offset": np.array(offsets, np.int32),
+                "bytes": pa.array(parts, texts["bytes"].type),
+            })
 
 
 def _without_passages(texts: pa.Array, spans: pa.Array, runs: pa.Array) -> pa.Array:

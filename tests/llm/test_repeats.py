@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from feedloom.llm import repeats
 from feedloom.llm.corpus import read_table
 from feedloom.llm.queries import repeated_bytes
-from feedloom.llm.repeats import mark_repeats, remove_repeats
+from feedloom.llm.repeats import mark_repeats, remove_repeated_passages, remove_repeats
 from feedloom.session import default_settings
+from feedloom.sources import scratch
 from tests.builders import values
 from tests.llm.brute_force import repeated_spans
 from tests.llm.builders import assert_extras_intact, documents, physical_plan, prose, with_clashing_columns
@@ -84,3 +85,18 @@ def test_findings_too_large_to_broadcast_give_the_same_spans(spark, monkeypatch)
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         marked = mark_repeats(documents(spark, texts, [None, *range(39)]), 20, max_pieces=8)
         assert "Broadcast" not in physical_plan(marked) and spans_of(marked) == repeated_spans(texts, 20)
+
+
+def test_runs_of_words_are_found_across_chunks_with_one_python_worker_per_task(spark, monkeypatch):
+    plans, write = [], scratch.write_parquet
+
+    def write_noting_plan(rows, path):
+        plans.append(physical_plan(rows))
+        write(rows, path)
+
+    monkeypatch.setattr(scratch, "write_parquet", write_noting_plan)
+    chunk, passage = repeats._WINDOWS_PER_CHUNK // repeats._CODE_BYTES, " ".join(map(str, range(51)))
+    leads = [f"{prose(words, words - 1)} end{words} " for words in (chunk - 25, chunk - 1, chunk, 2 * chunk + 1)]
+    kept = remove_repeated_passages(documents(spark, [*(lead + passage for lead in leads), "short", None]))
+    assert values(kept, "doc_id", "text") == list(enumerate([*leads, "short", None]))
+    assert max(plan.count("MapInArrow") for plan in plans) == 1
