@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedloom.llm.corpus import RECIPE, corpus_toxicity_model, read_table
 from feedloom.llm.decontamination import decontaminate
 from feedloom.llm.frames import work_column
+from feedloom.llm.memory import releases_memory
 from feedloom.llm.mixing import mix
 from feedloom.llm.repeats import remove_repeated_passages
 from feedloom.llm.simhash import drop_near_duplicates
@@ -23,6 +24,7 @@ from feedloom.session import build_session
 from feedloom.sources.scratch import materialize, materialize_in_small_batches, temporary_scratch
 
 
+@releases_memory
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier, fitted on the folder's labels, does not reject."""
     return drop_toxic(docs, corpus_toxicity_model(spark, sf_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import softmax
 from feedloom.llm.frames import bounded_sample, share
+from feedloom.llm.memory import releases_memory
 from feedloom.llm.ngrams import CharNgrams
 from feedloom.operators.stored import union_all
 from feedloom.sources.scratch import materialize
@@ -35,6 +36,7 @@ _EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = 300.0, 0.1, 0.2
 _TESTED_OCCURRENCES = 3
 _STRONG_EVIDENCE = 30
 _NEGLIGIBLE_RATE = 1e-3
+_BUCKETS_PER_STEP = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ class ToxicityModel:
     subwords: CharNgrams
 
 
+@releases_memory
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -72,8 +75,7 @@ def train_toxicity_model(
     weighed = examples.select("toxic", "draw", F.octet_length("text").alias("size")).distinct()
     total = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
     fitting = weighed.withColumn("total", total).where(F.col("total") <= max_bytes_per_label).select("draw")
-    sample = examples.join(F.broadcast(fitting), "draw", "left_semi").distinct().toArrow().sort_by("draw")
-    return fit_toxicity_model(sample["text"].to_pylist(), sample["toxic"].to_numpy())
+    return fit_toxicity_model(*_gathered(examples.join(F.broadcast(fitting), "draw", "left_semi").distinct()))
 
 
 def fit_toxicity_model(
@@ -114,6 +116,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(_score(docs, model) < threshold)
 
 
+@releases_memory
+def _gathered(sample: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The texts and labels of a bounded sample, in the order of their ``draw``."""
+    rows = sample.toArrow()
+    texts, order = rows["text"].to_pylist(), np.argsort(rows["draw"].to_numpy(), kind="stable")
+    return [texts[row] for row in order], rows["toxic"].to_numpy()[order]
+
+
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     # Both layers are linear, so each embedding is projected once and for all. A last column counts the subwords.
     table = np.column_stack([model.embeddings @ model.output, np.ones(len(model.embeddings), np.float32)])
@@ -133,7 +143,8 @@ class _Trainer:
     def __init__(self, model: ToxicityModel, texts: Sequence[str], toxic: np.ndarray):
         self._model, self._toxic = model, toxic
         self._rates = _EMBEDDING_RATE * self._evidence(texts)
-        self._bags = [self._shares(text) for text in texts]
+        self._moving = np.flatnonzero(self._rates).astype(np.uint32)
+        self._bags = [self._packed_bag(text) for text in texts]
         self._weights = (len(toxic) / len(_LABELS) / np.bincount(toxic))[toxic]
         self._embedding_squares = np.full(model.subwords.buckets, 1e-30, np.float32)
         self._output_squares = self._bias_squares = 1e-12
@@ -141,8 +152,10 @@ class _Trainer:
     def step(self, rows: np.ndarray) -> None:
         """One step down the cross-entropy of these examples."""
         model = self._model
-        buckets, shares = (np.concatenate([self._bags[row][part] for row in rows]) for part in (0, 1))
-        owners = np.repeat(np.arange(len(rows)), [len(self._bags[row][0]) for row in rows])
+        bags = [self._bags[row] for row in rows]
+        buckets = self._moving[np.concatenate([numbers for numbers, _, _ in bags])]
+        shares = np.concatenate([counts / divisor for _, counts, divisor in bags]).astype(np.float32)
+        owners = np.repeat(np.arange(len(rows)), [len(numbers) for numbers, _, _ in bags])
         used, places = np.unique(buckets, return_inverse=True)
         vectors = model.embeddings[used]
 
@@ -159,11 +172,15 @@ class _Trainer:
         model.output[:] -= _OUTPUT_RATE * for_output / np.sqrt(self._output_squares)
         model.bias[:] -= _BIAS_RATE * for_bias / np.sqrt(self._bias_squares)
 
-    def _shares(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """A text's buckets with their shares of its mean. Those whose embeddings stay zero need not be held."""
+    def _packed_bag(self, text: str) -> tuple[np.ndarray, np.ndarray, int]:
+        """A text's buckets by their numbers among the moving ones, their counts, and the divisor of its mean.
+
+        Buckets whose embeddings stay zero need not be held.
+        """
         buckets, counts = self._model.subwords.bag(text)
         moving = self._rates[buckets] > 0
-        return buckets[moving], (counts[moving] / (counts.sum() + _PADDING)).astype(np.float32)
+        numbers = np.searchsorted(self._moving, buckets[moving])
+        return _narrowed(numbers), _narrowed(counts[moving]), counts.sum() + _PADDING
 
     def _evidence(self, texts: Sequence[str]) -> np.ndarray:
         """From 0 to 1 for each bucket: how surely more toxic than clean texts hold it once, twice or more often.
@@ -173,16 +190,23 @@ class _Trainer:
         speak for clean texts get none, or a language with few toxic examples would count as an excuse.
         """
         subwords = self._model.subwords
-        holders = np.zeros((_TESTED_OCCURRENCES, subwords.buckets, len(_LABELS)), np.int32)
+        holders = np.zeros((_TESTED_OCCURRENCES, subwords.buckets, len(_LABELS)), np.min_scalar_type(len(texts)))
         for (buckets, counts), label in zip(map(subwords.bag, texts), self._toxic):
             for exceeded, present in enumerate(holders):
                 present[buckets[counts > exceeded], label] += 1
-        statistic = sum(_toxic_excess(present, np.bincount(self._toxic)) for present in holders)
+        sizes = np.bincount(self._toxic)
+        steps = np.split(holders, range(_BUCKETS_PER_STEP, subwords.buckets, _BUCKETS_PER_STEP), axis=1)
+        statistic = np.concatenate([sum(_toxic_excess(present, sizes) for present in step) for step in steps])
         strength = (statistic / (statistic + _STRONG_EVIDENCE)) ** 3
         strength /= max(strength.max(), 1e-9)
         return strength * (strength > _NEGLIGIBLE_RATE)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers that are not negative, in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def _toxic_excess(present: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A one-sided G-test for each row, which says in how many of ``sizes`` clean and toxic texts a trait is present."""
     statistic = np.zeros(len(present), np.float32)

@@ -1,3 +1,7 @@
+import re
+import tracemalloc
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -84,3 +88,28 @@ def test_the_sample_keeps_to_its_bounds_and_keeps_the_rare_label(spark, monkeypa
 def test_examples_that_tell_nothing_leave_the_embeddings_at_zero():
     model = fit_toxicity_model(["same words", "same words", "", ""], np.array([0, 1, 0, 1]))
     assert not model.embeddings.any() and np.isfinite(model.bias).all()
+
+
+def test_fitting_a_few_texts_needs_less_working_memory_than_the_model_itself():
+    toxic = (np.arange(300) % 6 == 0).astype(int)
+    texts = [f"{prose(n, 30)} {INSULT * label}" for n, label in enumerate(toxic)]
+    tracemalloc.start()
+    try:
+        model = fit_toxicity_model(texts, toxic)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * model.embeddings.nbytes
+
+
+def test_training_leaves_little_but_the_model_in_memory(spark):
+    def resident_bytes():
+        return 1024 * int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1])
+
+    words = "array_join(transform(sequence(1, 400), n -> hex(pmod(xxhash64(id, n), 5000) * 7919)), ' ')"
+    labels = spark.range(4000).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    docs = spark.range(4000).selectExpr("id AS doc_id", f"{words} || repeat(' {INSULT}', id % 2) AS text")
+    before = resident_bytes()
+    model = train_toxicity_model(docs, labels)
+    assert resident_bytes() - before < 1.5 * model.embeddings.nbytes
+    assert model.embeddings[model.subwords.bag(INSULT)[0]].any()
