@@ -12,7 +12,7 @@ from feedloom.llm.embeddings import near_duplicate_vectors
 from feedloom.llm.language import identify_languages, train_language_model
 from feedloom.llm.mixing import epoch_order, plan_mixture
 from feedloom.llm.quotations import build_conversations, link_quotations
-from feedloom.llm.repeats import mark_repeats, remaining_bytes
+from feedloom.llm.repeats import mark_repeated_passages, remaining_bytes, remaining_text
 from feedloom.llm.simhash import near_duplicate_groups
 from feedloom.llm.tokens import count_tokens
 from feedloom.llm.toxicity import THRESHOLD, score_toxicity
@@ -113,8 +113,12 @@ ARCHIVED_PAGES_SQL = """
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """How many bytes of each document lie in long repeats, in how many spans, and a digest of what remains."""
-    marked = mark_repeats(read_table(spark, folder, "documents"))
+    """How many bytes of each document lie in 400-byte repeats, in how many spans, and a digest of the other bytes.
+
+    The cleaned ``text`` follows. Besides those repeats it lacks every recurring passage of over 50 words, however few
+    bytes that has, so it can be shorter than what the counts and the digest describe. Null counts as empty.
+    """
+    marked = mark_repeated_passages(read_table(spark, folder, "documents"))
     text = F.coalesce("text", F.lit(""))
     return marked.select(
         "doc_id",
@@ -122,6 +126,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("aggregate(repeats, 0L, (sum, span) -> sum + span.end - span.start)").alias("n_removed"),
         F.size("repeats").cast("bigint").alias("n_spans"),
         F.sha2(remaining_bytes(text, F.col("repeats")), 256).alias("kept_sha256"),
+        remaining_text(text, F.col("repeats"), F.col("runs")).alias("text"),
     )
 
 

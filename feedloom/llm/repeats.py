@@ -7,24 +7,24 @@ first brought into the same shard:
    with one anchor form a *piece*. A piece whose anchor occurs nowhere else holds no repeat, and is left out.
 2. Equal pieces collapse into one with a count. An anchor that still has too many pieces is split by the bytes around
    it, again and again, in a way that keeps equal windows together.
-3. Each shard of pieces gets a suffix array by two-stage sorting. Neighbours in it with a common prefix of
-   ``min_length`` bytes are the repeated windows.
+3. Each shard of pieces gets a suffix array of its windows' starts by two-stage sorting. Neighbours in it with a common
+   prefix of ``min_length`` bytes are the repeated windows.
 
 Anchor hashes only decide where bytes are compared. A collision adds work, and does not change the result.
 
-Repeated runs of words are found by the same search, in texts whose words are replaced by codes of one size.
+Repeated runs of words are found by the same search, in texts whose words are replaced by codes of one size. It passes
+over an anchor whose pieces all lie within repeated bytes, since those are cut already.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from feedloom.errors import UsageError
 from feedloom.llm.arrays import flat_bytes, merge_spans, offsets_of, opens_run, ranges, row_slices
 from feedloom.llm.frames import digest_of, document_key, work_column
 from feedloom.llm.suffix_arrays import adjacent_common_prefixes, two_stage_suffix_array
+from feedloom.llm.word_codes import word_bounds, word_codes
 from feedloom.operators.deltas import MAX_BROADCAST_KEYS, broadcast_if_small
 from feedloom.operators.skew import lookup, materialize_keyed
 from feedloom.operators.stored import union_all
@@ -47,7 +48,6 @@ _SCAN_BYTES = 1 << 16
 _SHARD_BYTES = 1 << 17
 _SPLIT_FACTOR = 8
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
-_WORD = re.compile(rb"\S+")
 _CODE_BYTES = 8
 
 
@@ -77,33 +77,62 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return cut.where((F.size(spans) == 0) | (F.col("text") != "")).drop(spans)
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_length: int = MIN_LENGTH) -> DataFrame:
-    """As ``remove_repeats``, but also cut every run of ``min_words`` words that recurs, however few bytes it has.
+def mark_repeated_passages(
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    min_length: int = MIN_LENGTH,
+    spans: str = "repeats",
+    runs: str = "runs",
+) -> DataFrame:
+    """Add the ``spans`` of ``mark_repeats``, and for ``remaining_text`` the recurring ``runs`` of words that they miss.
 
-    Words are what ASCII white space separates, so a run matches however it is wrapped. They are compared by 64-bit
-    hashes. All occurrences count, as they do for bytes, and both kinds of repeat are sought in the uncut texts.
-    Two runs that adjoin are cut as one, with the white space between them.
+    A run has ``min_words`` words, however few bytes those are. Words are what ASCII white space separates, so a run
+    matches however it is wrapped. They are compared by 64-bit hashes. All occurrences count, as they do for bytes, and
+    both kinds of repeat are sought in the uncut texts. Runs are given as spans of the words' codes.
     """
     if min_words < 1:
         raise UsageError("a passage needs at least one word")
-    texts, spans, runs = _keyed_bytes(docs), work_column(), work_column()
     marked = mark_repeats(docs, min_length, name=spans)
+    texts = _keyed_bytes(marked, F.col(spans).alias("spans"))
     found = _repeats_by_document(texts, min_words * _CODE_BYTES, MAX_PIECES_PER_KEY, by_words=True)
-    marked = _with_spans(marked, found, runs)
-    remainder = F.arrow_udf(_without_passages, "binary").asNondeterministic()
-    cut = marked.withColumn("text", remainder(F.col("text").cast("binary"), spans, runs).cast("string"))
+    return _with_spans(marked, found, runs)
+
+
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_length: int = MIN_LENGTH) -> DataFrame:
+    """As ``remove_repeats``, but also cut every run of ``min_words`` words that recurs, however few bytes it has.
+
+    ``mark_repeated_passages`` finds them. Two runs that adjoin are cut as one, with the white space between them.
+    """
+    spans, runs = work_column(), work_column()
+    marked = mark_repeated_passages(docs, min_words, min_length, spans, runs)
+    cut = marked.withColumn("text", remaining_text(F.col("text"), F.col(spans), F.col(runs)))
     return cut.where((F.size(spans) + F.size(runs) == 0) | (F.col("text") != "")).drop(spans, runs)
 
 
 def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
     """The bytes of a text outside the spans of ``mark_repeats``. They are valid UTF-8 with ``whole_characters``."""
-    cut = F.arrow_udf(lambda texts, removed: _without_spans(texts, removed, whole_characters), "binary")
+    return _changed_bytes(partial(_without_spans, whole_characters=whole_characters), text, spans)
+
+
+def remaining_text(text: Column, spans: Column, runs: Column) -> Column:
+    """A text without the spans and runs of ``mark_repeated_passages``, and without any character that they split."""
+    return _changed_bytes(_without_passages, text, spans, runs).cast("string")
+
+
+def _changed_bytes(change: Callable[..., bytes], text: Column, *marks: Column) -> Column:
+    """The bytes of a text, passed to ``change`` together with the arrays ``marks`` unless those are all empty."""
+
+    def changed(texts: pa.Array, *arrays: pa.Array) -> pa.Array:
+        marked = pa.array(sum(array.value_lengths().fill_null(0).to_numpy() for array in arrays) > 0)
+        columns = (column.filter(marked).to_pylist() for column in (texts, *arrays))
+        return pc.replace_with_mask(texts, marked, pa.array(map(change, *columns), texts.type))
+
     # Marked so that a filter on the result does not cut every text a second time.
-    return cut.asNondeterministic()(text.cast("binary"), spans)
+    return F.arrow_udf(changed, "binary").asNondeterministic()(text.cast("binary"), *marks)
 
 
-def _keyed_bytes(docs: DataFrame) -> DataFrame:
-    return docs.select(document_key().alias("doc"), F.col("text").cast("binary").alias("bytes"))
+def _keyed_bytes(docs: DataFrame, *others: Column) -> DataFrame:
+    return docs.select(document_key().alias("doc"), F.col("text").cast("binary").alias("bytes"), *others)
 
 
 def _with_spans(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
@@ -123,7 +152,8 @@ def _repeats_by_document(texts: DataFrame, length: int, max_pieces: int, by_word
         .where("with_key > 1")
         .sortWithinPartitions("key")
     )
-    found = materialize(shards.mapInArrow(partial(_search_shards, length=length), "digest string, low int, high int"))
+    search = partial(_search_shards, length=length, step=_CODE_BYTES if by_words else 1)
+    found = materialize(shards.mapInArrow(search, "digest string, low int, high int"))
 
     def in_owners(level: DataFrame, spans: DataFrame) -> DataFrame:
         placed = lookup(level.select("digest", "owner", "start", "tandem"), spans, "digest", "inner")
@@ -140,35 +170,46 @@ def _candidate_pieces(texts: DataFrame, length: int, by_words: bool = False) ->
 
     The anchor has the hash ``key`` and lies ``lead`` bytes into the piece. Several ``copies`` of a piece in a row,
     as periodic text has them, reach ``tandem`` bytes further than the first. With ``by_words``, the pieces are cut
-    from the codes of the words.
+    from the codes of the words, and an anchor is left out if the texts' ``spans`` cover all of its pieces.
     """
-    place, find = f"doc {dict(texts.dtypes)['doc']}, offset int", partial(_find_anchors, length=length)
+    place, step = f"doc {dict(texts.dtypes)['doc']}, offset int", _CODE_BYTES if by_words else 1
     columns = f"{place}, key bigint, lead int, first int, windows int, copies int"
-    # Long texts are cut into chunks that overlap by a window less one byte, so that no row is large.
+    # Long texts are cut into chunks that overlap by a window less one step, so that no row is large.
     if by_words:
-        code = partial(_coded_chunks, length=length)
-        chunks = texts.mapInArrow(code, f"{place}, bytes binary")
-        # Each Python step of a task takes a worker process that the executor then keeps, so these two share a step.
-        anchors = texts.mapInArrow(lambda batches: find(code(batches)), columns)
+        anchors = texts.mapInArrow(partial(_find_word_anchors, length=length), f"{columns}, covered boolean")
+        anchors = materialize(_recurring(anchors, F.col("covered")))
+        owners = anchors.select("doc").distinct()
+        owners, [size] = materialize_measuring(owners, F.sum(F.octet_length(F.to_json("doc"))))
+        texts = texts.join(broadcast_if_small(owners, size or 0), "doc", "left_semi").drop("spans")
+        chunks = texts.mapInArrow(partial(_coded_chunks, length=length), f"{place}, bytes binary")
     else:
         offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - length, F.lit(_WINDOWS_PER_CHUNK)))
         chunks = texts.where(F.length("bytes") >= length).withColumn("offset", offsets)
         chunks = chunks.withColumn("bytes", _cut(F.col("offset"), F.lit(_WINDOWS_PER_CHUNK + length - 1)))
-        anchors = chunks.mapInArrow(find, columns)
+        anchors = _recurring(chunks.mapInArrow(partial(_find_anchors, length=length, step=step), columns), F.lit(False))
 
-    anchors, hot = materialize_keyed(anchors, "key")
-    recurring = anchors.groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 1").select("key")
-    return chunks.join(lookup(anchors, recurring, "key", "left_semi", hot), ["doc", "offset"]).select(
+    return _with_doc_hash(chunks).join(_with_doc_hash(anchors), ["doc_hash", "doc", "offset"]).select(
         F.col("doc").alias("owner"),
         (F.col("offset") + F.col("first")).alias("start"),
         ((F.col("copies") - 1) * F.col("windows")).alias("tandem"),
         "copies",
         "key",
         "lead",
-        _cut(F.col("first"), F.col("windows") + length - 1).alias("bytes"),
+        _cut(F.col("first"), F.col("windows") + length - step).alias("bytes"),
     )
 
 
+def _recurring(anchors: DataFrame, covered: Column) -> DataFrame:
+    anchors, hot = materialize_keyed(anchors, "key")
+    keys = anchors.groupBy("key").agg(F.sum("copies").alias("copies"), F.bool_and(covered).alias("covered"))
+    return lookup(anchors, keys.where("copies > 1 AND NOT covered").select("key"), "key", "left_semi", hot)
+
+
+def _with_doc_hash(rows: DataFrame) -> DataFrame:
+    """Add a number to sort by ahead of ``doc``, since structs are slow to compare."""
+    return rows.withColumn("doc_hash", F.xxhash64("doc"))
+
+
 def _spread_crowded_keys(pieces: DataFrame, length: int, max_pieces: int) -> tuple[DataFrame, list[DataFrame]]:
     """The same windows in pieces such that no key has over ``max_pieces`` different ones, and each level's pieces.
 
@@ -217,12 +258,12 @@ def _split_by_context(pieces: DataFrame, length: int, band: int) -> DataFrame:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    in_order = Window.partitionBy("doc_hash", "doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gaps = spans.withColumn("after_gap", F.col("start") > reached)
-    runs = gaps.withColumn("run", F.count_if("after_gap").over(in_order)).groupBy("doc", "run")
-    merged = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    gaps = _with_doc_hash(spans).withColumn("after_gap", F.col("start") > reached)
+    runs = gaps.withColumn("run", F.count_if("after_gap").over(in_order)).groupBy("doc_hash", "doc", "run")
+    merged = runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).groupBy("doc_hash", "doc")
+    return merged.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")).drop("doc_hash")
 
 
 def _cut(start: Column, size: Column) -> Column:
@@ -234,13 +275,17 @@ def _anchor_length(length: int) -> int:
     return 1 << max(length // 3, 1).bit_length() - 1
 
 
-def _find_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """A row per piece: its anchor's hash, the anchor's ``lead`` into it, its ``first`` byte and its ``windows``."""
-    for chunks in (batch[rows] for batch in batches for rows in row_slices(batch["bytes"], _SCAN_BYTES)):
+def _find_anchors(batches: Iterator[pa.RecordBatch], length: int, step: int) -> Iterator[pa.RecordBatch]:
+    """A row per piece: its anchor's hash, the anchor's ``lead`` into it, its ``first`` byte and its ``windows``.
+
+    Where ``step`` bytes make one code, anchors and windows start with a code, and each window counts ``step`` times.
+    """
+    anchor_length = max(_anchor_length(length), step)
+    for chunks in (batch[rows] for batch in batches for rows in row_slices(batch["bytes"], _SCAN_BYTES * step)):
         data, offsets = flat_bytes(chunks["bytes"])
-        hashes = _substring_hashes(data, _anchor_length(length))
-        anchors = _leftmost_minima(hashes, length - _anchor_length(length) + 1)
-        last_starts = offsets[1:] - length
+        hashes = _substring_hashes(data, anchor_length, step)
+        anchors = _leftmost_minima(hashes, (length - anchor_length) // step + 1)
+        offsets, last_starts = offsets // step, (offsets[1:] - length) // step
         opens = np.append(opens_run(anchors), True)
         opens[offsets[:-1]] = opens[last_starts + 1] = True
         bounds = np.flatnonzero(opens)
@@ -248,14 +293,15 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         inside = bounds[:-1] <= last_starts[rows]
         rows, starts, windows = rows[inside], bounds[:-1][inside], np.diff(bounds)[inside]
         keys = hashes[anchors[starts]].view(np.int64)
-        copies = _copies_in_a_row(data, opens_run(rows) | opens_run(keys), starts, windows, length)
+        new_key = opens_run(rows) | opens_run(keys)
+        copies = _copies_in_a_row(data.view(f"u{step}"), new_key, starts, windows, length // step)
         yield pa.record_batch({
             "doc": chunks["doc"].take(rows),
             "offset": chunks["offset"].take(rows),
             "key": keys,
-            "lead": (anchors[starts] - starts).astype(np.int32),
-            "first": (starts - offsets[rows]).astype(np.int32),
-            "windows": windows.astype(np.int32),
+            "lead": (anchors[starts] - starts).astype(np.int32) * step,
+            "first": (starts - offsets[rows]).astype(np.int32) * step,
+            "windows": windows.astype(np.int32) * step,
             "copies": copies,
         }).filter(copies > 0)
 
@@ -274,11 +320,12 @@ def _copies_in_a_row(
     return copies
 
 
-def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at each position, from those of their halves. ``length`` is a power of two."""
-    hashes, half = data.astype(np.uint64), 1
+def _substring_hashes(data: np.ndarray, length: int, step: int) -> np.ndarray:
+    """A hash of the ``length`` bytes at every ``step``, from those of their halves. ``length`` is a power of two."""
+    half = min(length, 8)
+    hashes = np.ndarray((len(data) - half) // step + 1, f"<u{half}", data, strides=step).astype(np.uint64)
     while half < length:
-        hashes = hashes[:-half] * _ODD_MULTIPLIER + hashes[half:]
+        hashes = hashes[: -half // step] * _ODD_MULTIPLIER + hashes[half // step :]
         hashes ^= hashes >> 29
         half *= 2
     return hashes * _ODD_MULTIPLIER
@@ -293,30 +340,31 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & 0xFFFFFFFF).view(np.int64)
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(batches: Iterator[pa.RecordBatch], length: int, step: int) -> Iterator[pa.RecordBatch]:
     """Cut pieces that are sorted by key into shards of whole keys, and give the repeated spans of each piece."""
     waiting = []
     for batch in batches:
         pieces = pa.concat_batches([*waiting, batch])
         key_starts = np.flatnonzero(opens_run(pieces["key"].to_numpy()))
         cuts = key_starts[opens_run(flat_bytes(pieces["bytes"])[1][key_starts] // _SHARD_BYTES)].tolist()
-        yield from (_search_shard(pieces[start:end], length) for start, end in pairwise(cuts))
+        yield from (_search_shard(pieces[start:end], length, step) for start, end in pairwise(cuts))
         waiting = [pieces[start:] for start in cuts[-1:]]
-    yield from (_search_shard(pieces, length) for pieces in waiting)
+    yield from (_search_shard(pieces, length, step) for pieces in waiting)
 
 
-def _search_shard(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _search_shard(pieces: pa.RecordBatch, length: int, step: int) -> pa.RecordBatch:
     data, offsets = flat_bytes(pieces["bytes"])
     # Each piece is followed by its number, which stops comparisons from running on through the next pieces.
     text = np.insert(data, np.repeat(offsets[1:], 4), np.arange(len(pieces), dtype=np.uint32).view(np.uint8))
-    piece_starts, windows = offsets_of(np.diff(offsets) + 4)[:-1], np.diff(offsets) - length + 1
-    copies = np.zeros(len(text), np.int64)
-    copies[ranges(piece_starts, windows)] = np.repeat(pieces["copies"].to_numpy(), windows)
+    piece_starts, skipped = offsets_of(np.diff(offsets) + 4)[:-1], pieces["lead"].to_numpy() % step
+    windows = (np.diff(offsets) - skipped - length) // step + 1
+    window_starts = np.repeat(piece_starts + skipped, windows) + step * ranges(np.zeros_like(windows), windows)
+    copies = np.zeros(len(text), np.uint8)
+    copies[window_starts] = np.repeat(np.minimum(pieces["copies"].to_numpy(), 2), windows)
 
-    order = two_stage_suffix_array(text)
+    order = two_stage_suffix_array(text, copies > 0)
     same_window = np.cumsum(adjacent_common_prefixes(text, order) < length)
-    copies = copies[order]
-    repeated = order[(np.bincount(same_window, copies)[same_window] > 1) & (copies > 0)]
+    repeated = order[np.bincount(same_window, copies[order])[same_window] > 1]
 
     starts, ends = merge_spans(repeated, repeated + length)
     rows = np.searchsorted(piece_starts, starts, side="right") - 1
@@ -324,47 +372,55 @@ def _search_shard(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch({"digest": pieces["digest"].take(rows), "low": low, "high": high})
 
 
+def _find_word_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of the coded texts, and whether a span has ``covered`` a piece with the white space around it."""
+    for texts in (batch[rows] for batch in batches for rows in row_slices(batch["bytes"], _SHARD_BYTES)):
+        data, bounds = flat_bytes(texts["bytes"])
+        starts, ends = word_bounds(data, bounds)
+        spans, shifts = texts["spans"].flatten(), np.repeat(bounds[:-1], texts["spans"].value_lengths())
+        span_starts, span_ends = (spans.field(bound).to_numpy() + shifts for bound in ("start", "end"))
+        # Each Python step of a task takes a worker process that the executor then keeps, so these two share a step.
+        for anchors in _find_anchors([_code(data, bounds, starts, ends, length)], length, _CODE_BYTES):
+            rows, offset, first, windows, copies = (
+                anchors[name].to_numpy() for name in ("doc", "offset", "first", "windows", "copies")
+            )
+            first_word = np.searchsorted(starts, bounds)[rows] + (offset + first) // _CODE_BYTES
+            next_word = first_word + (copies * windows + length) // _CODE_BYTES - 1
+            low = np.maximum(np.append(0, ends)[first_word], bounds[rows])
+            high = np.minimum(np.append(starts, len(data))[next_word], bounds[rows + 1])
+            covered = np.append(0, span_ends)[np.searchsorted(span_starts, low, side="right")] >= high
+            yield anchors.set_column(0, "doc", texts["doc"].take(rows)).append_column("covered", pa.array(covered))
+
+
 def _coded_chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The hashes of each text's words, end to end, as overlapping chunks of ``bytes`` that start at an ``offset``."""
     for texts in (batch[rows] for batch in batches for rows in row_slices(batch["bytes"], _SHARD_BYTES)):
-        codes = [b"".join(map(xxhash.xxh3_64_digest, (data or b"").split())) for data in texts["bytes"].to_pylist()]
-        chunks = [
-            (row, offset, coded[offset : offset + _WINDOWS_PER_CHUNK + length - 1])
-            for row, coded in enumerate(codes)
-            for offset in range(0, len(coded) - length + 1, _WINDOWS_PER_CHUNK)
-        ]
-        if chunks:
-            rows, offsets, parts = zip(*chunks)
-            yield pa.record_batch({
-                "doc": texts["doc"].take(np.array(rows)),
-                "offset": np.array(offsets, np.int32),
-                "bytes": pa.array(parts, texts["bytes"].type),
-            })
-
-
-def _without_passages(texts: pa.Array, spans: pa.Array, runs: pa.Array) -> pa.Array:
-    """Cut from each text its ``spans`` of bytes, and the words whose codes lie wholly within its ``runs``."""
-
-    def all_spans(text: pa.Scalar, removed: list[dict], coded: list[dict]) -> list[dict]:
-        if not coded:
-            return removed
-        words = [word.span() for word in _WORD.finditer(text.as_py())]
-        bounds = [(span["start"], span["end"]) for span in removed]
-        for run in coded:
-            first, last = -(-run["start"] // _CODE_BYTES), run["end"] // _CODE_BYTES - 1
-            bounds.append((words[first][0], words[last][1]))
-        return [{"start": start, "end": end} for start, end in zip(*merge_spans(*np.transpose(bounds)))]
-
-    merged = pa.array(map(all_spans, texts, spans.to_pylist(), runs.to_pylist()), spans.type)
-    return _without_spans(texts, merged, whole_characters=True)
-
-
-def _without_spans(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
-    def remainder(data: bytes | None, removed: list[dict]) -> bytes | None:
-        if not removed:
-            return data
-        bounds = [0, *(bound for span in removed for bound in (span["start"], span["end"])), len(data)]
-        parts = (data[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
-        return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
-
-    return pa.array(map(remainder, texts.to_pylist(), spans.to_pylist()), pa.binary())
+        data, bounds = flat_bytes(texts["bytes"])
+        chunks = _code(data, bounds, *word_bounds(data, bounds), length)
+        yield chunks.set_column(0, "doc", texts["doc"].take(chunks["doc"]))
+
+
+def _code(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> pa.RecordBatch:
+    """The codes of the words of text number ``doc``, as overlapping chunks of ``bytes`` that start at an ``offset``."""
+    codes = np.split(word_codes(data, starts, ends).view(np.uint8), np.searchsorted(starts, bounds[1:-1]) * _CODE_BYTES)
+    size = _WINDOWS_PER_CHUNK + length - _CODE_BYTES
+    chunks = [
+        {"doc": row, "offset": offset, "bytes": coded[offset : offset + size].tobytes()}
+        for row, coded in enumerate(codes)
+        for offset in range(0, len(coded) - length + 1, _WINDOWS_PER_CHUNK)
+    ]
+    return pa.RecordBatch.from_pylist(chunks, pa.schema({"doc": "int64", "offset": "int32", "bytes": "binary"}))
+
+
+def _without_passages(data: bytes, spans: list[dict], runs: list[dict]) -> bytes:
+    """Cut from a text its ``spans`` of bytes, and the words whose codes lie within its ``runs``."""
+    starts, ends = word_bounds(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    bounds = [(span["start"], span["end"]) for span in spans]
+    bounds += [(starts[run["start"] // _CODE_BYTES], ends[run["end"] // _CODE_BYTES - 1]) for run in runs]
+    merged = [{"start": start, "end": end} for start, end in zip(*merge_spans(*np.transpose(bounds)))]
+    return _without_spans(data, merged, whole_characters=True)
+
+
+def _without_spans(data: bytes, spans: list[dict], whole_characters: bool) -> bytes:
+    bounds = [0, *(bound for span in spans for bound in (span["start"], span["end"])), len(data)]
+    parts = (data[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+    return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)

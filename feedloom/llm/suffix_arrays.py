@@ -5,38 +5,43 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from feedloom.llm.arrays import opens_run, ranges
+from feedloom.llm.arrays import merge_spans, opens_run, ranges
 
 _WIDE_STEP = 128
 
 
-def two_stage_suffix_array(text: np.ndarray) -> np.ndarray:
+def two_stage_suffix_array(text: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
     """The starts of the suffixes of a byte array, in sorted order (Itoh and Tanaka, 1999; Ko and Aluru, 2003).
 
     Only the suffixes that are smaller than their successors are compared. The order of the others is induced.
+    The mask ``wanted`` limits the result to some starts, and the work to those and the few that they are induced from.
     """
     if not len(text):
         return np.zeros(0, np.int64)
-    run_ends = np.flatnonzero(text[1:] != text[:-1])
-    rises = np.append(text[run_ends] < text[run_ends + 1], False)
-    is_smaller = np.repeat(rises, np.diff(run_ends, prepend=-1, append=len(text) - 1))
-    return _induce(text, is_smaller, _sort_directly(_Suffixes(text), np.flatnonzero(is_smaller)))
+    is_smaller = np.append(text[:-1] < text[1:], False)
+    level = np.flatnonzero(text[:-1] == text[1:])
+    run_starts, run_ends = merge_spans(level, level + 1)
+    is_smaller[level] = np.repeat(is_smaller[run_ends], run_ends - run_starts)
+    wanted = np.ones(len(text), bool) if wanted is None else wanted
+    needed = _with_inducers(wanted, is_smaller)
+    order = _induce(text, needed & ~is_smaller, _sort_directly(_Suffixes(text), np.flatnonzero(needed & is_smaller)))
+    return order[wanted[order]]
 
 
 def adjacent_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """How many bytes each suffix in a suffix array shares with the one before it.
+    """How many bytes each suffix in a suffix array, of all suffixes or of some, shares with the one before it.
 
     Where two neighbours are the tails of two other neighbours that start alike, they share one byte less than those,
     and are not compared (Kärkkäinen, Manzini and Puglisi, 2009).
     """
-    suffixes, size = _Suffixes(text), len(text)
-    previous = np.full(size, size)
-    previous[order[1:]] = order[:-1]
-    compared = opens_run(previous - np.arange(size))
-    compared[1:] |= text[:-1] != suffixes.padded[previous[:-1]]
-    starts = np.flatnonzero(compared)
-    match_ends = starts + suffixes.common_prefix(starts, previous[starts])
-    return np.repeat(match_ends, np.diff(starts, append=size))[order] - order
+    suffixes, by_start = _Suffixes(text), np.argsort(order)
+    starts, previous = order[by_start], np.append(len(text), order)[by_start]
+    compared = opens_run(previous - starts)
+    compared[1:] |= (np.diff(starts) > 1) | (text[starts[:-1]] != suffixes.padded[previous[:-1]])
+    match_ends = starts[compared] + suffixes.common_prefix(starts[compared], previous[compared])
+    shared = np.empty(len(order), np.int64)
+    shared[by_start] = match_ends[np.cumsum(compared) - 1] - starts
+    return shared
 
 
 def doubling_suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -70,18 +75,27 @@ class _Suffixes:
         return self._words[starts].byteswap()
 
     def common_prefix(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """The length of the common prefix of each pair of suffixes."""
+        """The length of the common prefix of each pair of suffixes.
+
+        Pairs that follow each other closely within one repeat part at the same byte, so only the last one seeks it.
+        """
         limit = self.size - np.maximum(one, other)
         length = self._equal_bytes(one, other)
         going = np.flatnonzero(length == 8)
         length[going] += self._equal_bytes(one[going] + 8, other[going] + 8)
-        going, depth = going[length[going] == 16], 16
+        long, depth = going[length[going] == 16], 16
+        places = np.abs(one[long] - other[long]) * (self.size + depth) - limit[long]
+        by_place = np.argsort(places)
+        long, lasts = long[by_place], np.flatnonzero(np.diff(places[by_place], append=np.iinfo(np.int64).max) > depth)
+        going = long[lasts]
+        leaders = np.repeat(going, np.diff(lasts, prepend=-1))
         while len(going := going[limit[going] > depth]):
             differs = self._stretches[one[going] + depth] != self._stretches[other[going] + depth]
             first = differs.argmax(axis=1)
             parted = differs[np.arange(len(going)), first]
             length[going] += np.where(parted, first, _WIDE_STEP)
             going, depth = going[~parted], depth + _WIDE_STEP
+        length[long] = length[leaders] + limit[long] - limit[leaders]
         return np.minimum(length, limit)
 
     def _equal_bytes(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -118,31 +132,41 @@ def _sort_directly(suffixes: _Suffixes, starts: np.ndarray) -> np.ndarray:
     return order
 
 
-def _induce(text: np.ndarray, is_smaller: np.ndarray, sorted_smaller: np.ndarray) -> np.ndarray:
+def _with_inducers(wanted: np.ndarray, is_smaller: np.ndarray) -> np.ndarray:
+    """``wanted``, with each run of it prolonged to the next suffix that is sorted directly, or to the text's end."""
+    lasts = np.flatnonzero(wanted[:-1] & ~wanted[1:])
+    stops = np.flatnonzero(np.append(is_smaller[:-1], True))
+    starts, ends = merge_spans(lasts, stops[np.searchsorted(stops, lasts)] + 1)
+    needed = wanted.copy()
+    needed[ranges(starts, ends - starts)] = True
+    return needed
+
+
+def _induce(text: np.ndarray, is_larger: np.ndarray, sorted_smaller: np.ndarray) -> np.ndarray:
     """Put the sorted suffixes at the ends of their first bytes' buckets, and fill the fronts in one scan."""
-    sizes = np.bincount(text, minlength=256)
-    ends = np.cumsum(sizes)
     given = np.bincount(text[sorted_smaller], minlength=256)
-    order = np.empty(len(text), np.int64)
+    sizes = given + np.bincount(text.compress(is_larger), minlength=256)
+    ends = np.cumsum(sizes)
+    order = np.empty(ends[-1], np.int64)
     order[ranges(ends - given, given)] = sorted_smaller
     free = ends - sizes
-    follows_larger = np.concatenate([[False], ~is_smaller])
+    follows_larger = np.concatenate([[False], is_larger])
 
     def place_predecessors(starts: np.ndarray) -> None:
         larger = starts[follows_larger[starts]] - 1
         first_bytes = text[larger]
         added = np.bincount(first_bytes, minlength=256)
-        order[ranges(free, added)] = larger[np.argsort(first_bytes, kind="stable")]
         free[:] += added
+        slots = (free - added.cumsum()).repeat(added) + np.arange(len(larger))
+        order[slots] = larger[first_bytes.argsort(kind="stable")]
 
     place_predecessors(np.array([len(text)]))
-    for byte in np.flatnonzero(sizes):
-        scanned = ends[byte] - sizes[byte]
-        while scanned < ends[byte]:
-            # The front of a bucket can grow while it is scanned. Once it has stopped, the given suffixes follow.
-            stop = free[byte] if scanned < free[byte] else ends[byte]
-            place_predecessors(order[scanned:stop])
-            scanned = stop
+    scanned, front_ends = 0, ends - given
+    while (unfilled := free < front_ends).any():
+        # All suffixes before the first gap are in their places, whatever their buckets, so they are scanned at once.
+        gap = free[unfilled.argmax()]
+        place_predecessors(order[scanned:gap])
+        scanned = gap
     return order
 
 

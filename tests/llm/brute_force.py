@@ -36,6 +36,29 @@ def repeated_spans(texts: list[str | None], length: int) -> list[list[tuple[int,
     return result
 
 
+def repeated_runs(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
+    """For each text, the maximal spans of words that runs of this many words cover which occur more than once."""
+    sequences = [tuple((text or "").encode().split()) for text in texts]
+    counts = Counter(words[at : at + length] for words in sequences for at in range(len(words) - length + 1))
+    result = []
+    for words in sequences:
+        runs = []
+        for at in range(len(words) - length + 1):
+            if counts[words[at : at + length]] > 1:
+                runs.append((runs.pop()[0] if runs and runs[-1][1] >= at else at, at + length))
+        result.append(runs)
+    return result
+
+
+def text_without(text: str, spans: list[tuple[int, int]], runs: list[tuple[int, int]]) -> str:
+    """The characters of a text that have no byte in these spans of bytes or runs of words."""
+    words = [word.span() for word in re.finditer(rb"\S+", text.encode())]
+    spans = spans + [(words[start][0], words[end - 1][1]) for start, end in runs]
+    places = [place for place, character in enumerate(text) for _ in character.encode()]
+    cut = {place for start, end in spans for place in places[start:end]}
+    return "".join(character for place, character in enumerate(text) if place not in cut)
+
+
 def simhash(text: str | None) -> int:
     """The unsigned fingerprint of a text's three-word shingles."""
     words = re.findall(r"[^\x20\x09-\x0D]+", _fold(text))

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 from feedloom.llm import repeats
 from feedloom.llm.corpus import read_table
 from feedloom.llm.queries import repeated_bytes
-from feedloom.llm.repeats import mark_repeats, remove_repeated_passages, remove_repeats
+from feedloom.llm.repeats import (
+    mark_repeated_passages,
+    mark_repeats,
+    remaining_text,
+    remove_repeated_passages,
+    remove_repeats,
+)
 from feedloom.session import default_settings
 from feedloom.sources import scratch
 from tests.builders import values
-from tests.llm.brute_force import repeated_spans
+from tests.llm.brute_force import repeated_runs, repeated_spans, text_without
 from tests.llm.builders import assert_extras_intact, documents, physical_plan, prose, with_clashing_columns
 from tests.oracle import data_dir
 
@@ -24,15 +30,47 @@ def test_the_corpus_loses_exactly_the_bytes_that_brute_force_finds(spark):
     folder = data_dir("sf0.01")
     ids, texts = zip(*values(read_table(spark, folder, "documents"), "doc_id", "text"))
     expected = []
-    for doc_id, text, spans in zip(ids, texts, repeated_spans(texts, 400)):
+    for doc_id, text, spans, runs in zip(ids, texts, repeated_spans(texts, 400), repeated_runs(texts, 51)):
         kept = bytearray(text.encode())
         size = len(kept)
         for start, end in reversed(spans):
             del kept[start:end]
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, text_without(text, spans, runs)))
     assert values(repeated_bytes(spark, folder)) == expected
 
 
+def test_a_passage_of_51_short_words_leaves_the_text_but_is_no_repeat_of_400_bytes(spark, tmp_path):
+    passage, too_few = (" ".join(f"{stem}{n}" for n in range(words)) for stem, words in (("a", 51), ("b", 50)))
+    texts = [f"< {passage} >", "[ " + passage.replace(" ", "\n") + " ]", f"1 {too_few} 2", f"3 {too_few} 4", "", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for n, (text, left) in enumerate(zip(texts, ["<  >", "[  ]", *texts[2:5], ""])):
+        data = (text or "").encode()
+        expected.append((n, len(data), 0, 0, hashlib.sha256(data).hexdigest(), left))
+    outcome = repeated_bytes(spark, str(tmp_path))
+    assert values(outcome) == expected
+    assert outcome.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert physical_plan(outcome).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("words, length", [(1, 400), (12, 90)])
+def test_runs_of_words_in_and_around_repeated_bytes_match_brute_force(spark, monkeypatch, words, length):
+    monkeypatch.setattr(repeats, "MAX_PIECES_PER_KEY", 2)
+    draw = random.Random(words)
+    # Made up for the test, to differ only in a zero byte, a late byte or the order of their halves.
+    vocabulary = ["a", "a\0", "\0a", "a\x1ca", "é", "x" * 8, "x" * 9, "x" * 8 + "y" * 8, "y" * 8 + "x" * 8]
+    blocks = [" ".join(draw.choices(vocabulary, k=draw.randint(1, 9))) for _ in range(12)]
+    texts = [draw.choice([" ", "\r\n", "\t\v\f"]).join(draw.choices(blocks, k=n % 12)) for n in range(80)]
+    copied = prose("copied", 60)
+    texts += [copied, copied, copied.replace(" ", "\n"), "a b " * 12 + "end", "x" * 40 + "1", "x" * 40 + "2", " ", None]
+    found = zip(texts, repeated_spans(texts, length), repeated_runs(texts, words))
+    expected = [text and text_without(text, spans, runs) for text, spans, runs in found]
+    marked = mark_repeated_passages(documents(spark, texts), words, length)
+    cut = marked.withColumn("text", remaining_text(F.col("text"), F.col("repeats"), F.col("runs")))
+    assert values(cut, "doc_id", "text") == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("length", [1, 9, 50])
 def test_texts_over_a_small_alphabet_match_brute_force(spark, length):
     draw = random.Random(length)

@@ -26,3 +26,17 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(data):
 
     shared = [len(commonprefix([data[one:], data[other:]])) for one, other in zip([len(data), *expected], expected)]
     assert adjacent_common_prefixes(text, order).tolist() == shared
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.one_of(st.binary(max_size=200), repetitive), st.lists(st.booleans(), min_size=1, max_size=40))
+@example(b"mississippi", [False])
+@example(b"zyx" + b"\0" * 300, [True] + [False] * 39)
+def test_some_suffixes_are_sorted_without_the_others(data, pattern):
+    text, wanted = np.frombuffer(data, np.uint8), np.resize(pattern, len(data))
+    expected = sorted(np.flatnonzero(wanted).tolist(), key=lambda start: data[start:])
+    order = two_stage_suffix_array(text, wanted)
+    assert order.tolist() == expected
+
+    shared = [len(commonprefix([data[one:], data[other:]])) for one, other in zip([len(data), *expected], expected)]
+    assert adjacent_common_prefixes(text, order).tolist() == shared
